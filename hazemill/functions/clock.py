@@ -34,6 +34,11 @@ def day_of(time: Column | str) -> Column:
     return as_column(time).cast("date")
 
 
+def week_of(time: Column | str) -> Column:
+    """The Monday of a time's week."""
+    return F.trunc(day_of(time), "week")
+
+
 def month_of(time: Column | str) -> Column:
     """The first day of a time's month."""
     return F.trunc(day_of(time), "month")
@@ -49,6 +54,11 @@ def hour_start(number: Column | str = "hour_no") -> Column:
     return moment("1970-01-01") + hours(as_column(number))
 
 
+def hours_since(origin: Column, time: Column | str) -> Column:
+    """The whole hours that have passed from an origin to a later time."""
+    return (as_column(time) - origin).cast("interval hour").cast("bigint")
+
+
 def epoch_micros(time: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 on the same clock."""
     seconds = (as_column(time) - moment("1970-01-01")).cast("decimal(18,6)")

@@ -1,4 +1,4 @@
-"""Aggregates for correlations and forecast errors."""
+"""Quantiles, correlations and forecast errors."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,23 @@ MAPE_FLOOR = 1e-3
 _CONSTANT_SPREAD = 1e-12
 
 
+def settled(mean: Column | str) -> Column:
+    """A mean rounded to six decimals, so that summation order cannot tip it over a threshold."""
+    return F.round(mean, 6)
+
+
+def sorted_values(value: Column | str) -> Column:
+    """Aggregate: the non-null values in ascending order. Only for groups of a known bound."""
+    return F.sort_array(F.collect_list(value))
+
+
+def quantile_of(ascending: Column | str, level: float) -> Column:
+    """The quantile of a sorted array, interpolated between ranks; null if it is empty."""
+    rank = (F.size(ascending) - 1) * level
+    low, high = (F.get(ascending, edge(rank).cast("int")) for edge in (F.floor, F.ceil))
+    return low + (high - low) * (rank - F.floor(rank))
+
+
 def varies(value: Column | str) -> Column:
     """Aggregate: whether the values differ by more than rounding noise."""
     return F.max(value) - F.min(value) > _CONSTANT_SPREAD * F.max(F.abs(value))

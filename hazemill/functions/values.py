@@ -20,6 +20,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def evaluated_once(value: Column) -> Column:
+    """A costly expression as a one-row generator, so that later filters read it, not repeat it."""
+    return F.explode(F.array(value))
+
+
 def finite(value: Column | str) -> Column:
     """The value, or null if it is NaN or infinite."""
     value = as_column(value)
@@ -44,4 +49,5 @@ def canonical_name(name: str) -> str:
 
 def canonical_header(name: Column) -> Column:
     """``canonical_name`` for header fields that are held in a column."""
-    return F.translate(F.lower(F.btrim(name, F.lit(" \t"))), " .", "__")
+    trimmed = F.btrim(F.coalesce(name, F.lit("")), F.lit(" \t"))
+    return F.translate(F.lower(trimmed), " .", "__")

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from hazemill.functions.values import quoted
 from hazemill.session import max_broadcast_bytes, max_group_rows
 from hazemill.sources.scratch import pin
 
 _BYTES_PER_FIELD = 16
+_MAX_SETTINGS = 1000
 
 # A key is salted only if it holds over 1/10,000 of the rows, so at most this many keys are.
 _MAX_HOT_KEYS = 10_000
@@ -25,6 +27,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return total <= max_broadcast_bytes(rows.sparkSession)
 
 
+def collect_settings(rows: DataFrame, what: str) -> list[Row]:
+    """The rows of a hand-kept table, such as alert rules, to be compiled into an expression."""
+    found = rows.take(_MAX_SETTINGS + 1)
+    if len(found) > _MAX_SETTINGS:
+        raise ValueError(f"Expected at most {_MAX_SETTINGS} {what}")
+    return found
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a table for broadcast if its measured size allows; otherwise joins shuffle it."""
     return F.broadcast(rows) if fits_broadcast(rows) else rows
@@ -35,11 +45,13 @@ def attach(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "l
 
     A lookup that measures small is broadcast. A larger one is shuffled, with each hot key of
     ``facts`` spread over as many tasks as its row count needs. The lookup is read twice, so pin it
-    if it is costly.
+    if it is costly. The columns of ``facts`` keep their order.
     """
     if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(facts, lookup, list(on), how)
+        joined = facts.join(F.broadcast(lookup), list(on), how)
+    else:
+        joined = _salted_join(facts, lookup, list(on), how)
+    return joined.select(*map(quoted, dict.fromkeys([*facts.columns, *joined.columns])))
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:

@@ -1,56 +1,70 @@
 """Exact, linearly interpolated quantiles of groups of any size.
 
-Spark's ``percentile`` holds all distinct values of a group in one task, so it is used only after
-checking that every group is small. Otherwise equal values are tallied, and the tallies are ranked
-block by block.
+Groups are counted first. One that fits in a task is sorted there. In a larger one equal values are
+tallied and the tallies ranked block by block, so no task ever holds all of it.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.operators.series import cut_series
+from hazemill.functions.stats import quantile_of, sorted_values
+from hazemill.operators.grids import with_every_label
+from hazemill.operators.joins import attach
+from hazemill.operators.series import cut_series, whole
 from hazemill.session import max_group_rows
 from hazemill.sources.scratch import pin
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The row count of the biggest group."""
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+@dataclass(frozen=True)
+class Grouping:
+    """Key columns, and those of their groups that are too large for one task, if any."""
+
+    keys: tuple[str, ...]
+    oversized: DataFrame | None
+
+    def quantiles(self, rows: DataFrame, value: str, levels: Mapping[str, float]) -> DataFrame:
+        """Per group, the count ``n`` of non-null values and one column for each named level."""
+        if self.oversized is None:
+            return _by_sorting(rows, self.keys, value, levels)
+        keyed = rows.select(*self.keys, value, F.struct(*self.keys).alias("_group"))
+        marked = attach(keyed, self.oversized.withColumn("_large", F.lit(True)), ["_group"])
+        small = _by_sorting(marked.where(F.isnull("_large")), self.keys, value, levels)
+        tallies = tally(marked.where("_large"), self.keys, value)
+        return small.unionByName(_by_ranking(tallies, self.keys, levels))
+
+
+def measure_groups(rows: DataFrame, keys: Sequence[str]) -> Grouping:
+    """Find the oversized groups once, for any number of quantile passes over the same rows."""
+    sizes = rows.groupBy(*keys).count()
+    large = sizes.where(F.col("count") > max_group_rows(rows.sparkSession))
+    oversized = pin(large.select(F.struct(*keys).alias("_group")))
+    return Grouping(tuple(keys), None if oversized.isEmpty() else oversized)
 
 
 def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    levels: Mapping[str, float],
-    largest: int | None = None,
+    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
 ) -> DataFrame:
-    """Per group, the count ``n`` of non-null values and one column for each named level.
-
-    Pass ``largest`` if the size of the biggest group is known; that saves a scan.
-    """
-    if largest is None:
-        largest = largest_group(rows, keys)
-    if largest <= max_group_rows(rows.sparkSession):
-        return _in_one_task(rows, keys, F.col(value), F.lit(1), levels)
-    return _quantiles_of_tallies(_tally(rows, keys, value), keys, levels)
+    """Per group, the count ``n`` of non-null values and one column for each named level."""
+    return measure_groups(rows, keys).quantiles(rows, value, levels)
 
 
 def describe(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Count, mean, extremes, exact quartiles and sample deviation, one row per numeric column."""
-    values = rows.select(*(F.col(name).cast("double") for name in columns))
-    tallies = _tally(values.unpivot([], list(columns), label, "value"), [label], "value")
-    quartiles = _quantiles_of_tallies(tallies, [label], QUARTILES)
+    numbers = rows.select(*(F.col(name).cast("double") for name in columns))
+    values = numbers.unpivot([], list(columns), label, "value").dropna(subset=["value"])
+    tallies = tally(values, [label], "value")
+    quartiles = _by_ranking(tallies, [label], QUARTILES)
 
     # Deviations from the median keep the variance precise for large, nearly equal values.
     n, weight, deviation = F.col("n"), F.col("weight"), F.col("value") - F.col("p50")
-    shift = F.try_divide(F.sum(weight * deviation), n)
+    shift = F.sum(weight * deviation) / n
     squares = F.greatest(F.sum(weight * deviation * deviation) - n * shift * shift, F.lit(0.0))
-    # One row per column, so both broadcasts are bounded by the schema.
+    # One row per column, so the schema bounds this broadcast.
     described = (
         tallies.join(F.broadcast(quartiles), label)
         .groupBy(label, "n", *QUARTILES)
@@ -58,64 +72,58 @@ def describe(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
             (F.col("p50") + shift).alias("mean"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
-            F.when(n > 1, F.sqrt(F.try_divide(squares, n - 1))).alias("std"),
+            F.sqrt(F.try_divide(squares, n - 1)).alias("std"),
         )
     )
     return (
-        labels(rows, columns, label)
-        .join(F.broadcast(described), label, "left")
+        with_every_label(described, label, columns)
         .fillna(0, ["n"])
         .select(label, "n", "mean", "min_value", *QUARTILES, "max_value", "std")
     )
 
 
-def labels(rows: DataFrame, names: Sequence[str], label: str) -> DataFrame:
-    """One row per name, so that a report lists every column even of an empty table."""
-    return rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(names))).alias(label)
-    )
+def tally(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's distinct values as ``value``, with their counts as ``weight``; null weighs 0."""
+    distinct = rows.groupBy(*keys, F.col(value).alias("value"))
+    return pin(distinct.agg(F.count(value).alias("weight")))
 
 
-def _tally(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    return pin(rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("weight")))
+def rank_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each tallied value its group's count ``n``, and how many values are at or below it."""
+    series = cut_series(tallies, ["value"], keys)
+    weight, earlier = F.sum("weight"), series.earlier_pieces()
+    return series.carrying(
+        series.pieces(weight.alias("weight")),
+        {"before": weight.over(earlier), "total": weight.over(whole(earlier))},
+    ).select(
+        *keys,
+        "value",
+        (F.coalesce("before", F.lit(0)) + weight.over(series.so_far())).alias("at_or_below"),
+        F.coalesce("total", weight.over(whole(series.within()))).alias("n"),
+    )
 
 
-def _in_one_task(
-    rows: DataFrame, keys: Sequence[str], value: Column, weight: Column, levels: Mapping[str, float]
-) -> DataFrame:
-    found = F.percentile(value, list(levels.values()), weight)
-    return rows.groupBy(*keys).agg(
-        F.sum(F.when(value.isNotNull(), weight).otherwise(0)).alias("n"),
-        *(found[at].alias(name) for at, name in enumerate(levels)),
-    )
+def kth_smallest(k: Column) -> Column:
+    """Aggregate over ranked tallies: the k-th smallest value, from 1; null if there are fewer."""
+    return F.min(F.when(F.col("at_or_below") >= k, F.col("value")))
 
 
-def _quantiles_of_tallies(
-    tallies: DataFrame, keys: Sequence[str], levels: Mapping[str, float]
+def _by_sorting(
+    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
 ) -> DataFrame:
-    value = F.col("value")
-    if largest_group(tallies, keys) <= max_group_rows(tallies.sparkSession):
-        return _in_one_task(tallies, keys, value, F.col("weight"), levels)
-
-    counted = tallies.withColumn("weight", F.when(value.isNotNull(), F.col("weight")).otherwise(0))
-    series = cut_series(counted, ["value"], keys)
-    weight = F.sum("weight")
-    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = series.earlier_pieces()
-    ranked = series.carrying(
-        series.pieces(weight.alias("weight")),
-        {"before": weight.over(earlier), "total": weight.over(earlier.rowsBetween(*whole))},
-    ).select(
+    groups = rows.groupBy(*keys).agg(sorted_values(value).alias("_values"))
+    return groups.select(
         *keys,
-        "value",
-        (F.coalesce("before", F.lit(0)) + weight.over(series.so_far())).alias("reached"),
-        F.coalesce("total", weight.over(series.within().rowsBetween(*whole))).alias("n"),
+        F.size("_values").cast("bigint").alias("n"),
+        *(quantile_of("_values", level).alias(name) for name, level in levels.items()),
     )
 
+
+def _by_ranking(tallies: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
     def quantile(level: float) -> Column:
         rank = (F.col("n") - 1) * level
-        low = F.min(F.when(F.col("reached") > F.floor(rank), value))
-        high = F.min(F.when(F.col("reached") > F.ceil(rank), value))
+        low, high = kth_smallest(F.floor(rank) + 1), kth_smallest(F.ceil(rank) + 1)
         return low + (high - low) * (rank - F.floor(rank))
 
-    return ranked.groupBy(*keys, "n").agg(*(quantile(at).alias(n) for n, at in levels.items()))
+    groups = rank_tallies(tallies, keys).groupBy(*keys, "n")
+    return groups.agg(*(quantile(level).alias(name) for name, level in levels.items()))

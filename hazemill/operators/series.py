@@ -37,8 +37,18 @@ class Series:
     groups: tuple[str, ...]
     order: tuple[str, ...]
     size: int
+    blocks: int
     near_block_end: Column
 
+    def result(self) -> DataFrame:
+        """The rows without their block label."""
+        return self.rows.drop(BLOCK)
+
+    def regrouped(self, name: str, group: Column) -> "Series":
+        """The same order and blocks, with the rows grouped by a new column of a few values."""
+        rows = self.rows.withColumn(name, group)
+        return replace(self, rows=rows, groups=(name,), order=(*self.groups, *self.order))
+
     def within(self, backwards: bool = False) -> WindowSpec:
         """The window over the rows that one group has in one block."""
         order = [F.desc(name) if backwards else F.asc(name) for name in self.order]
@@ -84,8 +94,14 @@ def cut_series(
         F.lit(0),
         lambda at, step: F.when(F.get(cuts, at + step - 1) <= key, at + step).otherwise(at),
     )
-    near_block_end = F.get(lead_ins, F.col(BLOCK)) <= key
-    return Series(rows.withColumn(BLOCK, block), tuple(groups), tuple(order), size, near_block_end)
+    return Series(
+        rows=rows.withColumn(BLOCK, block),
+        groups=tuple(groups),
+        order=tuple(order),
+        size=size,
+        blocks=cut_count + 1,
+        near_block_end=F.get(lead_ins, F.col(BLOCK)) <= key,
+    )
 
 
 def _sample_cuts(keys: DataFrame, size: int, reach: int) -> tuple[Column, Column, int]:
@@ -121,17 +137,17 @@ def _sample_cuts(keys: DataFrame, size: int, reach: int) -> tuple[Column, Column
 
 
 def number_rows(series: Series, name: str) -> Series:
-    """Number all rows from 1, through one group after the other."""
+    """Number the rows from 1, through one group after the other, and bring ``size`` up to date."""
     sizes = dict(series.rows.groupBy(BLOCK).count().collect())
-    starts = [0, *accumulate(sizes.get(block, 0) for block in range(max(sizes, default=0)))]
+    starts = [0, *accumulate(sizes.get(block, 0) for block in range(series.blocks))]
     start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), F.col(BLOCK))
     place = F.row_number().over(Window.partitionBy(BLOCK).orderBy(*series.groups, *series.order))
-    return replace(series, rows=series.rows.withColumn(name, start + place))
+    return replace(series, rows=series.rows.withColumn(name, start + place), size=starts[-1])
 
 
 def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number a table's rows from 1 in one global order."""
-    return number_rows(cut_series(rows, order), name).rows.drop(BLOCK)
+    return number_rows(cut_series(rows, order), name).result()
 
 
 def look_back(series: Series, features: Callable[[WindowSpec], dict[str, Column]]) -> Series:
@@ -148,33 +164,29 @@ def look_back(series: Series, features: Callable[[WindowSpec], dict[str, Column]
 
 def fill_gaps(series: Series, columns: Sequence[str], default: float = 0.0) -> Series:
     """Replace nulls by the group's previous value, else its next one, else the default."""
-    pieces = series.pieces(
-        *(pick(name, F.when(F.col(name).isNotNull(), F.struct(*series.order))).alias(f"{end}{name}")
-          for name in columns
-          for end, pick in (("_first_", F.min_by), ("_last_", F.max_by)))
-    )
-    # A row without a previous value precedes all values, so its next one is the group's first.
+    if not columns:
+        return series
     earlier, so_far = series.earlier_pieces(), series.so_far()
-    seeds = {
-        f"_seed_{name}": F.coalesce(
-            F.last(f"_last_{name}", ignorenulls=True).over(earlier),
-            first_known(f"_first_{name}", earlier),
+    ends, seeds, filled = [], {}, {}
+    for at, name in enumerate(columns):
+        first, last, seed = f"_first_{at}", f"_last_{at}", f"_seed_{at}"
+        place = F.when(F.isnotnull(name), F.struct(*series.order))
+        ends += [F.min_by(name, place).alias(first), F.max_by(name, place).alias(last)]
+        # A row without a previous value precedes all values, so its next one is the group's first.
+        seeds[seed] = F.coalesce(
+            F.last(last, ignorenulls=True).over(earlier),
+            F.first(first, ignorenulls=True).over(whole(earlier)),
         )
-        for name in columns
-    }
-    filled = {
-        name: F.coalesce(
+        filled[name] = F.coalesce(
             F.last(name, ignorenulls=True).over(so_far),
-            f"_seed_{name}",
-            first_known(name, so_far),
+            seed,
+            F.first(name, ignorenulls=True).over(whole(so_far)),
             F.lit(default),
         )
-        for name in columns
-    }
-    return replace(series, rows=series.carrying(pieces, seeds).withColumns(filled).drop(*seeds))
+    seeded = series.carrying(series.pieces(*ends), seeds)
+    return replace(series, rows=seeded.withColumns(filled).drop(*seeds))
 
 
-def first_known(name: str, window: WindowSpec) -> Column:
-    """The first non-null value anywhere in the window's partition."""
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.first(name, ignorenulls=True).over(whole)
+def whole(window: WindowSpec) -> WindowSpec:
+    """The window widened to its entire partition; it shares its sort with the narrower one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,4 +1,13 @@
-"""Column names and table layouts shared by all jobs."""
+"""Column names, table layouts and dates shared by all jobs."""
+
+from datetime import date
+
+# The training and validation periods end at the midnight that begins these days.
+TRAIN_END = "2022-12-31"
+VALID_END = "2023-12-31"
+
+# By default, live jobs take what came before this day as history and follow the rest.
+LIVE_FROM = date(2024, 1, 1)
 
 TARGET = "pm2_5"
 CORRECTED = "pm2_5_corrected"
@@ -9,6 +18,8 @@ POLLUTANTS = ("pm2_5", "pm10", "no", "no2", "nox", "nh3", "co", "so2", "o3")
 MEASURES = (*POLLUTANTS, "benzene", "toluene", "xylene", "aqi")
 MAIN_POLLUTANTS = ("pm2_5", "pm10", "no2", "o3", "so2", "co")
 SENSOR_POLLUTANTS = ("pm2_5", "pm10", "no2", "o3")
+TEXT_COLUMNS = ("source", "stationid", "city", "aqi_bucket")
+WEATHER_FIELDS = ("temperature", "humidity", "wind_speed", "wind_direction", "pressure")
 WEATHER_COVARIATES = ("temperature", "humidity", "wind_speed", "pressure")
 
 # Readings often share a timestamp; the id makes their order total.
@@ -45,7 +56,7 @@ TABLES = {
     ),
     "weather_obs": (
         "obs_id bigint, city string, observed_at timestamp_ntz, provider string, "
-        + _doubles("temperature", "humidity", "wind_speed", "wind_direction", "pressure")
+        + _doubles(*WEATHER_FIELDS)
     ),
     "served_forecasts": (
         "forecast_id bigint, model string, stationid string, issued_at timestamp_ntz, "

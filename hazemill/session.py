@@ -7,7 +7,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 MAX_GROUP_ROWS = "spark.hazemill.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.hazemill.maxBroadcastBytes"
@@ -17,6 +18,7 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -36,8 +38,16 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
-def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]], width: int = 4) -> list[T]:
-    """Run independent Spark actions side by side and return their results in order."""
+def time_zone_ids(spark: SparkSession) -> list[str]:
+    """The IANA zones that this Spark can convert; it fails on any other name."""
+    java = spark._jvm.java
+    return sorted(java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds()).split())
+
+
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], width: int = 4
+) -> list[Result]:
+    """Run a Spark action for several items side by side and return the results in order."""
     with ThreadPoolExecutor(width) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

@@ -3,6 +3,7 @@
 import json
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
+    """The folders that a write partitioned by a column has made, by the column's value."""
+    prefix = f"{column}="
+    names = [name for name in list_names(spark, folder) if name.startswith(prefix)]
+    return {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in names}
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, with its parents, unless it exists."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    system, location = _locate(spark, new_path)
+    if system.exists(location) or not system.rename(_locate(spark, path)[1], location):
+        raise FileExistsError(f"Cannot rename {path}: another writer has made {new_path}")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Load a small JSON document."""
     system, location = _locate(spark, path)
@@ -62,6 +83,4 @@ def publish_json(spark: SparkSession, path: str, document: Any) -> None:
     """Store a new JSON document so that readers see all of it or nothing."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_json(spark, draft, document)
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(f"{path} was published by another writer")
+    rename(spark, draft, path)

@@ -31,3 +31,10 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, for results that are read several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def spool(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like ``pin`` for tables as long as the input: as Parquet, later scans read single columns."""
+    path = new_folder(rows.sparkSession, "spool")
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemill.functions.values import quoted
+from hazemill.sources.scratch import pin
 
 # RFC 4180 quoting, with blanks around fields kept.
 CSV_DIALECT = {
@@ -33,11 +34,13 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.withColumns(times).write.mode("overwrite").options(**CSV_DIALECT).csv(path, header=True)
 
 
-def write_report(rows: DataFrame, path: str) -> None:
-    """Write a table of a few lines, such as metrics, as a single CSV part."""
-    write_csv(rows.coalesce(1), path)
+def write_report(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table of a few lines, such as metrics, as a single CSV part, and return it."""
+    computed = pin(rows)
+    write_csv(computed.coalesce(1), path)
+    return computed
 
 
 def write_records(spark: SparkSession, records: list[dict[str, Any]], path: str) -> None:
     """Write a job's own records, such as its trials, as a single CSV part."""
-    write_report(spark.createDataFrame(pa.Table.from_pylist(records)), path)
+    write_csv(spark.createDataFrame(pa.Table.from_pylist(records)).coalesce(1), path)

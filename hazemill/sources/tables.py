@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazemill.functions.values import canonical_name, quoted
-from hazemill.schema import MEASURES, TABLES, TARGET
+from hazemill.schema import MEASURES, TABLES, TARGET, TEXT_COLUMNS
 from hazemill.sources import files
 from hazemill.sources.sinks import CSV_DIALECT
 
@@ -17,7 +17,7 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _READING_TYPES = {
     "timestamp": "timestamp_ntz",
-    **dict.fromkeys(("source", "stationid", "city", "aqi_bucket"), "string"),
+    **dict.fromkeys(TEXT_COLUMNS, "string"),
     **dict.fromkeys(MEASURES, "double"),
 }
 
@@ -50,6 +50,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_as(spark, table_path(folder, name), name)
 
 
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Read several named tables from a folder of tables."""
+    return [read_table(spark, folder, name) for name in names]
+
+
 def stream_as(
     spark: SparkSession, path: str, layout: str, files_per_batch: int | None = None
 ) -> DataFrame:
