@@ -78,3 +78,8 @@ def calendar_fields(time: Column | str) -> dict[str, Column]:
         "month": F.month(time),
         "dayofyear": F.dayofyear(time),
     }
+
+
+def widened(hour_numbers: set[int], before: int = 0, after: int = 0) -> set[int]:
+    """Some numbered hours together with so many hours before and after each."""
+    return {hour + shift for hour in hour_numbers for shift in range(-before, after + 1)}

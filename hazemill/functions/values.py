@@ -1,6 +1,7 @@
-"""Coercion of numbers, keys and column names."""
+"""Coercion and scaling of numbers, keys and column names."""
 
 import math
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from hazemill.schema import UNKNOWN
 
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
 
+# The concentration in µg/m³ around which the compressed scale turns from linear to logarithmic.
+_LINEAR_BELOW = 10.0
+
 
 def as_column(value: Column | str) -> Column:
     """Accept a column by name or as an expression."""
@@ -37,6 +41,26 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
 
 
+def clipped(value: Column, limit: float) -> Column:
+    """The value, held between minus and plus the limit."""
+    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
+
+
+def compressed(concentration: Column | str) -> Column:
+    """A concentration on a scale that is logarithmic for high values but takes zero and less."""
+    return F.asinh(as_column(concentration) / _LINEAR_BELOW)
+
+
+def expanded(value: Column) -> Column:
+    """The inverse of ``compressed``."""
+    return F.sinh(value) * _LINEAR_BELOW
+
+
+def one_of(column: str, numbers: Collection[int]) -> Column:
+    """``isin`` for thousands of integers, which would otherwise reach the JVM one by one."""
+    return F.expr(f"{column} IN ({', '.join(map(str, numbers))})") if numbers else F.lit(False)
+
+
 def or_unknown(key: Column | str, label: str = UNKNOWN) -> Column:
     """The key, with a label in place of null so that keyless rows form a group."""
     return F.coalesce(key, F.lit(label))

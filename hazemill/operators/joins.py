@@ -35,11 +35,6 @@ def collect_settings(rows: DataFrame, what: str) -> list[Row]:
     return found
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its measured size allows; otherwise joins shuffle it."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 def attach(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join a large table to a lookup table, by a left, inner, semi or anti join.
 
@@ -85,3 +80,12 @@ def first_per_key(
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+
+
+def spread_for_expansion(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over all shuffle partitions before a step that multiplies them.
+
+    Adaptive execution would merge the partitions by their present, small size.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)

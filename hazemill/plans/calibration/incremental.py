@@ -65,5 +65,5 @@ def _publish_stations(daily: VersionedTable, path: str, load: Load) -> str:
     """Sum up the daily errors into the bias table and return its path."""
     # A load moves the medians of most cities, so all stations form one period.
     table = VersionedTable(daily.spark, f"{path}/station_bias", F.lit(0))
-    table.replace(load, mean_errors(read_version(daily.spark, daily.path)), {0})
+    table.replace(load, mean_errors(daily.read()), {0})
     return table.path

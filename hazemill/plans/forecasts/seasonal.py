@@ -8,7 +8,7 @@ from hazemill.functions.stats import error_metrics, quantile_of, sorted_values
 from hazemill.operators.quantiles import exact_quantiles
 from hazemill.plans.features.sequences import observed_steps, with_last_step
 from hazemill.plans.features.splits import calendar_split
-from hazemill.plans.hourly import hours_between
+from hazemill.plans.hourly import value_at
 from hazemill.schema import QUANTILES, TARGET
 from hazemill.sources.scratch import spool
 
@@ -20,10 +20,7 @@ MIN_POOL = 3
 
 def naive_forecasts(hours: DataFrame) -> DataFrame:
     """Each hourly value beside those of the very same hour a day and a week earlier."""
-    earlier = [
-        F.first(TARGET).over(hours_between(-period, -period)).alias(f"predicted_{period}h")
-        for period in (DAY, WEEK)
-    ]
+    earlier = (value_at(TARGET, -period).alias(f"predicted_{period}h") for period in (DAY, WEEK))
     return hours.select("stationid", "hour_no", F.col(TARGET).alias("actual"), *earlier)
 
 

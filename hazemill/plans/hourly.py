@@ -4,7 +4,7 @@ The means are partly aggregated before the shuffle. After that a station has at
 year however often it reports, so a plain window per station is safe on these series.
 """
 
-from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazemill.functions.clock import hour_number, hour_start
@@ -32,6 +32,11 @@ def hours_between(first: int, last: int) -> WindowSpec:
     return station_timeline().rangeBetween(first, last)
 
 
+def value_at(value: Column | str, offset: int) -> Column:
+    """The station's value exactly so many hours after a row's own, null if that hour has none."""
+    return F.first(value).over(hours_between(offset, offset))
+
+
 def with_hour_start(rows: DataFrame) -> DataFrame:
     """Show ``hour_no`` as the time ``hour_start``, in the same place among the columns."""
     return rows.withColumn("hour_no", hour_start()).withColumnRenamed("hour_no", "hour_start")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazemill.functions.clock import day_of
 from hazemill.functions.values import quoted
 from hazemill.sources.scratch import spool
-from hazemill.sources.versioned import Load, VersionedTable, read_version
+from hazemill.sources.versioned import Load, VersionedTable
 
 READING_KEY = ("source", "stationid", "city", "timestamp")
 
@@ -43,7 +43,7 @@ def backfill(readings: DataFrame, path: str, period: str = "quarter") -> DataFra
         apply_load(table, rows, Load(_BACKFILL, last_day))
     if done is None and not schedule:
         apply_load(table, waiting, Load("empty"))
-    return read_version(table.spark, path)
+    return table.read()
 
 
 def _latest_delivery(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The Spark session, and the two size limits at which operators change their plan."""
+"""The Spark session, and the size limits at which operators change their plan."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +12,7 @@ Result = TypeVar("Result")
 
 MAX_GROUP_ROWS = "spark.hazemill.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.hazemill.maxBroadcastBytes"
+MAX_FILES_PER_BATCH = "spark.hazemill.maxFilesPerBatch"
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -38,6 +39,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
+def max_files_per_batch(spark: SparkSession) -> int:
+    """The most files of a feed that one batch takes; 0 takes all that have arrived."""
+    return int(spark.conf.get(MAX_FILES_PER_BATCH, "0"))
+
+
 def time_zone_ids(spark: SparkSession) -> list[str]:
     """The IANA zones that this Spark can convert; it fails on any other name."""
     java = spark._jvm.java

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from hazemill.functions.values import canonical_name, quoted
 from hazemill.schema import MEASURES, TABLES, TARGET, TEXT_COLUMNS
+from hazemill.session import max_files_per_batch
 from hazemill.sources import files
 from hazemill.sources.sinks import CSV_DIALECT
 
@@ -55,19 +56,22 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def stream_as(
-    spark: SparkSession, path: str, layout: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_as(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """Follow a Parquet folder, or replay a single file, under a declared table layout."""
     files.require(spark, path, f"{layout} feed")
     reader = spark.readStream.schema(TABLES[layout]).options(**ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if limit := max_files_per_batch(spark):
+        reader = reader.option("maxFilesPerTrigger", limit)
     # The file source takes a lone file only if it is named by a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return null_non_finite(reader.parquet(f"{parent}{slash}{{{name}}}"))
 
 
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Follow a named table of a folder of tables."""
+    return stream_as(spark, table_path(folder, name), name)
+
+
 def read_readings(spark: SparkSession, path: str, target: str = TARGET) -> DataFrame:
     """Read a combined reading table, whichever tool wrote it.
 

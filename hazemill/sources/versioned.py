@@ -69,6 +69,10 @@ class VersionedTable:
     path: str
     period: Column
 
+    def read(self) -> DataFrame:
+        """The newest version."""
+        return read_version(self.spark, self.path)
+
     def has(self, load: Load) -> bool:
         """Whether the load, or a later one of its writer, has been applied."""
         return self._newest().lists(load)
