@@ -1,8 +1 @@
 """Training jobs. Each one fits on Spark, saves its model and writes its held-out errors."""
-
-from pyspark import cloudpickle
-
-import hazemill
-
-# The few functions that run inside tasks travel with them, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(hazemill)

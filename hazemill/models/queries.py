@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazemill.models import baseline, diffusion, hourly, sensors, sequence, sweep
 from hazemill.plans.calibration.bias import correct_table
 from hazemill.sources.scratch import new_folder
+from hazemill.sources.sinks import write_table
 from hazemill.sources.tables import read_tables, table_path
 
 
@@ -28,6 +29,14 @@ def train_sequence_model(spark: SparkSession, folder: str, output: str | None =
     return sequence.train_sequence(spark, corrected, *_model_and_reports(output))
 
 
+def forecast_next_day(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Train the quantile model, load it and forecast the day after each station's last reading."""
+    output = output or new_folder(spark, "next-day")
+    train_sequence_model(spark, folder, output)
+    forecasts = sequence.forecast_ahead(spark, f"{output}/corrected", f"{output}/model")
+    return write_table(forecasts, f"{output}/forecasts")
+
+
 def train_weather_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Forecast each station's PM2.5 six hours ahead from its history and its city's weather."""
     tables = read_tables(spark, folder, "readings", "stations", "weather_obs")

@@ -1,7 +1,7 @@
 """The sequence job: seven PM2.5 quantiles for every hour of the next day, from the past week.
 
 Values are standardized per station. One linear map takes a whole history, the hour of day and the
-weekday to the centre of every forecast hour. Around it, each quantile lies at the offset that
+weekday to the middle of every forecast hour. Around it, each quantile lies at the offset that
 minimizes its pinball loss on the training windows, which is that quantile of their errors.
 """
 
@@ -54,7 +54,7 @@ class SequenceModel:
         scaled = _standardized(_with_scales(steps, station_scales, network_scale))
         windows = sequences.windows_of(pin(sequences.stretches(scaled, shape)), shape)
         weights = _fit_weights(windows, shape)
-        offsets = _error_quantiles(windows.withColumn("centres", _centres(weights, shape)), shape)
+        offsets = _error_quantiles(windows.withColumn("middles", _middles(weights, shape)), shape)
         return cls(shape, weights.tolist(), offsets, network_scale, station_scales)
 
     def forecast(self, steps: DataFrame, held_back: int = 0) -> DataFrame:
@@ -69,16 +69,16 @@ class SequenceModel:
             .withColumnRenamed("origin", "time_idx")
             .withColumn("encoder_values", sequences.hour_by_hour("corrected", through=now))
         )
-        centres = _centres(np.array(self.weights), self.shape)
+        middles = _middles(np.array(self.weights), self.shape)
         offsets = F.get(F.from_json(F.lit(str(self.offsets)), "array<array<double>>"), "place")
         quantiles = (
-            (F.col("center") + F.col("scale") * F.sinh(F.col("centre") + offsets[at])).alias(name)
+            (F.col("center") + F.col("scale") * F.sinh(F.col("middle") + offsets[at])).alias(name)
             for at, name in enumerate(QUANTILES)
         )
         horizon = F.col("place") + 1
         return (
-            histories.withColumn("centres", centres)
-            .select("*", F.posexplode("centres").alias("place", "centre"))
+            histories.withColumn("middles", middles)
+            .select("*", F.posexplode("middles").alias("place", "middle"))
             .select(
                 "station_id", (now + horizon).alias("time_idx"), horizon.alias("horizon"), *quantiles
             )
@@ -143,7 +143,7 @@ def forecast_ahead(spark: SparkSession, corrected_path: str, model_path: str) ->
 
 
 def _scales(steps: DataFrame) -> tuple[dict[str, float], DataFrame]:
-    """The centre and scale of all steps, and of each station that has at least two."""
+    """The center and scale of all steps, and of each station that has at least two."""
     spread = F.greatest(F.stddev_samp("corrected"), F.lit(sequences.MIN_SCALE))
     moments = [F.avg("corrected").alias("center"), spread.alias("scale")]
     network = steps.agg(*moments).first().asDict()
@@ -172,6 +172,7 @@ def _inputs(histories: pa.Array, origins: pa.Array, length: int) -> tuple[np.nda
 
 
 def _fit_weights(windows: DataFrame, shape: WindowShape) -> np.ndarray:
+    """Fit the map on the windows that have a target for every forecast hour."""
     history, forecast = shape.history, shape.forecast
 
     def products(batch: pa.RecordBatch) -> np.ndarray:
@@ -185,23 +186,21 @@ def _fit_weights(windows: DataFrame, shape: WindowShape) -> np.ndarray:
     return lsq.solve_ridge(lsq.sum_over_batches(examples, products, (size, size)), forecast, PENALTY)
 
 
-def _centres(weights: np.ndarray, shape: WindowShape) -> Column:
-    """The centre of each forecast hour of a window, on the standardized scale."""
-    history = shape.history
+def _middles(weights: np.ndarray, shape: WindowShape) -> Column:
+    """The middle of each forecast hour of a window, on the standardized scale."""
 
-    @F.arrow_udf("array<double>")
-    def centres(histories: pa.Array, origins: pa.Array) -> pa.Array:
-        inputs, mean = _inputs(histories, origins, history)
-        return lsq.as_lists(mean + inputs @ weights)
+    def middles(histories: pa.Array, origins: pa.Array) -> np.ndarray:
+        inputs, mean = _inputs(histories, origins, shape.history)
+        return mean + inputs @ weights
 
-    return centres("encoder_values", "time_idx")
+    return lsq.vector_column(middles, "encoder_values", "time_idx")
 
 
 def _error_quantiles(windows: DataFrame, shape: WindowShape) -> list[list[float]]:
     """Per forecast hour, the quantiles of the windows' errors."""
-    error = clipped(F.col("value") - F.get("centres", "place"), _MAX_ERROR)
+    error = clipped(F.col("value") - F.get("middles", "place"), _MAX_ERROR)
     tallies = (
-        windows.select("centres", F.posexplode("decoder_values").alias("place", "value"))
+        windows.select("middles", F.posexplode("decoder_values").alias("place", "value"))
         .groupBy("place", (F.rint(error / _ERROR_BIN) * _ERROR_BIN).alias("error"))
         .count()
     )

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.operators.series import BLOCK, cut_series
+from hazemill.operators.series import BLOCK, group_series
 
 
 def asof_join(
@@ -37,17 +37,20 @@ def asof_join(
         ),
         allowMissingColumns=True,
     )
-    series = cut_series(merged, [time, "_is_row", "_observation_id", row_id], [key])
+    series = group_series(merged, [time, "_is_row", "_observation_id", row_id], [key])
 
+    # Every piece needs a summary, also one without observations, but its rows add nothing to it.
     thinned = replace(series, rows=series.rows.select(BLOCK, key, "_seen").distinct())
-    pieces = thinned.pieces(F.max("_seen").alias("_seen"))
-    carried = series.carrying(pieces, {"_carried": F.max("_seen").over(series.earlier_pieces())})
-    latest = F.coalesce(F.last("_seen", ignorenulls=True).over(series.so_far()), "_carried")
+    candidates = series.carrying(
+        {"_in_block": F.last("_seen", ignorenulls=True).over(series.so_far())},
+        thinned.pieces(F.max("_seen").alias("_seen")),
+        {"_before_block": F.max("_seen").over(series.earlier_pieces())},
+    )
 
     match = F.col("_match")
     fresh = match[observed_at] >= F.col(time) - tolerance
     return (
-        carried.withColumn("_match", latest)
+        candidates.withColumn("_match", F.coalesce("_in_block", "_before_block"))
         .where("_is_row")
         .select(*rows.columns, *(F.when(fresh, match[name]).alias(name) for name in added))
     )

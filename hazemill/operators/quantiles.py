@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hazemill.functions.stats import quantile_of, sorted_values
 from hazemill.operators.grids import with_every_label
 from hazemill.operators.joins import attach
-from hazemill.operators.series import cut_series, whole
+from hazemill.operators.series import group_series, whole
 from hazemill.session import max_group_rows
 from hazemill.sources.scratch import pin
 
@@ -90,16 +90,17 @@ def tally(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 def rank_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each tallied value its group's count ``n``, and how many values are at or below it."""
-    series = cut_series(tallies, ["value"], keys)
+    series = group_series(tallies, ["value"], keys)
     weight, earlier = F.sum("weight"), series.earlier_pieces()
     return series.carrying(
+        {"so_far": weight.over(series.so_far()), "in_block": weight.over(whole(series.within()))},
         series.pieces(weight.alias("weight")),
         {"before": weight.over(earlier), "total": weight.over(whole(earlier))},
     ).select(
         *keys,
         "value",
-        (F.coalesce("before", F.lit(0)) + weight.over(series.so_far())).alias("at_or_below"),
-        F.coalesce("total", weight.over(whole(series.within()))).alias("n"),
+        (F.coalesce("before", F.lit(0)) + F.col("so_far")).alias("at_or_below"),
+        F.coalesce("total", "in_block").alias("n"),
     )
 
 

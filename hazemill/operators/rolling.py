@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from hazemill.functions.clock import day_of, hours
-from hazemill.operators.series import cut_series
+from hazemill.operators.series import group_series
 
 
 def trailing_day_stats(
@@ -31,7 +31,7 @@ def trailing_day_stats(
         .withColumn("_day", day_of(time))
     )
     # A copy sorts before the rows at its new time, so a value exactly 24 hours old is out.
-    series = cut_series(doubled, [time, "_own", tiebreak], [*groups, "_day"])
+    series = group_series(doubled, [time, "_own", tiebreak], [*groups, "_day"])
     today, yesterday = F.when(own, F.col(value)), F.when(~own, F.col(value))
 
     pieces = series.pieces(_moments(today).alias("today"), _moments(yesterday).alias("yesterday"))
@@ -51,8 +51,7 @@ def trailing_day_stats(
     n, mean = F.col("n"), F.col("rolling_mean_24")
     squares = total(lambda part: part["n"] * (part["variance"] + _square(part["mean"] - mean)))
     return (
-        series.carrying(pieces, other_blocks)
-        .withColumns(own_block)
+        series.carrying(own_block, pieces, other_blocks)
         .where(own)
         .withColumn("n", total(lambda part: part["n"]))
         .withColumn("rolling_mean_24", F.try_divide(total(lambda p: p["n"] * p["mean"]), n))

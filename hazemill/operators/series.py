@@ -1,9 +1,10 @@
 """Row numbers, lags and gap filling over series too long for one task.
 
 A window over a whole table, or over a station that holds a third of it, would sort those rows in
-a single task. Here the order is cut into blocks of similar size at sampled rows. A cut can fall
-anywhere, also inside one station or one timestamp. Windows run inside the blocks, and the little
-that must cross a cut is either copied into the next block or carried in a small side table.
+a single task. Here the order is cut into blocks of similar size. A sample only chooses where the
+cuts fall, which can be anywhere, also inside one station or one timestamp. Windows run inside the
+blocks, and the little that must cross a cut is either copied into the next block or carried in a
+small side table. Groups that all fit in a task are not cut, and get plain windows.
 """
 
 import json
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from hazemill.functions.values import evaluated_once, quoted
 from hazemill.session import max_group_rows
 
 BLOCK = "_block"
@@ -24,7 +26,7 @@ BLOCK = "_block"
 _MAX_BLOCKS = 2**15
 _MAX_SAMPLE = 2**21
 
-_MIN_BLOCK_ROWS = 2048
+_MIN_BLOCK_ROWS = 8192
 _SAMPLES_PER_BLOCK = 32
 _SAMPLE_SEED = 1
 
@@ -39,6 +41,7 @@ class Series:
     size: int
     blocks: int
     near_block_end: Column
+    in_cut_group: Column
 
     def result(self) -> DataFrame:
         """The rows without their block label."""
@@ -46,8 +49,13 @@ class Series:
 
     def regrouped(self, name: str, group: Column) -> "Series":
         """The same order and blocks, with the rows grouped by a new column of a few values."""
-        rows = self.rows.withColumn(name, group)
-        return replace(self, rows=rows, groups=(name,), order=(*self.groups, *self.order))
+        return replace(
+            self,
+            rows=self.rows.withColumn(name, group),
+            groups=(name,),
+            order=(*self.groups, *self.order),
+            in_cut_group=F.lit(self.blocks > 1),
+        )
 
     def within(self, backwards: bool = False) -> WindowSpec:
         """The window over the rows that one group has in one block."""
@@ -59,10 +67,8 @@ class Series:
         return self.within(backwards).rowsBetween(Window.unboundedPreceding, 0)
 
     def pieces(self, *summaries: Column) -> DataFrame:
-        """Summarize, per block, the groups that a cut runs through: two rows per cut at most."""
-        summarized = self.rows.groupBy(BLOCK, *self.groups).agg(*summaries)
-        count = F.count("*").over(Window.partitionBy(*self.groups))
-        return summarized.withColumn("_pieces", count).where("_pieces > 1").drop("_pieces")
+        """Summarize, per block, the groups that a cut runs through: a few rows per cut at most."""
+        return self.rows.where(self.in_cut_group).groupBy(BLOCK, *self.groups).agg(*summaries)
 
     def earlier_pieces(self, backwards: bool = False) -> WindowSpec:
         """The window, on the result of ``pieces``, over the same group's preceding blocks."""
@@ -70,42 +76,144 @@ class Series:
         by_group = Window.partitionBy(*self.groups).orderBy(order)
         return by_group.rowsBetween(Window.unboundedPreceding, -1)
 
-    def carrying(self, pieces: DataFrame, carried: dict[str, Column]) -> DataFrame:
-        """The rows, plus columns computed on their piece; these are null in uncut groups."""
+    def carrying(
+        self, own: dict[str, Column], pieces: DataFrame, carried: dict[str, Column]
+    ) -> DataFrame:
+        """The rows with window columns over their own piece, and columns computed on ``pieces``.
+
+        The latter are joined after the shuffle, and are null in groups that no cut runs through.
+        """
         piece = F.struct(BLOCK, *self.groups)
         carry = pieces.select(piece.alias("_piece"), *(c.alias(n) for n, c in carried.items()))
-        return self.rows.join(F.broadcast(carry), piece == F.col("_piece"), "left").drop("_piece")
+        windowed = self.rows.withColumns(own)
+        return windowed.join(F.broadcast(carry), piece == F.col("_piece"), "left").drop("_piece")
 
 
 def cut_series(
     rows: DataFrame, order: Sequence[str], groups: Sequence[str] = (), reach: int = 0
 ) -> Series:
-    """Cut rows into blocks along ``groups`` and then ``order``, which must identify each row.
+    """Cut all rows into blocks along ``groups`` and then ``order``, which must identify each row.
 
     ``reach`` is the most rows that ``look_back`` will need to see before a row.
     """
     size = rows.count()
-    key = F.struct(*groups, *order)
-    cuts, lead_ins, cut_count = _sample_cuts(rows.select(key.alias("key")), size, reach)
-    # Binary search for the number of cuts at or before the row.
-    steps = [2**bit for bit in reversed(range(max(cut_count, 1).bit_length()))]
-    block = F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda at, step: F.when(F.get(cuts, at + step - 1) <= key, at + step).otherwise(at),
+    return _cut(rows, order, groups, reach, size, needed=True)
+
+
+def group_series(
+    rows: DataFrame, order: Sequence[str], groups: Sequence[str], reach: int = 0
+) -> Series:
+    """``cut_series`` for work that stays within groups: it cuts only if one is too large."""
+    size, largest = rows.groupBy(*groups).count().agg(F.sum("count"), F.max("count")).first()
+    needed = (largest or 0) > max_group_rows(rows.sparkSession)
+    return _cut(rows, order, groups, reach, size or 0, needed)
+
+
+def number_rows(series: Series, name: str) -> Series:
+    """Number the rows of ``cut_series`` from 1, through all groups, and recount its ``size``."""
+    sizes = dict(series.rows.groupBy(BLOCK).count().collect())
+    starts = [0, *accumulate(sizes.get(block, 0) for block in range(series.blocks))]
+    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), F.col(BLOCK))
+    place = F.row_number().over(Window.partitionBy(BLOCK).orderBy(*series.groups, *series.order))
+    return replace(series, rows=series.rows.withColumn(name, start + place), size=starts[-1])
+
+
+def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number a table's rows from 1 in one global order."""
+    return number_rows(cut_series(rows, order), name).result()
+
+
+def look_back(series: Series, features: Callable[[WindowSpec], dict[str, Column]]) -> Series:
+    """Add window columns that read no further back than the ``reach`` of the series.
+
+    The end of each block is copied into the next, so this takes one scan and one shuffle.
+    """
+    shifts = F.when(series.near_block_end, F.lit([0, 1])).otherwise(F.lit([0]))
+    rows = (
+        series.rows.withColumn("_shift", F.explode(shifts))
+        .withColumn(BLOCK, F.col(BLOCK) + F.col("_shift"))
+        .withColumns(features(series.within()))
     )
+    return replace(series, rows=rows.where("_shift = 0").drop("_shift"))
+
+
+def fill_gaps(
+    series: Series, columns: Sequence[str], unshuffled: Series | None = None, default: float = 0.0
+) -> Series:
+    """Replace nulls by the group's previous value, else its next one, else the default.
+
+    The values that cross cuts take a scan of their own. If the series has been through a window,
+    pass its earlier state as ``unshuffled``, so that this scan does not repeat the shuffle.
+    """
+    if not columns:
+        return series
+    earlier, so_far = series.earlier_pieces(), series.so_far()
+    ends, own, carried, filled = [], {}, {}, {}
+    for at, name in enumerate(columns):
+        value, first, last, seed = F.col(quoted(name)), f"_first_{at}", f"_last_{at}", f"_seed_{at}"
+        place = F.when(value.isNotNull(), F.struct(*series.order))
+        ends += [F.min_by(value, place).alias(first), F.max_by(value, place).alias(last)]
+        own[last] = F.last(value, ignorenulls=True).over(so_far)
+        # A row without a previous value precedes all values, so its next one is the group's first.
+        own[first] = first_known(value, so_far)
+        carried[seed] = F.coalesce(
+            F.last(last, ignorenulls=True).over(earlier), first_known(first, earlier)
+        )
+        filled[name] = F.coalesce(last, seed, first, F.lit(default))
+    rows = series.carrying(own, (unshuffled or series).pieces(*ends), carried)
+    return replace(series, rows=rows.withColumns(filled).drop(*own, *carried))
+
+
+def whole(window: WindowSpec) -> WindowSpec:
+    """The window widened to its entire partition; it shares its sort with the narrower one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def first_known(value: Column | str, window: WindowSpec) -> Column:
+    """The first non-null value anywhere in the window's partition."""
+    return F.first(value, ignorenulls=True).over(whole(window))
+
+
+def _cut(
+    rows: DataFrame,
+    order: Sequence[str],
+    groups: Sequence[str],
+    reach: int,
+    size: int,
+    needed: bool,
+) -> Series:
+    # Typed exactly like the cuts, so that no comparison has to convert it again.
+    key = F.struct(*groups, *order).cast(rows.select(*groups, *order).schema.toNullable())
+    cuts, lead_ins, cut_count = _sample_cuts(rows.select(key.alias("key")), size * needed, reach)
+
+    # A binary search for the number of cuts at or before each row, one projection per step, which
+    # unlike a loop in a lambda is compiled.
+    block = F.col(BLOCK)
+    searched = rows.withColumns({"_key": key, BLOCK: F.lit(0)})
+    for bit in reversed(range(cut_count.bit_length())):
+        is_past = F.get(cuts, block + (2**bit - 1)) <= F.col("_key")
+        searched = searched.withColumn(BLOCK, block + F.when(is_past, 2**bit).otherwise(0))
+    labelled = searched.withColumn(BLOCK, evaluated_once(block)).drop("_key")
+
+    def in_group_of(cut: Column) -> Column:
+        same = F.lit(cut_count > 0) & cut.isNotNull()
+        for name in groups:
+            same &= cut[name].eqNullSafe(F.col(name))
+        return same
+
     return Series(
-        rows=rows.withColumn(BLOCK, block),
+        rows=labelled,
         groups=tuple(groups),
         order=tuple(order),
         size=size,
         blocks=cut_count + 1,
-        near_block_end=F.get(lead_ins, F.col(BLOCK)) <= key,
+        near_block_end=F.lit(cut_count > 0) & (F.get(lead_ins, block) <= key),
+        in_cut_group=in_group_of(F.get(cuts, block - 1)) | in_group_of(F.get(cuts, block)),
     )
 
 
 def _sample_cuts(keys: DataFrame, size: int, reach: int) -> tuple[Column, Column, int]:
-    """Evenly spaced sample keys, and the sample keys ``reach`` places before each of them.
+    """Evenly spaced sample keys, the sample keys ``reach`` places before them, and their number.
 
     Sample keys are real rows, so at least ``reach`` rows lie between the two. Both lists become
     literals: a row's block is then the same in every scan and every retry.
@@ -134,59 +242,3 @@ def _sample_cuts(keys: DataFrame, size: int, reach: int) -> tuple[Column, Column
         F.from_json(F.lit(lead_ins), key_list, exact_times),
         sampled // spacing,
     )
-
-
-def number_rows(series: Series, name: str) -> Series:
-    """Number the rows from 1, through one group after the other, and bring ``size`` up to date."""
-    sizes = dict(series.rows.groupBy(BLOCK).count().collect())
-    starts = [0, *accumulate(sizes.get(block, 0) for block in range(series.blocks))]
-    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), F.col(BLOCK))
-    place = F.row_number().over(Window.partitionBy(BLOCK).orderBy(*series.groups, *series.order))
-    return replace(series, rows=series.rows.withColumn(name, start + place), size=starts[-1])
-
-
-def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number a table's rows from 1 in one global order."""
-    return number_rows(cut_series(rows, order), name).result()
-
-
-def look_back(series: Series, features: Callable[[WindowSpec], dict[str, Column]]) -> Series:
-    """Add window columns that read no further back than the ``reach`` of the series.
-
-    The end of each block is copied into the next, so this takes one scan and one shuffle.
-    """
-    own = F.col(BLOCK)
-    hosts = F.when(series.near_block_end, F.array(own, own + 1)).otherwise(F.array(own))
-    hosted = series.rows.select("*", F.posexplode(hosts).alias("_copy", "_host"))
-    rows = hosted.withColumn(BLOCK, F.col("_host")).withColumns(features(series.within()))
-    return replace(series, rows=rows.where("_copy = 0").drop("_copy", "_host"))
-
-
-def fill_gaps(series: Series, columns: Sequence[str], default: float = 0.0) -> Series:
-    """Replace nulls by the group's previous value, else its next one, else the default."""
-    if not columns:
-        return series
-    earlier, so_far = series.earlier_pieces(), series.so_far()
-    ends, seeds, filled = [], {}, {}
-    for at, name in enumerate(columns):
-        first, last, seed = f"_first_{at}", f"_last_{at}", f"_seed_{at}"
-        place = F.when(F.isnotnull(name), F.struct(*series.order))
-        ends += [F.min_by(name, place).alias(first), F.max_by(name, place).alias(last)]
-        # A row without a previous value precedes all values, so its next one is the group's first.
-        seeds[seed] = F.coalesce(
-            F.last(last, ignorenulls=True).over(earlier),
-            F.first(first, ignorenulls=True).over(whole(earlier)),
-        )
-        filled[name] = F.coalesce(
-            F.last(name, ignorenulls=True).over(so_far),
-            seed,
-            F.first(name, ignorenulls=True).over(whole(so_far)),
-            F.lit(default),
-        )
-    seeded = series.carrying(series.pieces(*ends), seeds)
-    return replace(series, rows=seeded.withColumns(filled).drop(*seeds))
-
-
-def whole(window: WindowSpec) -> WindowSpec:
-    """The window widened to its entire partition; it shares its sort with the narrower one."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

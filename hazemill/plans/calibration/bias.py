@@ -29,7 +29,7 @@ def city_medians(rows: DataFrame) -> DataFrame:
 
 
 def daily_errors(rows: DataFrame, medians: DataFrame | None = None) -> DataFrame:
-    """Per station, city and date of keyed readings: the count ``n`` and ``error_sum`` of errors.
+    """Per station, city and date of keyed rows: the median, and ``n`` errors as ``error_sum``.
 
     Readings are summed before they meet the medians, so the join moves one row per station and day.
     """
@@ -40,7 +40,7 @@ def daily_errors(rows: DataFrame, medians: DataFrame | None = None) -> DataFrame
     )
     error_sum = F.col("total") - F.col("n") * F.col(MEDIAN)
     joined = totals.join(medians.select(*CITY_DAY, MEDIAN), CITY_DAY, "left")
-    return joined.select("stationid", *CITY_DAY, "n", error_sum.alias("error_sum"))
+    return joined.select("stationid", *CITY_DAY, "n", MEDIAN, error_sum.alias("error_sum"))
 
 
 def mean_errors(daily: DataFrame) -> DataFrame:

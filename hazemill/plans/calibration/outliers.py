@@ -1,16 +1,20 @@
-"""Outliers by Tukey's rule: values over 1.5 interquartile ranges beyond the quartiles."""
+"""Suspect values: those beyond Tukey's interquartile fences, and those that stop moving."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazemill.functions.clock import hour_start
+from hazemill.functions.stats import settled
 from hazemill.functions.values import or_unknown
 from hazemill.operators.joins import attach
 from hazemill.operators.quantiles import exact_quantiles
+from hazemill.plans.hourly import station_hours, station_timeline
 from hazemill.schema import TARGET
 from hazemill.sources.scratch import pin
 
 BOX = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 FENCE_WIDTH = 1.5
+MIN_STUCK_HOURS = 6
 
 # A value that lies on a fence must not cross it through rounding.
 _TOLERANCE = 1e-9
@@ -36,3 +40,25 @@ def flag_outliers(readings: DataFrame) -> DataFrame:
     return with_fences(rows, TARGET).select(
         *rows.columns, "lower_fence", "upper_fence", "is_outlier", clipped.alias("pm2_5_clipped")
     )
+
+
+def stuck_runs(readings: DataFrame, min_hours: int = MIN_STUCK_HOURS) -> DataFrame:
+    """The spells in which a station reported one and the same hourly PM2.5; gaps do not end one.
+
+    A stuck instrument passes every fence, and yet pulls on its city's median.
+    """
+    value, hour, timeline = F.col(TARGET), F.col("hour_no"), station_timeline()
+    moved = ~value.eqNullSafe(F.lag(value).over(timeline))
+    return (
+        station_hours(readings)
+        .withColumn(TARGET, settled(value))
+        .withColumn("moved_at", F.when(moved, hour))
+        .withColumn("first_hour", hour_start(F.max("moved_at").over(timeline)))
+        .groupBy("stationid", "first_hour")
+        .agg(
+            hour_start(F.max(hour)).alias("last_hour"),
+            F.count("*").alias("n_hours"),
+            F.max(value).alias(TARGET),
+        )
+        .where(F.col("n_hours") >= min_hours)
+    )

@@ -5,7 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazemill.plans.calibration import bias, colocation, diagnostics, incremental, outliers
+from hazemill.plans.calibration import (
+    bias,
+    colocation,
+    diagnostics,
+    incremental,
+    outliers,
+    strategies,
+)
 from hazemill.plans.hourly import with_hour_start
 from hazemill.schema import CORRECTED, LIVE_FROM, TARGET
 from hazemill.sources.scratch import new_folder, pin
@@ -89,6 +96,16 @@ def flag_iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return outliers.flag_outliers(read_table(spark, folder, "readings"))
 
 
+def stuck_value_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The spells of six or more reported hours in which a station's PM2.5 did not move."""
+    return outliers.stuck_runs(read_table(spark, folder, "readings"))
+
+
+def compare_bias_strategies(spark: SparkSession, folder: str) -> DataFrame:
+    """The test-period errors of no adjustment, a mean offset, a median offset and a gain."""
+    return strategies.compare_strategies(read_table(spark, folder, "readings"))
+
+
 def align_sensors_with_reference(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly PM2.5 of each co-located sensor beside that of its station."""
     return with_hour_start(_paired_hours(spark, folder))

@@ -1,6 +1,7 @@
 """The results of the calibration queries, stated in DuckDB SQL."""
 
 from hazemill.plans.sql import (
+    ERROR_METRICS,
     FEED,
     MEASURED,
     READINGS,
@@ -95,6 +96,29 @@ FLAG_IQR_OUTLIERS = f"""
         SELECT stationid, quantile_cont(pm2_5, 0.25) AS q1, quantile_cont(pm2_5, 0.75) AS q3
         FROM {keyed(MEASURED)} GROUP BY ALL) USING (stationid)"""
 
+STUCK_VALUE_RUNS = f"""
+    SELECT stationid, min(hour_start) AS first_hour, max(hour_start) AS last_hour,
+           count(*) AS n_hours, x AS pm2_5
+    FROM (SELECT *, row_number() OVER (PARTITION BY stationid ORDER BY hour_start)
+                  - row_number() OVER (PARTITION BY stationid, x ORDER BY hour_start) AS run
+          FROM (SELECT stationid, hour_start, round(pm2_5, 6) AS x FROM {STATION_HOURS}))
+    GROUP BY stationid, x, run HAVING n_hours >= 6"""
+
+COMPARE_BIAS_STRATEGIES = f"""
+    WITH days AS (
+        SELECT stationid, city, date, count(*) AS n, avg(pm2_5) AS x, avg(pm2_5 - error) AS y
+        FROM {with_error(keyed(MEASURED))} GROUP BY ALL),
+    learned AS (
+        SELECT stationid, weighted_avg(x - y, n) AS mean_offset, median(x - y) AS median_offset,
+               sum(n * y) / nullif(sum(n * x), 0) AS gain
+        FROM days WHERE date < DATE '2023-12-31' GROUP BY stationid)
+    SELECT strategy, {ERROR_METRICS}
+    FROM (SELECT y, unnest(['none', 'mean_offset', 'median_offset', 'gain']) AS strategy,
+                 unnest([x, x - coalesce(mean_offset, 0), x - coalesce(median_offset, 0),
+                         x * coalesce(gain, 1)]) AS p
+          FROM days LEFT JOIN learned USING (stationid) WHERE date >= DATE '2023-12-31')
+    GROUP BY strategy"""
+
 ALIGN_SENSORS_WITH_REFERENCE = f"""
     SELECT sensor_id, hour_start, stationid, sensor_pm25, pm2_5 AS reference_pm25, sensor_n,
            n AS reference_n, sensor_pm25 - pm2_5 AS difference

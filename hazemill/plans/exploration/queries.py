@@ -67,6 +67,11 @@ def daily_pollutant_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return trends.pollutant_correlations(read_table(spark, folder, "readings"))
 
 
+def pm25_autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station, how much PM2.5 an hour to a week earlier says about now, to choose lags."""
+    return trends.autocorrelations(read_table(spark, folder, "readings"))
+
+
 def weekly_station_vs_network(spark: SparkSession, folder: str) -> DataFrame:
     """The busiest station's weekly mean PM2.5 beside the whole network's weekly median."""
     return trends.top_station_vs_network(read_table(spark, folder, "readings"))

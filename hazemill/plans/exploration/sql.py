@@ -81,6 +81,14 @@ DAILY_POLLUTANT_CORRELATION = f"""
     for b in POLLUTANTS
 )
 
+PM25_AUTOCORRELATION = f"""
+    WITH hours AS {STATION_HOURS}
+    SELECT a.stationid, lag_hours, count(*) AS n_pairs,
+           {pearson("a.pm2_5", "b.pm2_5")} AS correlation
+    FROM (SELECT *, unnest([1, 3, 6, 12, 24, 48, 168]) AS lag_hours FROM hours) a
+    JOIN hours b ON b.stationid = a.stationid AND b.hour_start = a.hour_start - to_hours(lag_hours)
+    GROUP BY ALL"""
+
 WEEKLY_STATION_VS_NETWORK = f"""
     WITH busiest AS (
         SELECT stationid FROM readings WHERE stationid IS NOT NULL

@@ -9,9 +9,11 @@ from hazemill.functions.clock import day_of, hour_start, month_of, week_of
 from hazemill.functions.stats import pearson
 from hazemill.operators.grids import with_every_date, with_every_label
 from hazemill.operators.quantiles import exact_quantiles
-from hazemill.plans.hourly import station_hours
+from hazemill.plans.hourly import station_hours, value_at
 from hazemill.schema import MAIN_POLLUTANTS, POLLUTANTS, TARGET
 
+CANDIDATE_LAG_HOURS = (1, 3, 6, 12, 24, 48, 168)
+
 
 def most_frequent(readings: DataFrame, key: str) -> Column:
     """The value of a text column that most rows have, as a literal; ties go to the smallest."""
@@ -64,6 +66,19 @@ def pollutant_correlations(readings: DataFrame) -> DataFrame:
     )
 
 
+def autocorrelations(readings: DataFrame, lags: Sequence[int] = CANDIDATE_LAG_HOURS) -> DataFrame:
+    """Per station and lag, how closely an hour's PM2.5 follows that of so many hours earlier."""
+    earlier = F.map_from_arrays(F.lit(list(lags)), F.array(*(value_at(TARGET, -n) for n in lags)))
+    return (
+        station_hours(readings)
+        .withColumn("earlier", earlier)
+        .select("stationid", TARGET, F.explode("earlier").alias("lag_hours", "before"))
+        .where(F.isnotnull("before"))
+        .groupBy("stationid", "lag_hours")
+        .agg(F.count("*").alias("n_pairs"), pearson(TARGET, "before").alias("correlation"))
+    )
+
+
 def top_station_vs_network(readings: DataFrame) -> DataFrame:
     """Per week up to a Sunday, the busiest station's mean PM2.5 and the whole network's median."""
     station = most_frequent(readings, "stationid")

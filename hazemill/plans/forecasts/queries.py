@@ -56,6 +56,12 @@ def crps_skill_over_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.skill_over_baseline(_judged(spark, folder))
 
 
+def forecast_skill_over_naive(spark: SparkSession, folder: str) -> DataFrame:
+    """Per horizon, whether each deployed model beats repeating yesterday, on the same hours."""
+    forecasts = served.latest_runs(read_table(spark, folder, "served_forecasts"))
+    return evaluation.skill_over_naive(forecasts, seasonal.naive_forecasts(_hours(spark, folder)))
+
+
 def station_accuracy_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Each model at each station against the targets of 5% MAPE and 150 ms per inference."""
     return evaluation.target_compliance(_judged(spark, folder))

@@ -93,6 +93,12 @@ CRPS_SKILL_OVER_BASELINE = f"""
     FROM scored m JOIN scored b USING (stationid, issued_at, horizon)
     WHERE m.model != 'baseline' AND b.model = 'baseline' GROUP BY m.model, stationid"""
 
+FORECAST_SKILL_OVER_NAIVE = f"""
+    SELECT model, horizon, count(*) AS samples, avg(abs(actual - q50)) AS mae,
+           avg(abs(actual - predicted_24h)) AS naive_mae, 1 - mae / nullif(naive_mae, 0) AS skill
+    FROM {LATEST_RUNS} JOIN ({SEASONAL_NAIVE_FORECAST}) USING (stationid, hour_start)
+    WHERE q50 + predicted_24h IS NOT NULL GROUP BY model, horizon"""
+
 STATION_ACCURACY_TARGETS = f"""
     SELECT model, stationid, count(y - q50) AS samples,
            100 * avg(abs(y - q50) / greatest(abs(y), 0.001)) AS mape, mape < 5 AS meets_mape,

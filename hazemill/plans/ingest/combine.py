@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazemill.functions.values import parse_number, quoted
+from hazemill.functions.values import evaluated_once, parse_number, quoted
 from hazemill.plans.exploration.profile import summarize, summary_sheet
 from hazemill.plans.ingest.metadata import write_metadata
 from hazemill.schema import MEASURES
@@ -20,7 +20,7 @@ FIELDS = (*SITE, *MEASURES, "aqi_bucket")
 ONE_PER_TIME = ("source", "timestamp")
 ONE_PER_SITE = (*ONE_PER_TIME, *SITE)
 
-_OWN_COLUMNS = {*ONE_PER_TIME, "reading_id", "file_name", "line", "line_no", "copies"}
+_OWN_COLUMNS = {*ONE_PER_TIME, "reading_id", "file_name", "line", "line_no", "copies", "_numbers"}
 
 
 def combine(
@@ -30,10 +30,14 @@ def combine(
     columns = {name: name for name in FIELDS} | dict(further or {})
     names = ["source", "line_no", "timestamp", *columns]
     rest = [quoted(name) for name in names if name not in key]
+    # Parsed in a loop: thirteen inlined parsers make a method too long for the JVM to compile.
+    numbers = F.transform(F.array(*MEASURES), parse_number)
     return (
         raw.records(columns)
         .where(F.isnotnull("timestamp"))
-        .withColumns({"source": stem()} | {name: parse_number(F.col(name)) for name in MEASURES})
+        .withColumn("_numbers", evaluated_once(numbers))
+        .withColumns({name: F.col("_numbers")[at] for at, name in enumerate(MEASURES)})
+        .withColumn("source", stem())
         .groupBy(*key)
         .agg(F.min_by(F.struct(*rest), "line_no").alias("kept"), F.count("*").alias("copies"))
         .select(*key, "kept.*", "copies")

@@ -1,10 +1,11 @@
 """The Spark session, and the size limits at which operators change their plan."""
 
+import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -50,6 +51,11 @@ def time_zone_ids(spark: SparkSession) -> list[str]:
     return sorted(java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds()).split())
 
 
+def ship_functions_with_tasks() -> None:
+    """Let this package's few task-side functions run on executors that do not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], width: int = 4
 ) -> list[Result]:

@@ -36,5 +36,6 @@ def pin(rows: DataFrame) -> DataFrame:
 def spool(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like ``pin`` for tables as long as the input: as Parquet, later scans read single columns."""
     path = new_folder(rows.sparkSession, "spool")
-    rows.write.parquet(path, partitionBy=partition_by)
+    # Building dictionaries costs more time than it saves on files that are read only a few times.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

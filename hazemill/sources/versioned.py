@@ -128,10 +128,9 @@ class VersionedTable:
             return
         name = f"v{last.version + 1}-{uuid.uuid4().hex[:8]}"
         if periods:
-            # Rebalancing splits a busy period over tasks; sorting lets scans skip other periods.
-            clustered = rows.withColumn("_period", self.period.cast("bigint"))
-            clustered = clustered.hint("rebalance", "_period").sortWithinPartitions("_period")
-            clustered.write.parquet(f"{self.path}/data/_folder={name}")
+            # Sorted, so that Parquet's page statistics let a scan skip the other periods.
+            marked = rows.withColumn("_period", self.period.cast("bigint"))
+            marked.sortWithinPartitions("_period").write.parquet(f"{self.path}/data/_folder={name}")
         kept = last.folders if keep_stored else {}
         note = _Note(
             version=last.version + 1,

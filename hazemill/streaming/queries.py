@@ -16,7 +16,15 @@ from hazemill.schema import LIVE_FROM
 from hazemill.sources import files
 from hazemill.sources.scratch import new_folder
 from hazemill.sources.tables import read_table, read_tables, stream_table, table_path
-from hazemill.streaming import alerts, correction, dashboard, forecasts, gateway, weather
+from hazemill.streaming import (
+    alerts,
+    closed_hours,
+    correction,
+    dashboard,
+    forecasts,
+    gateway,
+    weather,
+)
 from hazemill.streaming.runner import Run
 
 
@@ -56,6 +64,26 @@ def stream_threshold_alerts(
     return alerts.keep_alerts(feed, thresholds, *_output_and_run(spark, output))
 
 
+def stream_closed_hours(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each sensor's hourly mean PM2.5, appended for good once a watermark has closed the hour."""
+    output, run = _output_and_run(spark, output)
+    feed = stream_table(spark, folder, "sensor_feed")
+    return closed_hours.close_hours(feed, f"{output}/closed_hours", run)
+
+
+def stream_alert_outbox(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The alerts of closed hours in an append-only outbox, so that none is ever taken back."""
+    output = output or new_folder(spark, "outbox")
+    stream_closed_hours(spark, folder, output)
+    return closed_hours.raise_final_alerts(
+        spark,
+        hours_path=f"{output}/closed_hours",
+        thresholds=Thresholds.of(read_table(spark, folder, "alert_thresholds")),
+        path=f"{output}/outbox",
+        run=Run(f"{output}/outbox_restart"),
+    )
+
+
 def stream_weather_enrichment(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:

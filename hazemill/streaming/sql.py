@@ -48,6 +48,15 @@ STREAM_THRESHOLD_ALERTS = f"""
     SELECT sensor_id, hour_start, hourly_mean, level, previous_level
     FROM {alerts_of(_SENSOR_HOURS, "sensor_id")}"""
 
+_IS_CLOSED = f"""hour_start + INTERVAL 3 HOUR <= (
+    SELECT max(measured_at) FROM {_TIMELY} WHERE pm2_5 IS NOT NULL)"""
+
+STREAM_CLOSED_HOURS = f"""
+    SELECT sensor_id, hour_start, count(*) AS n, avg(pm2_5) AS hourly_mean
+    FROM {_TIMELY} WHERE pm2_5 IS NOT NULL AND {_IS_CLOSED} GROUP BY ALL"""
+
+STREAM_ALERT_OUTBOX = f"{STREAM_THRESHOLD_ALERTS} WHERE {_IS_CLOSED}"
+
 STREAM_WEATHER_ENRICHMENT = with_weather(
     f"""(SELECT message_id, sensor_id, measured_at, city
          FROM {_TIMELY} LEFT JOIN sensors USING (sensor_id))""",
