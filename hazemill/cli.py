@@ -20,7 +20,7 @@ from hazemill.sources.tables import read_as
 from hazemill.streaming import gateway, raw_files
 from hazemill.streaming.runner import Run
 
-_QUERY_PACKAGES = (
+QUERY_PACKAGES = (
     "plans.ingest",
     "plans.exploration",
     "plans.calibration",
@@ -172,7 +172,7 @@ _COMMANDS = (
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of all ``queries`` modules, by name."""
-    modules = [importlib.import_module(f"hazemill.{name}.queries") for name in _QUERY_PACKAGES]
+    modules = [importlib.import_module(f"hazemill.{name}.queries") for name in QUERY_PACKAGES]
     return {
         name: function
         for module in modules
@@ -181,7 +181,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one subcommand. Bad input ends the process with a message instead of a traceback."""
     arguments = vars(_parser().parse_args(argv))
     command = arguments.pop("command")
@@ -190,7 +190,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:32}{function.__doc__}")
         return
     try:
-        command(build_session(f"hazemill {command.__name__}"), **arguments)
+        command(spark or build_session(f"hazemill {command.__name__}"), **arguments)
     except (FileNotFoundError, ValueError) as error:
         raise SystemExit(f"hazemill: {error}") from error
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.operators.joins import attach
-from hazemill.sources.scratch import pin
+from hazemill.sources.scratch import pin, spool
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     links = pin(ordered.where("high > low").distinct())
     while not _only_stars(links):
-        links = pin(_small_star(_large_star(links)))
+        links = spool(_small_star(_large_star(links)))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

@@ -7,19 +7,19 @@ _LOCATED = f"(SELECT * FROM stations WHERE {_USABLE})"
 _DISTANCE = """2 * 6371 * asin(sqrt(least(1, sin(radians(b.latitude - a.latitude) / 2) ** 2
     + cos(radians(a.latitude)) * cos(radians(b.latitude))
     * sin(radians(b.longitude - a.longitude) / 2) ** 2)))"""
-_DISTANCES = f"""(
+DISTANCES = f"""(
     SELECT a.stationid AS src, b.stationid AS dst, {_DISTANCE} AS dist_km
     FROM {_LOCATED} a JOIN {_LOCATED} b ON a.stationid != b.stationid)"""
 
 STATION_KNN_GRAPH = f"""
     SELECT src, dst, row_number() OVER (PARTITION BY src ORDER BY dist_km, dst)::INT
                AS neighbor_rank, dist_km
-    FROM {_DISTANCES} QUALIFY neighbor_rank <= 5"""
+    FROM {DISTANCES} QUALIFY neighbor_rank <= 5"""
 
 STATION_CORRELATION_GRAPH = f"""
     WITH hours AS {STATION_HOURS}
     SELECT src, dst, dist_km, count(*) AS n_hours, {pearson("a.pm2_5", "b.pm2_5")} AS correlation
-    FROM {_DISTANCES} JOIN hours a ON a.stationid = src
+    FROM {DISTANCES} JOIN hours a ON a.stationid = src
     JOIN hours b ON b.stationid = dst AND b.hour_start = a.hour_start
     WHERE src < dst AND dist_km <= 100
     GROUP BY src, dst, dist_km HAVING n_hours >= 48 AND correlation >= 0.6"""

@@ -34,7 +34,11 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def spool(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Like ``pin`` for tables as long as the input: as Parquet, later scans read single columns."""
+    """Like ``pin``, but as Parquet: for long tables, of which later scans read single columns.
+
+    Loops need this too. A checkpoint inherits its plan's size estimate and constraints, which grow
+    from pass to pass until planning stalls.
+    """
     path = new_folder(rows.sparkSession, "spool")
     # Building dictionaries costs more time than it saves on files that are read only a few times.
     rows.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=partition_by)
