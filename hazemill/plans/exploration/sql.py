@@ -11,19 +11,23 @@ _UNION = " UNION ALL "
 _QUARTILES = """min(x) AS min_value, quantile_cont(x, 0.25) AS p25, median(x) AS p50,
     quantile_cont(x, 0.75) AS p75, max(x) AS max_value"""
 
-SUMMARY_STATISTICS = f"""
-    WITH numbers AS (SELECT * REPLACE (epoch(timestamp) AS timestamp) FROM {READINGS})
-    SELECT column_name, count(x) AS n, avg(x) AS mean, {_QUARTILES},
-           if(column_name = 'timestamp', NULL, stddev_samp(x)) AS std
-    FROM ({each("SELECT '{0}', {0} FROM numbers", (*MEASURES, "timestamp"), _UNION)})
-        stacked(column_name, x)
-    GROUP BY column_name"""
-
-LAG_ROLLING_SUMMARY = f"""
-    WITH features AS ({NETWORK_LAG_ROLLING_FEATURES})
-    SELECT feature, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, {_QUARTILES}
-    FROM ({each("SELECT '{0}', {0} FROM features", NETWORK_FEATURES, _UNION)}) stacked(feature, x)
-    GROUP BY feature"""
+_NUMBERS = f"(SELECT * REPLACE (epoch(timestamp) AS timestamp) FROM {READINGS})"
+
+SUMMARY_STATISTICS = f"WITH numbers AS {_NUMBERS} " + each(
+    f"""SELECT '{{0}}' AS column_name, count(x) AS n, avg(x) AS mean, {_QUARTILES},
+               if(column_name = 'timestamp', NULL, stddev_samp(x)) AS std
+        FROM (SELECT {{0}} AS x FROM numbers)""",
+    (*MEASURES, "timestamp"),
+    _UNION,
+)
+
+LAG_ROLLING_SUMMARY = f"WITH features AS ({NETWORK_LAG_ROLLING_FEATURES}) " + each(
+    f"""SELECT '{{0}}' AS feature, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std,
+               {_QUARTILES}
+        FROM (SELECT {{0}} AS x FROM features)""",
+    NETWORK_FEATURES,
+    _UNION,
+)
 
 TEXT_COLUMN_PROFILE = each(
     """SELECT '{0}' AS column_name, coalesce(sum(seen), 0)::BIGINT AS n,

@@ -61,15 +61,16 @@ def further_columns(raw: RawFiles) -> dict[str, str]:
     return columns
 
 
-def write_timeline(readings: DataFrame, path: str) -> None:
-    """Write all timestamps as CSV parts that, read in name order, are sorted."""
-    write_csv(readings.select("timestamp").orderBy("timestamp"), path)
+def write_timeline(readings: DataFrame, identity: Sequence[str], path: str) -> None:
+    """Write all timestamps as CSV parts that, read in name order, are sorted.
+
+    Sorting also by the columns that identify a row lets one very common time span several tasks.
+    """
+    write_csv(readings.orderBy("timestamp", *identity).select("timestamp"), path)
 
 
 def write_combined(raw: RawFiles, path: str, key: Sequence[str]) -> DataFrame:
     """Write the combined table, with every file's further columns as text."""
-    if raw.timed_headers().isEmpty():
-        raise ValueError("No CSV file in the raw folder has a date, datetime or timestamp column")
     return write_table(combine(raw, key, further_columns(raw)), path)
 
 
@@ -91,11 +92,13 @@ def prepare(
     station and city that reports at that time, which is right for files that hold several.
     """
     raw = read_raw_files(spark, raw_folder)
+    if raw.timed_headers().isEmpty():
+        raise ValueError("No CSV file in the raw folder has a date, datetime or timestamp column")
     key = ONE_PER_SITE if keep_sites else ONE_PER_TIME
     combined = write_combined(raw, combined_path(processed_folder), key)
     by_products = {
         "summary_stats.csv": lambda path: write_report(summary_sheet(summarize(combined)), path),
-        "timeline.csv": lambda path: write_timeline(combined, path),
+        "timeline.csv": lambda path: write_timeline(combined, ["line_no", "source"], path),
         "metadata": lambda path: write_metadata(raw, path),
     }
     concurrently(spark, lambda name: by_products[name](f"{interim_folder}/{name}"), by_products)

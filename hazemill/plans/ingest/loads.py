@@ -42,7 +42,7 @@ def backfill(readings: DataFrame, path: str, period: str = "quarter") -> DataFra
         rows = loads.where(F.col("load") == start).drop("load")
         apply_load(table, rows, Load(_BACKFILL, last_day))
     if done is None and not schedule:
-        apply_load(table, waiting, Load("empty"))
+        apply_load(table, waiting, Load("start"))
     return table.read()
 
 

@@ -13,7 +13,7 @@ from hazemill.sources.tables import read_registry, read_table, read_tables, tabl
 def export_timeline(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write all reading timestamps as sorted CSV, and number them in that order."""
     times = read_table(spark, folder, "readings").select(*READING_ORDER)
-    combine.write_timeline(times, output or new_folder(spark, "timeline"))
+    combine.write_timeline(times, ["reading_id"], output or new_folder(spark, "timeline"))
     return with_row_number(times, READING_ORDER, "seq").select("seq", "timestamp")
 
 

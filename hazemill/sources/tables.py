@@ -28,6 +28,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def null_non_finite(rows: DataFrame) -> DataFrame:
     """Replace NaN and infinity by null in every floating-point column."""
     return rows.selectExpr(

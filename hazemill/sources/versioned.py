@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazemill.sources import files
+from hazemill.sources.tables import no_rows
 
 
 class Load(NamedTuple):
@@ -154,7 +155,7 @@ def _scan(
 ) -> DataFrame:
     """Read each period from its folders, leaving out what later loads have replaced there."""
     if not folders:
-        return spark.createDataFrame([], schema).limit(0)
+        return no_rows(spark, schema)
     names = sorted({name for holding in folders.values() for name in holding})
     current = ", ".join(f"'{name}:{p}'" for p, holding in folders.items() for name in holding)
     return (

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from hazemill.functions.clock import hour_number
 from hazemill.sources import files
 from hazemill.sources.scratch import pin
+from hazemill.sources.tables import no_rows
 from hazemill.sources.versioned import Load, VersionedTable
 
 Handler = Callable[[DataFrame, Load], None]
@@ -41,6 +42,9 @@ class Run:
             handle(batch, Load(identity["id"], number))
 
         self.wait_for(stream.writeStream.foreachBatch(on_batch))
+        # If nothing has arrived yet, an empty load creates the tables for their readers.
+        if not files.list_names(stream.sparkSession, f"{self.restart_folder}/commits"):
+            handle(no_rows(stream.sparkSession, stream.schema), Load("start"))
 
 
 def once_per_message(ledger_path: str, handle: Handler) -> Handler:

@@ -163,7 +163,7 @@ def test_refresh_redoes_only_what_is_unfinished_or_out_of_date(spark, tmp_path,
 
 
 def test_landed_files_are_loaded_exactly_once(spark, tmp_path):
-    for delivery in (["site list.csv", "notes.txt"], ["field log+1.csv", "days.csv"], []):
+    for delivery in ([], ["site list.csv", "notes.txt"], ["field log+1.csv", "days.csv"], []):
         landing = write_files(tmp_path / "landing", {name: FILES[name] for name in delivery})
         days = ingest_files(spark, landing, f"{tmp_path}/out", Run(f"{tmp_path}/restart"))
     assert values(days, "date", "stationid", "row_count", "pm2_5") == [
