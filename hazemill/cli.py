@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job, and ``query`` for everything over a folder of tables."""
+"""The command line: one subcommand per job, and ``query`` for the named queries."""
 
 import argparse
 import importlib
@@ -12,6 +12,7 @@ from hazemill.plans.calibration.bias import correct_table
 from hazemill.plans.exploration.report import publish_reports
 from hazemill.plans.features.sequences import WEEK_TO_DAY, WindowShape
 from hazemill.plans.ingest import audit, combine
+from hazemill.plans.ingest.combine import IngestOptions
 from hazemill.plans.ingest.refresh import refresh_corrected
 from hazemill.session import build_session
 from hazemill.sources.raw_csv import read_raw_files
@@ -34,15 +35,20 @@ QUERY_PACKAGES = (
 
 
 def prepare(
-    spark: SparkSession, raw: str, processed: str, interim: str, keep_sites: bool = False
+    spark: SparkSession,
+    raw: str,
+    processed: str,
+    interim: str,
+    keep_sites: bool = False,
+    time_pattern: str | None = None,
 ) -> None:
     """Combine a folder of raw CSV files into one reading table."""
-    combine.prepare(spark, raw, processed, interim, keep_sites)
+    combine.prepare(spark, raw, processed, interim, IngestOptions(keep_sites, time_pattern))
 
 
-def audit_raw(spark: SparkSession, raw: str, reports: str) -> None:
+def audit_raw(spark: SparkSession, raw: str, reports: str, time_pattern: str | None = None) -> None:
     """Catalog the raw CSV files and list the lines that prepare drops."""
-    found = read_raw_files(spark, raw)
+    found = read_raw_files(spark, raw, time_pattern)
     audit.write_catalog(found, f"{reports}/catalog")
     audit.quarantine_dropped_lines(found, f"{reports}/dropped_lines")
 
@@ -53,10 +59,15 @@ def correct(spark: SparkSession, data: str, corrected: str, bias: str) -> None:
 
 
 def refresh(
-    spark: SparkSession, raw: str, processed: str, interim: str, keep_sites: bool = False
+    spark: SparkSession,
+    raw: str,
+    processed: str,
+    interim: str,
+    keep_sites: bool = False,
+    time_pattern: str | None = None,
 ) -> None:
     """Run prepare and correct, skipping a stage that is up to date."""
-    refresh_corrected(spark, raw, processed, interim, keep_sites)
+    refresh_corrected(spark, raw, processed, interim, IngestOptions(keep_sites, time_pattern))
 
 
 def explore(spark: SparkSession, data: str, reports: str, registry: str | None = None) -> None:

@@ -29,6 +29,13 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(_DATE_WITH_OPTIONAL_TIME), text.try_cast("timestamp_ntz"))
 
 
+def parse_time_as(text: Column, pattern: str) -> Column:
+    """A time in a Spark datetime pattern such as ``dd/MM/yyyy HH.mm.ss``, or else null."""
+    # Read as UTC, because the session's zone may skip the hour.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return from_epoch_micros(F.unix_micros(instant))
+
+
 def day_of(time: Column | str) -> Column:
     """The calendar date of a time."""
     return as_column(time).cast("date")

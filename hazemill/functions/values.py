@@ -1,7 +1,7 @@
 """Coercion and scaling of numbers, keys and column names."""
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,14 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def first_that_holds(cases: Iterable[tuple[Column, object]]) -> Column:
+    """A ``when`` chain of any number of conditions and values."""
+    chain = F.when(F.lit(False), None)
+    for condition, value in cases:
+        chain = chain.when(condition, value)
+    return chain
+
+
 def finite(value: Column | str) -> Column:
     """The value, or null if it is NaN or infinite."""
     value = as_column(value)
@@ -56,9 +64,9 @@ def expanded(value: Column) -> Column:
     return F.sinh(value) * _LINEAR_BELOW
 
 
-def one_of(column: str, numbers: Collection[int]) -> Column:
+def one_of(sql: str, numbers: Collection[int]) -> Column:
     """``isin`` for thousands of integers, which would otherwise reach the JVM one by one."""
-    return F.expr(f"{column} IN ({', '.join(map(str, numbers))})") if numbers else F.lit(False)
+    return F.expr(f"{sql} IN ({', '.join(map(str, numbers))})") if numbers else F.lit(False)
 
 
 def or_unknown(key: Column | str, label: str = UNKNOWN) -> Column:

@@ -100,11 +100,11 @@ def train_calibration(
     """Fit and save the calibration, apply it to every sensor-hour and report held-out errors.
 
     The latest quarter of each sensor's paired hours is held out. A station's value in such an hour
-    is kept from the model altogether, also where another sensor at that station could learn from it.
+    is kept from the model altogether, also where another sensor there could learn from it.
     """
     station_hour = ["stationid", "hour_no"]
-    inputs = sensor_inputs(feed, sensors)
-    rows = spool(_with_holdout(inputs.join(reference_hours(readings, sensors), station_hour, "left")))
+    inputs, reference = sensor_inputs(feed, sensors), reference_hours(readings, sensors)
+    rows = spool(_with_holdout(inputs.join(reference, station_hour, "left")))
     paired = rows.where(F.isnotnull("reference_pm25"))
     training = paired.join(paired.where("is_holdout").select(station_hour), station_hour, "anti")
     calibration = SensorCalibration.fit(pin(training))

@@ -79,9 +79,8 @@ class SequenceModel:
         return (
             histories.withColumn("middles", middles)
             .select("*", F.posexplode("middles").alias("place", "middle"))
-            .select(
-                "station_id", (now + horizon).alias("time_idx"), horizon.alias("horizon"), *quantiles
-            )
+            .withColumns({"time_idx": now + horizon, "horizon": horizon})
+            .select("station_id", "time_idx", "horizon", *quantiles)
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -108,12 +107,14 @@ def train_sequence(
 ) -> DataFrame:
     """Fit on the training steps, save the model and score it on each station's last window."""
     indexed = sequences.index_rows(read_readings(spark, corrected_path, CORRECTED), shape)
+    # The model counts hours from 1970, which tell it the hour of day and the weekday.
     clock_shift = F.min(hour_number("timestamp") - F.col("time_idx")).alias("clock_shift")
-    steps = spool(sequences.observed_steps(indexed, F.max("is_training").alias("learn"), clock_shift))
+    is_training = F.max("is_training").alias("is_training")
+    steps = spool(sequences.observed_steps(indexed, is_training, clock_shift))
     shift = steps.agg(F.min("clock_shift")).first()[0] or 0
     steps = steps.withColumn("time_idx", F.col("time_idx") + shift)
 
-    model = SequenceModel.fit(steps.where("learn"), shape)
+    model = SequenceModel.fit(steps.where("is_training"), shape)
     model.save(spark, model_path)
     scored = (
         model.forecast(steps, held_back=shape.forecast)
@@ -183,7 +184,8 @@ def _fit_weights(windows: DataFrame, shape: WindowShape) -> np.ndarray:
     complete = windows.where(F.col("decoder_length") == forecast)
     examples = complete.select("time_idx", "encoder_values", "decoder_values")
     size = shape.length + _FURTHER_INPUTS
-    return lsq.solve_ridge(lsq.sum_over_batches(examples, products, (size, size)), forecast, PENALTY)
+    sums = lsq.sum_over_batches(examples, products, (size, size))
+    return lsq.solve_ridge(sums, forecast, PENALTY)
 
 
 def _middles(weights: np.ndarray, shape: WindowShape) -> Column:

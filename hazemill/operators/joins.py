@@ -1,8 +1,8 @@
-"""Lookups and per-key picks that tolerate hot keys."""
+"""Lookups that are broadcast only after measuring, and that tolerate hot keys otherwise."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -68,24 +68,3 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -
     spread = salted(facts, F.spark_partition_id() % ways)
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
-
-
-def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1
-) -> DataFrame:
-    """The first ``count`` rows of each key in the given order.
-
-    Spark applies this limit on both sides of the shuffle, so a hot key sends only ``count`` rows
-    from each input partition.
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
-
-
-def spread_for_expansion(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows over all shuffle partitions before a step that multiplies them.
-
-    Adaptive execution would merge the partitions by their present, small size.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)

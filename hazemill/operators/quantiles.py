@@ -5,52 +5,37 @@ tallied and the tallies ranked block by block, so no task ever holds all of it.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions.stats import quantile_of, sorted_values
 from hazemill.operators.grids import with_every_label
-from hazemill.operators.joins import attach
+from hazemill.operators.groups import Oversized, find_oversized
 from hazemill.operators.series import group_series, whole
-from hazemill.session import max_group_rows
 from hazemill.sources.scratch import pin
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-@dataclass(frozen=True)
-class Grouping:
-    """Key columns, and those of their groups that are too large for one task, if any."""
-
-    keys: tuple[str, ...]
-    oversized: DataFrame | None
-
-    def quantiles(self, rows: DataFrame, value: str, levels: Mapping[str, float]) -> DataFrame:
-        """Per group, the count ``n`` of non-null values and one column for each named level."""
-        if self.oversized is None:
-            return _by_sorting(rows, self.keys, value, levels)
-        keyed = rows.select(*self.keys, value, F.struct(*self.keys).alias("_group"))
-        marked = attach(keyed, self.oversized.withColumn("_large", F.lit(True)), ["_group"])
-        small = _by_sorting(marked.where(F.isnull("_large")), self.keys, value, levels)
-        tallies = tally(marked.where("_large"), self.keys, value)
-        return small.unionByName(_by_ranking(tallies, self.keys, levels))
-
-
-def measure_groups(rows: DataFrame, keys: Sequence[str]) -> Grouping:
-    """Find the oversized groups once, for any number of quantile passes over the same rows."""
-    sizes = rows.groupBy(*keys).count()
-    large = sizes.where(F.col("count") > max_group_rows(rows.sparkSession))
-    oversized = pin(large.select(F.struct(*keys).alias("_group")))
-    return Grouping(tuple(keys), None if oversized.isEmpty() else oversized)
-
-
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    levels: Mapping[str, float],
+    oversized: Oversized | None = None,
 ) -> DataFrame:
-    """Per group, the count ``n`` of non-null values and one column for each named level."""
-    return measure_groups(rows, keys).quantiles(rows, value, levels)
+    """Per group, the count ``n`` of non-null values and one column for each named level.
+
+    Pass ``oversized`` if these groups have been counted before; that saves a scan.
+    """
+    oversized = oversized or find_oversized(rows, keys)
+    small = _by_sorting(rows.where(~oversized.marks), keys, value, levels)
+    if not oversized.rows:
+        return small
+    return small.unionByName(
+        _by_ranking(tally(rows.where(oversized.marks), keys, value), keys, levels)
+    )
 
 
 def describe(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:

@@ -4,7 +4,7 @@ A window over a whole table, or over a station that holds a third of it, would s
 a single task. Here the order is cut into blocks of similar size. A sample only chooses where the
 cuts fall, which can be anywhere, also inside one station or one timestamp. Windows run inside the
 blocks, and the little that must cross a cut is either copied into the next block or carried in a
-small side table. Groups that all fit in a task are not cut, and get plain windows.
+small side table. A group that fits in a task need not be cut, and then gets a plain window.
 """
 
 import json
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from hazemill.functions.values import evaluated_once, quoted
+from hazemill.operators.groups import Oversized, find_oversized
 from hazemill.session import max_group_rows
 
 BLOCK = "_block"
@@ -38,10 +39,9 @@ class Series:
     rows: DataFrame
     groups: tuple[str, ...]
     order: tuple[str, ...]
-    size: int
     blocks: int
-    near_block_end: Column
     in_cut_group: Column
+    near_block_end: Column
 
     def result(self) -> DataFrame:
         """The rows without their block label."""
@@ -67,7 +67,7 @@ class Series:
         return self.within(backwards).rowsBetween(Window.unboundedPreceding, 0)
 
     def pieces(self, *summaries: Column) -> DataFrame:
-        """Summarize, per block, the groups that a cut runs through: a few rows per cut at most."""
+        """Summarize, per block, the groups that were cut: a few rows per block at most."""
         return self.rows.where(self.in_cut_group).groupBy(BLOCK, *self.groups).agg(*summaries)
 
     def earlier_pieces(self, backwards: bool = False) -> WindowSpec:
@@ -81,7 +81,7 @@ class Series:
     ) -> DataFrame:
         """The rows with window columns over their own piece, and columns computed on ``pieces``.
 
-        The latter are joined after the shuffle, and are null in groups that no cut runs through.
+        The latter are joined after the shuffle, and are null in groups that were not cut.
         """
         piece = F.struct(BLOCK, *self.groups)
         carry = pieces.select(piece.alias("_piece"), *(c.alias(n) for n, c in carried.items()))
@@ -96,31 +96,29 @@ def cut_series(
 
     ``reach`` is the most rows that ``look_back`` will need to see before a row.
     """
-    size = rows.count()
-    return _cut(rows, order, groups, reach, size, needed=True)
+    return _cut(rows, order, groups, reach, Oversized(F.lit(True), rows.count()))
 
 
 def group_series(
     rows: DataFrame, order: Sequence[str], groups: Sequence[str], reach: int = 0
 ) -> Series:
-    """``cut_series`` for work that stays within groups: it cuts only if one is too large."""
-    size, largest = rows.groupBy(*groups).count().agg(F.sum("count"), F.max("count")).first()
-    needed = (largest or 0) > max_group_rows(rows.sparkSession)
-    return _cut(rows, order, groups, reach, size or 0, needed)
+    """``cut_series`` for work that stays within groups: only oversized groups are cut."""
+    return _cut(rows, order, groups, reach, find_oversized(rows, groups))
 
 
-def number_rows(series: Series, name: str) -> Series:
-    """Number the rows of ``cut_series`` from 1, through all groups, and recount its ``size``."""
+def number_rows(series: Series, name: str) -> tuple[Series, int]:
+    """Number the rows of ``cut_series`` from 1, through all groups; also return their count."""
     sizes = dict(series.rows.groupBy(BLOCK).count().collect())
     starts = [0, *accumulate(sizes.get(block, 0) for block in range(series.blocks))]
     start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), F.col(BLOCK))
     place = F.row_number().over(Window.partitionBy(BLOCK).orderBy(*series.groups, *series.order))
-    return replace(series, rows=series.rows.withColumn(name, start + place), size=starts[-1])
+    return replace(series, rows=series.rows.withColumn(name, start + place)), starts[-1]
 
 
 def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number a table's rows from 1 in one global order."""
-    return number_rows(cut_series(rows, order), name).result()
+    numbered, _ = number_rows(cut_series(rows, order), name)
+    return numbered.result()
 
 
 def look_back(series: Series, features: Callable[[WindowSpec], dict[str, Column]]) -> Series:
@@ -175,40 +173,29 @@ def first_known(value: Column | str, window: WindowSpec) -> Column:
 
 
 def _cut(
-    rows: DataFrame,
-    order: Sequence[str],
-    groups: Sequence[str],
-    reach: int,
-    size: int,
-    needed: bool,
+    rows: DataFrame, order: Sequence[str], groups: Sequence[str], reach: int, chosen: Oversized
 ) -> Series:
+    """Label the chosen rows with their blocks, and all others with block 0."""
     # Typed exactly like the cuts, so that no comparison has to convert it again.
     key = F.struct(*groups, *order).cast(rows.select(*groups, *order).schema.toNullable())
-    cuts, lead_ins, cut_count = _sample_cuts(rows.select(key.alias("key")), size * needed, reach)
+    keys = rows.where(chosen.marks).select(key.alias("key"))
+    cuts, lead_ins, cut_count = _sample_cuts(keys, chosen.rows, reach)
+    is_cut = chosen.marks & (cut_count > 0)
 
-    # A binary search for the number of cuts at or before each row, one projection per step, which
-    # unlike a loop in a lambda is compiled.
+    # A binary search for the number of cuts at or before each row. It takes one projection per
+    # step, because a loop in a lambda would not be compiled.
     block = F.col(BLOCK)
-    searched = rows.withColumns({"_key": key, BLOCK: F.lit(0)})
+    searched = rows.withColumns({"_key": F.when(is_cut, key), BLOCK: F.lit(0)})
     for bit in reversed(range(cut_count.bit_length())):
-        is_past = F.get(cuts, block + (2**bit - 1)) <= F.col("_key")
+        is_past = F.col("_key") >= F.get(cuts, block + (2**bit - 1))
         searched = searched.withColumn(BLOCK, block + F.when(is_past, 2**bit).otherwise(0))
-    labelled = searched.withColumn(BLOCK, evaluated_once(block)).drop("_key")
-
-    def in_group_of(cut: Column) -> Column:
-        same = F.lit(cut_count > 0) & cut.isNotNull()
-        for name in groups:
-            same &= cut[name].eqNullSafe(F.col(name))
-        return same
-
     return Series(
-        rows=labelled,
+        rows=searched.withColumn(BLOCK, evaluated_once(block)).drop("_key"),
         groups=tuple(groups),
         order=tuple(order),
-        size=size,
         blocks=cut_count + 1,
-        near_block_end=F.lit(cut_count > 0) & (F.get(lead_ins, block) <= key),
-        in_cut_group=in_group_of(F.get(cuts, block - 1)) | in_group_of(F.get(cuts, block)),
+        in_cut_group=is_cut,
+        near_block_end=is_cut & (key >= F.get(lead_ins, block)),
     )
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from hazemill.functions.values import first_that_holds
 from hazemill.operators.joins import collect_settings
 
 COOLDOWN_HOURS = 6
@@ -31,10 +32,10 @@ class Thresholds:
         return self._first_reached(pollutant, value, "label", "string")
 
     def _first_reached(self, pollutant: Column, value: Column, field: str, kind: str) -> Column:
-        found = F.when(F.lit(False), None)
-        for rule in self.rules:
-            found = found.when((pollutant == rule.pollutant) & (value >= rule.min_value), rule[field])
-        return found.cast(kind)
+        return first_that_holds(
+            ((pollutant == rule.pollutant) & (value >= rule.min_value), rule[field])
+            for rule in self.rules
+        ).cast(kind)
 
 
 def with_previous_level(hours: DataFrame, keys: Sequence[str], opening: Column) -> DataFrame:
@@ -54,12 +55,13 @@ def after_cooldown(rises: DataFrame, keys: Sequence[str]) -> DataFrame:
     hour = F.col("hour_no")
     follows_closely = hour - F.lag(hour).over(timeline) < COOLDOWN_HOURS
     chain_start = F.when(follows_closely, None).otherwise(hour)
-    alerting_hours = F.aggregate(
-        F.sort_array("_rises.hour_no"),
-        F.array().cast("array<bigint>"),
-        lambda raised, at: F.when(at - F.try_element_at(raised, F.lit(-1)) < COOLDOWN_HOURS, raised)
-        .otherwise(F.array_append(raised, at)),
-    )
+
+    def unless_cooling(raised: Column, rise: Column) -> Column:
+        is_cooling = rise - F.try_element_at(raised, F.lit(-1)) < COOLDOWN_HOURS
+        return F.when(is_cooling, raised).otherwise(F.array_append(raised, rise))
+
+    none_yet = F.array().cast("array<bigint>")
+    alerting_hours = F.aggregate(F.sort_array("_rises.hour_no"), none_yet, unless_cooling)
     return (
         rises.withColumn("_chain", chain_start)
         .withColumn("_chain", F.max("_chain").over(timeline))

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from hazemill.functions.clock import day_of
 from hazemill.functions.values import or_unknown
+from hazemill.operators.groups import find_oversized
 from hazemill.operators.joins import attach
-from hazemill.operators.quantiles import Grouping, exact_quantiles, measure_groups
+from hazemill.operators.quantiles import exact_quantiles
 from hazemill.schema import CORRECTED, TARGET
 from hazemill.sources.scratch import pin, spool
 from hazemill.sources.sinks import write_csv, write_table
 from hazemill.sources.tables import read_readings
 
+STATION = ["stationid"]
 CITY_DAY = ["city", "date"]
 MEDIAN = "city_median_pm25"
 BIAS = "mean_bias_pm25"
@@ -65,7 +67,7 @@ def approximate_station_bias(readings: DataFrame, rank_error: float = 0.002) ->
 def station_bias_with_registry(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """``station_bias`` after taking missing cities from the registry, with how many were taken."""
     listed = stations.select("stationid", F.col("city").alias("listed_city"))
-    rows = attach(readings.select("stationid", "city", "timestamp", TARGET), listed, ["stationid"])
+    rows = attach(readings.select("stationid", "city", "timestamp", TARGET), listed, STATION)
     filled = rows.groupBy(or_unknown("stationid").alias("stationid")).agg(
         F.count_if(F.isnull("city") & F.isnotnull("listed_city")).alias("cities_filled")
     )
@@ -81,23 +83,22 @@ def polished_offsets(readings: DataFrame, passes: int = 5) -> DataFrame:
     """
     measured = keyed(readings.where(F.isnotnull(TARGET)))
     rows = spool(measured.select("stationid", *CITY_DAY, TARGET))
-    city_days, stations = measure_groups(rows, CITY_DAY), measure_groups(rows, ["stationid"])
+    large_days, large_stations = (find_oversized(rows, keys) for keys in (CITY_DAY, STATION))
 
-    def effects(groups: Grouping, values: DataFrame) -> DataFrame:
-        return pin(groups.quantiles(values, TARGET, {"effect": 0.5}))
-
-    def without(groups: Grouping, found: DataFrame) -> DataFrame:
-        joined = attach(rows, found.drop("n"), groups.keys)
+    def without(effects: DataFrame, keys: list[str]) -> DataFrame:
+        joined = attach(rows, effects.drop("n"), keys)
         return joined.withColumn(TARGET, F.col(TARGET) - F.col("effect"))
 
     def offsets_given(values: DataFrame) -> DataFrame:
-        return effects(stations, without(city_days, effects(city_days, values)))
+        levels = pin(exact_quantiles(values, CITY_DAY, TARGET, {"effect": 0.5}, large_days))
+        rest = without(levels, CITY_DAY)
+        return spool(exact_quantiles(rest, STATION, TARGET, {"effect": 0.5}, large_stations))
 
     first = last = offsets_given(rows)
     for _ in range(passes - 1):
-        last = offsets_given(without(stations, last))
+        last = offsets_given(without(last, STATION))
     final = last.select("stationid", F.col("effect").alias("final_offset"))
-    return first.withColumnRenamed("effect", "first_offset").join(final, "stationid")
+    return first.withColumnRenamed("effect", "first_offset").join(final, STATION)
 
 
 def subtract_bias(rows: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def corrected(readings: DataFrame, bias: DataFrame | None = None) -> DataFrame:
     if bias is None:
         bias = pin(station_bias(readings))
     rows = keyed(readings).drop(BIAS, CORRECTED)
-    joined = attach(rows, bias.select("stationid", BIAS), ["stationid"])
+    joined = attach(rows, bias.select("stationid", BIAS), STATION)
     return subtract_bias(joined)
 
 

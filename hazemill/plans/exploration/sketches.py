@@ -58,7 +58,7 @@ def active_stations(readings: DataFrame) -> DataFrame:
 
 
 def delivery_delays(feed: DataFrame) -> DataFrame:
-    """Per day of arrival, the share of messages that met the delay target, and delay percentiles."""
+    """Per day of arrival, percentiles of the delay and the share of messages within its target."""
     messages = feed.select("message_id", "measured_at", "received_at").dropna().distinct()
     delay = (epoch_micros("received_at") - epoch_micros("measured_at")) / 1000
     return messages.groupBy(day_of("received_at").alias("date")).agg(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hazemill.functions.clock import hour_number, hour_start
 from hazemill.functions.stats import settled
-from hazemill.operators.joins import first_per_key
+from hazemill.operators.groups import first_per_key
 from hazemill.plans.hourly import station_hours
 from hazemill.schema import TARGET
 
@@ -17,7 +17,7 @@ OCCASION = ["stationid", "issued_at", "horizon"]
 
 
 def latest_runs(forecasts: DataFrame) -> DataFrame:
-    """Drop the forecasts that a rerun has replaced, and add the clock hour ``hour_no`` they aim at."""
+    """Drop the forecasts that a rerun has replaced, and add the hour ``hour_no`` aimed at."""
     current = first_per_key(forecasts, ["model", *OCCASION], [F.desc("forecast_id")])
     return current.withColumn("hour_no", hour_number("issued_at") + F.col("horizon"))
 

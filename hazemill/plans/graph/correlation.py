@@ -32,11 +32,12 @@ def correlation_edges(
     pairs = pin(radius_join(origins, targets, radius_km).where("src < dst"))
 
     def days_of(role: str) -> DataFrame:
-        return days.select(F.col("stationid").alias(role), "date", F.col("means").alias(f"{role}s"))
+        return days.select("stationid", "date", "means").toDF(role, "date", f"{role}_pm25")
 
-    a, b = F.col("srcs"), F.col("dsts")
+    a, b = F.col("src_pm25"), F.col("dst_pm25")
+    offered = attach(days_of("src"), pairs, ["src"], "inner")
     return (
-        attach(attach(days_of("src"), pairs, ["src"], "inner"), days_of("dst"), ["dst", "date"])
+        attach(offered, days_of("dst"), ["dst", "date"], "inner")
         .select(*pairs.columns, F.inline(F.arrays_zip(a, b)))
         .where(a.isNotNull() & b.isNotNull())
         .groupBy(*pairs.columns)

@@ -1,6 +1,7 @@
 """The ingest job: a folder of differently shaped CSV files becomes one reading table."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,22 @@ ONE_PER_SITE = (*ONE_PER_TIME, *SITE)
 _OWN_COLUMNS = {*ONE_PER_TIME, "reading_id", "file_name", "line", "line_no", "copies", "_numbers"}
 
 
+@dataclass(frozen=True)
+class IngestOptions:
+    """How raw lines become rows.
+
+    By default a file gives one row per timestamp. With ``keep_sites`` it gives one for every
+    station and city that reports at that time, which is right for files that hold several.
+    ``time_pattern`` is a Spark datetime pattern for times that are not ISO text.
+    """
+
+    keep_sites: bool = False
+    time_pattern: str | None = None
+
+
+DEFAULT_OPTIONS = IngestOptions()
+
+
 def combine(
     raw: RawFiles, key: Sequence[str], further: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -84,17 +101,13 @@ def prepare(
     raw_folder: str,
     processed_folder: str,
     interim_folder: str,
-    keep_sites: bool = False,
+    options: IngestOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Write the combined table, and its summary, its timeline and the metadata files as CSV.
-
-    By default a file gives one row per timestamp. With ``keep_sites`` it gives one for every
-    station and city that reports at that time, which is right for files that hold several.
-    """
-    raw = read_raw_files(spark, raw_folder)
+    """Write the combined table, and its summary, its timeline and the metadata files as CSV."""
+    raw = read_raw_files(spark, raw_folder, options.time_pattern)
     if raw.timed_headers().isEmpty():
         raise ValueError("No CSV file in the raw folder has a date, datetime or timestamp column")
-    key = ONE_PER_SITE if keep_sites else ONE_PER_TIME
+    key = ONE_PER_SITE if options.keep_sites else ONE_PER_TIME
     combined = write_combined(raw, combined_path(processed_folder), key)
     by_products = {
         "summary_stats.csv": lambda path: write_report(summary_sheet(summarize(combined)), path),

@@ -116,7 +116,7 @@ def _concentration(item: Column, factors: Column) -> Column:
 
 
 def _utc(time: Column, zone: Column) -> Column:
-    """A device's time in UTC. A repeated local time means the first, a skipped one moves forward."""
+    """A device's time in UTC. A repeated local time is the first; a skipped one moves forward."""
     clock = parse_time(F.regexp_extract(time, _DEVICE_TIME, 1))
     ending = F.regexp_extract(time, _DEVICE_TIME, 2)
     return (

@@ -1,12 +1,14 @@
 """Ingest and calibration back to back, resuming after a stop."""
 
-from collections.abc import Callable
+import hashlib
+import json
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemill.plans.calibration.bias import correct_table
-from hazemill.plans.ingest.combine import combined_path, prepare
+from hazemill.plans.ingest.combine import DEFAULT_OPTIONS, IngestOptions, combined_path, prepare
 from hazemill.sources import files
 
 
@@ -15,44 +17,34 @@ def refresh_corrected(
     raw_folder: str,
     processed_folder: str,
     interim_folder: str,
-    keep_sites: bool = False,
+    options: IngestOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Bring the combined and the corrected table up to date with the raw files.
 
-    A stage is skipped only if it once ran to its end, and neither its input nor its table has
-    changed since. So a half-written table is built again, and so is one whose raw files are new.
+    A stage that runs to its end leaves a receipt, named after the files that it read and wrote. It
+    is skipped only while that name still fits. So a half-written table is built again, and so is
+    one whose input or options have changed.
     """
     combined, corrected = combined_path(processed_folder), f"{processed_folder}/corrected.parquet"
+    ingest = partial(prepare, spark, raw_folder, processed_folder, interim_folder, options)
+    correct = partial(correct_table, spark, combined, corrected, f"{interim_folder}/bias.csv")
 
-    def run_stage(name: str, source: str, table: str, work: Callable[[], object]) -> None:
-        given = _fingerprint(spark, source)
+    def receipt(*fingerprints: int | None) -> str:
+        name = hashlib.sha256(json.dumps([repr(options), *fingerprints]).encode()).hexdigest()
+        return f"{interim_folder}/finished/{name}.json"
 
-        def receipt() -> str:
-            return f"{interim_folder}/finished/{name}_{given}_{_fingerprint(spark, table)}.json"
-
-        if not files.exists(spark, receipt()):
-            work()
-            files.write_json(spark, receipt(), {"stage": name, "source": source, "table": table})
-
-    run_stage(
-        "ingest-sites" if keep_sites else "ingest",
-        raw_folder,
-        combined,
-        lambda: prepare(spark, raw_folder, processed_folder, interim_folder, keep_sites),
-    )
-    run_stage(
-        "calibration",
-        combined,
-        corrected,
-        lambda: correct_table(spark, combined, corrected, f"{interim_folder}/station_bias.csv"),
-    )
+    for source, table, stage in ((raw_folder, combined, ingest), (combined, corrected, correct)):
+        given = _fingerprint(spark, source)
+        if not files.exists(spark, receipt(given, _fingerprint(spark, table))):
+            stage()
+            finished = receipt(given, _fingerprint(spark, table))
+            files.write_json(spark, finished, {"source": source, "table": table})
     return spark.read.parquet(corrected)
 
 
-def _fingerprint(spark: SparkSession, folder: str) -> str | None:
+def _fingerprint(spark: SparkSession, folder: str) -> int | None:
     """A digest of the names, sizes and times of the files under a folder; no content is read."""
     if not files.exists(spark, folder):
         return None
     listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return listing.agg(F.hex(digest)).first()[0]
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

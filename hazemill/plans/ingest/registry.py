@@ -25,7 +25,7 @@ def with_registry(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def match_counts(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """One row that tells how many readings and ids the registry covers, and what it lists in vain."""
+    """One row of counts: the readings and ids that the registry covers, and its silent stations."""
     reporting = readings.groupBy("stationid").agg(F.count("*").alias("rows"))
     listed = stations.select("stationid", "stationname", F.lit(True).alias("listed"))
     reports, is_listed, has_id = (F.isnotnull(name) for name in ("rows", "listed", "stationid"))

@@ -1,4 +1,4 @@
-"""A folder of CSV files, each read under its own header, in one scan however many layouts there are.
+"""A folder of CSV files, each read under its own header, in one scan whatever their layouts.
 
 Spark's CSV reader takes one schema for all files and reports no line numbers. So the files are
 scanned as text, in splits, and their lines are parsed with ``from_csv``. A record is one line. A
@@ -7,13 +7,14 @@ first has the header. Like every Spark source, this skips names that start with
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hazemill.functions.clock import parse_time
-from hazemill.functions.values import canonical_header, evaluated_once
+from hazemill.functions.clock import parse_time, parse_time_as
+from hazemill.functions.values import canonical_header, evaluated_once, first_that_holds
 from hazemill.operators.joins import attach
 from hazemill.sources import files
 from hazemill.sources.scratch import pin, spool
@@ -34,11 +35,15 @@ _SPLIT = ["file_name", "part", "offset"]
 
 @dataclass(frozen=True)
 class RawFiles:
-    """The numbered ``lines`` of some CSV files, and the ``headers`` that describe each file."""
+    """The numbered ``lines`` of some CSV files, and the ``headers`` that describe each file.
+
+    Times are ISO text; ``time_pattern`` is a Spark datetime pattern to try on those that are not.
+    """
 
     lines: DataFrame
     headers: DataFrame
     width: int
+    time_pattern: str | None = None
 
     def timed_headers(self) -> DataFrame:
         """The headers of the files that have a time column; the other files are metadata."""
@@ -60,15 +65,18 @@ class RawFiles:
         def field(name: str) -> Column:
             return F.get("fields", F.col("places")[wanted.index(name)])
 
-        time_text = F.when(F.lit(False), None)
-        for layout, parts in TIME_LAYOUTS.items():
-            text = field(parts[0])
-            for part in parts[1:]:
-                text = F.concat(text, F.lit(" "), field(part))
-            time_text = time_text.when(F.col("time_layout") == layout, text)
+        def joined(parts: tuple[str, ...]) -> Column:
+            return reduce(lambda start, end: F.concat(start, F.lit(" "), end), map(field, parts))
+
+        text = first_that_holds(
+            (F.col("time_layout") == name, joined(parts)) for name, parts in TIME_LAYOUTS.items()
+        )
+        time = parse_time(text)
+        if self.time_pattern:
+            time = F.coalesce(time, parse_time_as(text, self.time_pattern))
         return self._parsed(self.lines.where("line_no > 1"), layouts).select(
             *self.lines.columns,
-            evaluated_once(parse_time(time_text)).alias("timestamp"),
+            evaluated_once(time).alias("timestamp"),
             *(field(header_name).alias(name) for name, header_name in columns.items()),
         )
 
@@ -82,14 +90,15 @@ class RawFiles:
         return _with_fields(attach(lines, headers, ["file_name"], "inner"), self.width)
 
 
-def read_raw_files(spark: SparkSession, folder: str) -> RawFiles:
+def read_raw_files(spark: SparkSession, folder: str, time_pattern: str | None = None) -> RawFiles:
     """Read the files named ``*.csv`` in a folder."""
     files.require(spark, folder, "raw folder")
-    return index_lines(_located(spark.read.text(folder, recursiveFileLookup=True), folder))
+    text = spark.read.text(folder, recursiveFileLookup=True)
+    return replace(index_lines(_located(text, folder)), time_pattern=time_pattern)
 
 
 def stream_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow the files named ``*.csv`` that land in a folder; pass each batch to ``index_lines``."""
+    """Follow the ``*.csv`` files that land in a folder; pass each batch to ``index_lines``."""
     files.require(spark, folder, "raw folder")
     text = spark.readStream.options(**ANY_FILE_AGE).text(folder, recursiveFileLookup=True)
     return _located(text, folder)
@@ -144,7 +153,8 @@ def _with_fields(lines: DataFrame, width: int) -> DataFrame:
 
 
 def _time_layout() -> Column:
-    layout = F.when(F.lit(False), None)
-    for name, parts in TIME_LAYOUTS.items():
-        layout = layout.when(F.size(F.array_except(F.lit(list(parts)), "column_names")) == 0, name)
-    return layout.otherwise(NO_TIME)
+    def has_all(names: tuple[str, ...]) -> Column:
+        return F.size(F.array_except(F.lit(list(names)), "column_names")) == 0
+
+    offered = first_that_holds((has_all(parts), name) for name, parts in TIME_LAYOUTS.items())
+    return offered.otherwise(NO_TIME)

@@ -24,7 +24,7 @@ from hazemill.streaming.runner import Run
 
 _HOURS = "sensor_id bigint, hour_start timestamp_ntz, n bigint, hourly_mean double"
 _ALERTS = "sensor_id bigint, hour_no bigint, hourly_mean double, level int, previous_level int"
-_ALERT_STATE = "level int, last_alert bigint"
+_STATE = "level int, last_alert bigint"
 
 
 def close_hours(feed: DataFrame, path: str, run: Run) -> DataFrame:
@@ -62,7 +62,7 @@ def raise_final_alerts(
             F.coalesce(thresholds.level(F.lit(TARGET), mean), F.lit(0)).alias("level"),
         )
         .groupBy("sensor_id")
-        .applyInPandasWithState(_alert, _ALERTS, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(_alert, _ALERTS, _STATE, "append", GroupStateTimeout.NoTimeout)
     )
     run.wait_for(with_hour_start(alerts).writeStream.format("parquet").option("path", path))
     return spark.read.schema(with_hour_start(alerts).schema).parquet(path)

@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame
 
 from hazemill.schema import TABLES
 
-TOLERANCE = {"rtol": 1e-9, "atol": 1e-6}
-
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over a folder of tables."""
@@ -42,13 +40,15 @@ def assert_same(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     found, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (found, expected))
     assert _layout(found) == _layout(expected), (_layout(found), _layout(expected))
     assert found.num_rows == expected.num_rows, (found.num_rows, expected.num_rows)
-    for name, ours, theirs in zip(found.column_names, _sorted(found), _sorted(expected), strict=True):
+    found, expected = _sorted(found), _sorted(expected)
+    for name in found.column_names:
+        ours, theirs = found[name], expected[name]
         if pa.types.is_list(ours.type):
             assert pc.list_value_length(ours) == pc.list_value_length(theirs), name
             ours, theirs = pc.list_flatten(ours), pc.list_flatten(theirs)
         assert ours.is_null() == theirs.is_null(), f"nulls differ in {name}"
         if pa.types.is_floating(ours.type):
-            np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), **TOLERANCE, err_msg=name)
+            np.testing.assert_allclose(ours, theirs, rtol=1e-9, atol=1e-6, err_msg=name)
         else:
             assert ours.to_pylist() == theirs.to_pylist(), name
 
@@ -60,11 +60,11 @@ def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, kind(field.type)) for field in table.schema]
 
 
-def _sorted(table: pa.Table) -> list[pa.ChunkedArray]:
-    """The columns, with rows ordered by the exact columns first and the rounded floats after."""
+def _sorted(table: pa.Table) -> pa.Table:
+    """The rows ordered by the exact columns first and the rounded floats after."""
     plain = [column for column in table.columns if not pa.types.is_list(column.type)]
     keys = [column for column in plain if not pa.types.is_floating(column.type)]
     keys += [pc.round(column, 4) for column in plain if pa.types.is_floating(column.type)]
     names = [str(at) for at in range(len(keys))]
     order = pc.sort_indices(pa.table(keys, names), [(name, "ascending") for name in names])
-    return table.take(order).columns
+    return table.take(order)

@@ -77,5 +77,6 @@ def test_a_message_gets_the_first_status_that_applies(decode):
     ]
     rows = decode(payloads.validated, [case[:2] for case in cases])
     assert values(rows, "message_id", "status", "no2") == [
-        (number, status, 20 if status == "ok" else None) for number, (*_, status) in enumerate(cases)
+        (number, status, 20 if status == "ok" else None)
+        for number, (*_, status) in enumerate(cases)
     ]

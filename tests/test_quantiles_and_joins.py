@@ -39,6 +39,12 @@ def test_quantiles_are_exact(rows, groups, any_limits):
     }
 
 
+def test_too_many_oversized_groups_to_list_are_all_ranked(rows, tight_limits, monkeypatch):
+    listed = quantiles.exact_quantiles(rows, ["key"], "x", LEVELS)
+    monkeypatch.setattr("hazemill.operators.groups._MAX_LISTED_GROUPS", 1)
+    assert_same(quantiles.exact_quantiles(rows, ["key"], "x", LEVELS), listed)
+
+
 def test_describe_keeps_the_spread_of_large_values_and_lists_empty_columns(spark):
     numbers = [(1e12 + n, None, 5 if n == 0 else None) for n in range(5)]
     table = frame(spark, "large double, empty double, once double", numbers)

@@ -1,5 +1,6 @@
 """The jobs on a folder of raw CSV files."""
 
+import csv
 from datetime import date, datetime
 from pathlib import Path
 
@@ -76,7 +77,8 @@ def test_prepare_writes_the_table_and_its_by_products(spark, raw_folder, tmp_pat
 
 def test_keeping_sites_drops_only_true_repeats(raw):
     rows = combine.combine(raw, combine.ONE_PER_SITE).where("source = 'field log+1'")
-    assert values(rows, "line_no", "stationid", "copies") == [(2, "A", 2), (3, "B", 1), (8, None, 1)]
+    found = values(rows, "line_no", "stationid", "copies")
+    assert found == [(2, "A", 2), (3, "B", 1), (8, None, 1)]
 
 
 def test_every_dropped_line_has_a_reason(raw, tmp_path):
@@ -108,13 +110,33 @@ def test_metadata_fields_follow_the_header(raw):
     assert found[4:] == [(4, 2, None), (4, 3, None)]
 
 
+def test_awkward_fields_read_as_pythons_csv_module_reads_them(spark, tmp_path):
+    lines = ["a,b", "#x,y", "  ", ",", '"",""""', r'"c:\",d\,e', '5" pipe,é', "\tx, y "]
+    lines.append("long" * 20_000)
+    raw = read_raw_files(spark, write_files(tmp_path, {"100% a=b.csv": lines}))
+    found = values(metadata.metadata_fields(raw), "stem", "line_no", "column_no", "field_value")
+    assert found == [
+        ("100% a=b", number, place, field or None)
+        for number, fields in enumerate(csv.reader(lines[1:]), start=2)
+        for place, field in enumerate([*fields, ""][:2], start=1)
+    ]
+
+
+def test_a_pattern_reads_times_that_are_not_iso(spark, tmp_path):
+    lines = ["Date,Time", "10/03/2024,02.30.00", "2024-03-11,04:00", "31/02/2024,01.00.00", "x,y"]
+    raw = read_raw_files(spark, write_files(tmp_path, {"a.csv": lines}), "dd/MM/yyyy HH.mm.ss")
+    times = values(raw.records({}), "timestamp")
+    assert times == [None, None, datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 11, 4)]
+
+
 def test_lines_are_numbered_across_splits_and_parts(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "200"})
     lines = ["Number", *map(str, range(2, 301))]
     write_files(tmp_path, {"whole.csv": lines})
     write_files(tmp_path / "parted.csv", {"part-0": lines[:120], "part-1": lines[120:]})
     found = values(read_raw_files(spark, str(tmp_path)).lines)
-    assert found == [(n, *line) for n in ("parted.csv", "whole.csv") for line in enumerate(lines, 1)]
+    numbered = list(enumerate(lines, start=1))
+    assert found == [(name, *line) for name in ("parted.csv", "whole.csv") for line in numbered]
 
 
 def test_each_part_of_a_long_metadata_file_has_the_header(spark, tight_limits, tmp_path):

@@ -22,8 +22,8 @@ def skewed_rows(seed: int, size: int = 900) -> pd.DataFrame:
     stations = random.choice(["hot", "b", "c", "silent", None], size, p=[0.5, 0.2, 0.1, 0.1, 0.1])
     outage = (quarters < 60) | ((quarters > 250) & (quarters < 420)) | (stations == "silent")
     x = np.where(outage | (random.random(size) < 0.2), np.nan, random.normal(50, 20, size))
-    times = [at(quarter / 4) for quarter in quarters]
-    return pd.DataFrame({"id": random.permutation(size), "station": stations, "time": times, "x": x})
+    ids, times = random.permutation(size), [at(quarter / 4) for quarter in quarters]
+    return pd.DataFrame({"id": ids, "station": stations, "time": times, "x": x})
 
 
 def as_frame(spark, table: pd.DataFrame):

@@ -136,10 +136,11 @@ class TestNextHourForecast:
             medium_tables,
         )
         assert_same(served.drop("predicted"), expected.drop_columns("actual"))
-        both = served.toArrow().to_pandas().merge(expected.to_pandas(), on=["stationid", "hour_start"])
-        errors = both[["predicted", "fallback_pm25_x"]].sub(both["actual"], axis=0).abs().mean()
+        predictions = served.select("stationid", "hour_start", "predicted").toArrow()
+        both = predictions.to_pandas().merge(expected.to_pandas())
+        errors = both[["predicted", "fallback_pm25"]].sub(both["actual"], axis=0).abs().mean()
         assert np.isfinite(both["predicted"]).all()
-        assert errors["predicted"] < 0.6 * errors["fallback_pm25_x"]
+        assert errors["predicted"] < 0.6 * errors["fallback_pm25"]
 
     def test_batch_sizes_change_nothing(
         self, spark, rough_tables, tmp_path, settings, stop_after_writing
