@@ -202,7 +202,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return
     try:
         command(spark or build_session(f"hazemill {command.__name__}"), **arguments)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"hazemill: {error}") from error
 
 

@@ -1,5 +1,6 @@
 """Coercion and scaling of numbers, keys and column names."""
 
+import json
 import math
 from collections.abc import Collection, Iterable
 
@@ -24,6 +25,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def constant(value: list, kind: str) -> Column:
+    """A long list as a literal, sent to the JVM in one piece."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def evaluated_once(value: Column) -> Column:
     """A costly expression as a one-row generator, so that later filters read it, not repeat it."""
     return F.explode(F.array(value))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hazemill.functions.clock import hour_number, hour_start
 from hazemill.functions.stats import error_metrics
-from hazemill.functions.values import clipped, or_unknown
+from hazemill.functions.values import clipped, constant, or_unknown
 from hazemill.models import least_squares as lsq
 from hazemill.operators.joins import attach
 from hazemill.plans.features import sequences
@@ -30,6 +30,9 @@ PENALTY = 50.0
 # Departures from a history's mean count up to this size, so that spikes cannot steer the fit.
 _MAX_DEPARTURE = 1.5
 
+# A station that was stuck in training is scaled by at least this share of the network's spread.
+_MIN_SCALE_SHARE = 0.05
+
 # Errors are tallied in bins of this width up to this size, which bounds the tally per horizon.
 _ERROR_BIN, _MAX_ERROR = 0.002, 20.0
 
@@ -70,7 +73,7 @@ class SequenceModel:
             .withColumn("encoder_values", sequences.hour_by_hour("corrected", through=now))
         )
         middles = _middles(np.array(self.weights), self.shape)
-        offsets = F.get(F.from_json(F.lit(str(self.offsets)), "array<array<double>>"), "place")
+        offsets = F.get(constant(self.offsets, "array<array<double>>"), "place")
         quantiles = (
             (F.col("center") + F.col("scale") * F.sinh(F.col("middle") + offsets[at])).alias(name)
             for at, name in enumerate(QUANTILES)
@@ -151,7 +154,8 @@ def _scales(steps: DataFrame) -> tuple[dict[str, float], DataFrame]:
     if network["center"] is None:
         network = {"center": 0.0, "scale": 1.0}
     stations = steps.groupBy("station_id").agg(*moments, F.count("*").alias("size"))
-    return network, pin(stations.where("size > 1").drop("size"))
+    scale = F.greatest("scale", F.lit(_MIN_SCALE_SHARE * network["scale"])).alias("scale")
+    return network, pin(stations.where("size > 1").select("station_id", "center", scale))
 
 
 def _with_scales(steps: DataFrame, stations: DataFrame, network: dict[str, float]) -> DataFrame:

@@ -19,9 +19,9 @@ def with_every_label(rows: DataFrame, column: str, labels: Sequence[str]) -> Dat
 
 def with_every_date(rows: DataFrame, column: str, step_days: int = 1) -> DataFrame:
     """Add a row of nulls for each date that a table of one row per date skips."""
-    rows = pin(rows)
-    dates = rows.agg(F.sequence(F.min(column), F.max(column), F.make_dt_interval(F.lit(step_days))))
-    return dates.select(F.explode(dates[0]).alias(column)).join(rows, column, "left")
+    rows, day = pin(rows), F.unix_date(column)
+    days = rows.agg(F.explode(F.sequence(F.min(day), F.max(day), F.lit(step_days))).alias("day"))
+    return days.select(F.date_from_unix_date("day").alias(column)).join(rows, column, "left")
 
 
 def carry_over_gaps(series: DataFrame, key: str, step: str, longest_gap: int) -> DataFrame:

@@ -45,9 +45,10 @@ def first_per_key(
 
 
 def spread_for_expansion(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows over all shuffle partitions before a step that multiplies them.
+    """Spread rows over all cores before a step that multiplies them.
 
     Adaptive execution would merge the partitions by their present, small size.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(configured, 2 * spark.sparkContext.defaultParallelism), *keys)

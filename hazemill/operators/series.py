@@ -7,7 +7,6 @@ blocks, and the little that must cross a cut is either copied into the next bloc
 small side table. A group that fits in a task need not be cut, and then gets a plain window.
 """
 
-import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from hazemill.functions.values import evaluated_once, quoted
+from hazemill.functions.values import constant, evaluated_once, quoted
 from hazemill.operators.groups import Oversized, find_oversized
 from hazemill.session import max_group_rows
 
@@ -110,7 +109,7 @@ def number_rows(series: Series, name: str) -> tuple[Series, int]:
     """Number the rows of ``cut_series`` from 1, through all groups; also return their count."""
     sizes = dict(series.rows.groupBy(BLOCK).count().collect())
     starts = [0, *accumulate(sizes.get(block, 0) for block in range(series.blocks))]
-    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), F.col(BLOCK))
+    start = F.get(constant(starts, "array<bigint>"), F.col(BLOCK))
     place = F.row_number().over(Window.partitionBy(BLOCK).orderBy(*series.groups, *series.order))
     return replace(series, rows=series.rows.withColumn(name, start + place)), starts[-1]
 

@@ -119,6 +119,8 @@ def correct_table(
     spark: SparkSession, combined_path: str, corrected_path: str, bias_path: str
 ) -> DataFrame:
     """The calibration job: publish the bias table as CSV and the corrected readings as Parquet."""
+    if combined_path.rstrip("/") in (corrected_path.rstrip("/"), bias_path.rstrip("/")):
+        raise ValueError("The outputs cannot replace the table that they are computed from")
     readings = read_readings(spark, combined_path)
     bias = pin(station_bias(readings))
     write_csv(bias, bias_path)

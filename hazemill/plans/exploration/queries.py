@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazemill.plans.exploration import profile, report, sketches, trends
+from hazemill.sources import files
 from hazemill.sources.scratch import new_folder, pin
 from hazemill.sources.sinks import write_report, write_table
 from hazemill.sources.tables import read_table, table_path
@@ -12,11 +13,12 @@ def explore_readings_report(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Write the twelve tables behind the exploration charts and list their row counts."""
+    registry = table_path(folder, "stations")
     return report.publish_reports(
         spark,
         data_path=table_path(folder, "readings"),
         report_folder=output or new_folder(spark, "exploration"),
-        registry_path=table_path(folder, "stations"),
+        registry_path=registry if files.exists(spark, registry) else None,
     )
 
 

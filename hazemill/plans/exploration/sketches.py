@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazemill.functions.clock import day_of, epoch_micros, hour_number, month_of
 from hazemill.functions.stats import share
 from hazemill.schema import MEASURES, TARGET
+from hazemill.sources.scratch import pin
 
 DELAY_TARGET_MS = 50
 
@@ -39,7 +40,7 @@ def active_stations(readings: DataFrame) -> DataFrame:
     Theta sketches keep the smallest hashes, so neither repeats nor row order move an estimate.
     """
     station_hour = F.xxhash64("stationid", hour_number("timestamp"))
-    months = (
+    months = pin(
         readings.dropna(subset=["stationid", TARGET])
         .groupBy(month_of("timestamp").alias("month"))
         .agg(
@@ -48,13 +49,12 @@ def active_stations(readings: DataFrame) -> DataFrame:
             F.theta_sketch_agg(station_hour, _SKETCH_BITS).alias("station_hours"),
         )
     )
-    periods = F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all")))
-    estimates = [
+    figures = [F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count")] + [
         F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name)
         for name in ("station_count", "station_hours")
     ]
-    merged = months.withColumn("period", periods).groupBy("period")
-    return merged.agg(F.sum("rows").alias("row_count"), *estimates)
+    monthly = months.groupBy(F.date_format("month", "yyyy-MM").alias("period")).agg(*figures)
+    return monthly.union(months.agg(F.lit("all"), *figures))
 
 
 def delivery_delays(feed: DataFrame) -> DataFrame:

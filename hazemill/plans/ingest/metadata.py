@@ -26,6 +26,7 @@ def write_metadata(raw: RawFiles, folder: str) -> None:
     One Spark job writes all files. Each becomes a folder of parts that begin with the header.
     """
     spark = raw.lines.sparkSession
+    files.require_replaceable(spark, folder, "*_metadata.csv,stem=*")
     part_lines = max_group_rows(spark)
     place, header = F.col("line_no") - 1, _csv_line("column_names")
     record = F.when(F.col("line") != "", _csv_line("fields")).otherwise("")

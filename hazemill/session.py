@@ -35,7 +35,7 @@ def build_session(name: str = "hazemill", settings: dict[str, str] | None = None
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task takes; larger keys are split."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
+    return int(spark.conf.get(MAX_GROUP_ROWS, "50000"))
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:

@@ -25,6 +25,16 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"There is no {what} at {path}")
 
 
+def require_replaceable(spark: SparkSession, path: str, entries: str = "part-*") -> None:
+    """Fail unless a path is free or holds just an earlier output, so that a typo wipes nothing."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return
+    expected = system.globStatus(_locate(spark, f"{path}/{{{entries},_SUCCESS,_temporary}}")[1])
+    if len(expected or []) < len(system.listStatus(location)):
+        raise FileExistsError(f"{path} holds other files than an earlier output")
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """The number of names in the absolute form of the path."""
     system, location = _locate(spark, path)

@@ -1,4 +1,4 @@
-"""Parquet and CSV outputs. Each write replaces what an earlier run left at its path."""
+"""Parquet and CSV outputs. A write replaces an earlier output at its path, but nothing else."""
 
 from typing import Any
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemill.functions.values import quoted
+from hazemill.sources import files
 from hazemill.sources.scratch import pin
 
 # RFC 4180 quoting, with blanks around fields kept.
@@ -20,6 +21,7 @@ CSV_DIALECT = {
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as stored, so that later steps do not recompute it."""
+    files.require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -31,6 +33,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
         for name, kind in rows.dtypes
         if kind == "timestamp_ntz"
     }
+    files.require_replaceable(rows.sparkSession, path)
     rows.withColumns(times).write.mode("overwrite").options(**CSV_DIALECT).csv(path, header=True)
 
 

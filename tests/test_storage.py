@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazemill.plans.calibration import bias, incremental
 from hazemill.plans.ingest import loads
 from hazemill.sources import files
+from hazemill.sources.sinks import write_table
 from hazemill.sources.tables import read_readings, read_registry
 from hazemill.sources.versioned import Load, VersionedTable, latest_version, read_version
 from tests.comparing import assert_same
@@ -39,6 +40,16 @@ def test_the_registry_may_be_csv_in_any_header_case(spark, tmp_path):
     assert found == [("A1", 'Mill, "old"', "Hill", None, None, None, None)]
 
 
+def test_an_output_replaces_an_earlier_one_but_no_other_files(spark, tmp_path):
+    for size in (3, 2):
+        assert write_table(spark.range(size), f"{tmp_path}/out").count() == size
+    (tmp_path / "notes.txt").write_text("keep")
+    for taken in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="other files"):
+            write_table(spark.range(1), str(taken))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 class TestVersionedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
