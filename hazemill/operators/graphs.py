@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.select(
         F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
     )
-    links = pin(ordered.where("high > low").distinct())
+    links = spool(ordered.where("high > low").distinct())
     while not _only_stars(links):
         links = spool(_small_star(_large_star(links)))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))

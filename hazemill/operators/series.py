@@ -181,13 +181,13 @@ def _cut(
     cuts, lead_ins, cut_count = _sample_cuts(keys, chosen.rows, reach)
     is_cut = chosen.marks & (cut_count > 0)
 
-    # A binary search for the number of cuts at or before each row. It takes one projection per
-    # step, because a loop in a lambda would not be compiled.
+    # A binary search for the number of cuts at or before each row, bit by bit. It takes one
+    # projection per bit, because a loop in a lambda would not be compiled.
     block = F.col(BLOCK)
     searched = rows.withColumns({"_key": F.when(is_cut, key), BLOCK: F.lit(0)})
     for bit in reversed(range(cut_count.bit_length())):
-        is_past = F.col("_key") >= F.get(cuts, block + (2**bit - 1))
-        searched = searched.withColumn(BLOCK, block + F.when(is_past, 2**bit).otherwise(0))
+        is_past = F.col("_key") >= F.get(cuts, block.bitwiseOR(2**bit - 1))
+        searched = searched.withColumn(BLOCK, block.bitwiseOR(F.when(is_past, 2**bit).otherwise(0)))
     return Series(
         rows=searched.withColumn(BLOCK, evaluated_once(block)).drop("_key"),
         groups=tuple(groups),

@@ -18,12 +18,14 @@ def reading_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, F.unix_date(day_of("timestamp")))
 
 
-def apply_load(table: VersionedTable, readings: DataFrame, load: Load) -> None:
+def apply_load(
+    table: VersionedTable, readings: DataFrame, load: Load, days: set[int] | None = None
+) -> None:
     """Merge a load into the table as a new version; a load that is already in it is skipped."""
     counted = readings.withColumns(
         {"first_loaded_on": F.col("loaded_on"), "deliveries": F.lit(1).cast("bigint")}
     )
-    table.merge(load, counted, _latest_delivery)
+    table.merge(load, counted, _latest_delivery, days)
 
 
 def backfill(readings: DataFrame, path: str, period: str = "quarter") -> DataFrame:
@@ -37,10 +39,10 @@ def backfill(readings: DataFrame, path: str, period: str = "quarter") -> DataFra
     waiting = readings if done is None else readings.where(arrival > done)
     # Sorted into loads once, so that each load reads only its own rows.
     loads = spool(waiting.withColumn("load", F.trunc("loaded_on", period)), partition_by="load")
-    schedule = sorted(loads.groupBy("load").agg(F.max(arrival)).collect())
-    for start, last_day in schedule:
+    schedule = loads.groupBy("load").agg(F.max(arrival), F.collect_set(table.period)).collect()
+    for start, last_day, days in sorted(schedule):
         rows = loads.where(F.col("load") == start).drop("load")
-        apply_load(table, rows, Load(_BACKFILL, last_day))
+        apply_load(table, rows, Load(_BACKFILL, last_day), set(days))
     if done is None and not schedule:
         apply_load(table, waiting, Load("start"))
     return table.read()

@@ -107,14 +107,20 @@ class VersionedTable:
         """Make rows the whole content of the given periods."""
         self._publish(load, rows, periods, keep_stored=False)
 
-    def merge(self, load: Load, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self,
+        load: Load,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        periods: Collection[int] | None = None,
+    ) -> None:
         """Upsert: ``combine`` reduces new and stored rows of the touched periods to one per key.
 
-        The new rows are read twice, so pin them if they are costly.
+        Unless their ``periods`` are given, the new rows are read twice; pin them if that is costly.
         """
         if self.has(load):
             return
-        periods = self.periods_of(rows)
+        periods = self.periods_of(rows) if periods is None else periods
         stored = self.before(load, periods, rows.schema)
         self.replace(load, combine(rows.unionByName(stored)), periods)
 

@@ -38,7 +38,7 @@ def test_neighbors_are_exact_on_an_awkward_map(spark, awkward_map, name):
     assert_same(getattr(queries, name)(spark, awkward_map), expected)
 
 
-def test_radius_join_finds_every_pair_in_reach(spark, awkward_map):
+def test_radius_join_finds_every_pair_in_reach(spark, awkward_map, any_limits):
     stations = read_table(spark, awkward_map, "stations")
     sides = (spatial.located(stations, "stationid", role) for role in ("src", "dst"))
     expected = run_sql(f"FROM {sql.DISTANCES} WHERE dist_km <= 8", awkward_map)
