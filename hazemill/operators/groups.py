@@ -19,16 +19,18 @@ class Oversized(NamedTuple):
     rows: int
 
 
-def find_oversized(rows: DataFrame, keys: Sequence[str]) -> Oversized:
+def find_oversized(rows: DataFrame, keys: Sequence[str], counted: str | None = None) -> Oversized:
     """Count the groups. If too many are oversized to list, all rows are treated as if theirs were.
 
-    Groups are listed by hash. A collision only sends a small group the way of the large ones.
+    For rows that are already subtotals, ``counted`` names their count. Groups are listed by hash; a
+    collision only sends a small group the way of the large ones.
     """
     digest = f"xxhash64({', '.join(map(quoted, keys))})"
-    large = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows(rows.sparkSession))
-    found = large.selectExpr(digest, "count").take(_MAX_LISTED_GROUPS + 1)
+    size = (F.sum(counted) if counted else F.count("*")).alias("_size")
+    large = rows.groupBy(*keys).agg(size).where(F.col("_size") > max_group_rows(rows.sparkSession))
+    found = large.selectExpr(digest, "_size").take(_MAX_LISTED_GROUPS + 1)
     if len(found) > _MAX_LISTED_GROUPS:
-        return Oversized(F.lit(True), rows.count())
+        return Oversized(F.lit(True), rows.agg(size).first()[0])
     return Oversized(one_of(digest, [row[0] for row in found]), sum(row[1] for row in found))
 
 

@@ -33,9 +33,8 @@ def exact_quantiles(
     small = _by_sorting(rows.where(~oversized.marks), keys, value, levels)
     if not oversized.rows:
         return small
-    return small.unionByName(
-        _by_ranking(tally(rows.where(oversized.marks), keys, value), keys, levels)
-    )
+    tallies = tally(rows.where(oversized.marks), keys, value)
+    return small.unionByName(_by_ranking(tallies, keys, levels))
 
 
 def describe(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hazemill.functions.clock import day_of
 from hazemill.functions.values import or_unknown
-from hazemill.operators.groups import find_oversized
+from hazemill.operators.groups import Oversized, find_oversized
 from hazemill.operators.joins import attach
 from hazemill.operators.quantiles import exact_quantiles
 from hazemill.schema import CORRECTED, TARGET
@@ -25,9 +25,9 @@ def keyed(readings: DataFrame) -> DataFrame:
     return readings.withColumns(keys | {"date": day_of("timestamp")})
 
 
-def city_medians(rows: DataFrame) -> DataFrame:
+def city_medians(rows: DataFrame, oversized: Oversized | None = None) -> DataFrame:
     """The count and the exact median of PM2.5 per city and date of keyed readings."""
-    return exact_quantiles(rows, CITY_DAY, TARGET, {MEDIAN: 0.5})
+    return exact_quantiles(rows, CITY_DAY, TARGET, {MEDIAN: 0.5}, oversized)
 
 
 def daily_errors(rows: DataFrame, medians: DataFrame | None = None) -> DataFrame:
@@ -35,11 +35,12 @@ def daily_errors(rows: DataFrame, medians: DataFrame | None = None) -> DataFrame
 
     Readings are summed before they meet the medians, so the join moves one row per station and day.
     """
-    if medians is None:
-        medians = city_medians(rows)
     totals = rows.groupBy("stationid", *CITY_DAY).agg(
         F.count(TARGET).alias("n"), F.sum(TARGET).alias("total")
     )
+    if medians is None:
+        totals = pin(totals)
+        medians = city_medians(rows, find_oversized(totals, CITY_DAY, counted="n"))
     error_sum = F.col("total") - F.col("n") * F.col(MEDIAN)
     joined = totals.join(medians.select(*CITY_DAY, MEDIAN), CITY_DAY, "left")
     return joined.select("stationid", *CITY_DAY, "n", MEDIAN, error_sum.alias("error_sum"))
