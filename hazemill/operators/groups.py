@@ -46,8 +46,8 @@ def first_per_key(
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
-def spread_for_expansion(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows over all cores before a step that multiplies them.
+def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over all cores before a step that multiplies them or costs much per row.
 
     Adaptive execution would merge the partitions by their present, small size.
     """

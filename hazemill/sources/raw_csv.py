@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from hazemill.functions.clock import parse_time, parse_time_as
 from hazemill.functions.values import canonical_header, evaluated_once, first_that_holds
+from hazemill.operators.groups import spread_over_cores
 from hazemill.operators.joins import attach
+from hazemill.session import max_group_rows
 from hazemill.sources import files
 from hazemill.sources.scratch import pin, spool
 from hazemill.sources.sinks import CSV_DIALECT
@@ -32,6 +34,9 @@ NO_TIME = "none"
 
 _SPLIT = ["file_name", "part", "offset"]
 
+# About as many lines as a full split of 128 MB holds.
+_LINES_PER_SPLIT = 1_000_000
+
 
 @dataclass(frozen=True)
 class RawFiles:
@@ -107,8 +112,8 @@ def stream_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
 def index_lines(scanned: DataFrame) -> RawFiles:
     """Number freshly scanned lines within their files, and read the headers.
 
-    A line's number is its place in its split plus the lines of the file's earlier splits, so lines
-    are not shuffled. They are stored first, because a second scan might split the files elsewhere.
+    A line's number is its place in its split plus the lines of the file's earlier splits, which
+    takes no sort. The lines are stored first, as a second scan might split the files elsewhere.
     """
     stored = spool(scanned.withColumn("place", F.monotonically_increasing_id()))
     splits = stored.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.max("place").alias("last"))
@@ -123,7 +128,8 @@ def index_lines(scanned: DataFrame) -> RawFiles:
     width = first.agg(F.max("width")).first()[0] or 1
     names = F.transform(F.slice("fields", 1, F.col("width")), canonical_header)
     named = _with_fields(first, width).select("file_name", names.alias("column_names"))
-    return RawFiles(lines, named.withColumn("time_layout", _time_layout()), width)
+    headers = named.withColumn("time_layout", _time_layout())
+    return RawFiles(_balanced(lines, stored.count()), headers, width)
 
 
 def stem() -> Column:
@@ -145,6 +151,14 @@ def _located(text: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def _balanced(lines: DataFrame, count: int) -> DataFrame:
+    """Spread lines before the costly parsing if their splits are too few to keep all cores busy."""
+    spark = lines.sparkSession
+    if max_group_rows(spark) < count < spark.sparkContext.defaultParallelism * _LINES_PER_SPLIT:
+        return spread_over_cores(lines, "file_name", "line_no")
+    return lines
+
+
 def _with_fields(lines: DataFrame, width: int) -> DataFrame:
     """Add ``fields``, the first so many CSV fields of ``line``."""
     layout = ", ".join(f"field_{at} string" for at in range(width))
