@@ -48,6 +48,16 @@ def max_files_per_batch(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_FILES_PER_BATCH, "0"))
 
 
+def accept_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the session parse JSON objects that repeat a key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def accept_nanosecond_times(spark: SparkSession) -> None:
+    """Let the session read Parquet times in nanoseconds, as integers, instead of failing."""
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+
+
 def time_zone_ids(spark: SparkSession) -> list[str]:
     """The IANA zones that this Spark can convert; it fails on any other name."""
     java = spark._jvm.java

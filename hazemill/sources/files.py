@@ -1,6 +1,7 @@
 """Folder listings and small JSON documents on the cluster's file system."""
 
 import json
+import re
 import uuid
 from typing import Any
 from urllib.parse import unquote
@@ -49,6 +50,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def list_matching(spark: SparkSession, folder: str, pattern: str) -> dict[str, tuple[int, int]]:
+    """The size and the time of change of each entry of a folder whose name fits a glob pattern."""
+    system, location = _locate(spark, folder)
+    entries = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return {e.getPath().getName(): (e.getLen(), e.getModificationTime()) for e in entries}
+
+
+def nanosecond_columns(spark: SparkSession, uri: str) -> list[str]:
+    """The columns of a Parquet file that hold times in nanoseconds."""
+    hadoop = spark._jvm.org.apache.parquet.hadoop
+    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    footer = hadoop.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), location)
+    layout = footer.getFileMetaData().getSchema().toString()
+    return re.findall(r"(?m)^  \w+ int64 (.+) \(TIMESTAMP\(NANOS", layout)
+
+
 def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
     """The folders that a write partitioned by a column has made, by the column's value."""
     prefix = f"{column}="
@@ -62,6 +79,30 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def make_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Create a new folder that is removed when the process ends."""
+    system, location = _locate(spark, folder)
+    if system.exists(location):
+        raise FileExistsError(f"{folder} is in use")
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has named and made in this run."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
+def publish_copy(spark: SparkSession, path: str, folder: str, name: str) -> None:
+    """Copy a file or folder into a folder so that Spark's readers see all of it or nothing."""
+    draft = f"{folder}/_{uuid.uuid4().hex}"
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        *_locate(spark, path), *_locate(spark, draft), False, spark._jsc.hadoopConfiguration()
+    )
+    rename(spark, draft, f"{folder}/{name}")
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     system, location = _locate(spark, new_path)
@@ -81,10 +122,15 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Store a small JSON document, in place of an earlier one."""
+    write_bytes(spark, path, json.dumps(document, indent=1).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file, in place of an earlier one."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
 

@@ -1,11 +1,21 @@
-"""Intermediate results, kept in the shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the shared folder so that they outlive any executor.
+
+Nothing here lasts. What a job spools is removed when the job ends, and the rest with the process.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazemill.sources import files
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
+# A property of the running thread, which the threads that it starts inherit.
+_JOB_FOLDER = "hazemill.jobFolder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,8 +33,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the shared folder, for files that are needed until the process ends."""
+    return _unused(_process_folder(spark, shared_folder(spark)), purpose)
+
+
+@contextmanager
+def job_scratch() -> Iterator[None]:
+    """Remove, on leaving, what was spooled inside; for jobs that return only what they wrote."""
+    spark = SparkSession.active()
+    context, folder = spark.sparkContext, new_folder(spark, "job")
+    outer = context.getLocalProperty(_JOB_FOLDER)
+    context.setLocalProperty(_JOB_FOLDER, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_JOB_FOLDER, outer)
+        files.remove_own(spark, folder)
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -39,7 +63,20 @@ def spool(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     Loops need this too. A checkpoint inherits its plan's size estimate and constraints, which grow
     from pass to pass until planning stalls.
     """
-    path = new_folder(rows.sparkSession, "spool")
+    spark = rows.sparkSession
+    job_folder = spark.sparkContext.getLocalProperty(_JOB_FOLDER)
+    path = _unused(job_folder, "spool") if job_folder else new_folder(spark, "spool")
     # Building dictionaries costs more time than it saves on files that are read only a few times.
     rows.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _process_folder(spark: SparkSession, shared: str) -> str:
+    folder = _unused(shared, "scratch")
+    files.make_temporary_folder(spark, folder)
+    return folder
+
+
+def _unused(parent: str, purpose: str) -> str:
+    return f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
