@@ -7,31 +7,48 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemill.functions.values import one_of, quoted
+from hazemill.operators.joins import attach
 from hazemill.session import max_group_rows
+from hazemill.sources.scratch import pin
+
+LARGE = "_large"
 
 _MAX_LISTED_GROUPS = 10_000
 
 
 class Oversized(NamedTuple):
-    """A condition that holds for every row of an oversized group, and how many rows it marks."""
+    """The hashes of the groups that are too large for a task; a short table of them is also listed.
 
-    marks: Column
-    rows: int
+    A collision only sends a small group the way of the large ones.
+    """
 
+    digest: str
+    table: DataFrame
+    listed: list[int] | None
 
-def find_oversized(rows: DataFrame, keys: Sequence[str], counted: str | None = None) -> Oversized:
-    """Count the groups. If too many are oversized to list, all rows are treated as if theirs were.
+    def exist(self) -> bool:
+        """Whether any group is oversized."""
+        return self.listed != []
 
-    For rows that are already subtotals, ``counted`` names their count. Groups are listed by hash; a
-    collision only sends a small group the way of the large ones.
-    """
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """Add ``LARGE``, which tells whether a row's group is oversized."""
+        if self.listed is not None:
+            return rows.withColumn(LARGE, one_of(self.digest, self.listed))
+        hashed = rows.withColumn("_digest", F.expr(self.digest))
+        joined = attach(hashed, self.table.distinct().withColumn(LARGE, F.lit(True)), ["_digest"])
+        return joined.withColumn(LARGE, F.isnotnull(LARGE)).drop("_digest")
+
+
+def find_oversized(rows: DataFrame, keys: Sequence[str], counted: str | None = None) -> Oversized:
+    """Count the groups. For rows that are already subtotals, ``counted`` names their count."""
     digest = f"xxhash64({', '.join(map(quoted, keys))})"
     size = (F.sum(counted) if counted else F.count("*")).alias("_size")
     large = rows.groupBy(*keys).agg(size).where(F.col("_size") > max_group_rows(rows.sparkSession))
-    found = large.selectExpr(digest, "_size").take(_MAX_LISTED_GROUPS + 1)
+    table = large.selectExpr(f"{digest} AS _digest")
+    found = table.take(_MAX_LISTED_GROUPS + 1)
     if len(found) > _MAX_LISTED_GROUPS:
-        return Oversized(F.lit(True), rows.agg(size).first()[0])
-    return Oversized(one_of(digest, [row[0] for row in found]), sum(row[1] for row in found))
+        return Oversized(digest, pin(table), None)
+    return Oversized(digest, table, [row[0] for row in found])
 
 
 def first_per_key(

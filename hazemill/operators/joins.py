@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql import types as T
 
 from hazemill.functions.values import quoted
 from hazemill.session import max_broadcast_bytes, max_group_rows
@@ -12,6 +12,8 @@ from hazemill.sources.scratch import pin
 
 _BYTES_PER_FIELD = 16
 _MAX_SETTINGS = 1000
+_VARIABLE_TYPES = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
+_SALT_TYPES = (T.NumericType, T.StringType, T.DateType, T.TimestampNTZType, T.TimestampType)
 
 # A key is salted only if it holds over 1/10,000 of the rows, so at most this many keys are.
 _MAX_HOT_KEYS = 10_000
@@ -21,8 +23,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table and tell whether it is small enough to copy to every executor."""
     row_bytes = F.lit(_BYTES_PER_FIELD * len(rows.columns))
     for field in rows.schema:
-        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        if isinstance(field.dataType, _VARIABLE_TYPES):
+            length = F.octet_length(F.col(quoted(field.name)).cast("string"))
+            row_bytes += F.coalesce(length, F.lit(0))
     total = rows.agg(F.sum(row_bytes)).first()[0] or 0
     return total <= max_broadcast_bytes(rows.sparkSession)
 
@@ -52,19 +55,21 @@ def attach(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "l
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     # As a struct, a null key equals itself and so is spread like any other.
     key = F.struct(*on)
-    sizes = pin(facts.groupBy(key.alias("_key")).count())
+    sizes = pin(facts.groupBy(key.alias("_hot_key")).count())
     total = sizes.agg(F.sum("count")).first()[0] or 0
     limit = max(max_group_rows(facts.sparkSession), total // _MAX_HOT_KEYS)
     hot = sizes.where(F.col("count") > limit).select(
-        "_key", F.ceil(F.col("count") / limit).cast("int").alias("_ways")
+        "_hot_key", F.ceil(F.col("count") / limit).cast("int").alias("_ways")
     )
     ways = F.coalesce("_ways", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.join(F.broadcast(hot), key == F.col("_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_ways")
+        marked = rows.join(F.broadcast(hot), key == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_ways")
 
-    # Unlike a random number, the input partition is the same when a lost task runs again.
-    spread = salted(facts, F.spark_partition_id() % ways)
+    # Unlike a random number, these are the same when a lost task runs again. The values part a key
+    # that lies in one partition, and the partition parts rows that are all alike.
+    values = (quoted(f.name) for f in facts.schema if isinstance(f.dataType, _SALT_TYPES))
+    spread = salted(facts, F.pmod(F.hash(F.spark_partition_id(), *values), ways))
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions.stats import quantile_of, sorted_values
+from hazemill.functions.values import quoted
 from hazemill.operators.grids import with_every_label
-from hazemill.operators.groups import Oversized, find_oversized
+from hazemill.operators.groups import LARGE, Oversized, find_oversized
 from hazemill.operators.series import group_series, whole
 from hazemill.sources.scratch import pin
 
@@ -30,17 +31,18 @@ def exact_quantiles(
     Pass ``oversized`` if these groups have been counted before; that saves a scan.
     """
     oversized = oversized or find_oversized(rows, keys)
-    small = _by_sorting(rows.where(~oversized.marks), keys, value, levels)
-    if not oversized.rows:
-        return small
-    tallies = tally(rows.where(oversized.marks), keys, value)
+    if not oversized.exist():
+        return _by_sorting(rows, keys, value, levels)
+    marked = oversized.marked(rows.select(*keys, value))
+    small = _by_sorting(marked.where(~F.col(LARGE)), keys, value, levels)
+    tallies = tally(marked.where(LARGE), keys, value)
     return small.unionByName(_by_ranking(tallies, keys, levels))
 
 
 def describe(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Count, mean, extremes, exact quartiles and sample deviation, one row per numeric column."""
-    numbers = rows.select(*(F.col(name).cast("double") for name in columns))
-    values = numbers.unpivot([], list(columns), label, "value").dropna(subset=["value"])
+    numbers = rows.select(*(F.col(quoted(name)).cast("double") for name in columns))
+    values = numbers.unpivot([], None, label, "value").dropna(subset=["value"])
     tallies = tally(values, [label], "value")
     quartiles = _by_ranking(tallies, [label], QUARTILES)
 

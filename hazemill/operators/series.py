@@ -7,28 +7,20 @@ blocks, and the little that must cross a cut is either copied into the next bloc
 small side table. A group that fits in a task need not be cut, and then gets a plain window.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from hazemill.functions.values import constant, evaluated_once, quoted
-from hazemill.operators.groups import Oversized, find_oversized
+from hazemill.functions.values import constant, quoted
+from hazemill.operators import cuts
+from hazemill.operators.cuts import BLOCK, NEAR_END
+from hazemill.operators.groups import LARGE, find_oversized
+from hazemill.operators.joins import fits_broadcast
 from hazemill.session import max_group_rows
-
-BLOCK = "_block"
-
-# These bound the sample and every side table, whatever the size of the data.
-_MAX_BLOCKS = 2**15
-_MAX_SAMPLE = 2**21
-
-_MIN_BLOCK_ROWS = 8192
-_SAMPLES_PER_BLOCK = 32
-_SAMPLE_SEED = 1
+from hazemill.sources.scratch import pin
 
 
 @dataclass(frozen=True)
@@ -39,12 +31,10 @@ class Series:
     groups: tuple[str, ...]
     order: tuple[str, ...]
     blocks: int
-    in_cut_group: Column
-    near_block_end: Column
 
     def result(self) -> DataFrame:
         """The rows without their block label."""
-        return self.rows.drop(BLOCK)
+        return self.rows.drop(BLOCK, NEAR_END)
 
     def regrouped(self, name: str, group: Column) -> "Series":
         """The same order and blocks, with the rows grouped by a new column of a few values."""
@@ -53,7 +43,6 @@ class Series:
             rows=self.rows.withColumn(name, group),
             groups=(name,),
             order=(*self.groups, *self.order),
-            in_cut_group=F.lit(self.blocks > 1),
         )
 
     def within(self, backwards: bool = False) -> WindowSpec:
@@ -67,7 +56,8 @@ class Series:
 
     def pieces(self, *summaries: Column) -> DataFrame:
         """Summarize, per block, the groups that were cut: a few rows per block at most."""
-        return self.rows.where(self.in_cut_group).groupBy(BLOCK, *self.groups).agg(*summaries)
+        is_cut = (F.col(BLOCK) >= 0) & (self.blocks > 1)
+        return self.rows.where(is_cut).groupBy(BLOCK, *self.groups).agg(*summaries)
 
     def earlier_pieces(self, backwards: bool = False) -> WindowSpec:
         """The window, on the result of ``pieces``, over the same group's preceding blocks."""
@@ -84,8 +74,10 @@ class Series:
         """
         piece = F.struct(BLOCK, *self.groups)
         carry = pieces.select(piece.alias("_piece"), *(c.alias(n) for n, c in carried.items()))
+        if self.blocks > 1:
+            carry = _measured(carry)
         windowed = self.rows.withColumns(own)
-        return windowed.join(F.broadcast(carry), piece == F.col("_piece"), "left").drop("_piece")
+        return windowed.join(carry, piece == F.col("_piece"), "left").drop("_piece")
 
 
 def cut_series(
@@ -95,23 +87,46 @@ def cut_series(
 
     ``reach`` is the most rows that ``look_back`` will need to see before a row.
     """
-    return _cut(rows, order, groups, reach, Oversized(F.lit(True), rows.count()))
+    return _cut(rows.withColumn(LARGE, F.lit(True)), order, groups, reach)
 
 
 def group_series(
     rows: DataFrame, order: Sequence[str], groups: Sequence[str], reach: int = 0
 ) -> Series:
     """``cut_series`` for work that stays within groups: only oversized groups are cut."""
-    return _cut(rows, order, groups, reach, find_oversized(rows, groups))
+    oversized = find_oversized(rows, groups)
+    if oversized.exist():
+        return _cut(oversized.marked(rows), order, groups, reach)
+    uncut = rows.withColumns({BLOCK: F.lit(0), NEAR_END: F.lit(False)})
+    return Series(uncut, tuple(groups), tuple(order), blocks=1)
 
 
 def number_rows(series: Series, name: str) -> tuple[Series, int]:
     """Number the rows of ``cut_series`` from 1, through all groups; also return their count."""
-    sizes = dict(series.rows.groupBy(BLOCK).count().collect())
-    starts = [0, *accumulate(sizes.get(block, 0) for block in range(series.blocks))]
-    start = F.get(constant(starts, "array<bigint>"), F.col(BLOCK))
     place = F.row_number().over(Window.partitionBy(BLOCK).orderBy(*series.groups, *series.order))
-    return replace(series, rows=series.rows.withColumn(name, start + place)), starts[-1]
+    sizes = series.rows.groupBy(F.col(BLOCK).alias("_counted")).count()
+    if series.blocks <= cuts.PAGE_CUTS:
+        listed = dict(sizes.collect())
+        starts = [0, *accumulate(listed.get(block, 0) for block in range(series.blocks))]
+        start = F.get(constant(starts, "array<bigint>"), F.col(BLOCK))
+        return replace(series, rows=series.rows.withColumn(name, start + place)), starts[-1]
+
+    sizes = pin(sizes)
+    summed = running_sum(cut_series(sizes, ["_counted"]), "_end", F.col("count")).rows
+    starts = _measured(summed.selectExpr("_counted", "_end - count AS _start"))
+    rows = series.rows.withColumn(name, place).join(starts, F.col(BLOCK) == F.col("_counted"))
+    rows = rows.withColumn(name, F.col("_start") + F.col(name)).drop("_counted", "_start")
+    return replace(series, rows=rows), sizes.agg(F.sum("count")).first()[0] or 0
+
+
+def running_sum(series: Series, name: str, value: Column) -> Series:
+    """Add the sum of a non-null value over the group's rows up to each row."""
+    return _running(series, name, value, F.sum, lambda own, before: own + F.nvl(before, F.lit(0)))
+
+
+def running_max(series: Series, name: str, value: Column) -> Series:
+    """Add the greatest value among the group's rows up to each row."""
+    return _running(series, name, value, F.max, F.greatest)
 
 
 def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -125,7 +140,7 @@ def look_back(series: Series, features: Callable[[WindowSpec], dict[str, Column]
 
     The end of each block is copied into the next, so this takes one scan and one shuffle.
     """
-    shifts = F.when(series.near_block_end, F.lit([0, 1])).otherwise(F.lit([0]))
+    shifts = F.when(F.col(NEAR_END), F.lit([0, 1])).otherwise(F.lit([0]))
     rows = (
         series.rows.withColumn("_shift", F.explode(shifts))
         .withColumn(BLOCK, F.col(BLOCK) + F.col("_shift"))
@@ -171,60 +186,40 @@ def first_known(value: Column | str, window: WindowSpec) -> Column:
     return F.first(value, ignorenulls=True).over(whole(window))
 
 
+def _running(
+    series: Series,
+    name: str,
+    value: Column,
+    aggregate: Callable[[Column | str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> Series:
+    rows = series.carrying(
+        {name: aggregate(value).over(series.so_far())},
+        series.pieces(aggregate(value).alias(name)),
+        {"_before": aggregate(name).over(series.earlier_pieces())},
+    )
+    total = combine(F.col(name), F.col("_before"))
+    return replace(series, rows=rows.withColumn(name, total).drop("_before"))
+
+
+def _measured(side: DataFrame) -> DataFrame:
+    """A table keyed by block, broadcast if it measures small. Otherwise no key of it is hot."""
+    side = pin(side)
+    return F.broadcast(side) if fits_broadcast(side) else side
+
+
 def _cut(
-    rows: DataFrame, order: Sequence[str], groups: Sequence[str], reach: int, chosen: Oversized
+    rows: DataFrame, order: Sequence[str], groups: Sequence[str], reach: int, limit: int = 0
 ) -> Series:
-    """Label the chosen rows with their blocks, and all others with block 0."""
+    """Label the rows marked ``LARGE`` with their blocks, by default of the session's limit."""
     # Typed exactly like the cuts, so that no comparison has to convert it again.
     key = F.struct(*groups, *order).cast(rows.select(*groups, *order).schema.toNullable())
-    keys = rows.where(chosen.marks).select(key.alias("key"))
-    cuts, lead_ins, cut_count = _sample_cuts(keys, chosen.rows, reach)
-    is_cut = chosen.marks & (cut_count > 0)
-
-    # A binary search for the number of cuts at or before each row, bit by bit. It takes one
-    # projection per bit, because a loop in a lambda would not be compiled.
-    block = F.col(BLOCK)
-    searched = rows.withColumns({"_key": F.when(is_cut, key), BLOCK: F.lit(0)})
-    for bit in reversed(range(cut_count.bit_length())):
-        is_past = F.col("_key") >= F.get(cuts, block.bitwiseOR(2**bit - 1))
-        searched = searched.withColumn(BLOCK, block.bitwiseOR(F.when(is_past, 2**bit).otherwise(0)))
-    return Series(
-        rows=searched.withColumn(BLOCK, evaluated_once(block)).drop("_key"),
-        groups=tuple(groups),
-        order=tuple(order),
-        blocks=cut_count + 1,
-        in_cut_group=is_cut,
-        near_block_end=is_cut & (key >= F.get(lead_ins, block)),
-    )
+    keyed = rows.withColumn(cuts.KEY, F.when(F.col(LARGE), key)).drop(LARGE)
+    limit = limit or max_group_rows(rows.sparkSession)
+    labelled, blocks = cuts.with_blocks(keyed, reach, limit, _number_sample)
+    return Series(labelled, tuple(groups), tuple(order), blocks)
 
 
-def _sample_cuts(keys: DataFrame, size: int, reach: int) -> tuple[Column, Column, int]:
-    """Evenly spaced sample keys, the sample keys ``reach`` places before them, and their number.
-
-    Sample keys are real rows, so at least ``reach`` rows lie between the two. Both lists become
-    literals: a row's block is then the same in every scan and every retry.
-    """
-    block_rows = max(8 * math.isqrt(size), _MIN_BLOCK_ROWS)
-    block_rows = min(block_rows, max_group_rows(keys.sparkSession))
-    spacing = max(min(max(_SAMPLES_PER_BLOCK, 8 * reach), block_rows), reach + 1)
-    blocks = min(math.ceil(size / block_rows), _MAX_BLOCKS, _MAX_SAMPLE // spacing)
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-
-    def every_block(first: int) -> Column:
-        picked = F.filter("keys", lambda _, at: (at >= first) & ((at - first) % spacing == 0))
-        return F.to_json(picked, exact_times)
-
-    cuts, lead_ins, sampled = "[]", "[]", 0
-    if blocks > 1:
-        cuts, lead_ins, sampled = (
-            keys.sample(min(1.0, blocks * spacing / size), _SAMPLE_SEED)
-            .agg(F.sort_array(F.collect_list("key")).alias("keys"))
-            .select(every_block(spacing), every_block(spacing - reach), F.size("keys"))
-            .first()
-        )
-    key_list = ArrayType(keys.schema["key"].dataType)
-    return (
-        F.from_json(F.lit(cuts), key_list, exact_times),
-        F.from_json(F.lit(lead_ins), key_list, exact_times),
-        sampled // spacing,
-    )
+def _number_sample(sample: DataFrame, limit: int) -> DataFrame:
+    series = _cut(sample.withColumn(LARGE, F.lit(True)), sample.columns, (), 0, limit)
+    return number_rows(series, "place")[0].result()

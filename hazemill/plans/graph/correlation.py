@@ -9,6 +9,7 @@ from hazemill.operators.joins import attach
 from hazemill.operators.nearest import radius_join
 from hazemill.plans.graph.spatial import located
 from hazemill.schema import TARGET
+from hazemill.session import max_group_rows
 from hazemill.sources.scratch import pin
 
 
@@ -34,10 +35,17 @@ def correlation_edges(
     def days_of(role: str) -> DataFrame:
         return days.select("stationid", "date", "means").toDF(role, "date", f"{role}_pm25")
 
+    # A station with very many partners meets them in several tasks; the pairs tell how many.
+    tasks = F.ceil(F.count("*") / max_group_rows(readings.sparkSession)).alias("tasks")
+    shares = pin(pairs.groupBy("dst").agg(tasks))
+    dealt = attach(pairs, shares, ["dst"]).withColumn("task", F.pmod(F.hash("src"), "tasks"))
+    offered = attach(days_of("src"), dealt.drop("tasks"), ["src"], "inner")
+    every_task = F.explode(F.sequence(F.lit(0), F.col("tasks") - 1))
+    awaited = attach(days_of("dst"), shares, ["dst"], "inner").withColumn("task", every_task)
+
     a, b = F.col("src_pm25"), F.col("dst_pm25")
-    offered = attach(days_of("src"), pairs, ["src"], "inner")
     return (
-        attach(offered, days_of("dst"), ["dst", "date"], "inner")
+        offered.join(awaited, ["dst", "date", "task"])
         .select(*pairs.columns, F.inline(F.arrays_zip(a, b)))
         .where(a.isNotNull() & b.isNotNull())
         .groupBy(*pairs.columns)

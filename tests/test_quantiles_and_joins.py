@@ -39,7 +39,7 @@ def test_quantiles_are_exact(rows, groups, any_limits):
     }
 
 
-def test_too_many_oversized_groups_to_list_are_all_ranked(rows, tight_limits, monkeypatch):
+def test_too_many_oversized_groups_to_list_are_joined(rows, tight_limits, monkeypatch):
     listed = quantiles.exact_quantiles(rows, ["key"], "x", LEVELS)
     monkeypatch.setattr("hazemill.operators.groups._MAX_LISTED_GROUPS", 1)
     assert_same(quantiles.exact_quantiles(rows, ["key"], "x", LEVELS), listed)
@@ -61,9 +61,12 @@ def test_attach_equals_a_plain_join(spark, rows, any_limits, how):
     assert_same(joins.attach(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
-def test_a_hot_key_is_spread_over_tasks_when_the_lookup_is_large(spark, tight_limits, settings):
+@pytest.mark.parametrize("partitions, more", [(32, []), (1, ["id"])], ids=["alike", "together"])
+def test_a_hot_key_is_spread_when_the_lookup_is_large(
+    spark, tight_limits, settings, partitions, more
+):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    facts = spark.range(4000, numPartitions=32).select((F.col("id") < 0).alias("key"))
+    facts = spark.range(4000, numPartitions=partitions).selectExpr("id < 0 AS key", *more)
     joined = joins.attach(facts, frame(spark, "key boolean, tag int", [(False, 1)]), ["key"])
     per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(per_task) == 4000 and max(per_task) <= 4000 / 3

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazemill.functions.clock import hours
-from hazemill.operators import series
+from hazemill.operators import cuts, series
 from hazemill.operators.asof import asof_join
 from hazemill.operators.grids import carry_over_gaps
 from hazemill.operators.rolling import trailing_day_stats
+from hazemill.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tests.tables import at, frame, values
 
 ORDER = ["time", "id"]
@@ -52,6 +53,34 @@ def test_hot_groups_are_cut_into_small_blocks(rows, tight_limits):
     assert max(values(cut.rows.groupBy(series.BLOCK).count(), "count")) <= 60
 
 
+def test_over_ten_thousand_large_groups_are_cut_and_small_ones_carry_nothing(spark, settings):
+    settings({MAX_GROUP_ROWS: "10"})
+    large, size = 12_000, 36
+    rows = spark.range(large * size + 100_000).selectExpr(
+        "id", f"IF(id < {large * size}, id % {large}, id) AS station"
+    )
+    cut = series.group_series(rows, ["id"], ["station"])
+    assert cut.blocks > 2**15
+    pieces = cut.pieces(F.count("*").alias("size")).cache()
+    assert pieces.agg(F.max("station")).first()[0] == large - 1
+    assert pieces.groupBy(series.BLOCK).sum("size").agg(F.max("sum(size)")).first()[0] <= 30
+    summed = series.running_sum(cut, "n", F.lit(1)).rows
+    assert summed.where(f"n = IF(station < {large}, id DIV {large} + 1, 1)").count() == rows.count()
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_cuts_in_several_levels_of_pages(rows, table, settings, monkeypatch, broadcast_bytes):
+    settings({MAX_GROUP_ROWS: "10", MAX_BROADCAST_BYTES: broadcast_bytes})
+    monkeypatch.setattr(cuts, "PAGE_CUTS", 8)
+    monkeypatch.setattr(cuts, "_SAMPLES_PER_BLOCK", 1)
+    numbered, size = series.number_rows(series.cut_series(rows, ORDER, reach=2), "seq")
+    found = series.look_back(numbered, lambda window: {"lag": F.lag("x", 2).over(window)})
+    found = found.result().cache()
+    assert size == len(table) and numbered.blocks > 8 * 9
+    assert_column(found, "seq", table, table.index + 1)
+    assert_column(found, "lag", table, table["x"].shift(2))
+
+
 def test_groups_that_fit_a_task_are_not_cut(rows):
     assert series.group_series(rows, ORDER, ["station"]).blocks == 1
 
