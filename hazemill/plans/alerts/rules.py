@@ -44,6 +44,12 @@ def with_previous_level(hours: DataFrame, keys: Sequence[str], opening: Column)
     return hours.withColumn("previous_level", F.coalesce(previous, opening))
 
 
+def new_alerts(hours: DataFrame, cooling: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The alerts among hours with their levels, given the ``hour_no`` of alerts before them."""
+    rises = hours.where("level > previous_level").unionByName(cooling, allowMissingColumns=True)
+    return after_cooldown(rises, keys).where(F.isnotnull("level"))
+
+
 def after_cooldown(rises: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rises that raise an alert: those not within the cooldown of an earlier alert.
 

@@ -10,30 +10,35 @@ from pyspark.sql import functions as F
 from hazemill.operators.joins import attach
 from hazemill.plans.calibration.bias import BIAS, CITY_DAY, daily_errors, keyed, mean_errors
 from hazemill.schema import TARGET
-from hazemill.sources.scratch import pin, spool
-from hazemill.sources.versioned import Load, VersionedTable, read_version
+from hazemill.sources.scratch import job_scratch, pin, spool
+from hazemill.sources.versioned import Load, VersionedTable
+
+
+def load_of(*contents: DataFrame) -> Load:
+    """Name a load by its readings, so that only the very same one is skipped."""
+    content = F.xxhash64("reading_id", "stationid", "city", "timestamp", TARGET)
+    sums = (rows.agg(F.count("*"), F.bit_xor(content)).first() for rows in contents)
+    return Load(" ".join(f"{count}:{digest}" for count, digest in sums))
 
 
 def publish_bias(readings: DataFrame, path: str) -> DataFrame:
-    """Publish the first version of the bias table, unless it exists, and return that version."""
-    load, table = Load("history"), _daily_table(readings, path)
+    """Publish the bias table of some readings from scratch, unless done before, and return it."""
+    load, table = load_of(readings), _daily_table(readings, path)
     if not table.has(load):
-        daily = pin(daily_errors(keyed(readings)))
-        table.replace(load, daily, table.periods_of(daily))
-    return read_version(table.spark, _publish_stations(table, path, load), version=1)
+        table.overwrite(load, daily_errors(keyed(readings)))
+    return _publish_stations(table, path, load)
 
 
+@job_scratch()
 def refresh_bias(readings: DataFrame, arrived: DataFrame, path: str, load: Load) -> DataFrame:
     """Update the published table for the rows ``arrived``, which ``readings`` already includes."""
     table = _daily_table(readings, path)
     if not table.has(load):
         touched = pin(keyed(arrived).select(CITY_DAY).distinct())
-        days = table.periods_of(touched)
-        rows = keyed(_within_days(readings, days)).select("stationid", *CITY_DAY, TARGET)
-        renewed = daily_errors(spool(attach(rows, touched, CITY_DAY, "semi")))
-        unchanged = attach(table.before(load, days, renewed.schema), touched, CITY_DAY, "anti")
-        table.replace(load, renewed.unionByName(unchanged), days)
-    return read_version(table.spark, _publish_stations(table, path, load))
+        rows = keyed(_within_days(readings, table.periods_of(touched)))
+        rows = attach(rows.select("stationid", *CITY_DAY, TARGET), touched, CITY_DAY, "semi")
+        table.upsert(load, daily_errors(spool(rows)))
+    return _publish_stations(table, path, load)
 
 
 def bias_movement(before: DataFrame, after: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -49,7 +54,8 @@ def bias_movement(before: DataFrame, after: DataFrame, arrived: DataFrame) -> Da
 
 
 def _daily_table(readings: DataFrame, path: str) -> VersionedTable:
-    return VersionedTable(readings.sparkSession, f"{path}/daily_errors", F.unix_date("date"))
+    key, day = ["stationid", *CITY_DAY], F.unix_date("date")
+    return VersionedTable(readings.sparkSession, f"{path}/daily_errors", key, day)
 
 
 def _within_days(readings: DataFrame, days: set[int]) -> DataFrame:
@@ -61,9 +67,8 @@ def _within_days(readings: DataFrame, days: set[int]) -> DataFrame:
     return readings.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
 
 
-def _publish_stations(daily: VersionedTable, path: str, load: Load) -> str:
-    """Sum up the daily errors into the bias table and return its path."""
-    # A load moves the medians of most cities, so all stations form one period.
-    table = VersionedTable(daily.spark, f"{path}/station_bias", F.lit(0))
-    table.replace(load, mean_errors(daily.read()), {0})
-    return table.path
+def _publish_stations(daily: VersionedTable, path: str, load: Load) -> DataFrame:
+    """Sum up the daily errors into the bias table; a load moves the medians of most cities."""
+    table = VersionedTable(daily.spark, f"{path}/station_bias")
+    table.overwrite(load, mean_errors(daily.after(load)))
+    return table.after(load)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hazemill.functions.clock import day_of
 from hazemill.functions.values import quoted
-from hazemill.sources.scratch import spool
+from hazemill.sources.scratch import job_scratch, spool
 from hazemill.sources.versioned import Load, VersionedTable
 
 READING_KEY = ("source", "stationid", "city", "timestamp")
@@ -14,8 +14,8 @@ _BACKFILL = "backfill"
 
 
 def reading_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table at a path. A load rewrites only the days on which its readings were measured."""
-    return VersionedTable(spark, path, F.unix_date(day_of("timestamp")))
+    """The table at a path. A load reads only the days on which its readings were measured."""
+    return VersionedTable(spark, path, READING_KEY, F.unix_date(day_of("timestamp")))
 
 
 def apply_load(
@@ -28,23 +28,33 @@ def apply_load(
     table.merge(load, counted, _latest_delivery, days)
 
 
+@job_scratch()
 def backfill(readings: DataFrame, path: str, period: str = "quarter") -> DataFrame:
     """Load readings in order of arrival, one version per week, month, quarter or year.
 
-    A load is numbered by its last day of arrival, so a later run goes on after the last day that
-    the table holds, also in the middle of a period. Returns the newest version.
+    A ledger lists the ids in each load before the load is merged. So a later run first finishes an
+    interrupted load, and then takes just the readings it has not seen, whatever their dates are.
+    Returns the newest version.
     """
     table = reading_table(readings.sparkSession, path)
-    arrival, done = F.unix_date("loaded_on"), table.last_applied(_BACKFILL)
-    waiting = readings if done is None else readings.where(arrival > done)
+    ledger = VersionedTable(table.spark, f"{path}/ledger", keeps_history=False)
+    done = ledger.last_applied(_BACKFILL) or 0
+    if done:
+        listed = ledger.read()
+        if not table.has(Load(_BACKFILL, done)):
+            last = listed.where(F.col("load") == done)
+            apply_load(table, readings.join(last, "reading_id", "semi"), Load(_BACKFILL, done))
+        readings = readings.join(listed, "reading_id", "anti")
+
     # Sorted into loads once, so that each load reads only its own rows.
-    loads = spool(waiting.withColumn("load", F.trunc("loaded_on", period)), partition_by="load")
-    schedule = loads.groupBy("load").agg(F.max(arrival), F.collect_set(table.period)).collect()
-    for start, last_day, days in sorted(schedule):
-        rows = loads.where(F.col("load") == start).drop("load")
-        apply_load(table, rows, Load(_BACKFILL, last_day), set(days))
-    if done is None and not schedule:
-        apply_load(table, waiting, Load("start"))
+    loads = spool(readings.withColumn("load", F.trunc("loaded_on", period)), partition_by="load")
+    schedule = loads.groupBy("load").agg(F.collect_set(table.period)).collect()
+    for number, (start, days) in enumerate(sorted(schedule), done + 1):
+        rows, load = loads.where(F.col("load") == start).drop("load"), Load(_BACKFILL, number)
+        ledger.upsert(load, rows.select("reading_id", F.lit(number).alias("load")))
+        apply_load(table, rows, load, set(days))
+    if not (done or schedule):
+        apply_load(table, readings, Load("start"))
     return table.read()
 
 

@@ -3,19 +3,26 @@
 NaN and infinity become null here, once, so the rest of the library knows one kind of missing.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hazemill.functions.clock import from_epoch_micros
 from hazemill.functions.values import canonical_name, quoted
 from hazemill.schema import MEASURES, TABLES, TARGET, TEXT_COLUMNS
-from hazemill.session import max_files_per_batch
+from hazemill.session import accept_nanosecond_times, max_files_per_batch
 from hazemill.sources import files
 from hazemill.sources.sinks import CSV_DIALECT
 
 # By default a file stream skips files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+RAW_TIME = "raw_time"
+
+_log = logging.getLogger(__name__)
+
 _READING_TYPES = {
     "timestamp": "timestamp_ntz",
     **dict.fromkeys(TEXT_COLUMNS, "string"),
@@ -61,11 +68,16 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def stream_as(spark: SparkSession, path: str, layout: str) -> DataFrame:
-    """Follow a Parquet folder, or replay a single file, under a declared table layout."""
+def stream_as(
+    spark: SparkSession, path: str, layout: str, whole_backlog: bool = False
+) -> DataFrame:
+    """Follow a Parquet folder, or replay a single file, under a declared table layout.
+
+    With ``whole_backlog`` a batch takes all files that have arrived, whatever the session's limit.
+    """
     files.require(spark, path, f"{layout} feed")
     reader = spark.readStream.schema(TABLES[layout]).options(**ANY_FILE_AGE)
-    if limit := max_files_per_batch(spark):
+    if not whole_backlog and (limit := max_files_per_batch(spark)):
         reader = reader.option("maxFilesPerTrigger", limit)
     # The file source takes a lone file only if it is named by a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
@@ -78,19 +90,29 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_readings(spark: SparkSession, path: str, target: str = TARGET) -> DataFrame:
-    """Read a combined reading table, whichever tool wrote it.
+    """The rows of ``read_foreign`` that have a time; a warning counts those that have none."""
+    rows = read_foreign(spark, path, target).drop(RAW_TIME)
+    if untimed := rows.where(F.isnull("timestamp")).count():
+        _log.warning("Leaving out %d rows of %s whose time cannot be read", untimed, path)
+    return rows.where(F.isnotnull("timestamp"))
+
+
+def read_foreign(spark: SparkSession, path: str, target: str = TARGET) -> DataFrame:
+    """Read a combined reading table, whichever tool wrote it, with its time also as ``raw_time``.
 
     Names are made canonical, so ``pm2.5`` is accepted for ``pm2_5``. Known columns are coerced to
-    their types and added as null if absent; further columns are kept.
+    their types and added as null if absent; further columns are kept. Times with a zone are turned
+    to UTC, and nanoseconds are rounded down.
     """
     files.require(spark, path, "reading table")
-    stored = _with_canonical_names(spark.read.parquet(path))
+    accept_nanosecond_times(spark)
+    stored = _with_canonical_names(_with_zoneless_times(spark.read.parquet(path)))
     for name in ("timestamp", target):
         if name not in stored.columns:
             raise ValueError(f"The table at {path} has no {name} column")
     if "reading_id" not in stored.columns:
         stored = stored.withColumn("reading_id", _origin(stored))
-    return _coerced(stored, _READING_TYPES).where(F.col("timestamp").isNotNull())
+    return _coerced(stored.withColumn(RAW_TIME, F.col("timestamp").cast("string")), _READING_TYPES)
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
@@ -109,6 +131,14 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
     return _coerced(stored, types).select(*types)
 
 
+def _with_zoneless_times(rows: DataFrame) -> DataFrame:
+    micros = {n: F.unix_micros(quoted(n)) for n, kind in rows.dtypes if kind == "timestamp"}
+    for uri in rows.inputFiles()[:1]:
+        for name in files.nanosecond_columns(rows.sparkSession, uri):
+            micros[name] = F.expr(f"({quoted(name)} - pmod({quoted(name)}, 1000)) DIV 1000")
+    return rows.withColumns({name: from_epoch_micros(value) for name, value in micros.items()})
+
+
 def _with_canonical_names(rows: DataFrame) -> DataFrame:
     """Rename all columns; of those that end up with one name, the first counts."""
     first = {}

@@ -1,24 +1,28 @@
 """Parquet tables that are updated load by load and keep their earlier versions.
 
-Rows belong to numbered periods, usually hours or days. A load writes only the periods it touches,
-into a folder of its own, and then publishes a small JSON note that says which folders hold each
-period. Readers follow the notes, so they never see a half-written load, and a load that the newest
-note already lists is not applied again.
+A load writes just the rows that it changes, into a folder of its own, and then publishes a small
+JSON note that lists the table's folders. Readers follow the notes and take each key's newest row.
+So they never see a half-written load, and a load that a note lists is not applied again. Every
+eight folders of one generation are merged into one of the next, which keeps the list short.
 """
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hazemill.functions.values import one_of
+from hazemill.operators.groups import first_per_key
 from hazemill.sources import files
 from hazemill.sources.tables import no_rows
 
+_FOLDERS_PER_MERGE = 8
+
 
 class Load(NamedTuple):
     """Names one change to a table: who makes it, and its place among that writer's changes."""
@@ -29,17 +33,23 @@ class Load(NamedTuple):
 
 @dataclass(frozen=True)
 class _Note:
-    """One version: its schema, the folders of each period and each writer's last load."""
+    """One version: its layout, its folders in order with their generations, and its last loads."""
 
     version: int = 0
     schema: dict = field(default_factory=dict)
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    key: Sequence[str] = ()
+    folders: dict[str, int] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
 
     def lists(self, load: Load) -> bool:
         return load.writer in self.applied and self.applied[load.writer] >= load.number
 
 
+def since(period: int) -> range:
+    """A period and all later ones."""
+    return range(period, 2**62)
+
+
 def latest_version(spark: SparkSession, path: str) -> int:
     """The newest version of a table, counted from 1; 0 if it has none."""
 
@@ -58,17 +68,24 @@ def read_version(spark: SparkSession, path: str, version: int | None = None) ->
     if version is None:
         version = latest_version(spark, path)
     files.require(spark, _note_path(path, version), "such table version")
-    note = _read_note(spark, path, version)
-    return _scan(spark, path, note.folders, StructType.fromJson(note.schema))
+    return _visible(_scan(spark, path, _read_note(spark, path, version)))
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """The writing side of a table; ``period`` gives each row's period as a non-null integer."""
+    """The writing side of a table.
+
+    Without a ``key``, rows are only ever added. ``period`` is an integer that a key's rows share,
+    such as their hour, by which a load reads only the part of the table that it needs. Without
+    ``keeps_history``, folders that this very object wrote are removed once they are merged.
+    """
 
     spark: SparkSession
     path: str
-    period: Column
+    key: Sequence[str] = ()
+    period: Column = field(default_factory=lambda: F.lit(0))
+    keeps_history: bool = True
+    _written: set[str] = field(default_factory=set, init=False)
 
     def read(self) -> DataFrame:
         """The newest version."""
@@ -82,30 +99,33 @@ class VersionedTable:
         """The number of a writer's last load."""
         return self._newest().applied.get(writer)
 
-    def stored_periods(self) -> set[int]:
-        """The periods that loads have touched so far."""
-        return {int(period) for period in self._newest().folders}
-
     def periods_of(self, rows: DataFrame) -> set[int]:
         """The periods that rows fall in; the calendar bounds their number."""
         return {period for (period,) in rows.select(self.period).distinct().collect()}
 
     def before(self, load: Load, periods: Collection[int], schema: StructType | str) -> DataFrame:
         """Some periods as they were before a load, also while that load is being replayed."""
-        note = self._newest()
-        while note.lists(load):
-            note = _read_note(self.spark, self.path, note.version - 1)
-        wanted = {p: folders for p, folders in note.folders.items() if int(p) in periods}
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return _scan(self.spark, self.path, wanted, schema)
-
-    def append(self, load: Load, rows: DataFrame, periods: Collection[int]) -> None:
-        """Add rows, all of which lie in the given periods."""
-        self._publish(load, rows, periods, keep_stored=True)
-
-    def replace(self, load: Load, rows: DataFrame, periods: Collection[int]) -> None:
-        """Make rows the whole content of the given periods."""
-        self._publish(load, rows, periods, keep_stored=False)
+        note = self._note_before(load)
+        if not (note.version and periods):
+            return no_rows(self.spark, schema)
+        return _visible(_scan(self.spark, self.path, note, periods)).to(schema.toNullable())
+
+    def after(self, load: Load) -> DataFrame:
+        """The version that a load made."""
+        return read_version(self.spark, self.path, self._note_before(load).version + 1)
+
+    def upsert(self, load: Load, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Add rows in place of those with the same keys, and drop the keys that are ``removed``."""
+        changes = rows.withColumn("_removed", F.lit(False))
+        if removed is not None:
+            gone = removed.withColumn("_removed", F.lit(True))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        self._publish(load, changes, keep_stored=True)
+
+    def overwrite(self, load: Load, rows: DataFrame) -> None:
+        """Make rows the whole content of a new version."""
+        self._publish(load, rows.withColumn("_removed", F.lit(False)), keep_stored=False)
 
     def merge(
         self,
@@ -114,61 +134,87 @@ class VersionedTable:
         combine: Callable[[DataFrame], DataFrame],
         periods: Collection[int] | None = None,
     ) -> None:
-        """Upsert: ``combine`` reduces new and stored rows of the touched periods to one per key.
+        """Upsert what ``combine`` makes of new rows and the stored rows of their keys.
 
-        Unless their ``periods`` are given, the new rows are read twice; pin them if that is costly.
+        The new rows are read several times; pin them if that is costly.
         """
         if self.has(load):
             return
         periods = self.periods_of(rows) if periods is None else periods
+        touched = rows.select(F.struct(*self.key).alias("_touched")).distinct()
         stored = self.before(load, periods, rows.schema)
-        self.replace(load, combine(rows.unionByName(stored)), periods)
+        stored = stored.join(touched, F.struct(*self.key) == F.col("_touched"), "semi")
+        self.upsert(load, combine(rows.unionByName(stored)))
 
     def _newest(self) -> _Note:
         return _read_note(self.spark, self.path, latest_version(self.spark, self.path))
 
-    def _publish(
-        self, load: Load, rows: DataFrame, periods: Collection[int], keep_stored: bool
-    ) -> None:
+    def _note_before(self, load: Load) -> _Note:
+        note = self._newest()
+        while note.lists(load):
+            note = _read_note(self.spark, self.path, note.version - 1)
+        return note
+
+    def _publish(self, load: Load, changes: DataFrame, keep_stored: bool) -> None:
         last = self._newest()
         if last.lists(load):
             return
-        name = f"v{last.version + 1}-{uuid.uuid4().hex[:8]}"
-        if periods:
-            # Sorted, so that Parquet's page statistics let a scan skip the other periods.
-            marked = rows.withColumn("_period", self.period.cast("bigint"))
-            marked.sortWithinPartitions("_period").write.parquet(f"{self.path}/data/_folder={name}")
-        kept = last.folders if keep_stored else {}
-        note = _Note(
-            version=last.version + 1,
-            schema=rows.schema.jsonValue(),
-            folders=last.folders | {p: [*kept.get(p, []), name] for p in map(str, periods)},
-            applied=last.applied | {load.writer: load.number},
-        )
-        files.publish_json(self.spark, _note_path(self.path, note.version), asdict(note))
+        version, schema = last.version + 1, changes.drop("_removed").schema.jsonValue()
+        note = _Note(version, schema, self.key, applied=last.applied | {load.writer: load.number})
+        name = self._write(changes.withColumn("_period", self.period.cast("bigint")), version)
+        folders = (last.folders if keep_stored else {}) | {name: 0}
+        for generation in range(max(folders.values()) + 1):
+            peers = {name: own for name, own in folders.items() if own == generation}
+            if len(peers) == _FOLDERS_PER_MERGE:
+                merged = _scan(self.spark, self.path, replace(note, folders=peers))
+                folders = {name: own for name, own in folders.items() if name not in peers}
+                folders[self._write(merged, version)] = generation + 1
+        published = asdict(replace(note, folders=folders))
+        files.publish_json(self.spark, _note_path(self.path, version), published)
+
+        superseded = self._written - folders.keys()
+        self._written.difference_update(superseded)
+        for name in () if self.keeps_history else superseded:
+            files.remove_own(self.spark, _folder_path(self.path, name))
+
+    def _write(self, rows: DataFrame, version: int) -> str:
+        name = f"v{version:010d}-{uuid.uuid4().hex[:8]}"
+        # Sorted, so that Parquet's page statistics let a scan skip the other periods.
+        rows.sortWithinPartitions("_period").write.parquet(_folder_path(self.path, name))
+        self._written.add(name)
+        return name
 
 
 def _note_path(path: str, version: int) -> str:
     return f"{path}/versions/{version:08d}.json"
 
 
+def _folder_path(path: str, name: str) -> str:
+    return f"{path}/data/_folder={name}"
+
+
 def _read_note(spark: SparkSession, path: str, version: int) -> _Note:
     return _Note(**files.read_json(spark, _note_path(path, version))) if version else _Note()
 
 
 def _scan(
-    spark: SparkSession, path: str, folders: dict[str, list[str]], schema: StructType
+    spark: SparkSession, path: str, note: _Note, periods: Collection[int] | None = None
 ) -> DataFrame:
-    """Read each period from its folders, leaving out what later loads have replaced there."""
-    if not folders:
-        return no_rows(spark, schema)
-    names = sorted({name for holding in folders.values() for name in holding})
-    current = ", ".join(f"'{name}:{p}'" for p, holding in folders.items() for name in holding)
-    return (
-        spark.read.schema(StructType([*schema]).add("_period", "long").add("_folder", "string"))
+    """The newest change to each key in a note's folders, in some periods or in all."""
+    schema = StructType.fromJson(note.schema)
+    rows = (
+        spark.read.schema(schema.add("_removed", "boolean").add("_period", "long"))
         .option("basePath", f"{path}/data")
-        .parquet(*(f"{path}/data/_folder={name}" for name in names))
-        .where(F.col("_period").between(min(map(int, folders)), max(map(int, folders))))
-        .where(f"concat(_folder, ':', _period) IN ({current})")
-        .drop("_period", "_folder")
+        .parquet(*(_folder_path(path, name) for name in note.folders))
     )
+    if isinstance(periods, range):
+        rows = rows.where(F.col("_period").between(periods.start, periods.stop - 1))
+    elif periods is not None:
+        rows = rows.where(one_of("_period", periods))
+    if note.key and len(note.folders) > 1:
+        rows = first_per_key(rows, note.key, [F.desc("_folder")])
+    return rows.drop("_folder")
+
+
+def _visible(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col("_removed")).drop("_removed", "_period")

@@ -2,6 +2,6 @@
 
 Messages can be days late and files can land in any order, yet no row may be lost or counted twice.
 A watermark would drop such rows, and state without one grows for ever. So these jobs keep their
-state in versioned tables, where a batch reads and rewrites only the hours that it touches.
+state in versioned tables, where a batch reads the hours and writes the keys that it touches.
 ``closed_hours`` makes the opposite choice, for output that must never be revised.
 """

@@ -1,10 +1,13 @@
 """Live threshold alerts on the sensors' hourly PM2.5.
 
 A late message can change an hour's level, and with it every later rise and cooldown of its sensor.
-So a batch replays the rules from its earliest hour on, starting from the stored level and the last
-alert before that hour. For a feed that is on time, that is the last hour or two.
+So a batch replays the rules for each sensor that it holds, from that sensor's earliest hour in the
+batch, starting with the stored level and the last alert before it. For a feed that is on time, that
+is the last hour or two.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,17 +17,18 @@ from hazemill.operators.series import whole
 from hazemill.plans.alerts.rules import (
     COOLDOWN_HOURS,
     Thresholds,
-    after_cooldown,
+    new_alerts,
     with_previous_level,
 )
 from hazemill.plans.hourly import with_hour_start
 from hazemill.schema import TARGET
 from hazemill.sources.scratch import pin
-from hazemill.sources.versioned import Load, VersionedTable
-from hazemill.streaming.dashboard import measured_pm25
+from hazemill.sources.versioned import Load, VersionedTable, since
+from hazemill.streaming.dashboard import by_sensor_and_hour, measured_pm25
 from hazemill.streaming.runner import Run, once_per_message
 
-_ALERT = ("sensor_id", "hour_no", "hourly_mean", "level", "previous_level")
+_SENSOR_HOUR = ["sensor_id", "hour_no"]
+_ALERT = (*_SENSOR_HOUR, "hourly_mean", "level", "previous_level")
 
 
 def keep_alerts(feed: DataFrame, thresholds: Thresholds, output: str, run: Run) -> DataFrame:
@@ -39,12 +43,12 @@ class _AlertTables:
 
     def __init__(self, spark: SparkSession, output: str, thresholds: Thresholds) -> None:
         self.thresholds = thresholds
-        self.alerts = VersionedTable(spark, f"{output}/alerts", hour_number("hour_start"))
-        self.hours = VersionedTable(spark, f"{output}/hours", F.col("hour_no"))
-        self.levels = VersionedTable(spark, f"{output}/levels", F.lit(0))
+        self.alerts = by_sensor_and_hour(spark, f"{output}/alerts", "hour_start")
+        self.hours = VersionedTable(spark, f"{output}/hours", _SENSOR_HOUR, F.col("hour_no"))
+        self.levels = VersionedTable(spark, f"{output}/levels", ["sensor_id"])
 
     def update(self, messages: DataFrame, load: Load) -> None:
-        """Add new messages to their hours and replay the rules from the earliest of those."""
+        """Add new messages to their hours and replay the rules for their sensors."""
         shares = messages.select(
             "sensor_id",
             hour_number("measured_at").alias("hour_no"),
@@ -52,17 +56,18 @@ class _AlertTables:
             F.lit(1).cast("bigint").alias("n"),
             F.lit(None).cast("int").alias("previous_level"),
         )
-        touched = self.hours.periods_of(shares)
-        start = min(touched, default=0)
-        replayed = touched and touched | {h for h in self.hours.stored_periods() if h >= start}
+        starts = pin(shares.groupBy("sensor_id").agg(F.min("hour_no").alias("start")))
+        earliest = starts.agg(F.min("start")).first()[0]
+        periods = () if earliest is None else since(earliest - COOLDOWN_HOURS)
 
+        stored = self.hours.before(load, periods, shares.schema).join(starts, "sensor_id")
+        replayed = shares.union(stored.where("hour_no >= start").drop("start"))
         levels = self.levels.before(load, {0}, "sensor_id bigint, last_level int")
-        stored = self.hours.before(load, replayed, shares.schema)
-        hours = pin(self._with_levels(shares.union(stored), levels))
-        self.alerts.replace(load, self._alerts_from(start, hours, load), replayed)
-        self.hours.replace(load, hours, replayed)
+        hours = pin(self._with_levels(replayed, levels))
+        self._revise_alerts(hours, starts, periods, load)
+        self.hours.upsert(load, hours)
         latest = hours.groupBy("sensor_id").agg(F.max_by("level", "hour_no").alias("last_level"))
-        self.levels.replace(load, latest.union(levels.join(latest, "sensor_id", "anti")), {0})
+        self.levels.upsert(load, latest)
 
     def _with_levels(self, shares: DataFrame, levels: DataFrame) -> DataFrame:
         """Sum shares to hours, each with its own level and the one before it.
@@ -87,11 +92,17 @@ class _AlertTables:
         opening = F.coalesce(remembered, "last_level", F.lit(0))
         return with_previous_level(hours, ["sensor_id"], opening).drop("last_level")
 
-    def _alerts_from(self, start: int, hours: DataFrame, load: Load) -> DataFrame:
-        """The alerts of the replayed hours, given the stored ones that are still cooling down."""
-        cooling = self.alerts.before(
-            load, range(start - COOLDOWN_HOURS, start), "sensor_id bigint, hour_start timestamp_ntz"
-        ).select("sensor_id", hour_number("hour_start").alias("hour_no"))
-        rises = hours.where("level > previous_level").select(*_ALERT)
-        raised = after_cooldown(rises.unionByName(cooling, allowMissingColumns=True), ["sensor_id"])
-        return with_hour_start(raised.where(F.col("hour_no") >= start))
+    def _revise_alerts(
+        self, hours: DataFrame, starts: DataFrame, periods: Collection[int], load: Load
+    ) -> None:
+        """Raise the alerts of the replayed hours, and take back those that no longer hold."""
+        earlier = (
+            self.alerts.before(load, periods, "sensor_id bigint, hour_start timestamp_ntz")
+            .select("sensor_id", hour_number("hour_start").alias("hour_no"))
+            .join(starts, "sensor_id")
+        )
+        lead = F.col("start") - F.col("hour_no")
+        cooling = earlier.where(lead.between(1, COOLDOWN_HOURS)).drop("start")
+        raised = pin(new_alerts(hours.select(*_ALERT), cooling, ["sensor_id"]))
+        withdrawn = earlier.where(lead <= 0).drop("start").join(raised, _SENSOR_HOUR, "anti")
+        self.alerts.upsert(load, with_hour_start(raised), removed=with_hour_start(withdrawn))

@@ -1,82 +1,91 @@
 """Hourly means and alerts that are final once written, for consumers that cannot take a row back.
 
-These jobs trust the feed to come in order of arrival. A timely message then lags the newest one by
-two hours at most, so a watermark can close each hour and free its state. Messages that come in
-spite of that for a closed hour are dropped; ``dashboard`` and ``alerts`` take any order instead.
+In a feed that comes in order of arrival, a timely message lags the newest one by two hours at most.
+So an hour is closed once a message from two hours after its end has been seen. Every batch takes
+the whole backlog before it closes anything, so neither the order of the waiting files nor a limit
+on batches matters. A message that still comes for a closed hour is kept in ``too_late``.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from hazemill.functions.clock import epoch_micros, from_epoch_micros, hour_number
+from hazemill.functions.clock import hour_number
 from hazemill.functions.stats import settled
-from hazemill.plans.alerts.rules import COOLDOWN_HOURS, Thresholds
+from hazemill.plans.alerts.rules import COOLDOWN_HOURS, Thresholds, new_alerts, with_previous_level
 from hazemill.plans.hourly import with_hour_start
 from hazemill.schema import TARGET
-from hazemill.session import ship_functions_with_tasks
-from hazemill.sources.tables import ANY_FILE_AGE
+from hazemill.sources.scratch import pin
+from hazemill.sources.tables import stream_as
+from hazemill.sources.versioned import Load, VersionedTable, since
 from hazemill.streaming.dashboard import CLOCK_TOLERANCE_HOURS, measured_pm25
-from hazemill.streaming.runner import Run
-
-_HOURS = "sensor_id bigint, hour_start timestamp_ntz, n bigint, hourly_mean double"
-_ALERTS = "sensor_id bigint, hour_no bigint, hourly_mean double, level int, previous_level int"
-_STATE = "level int, last_alert bigint"
-
-
-def close_hours(feed: DataFrame, path: str, run: Run) -> DataFrame:
-    """Append each sensor's hourly mean PM2.5 to a table once the hour has closed."""
-    # A watermark needs an instant, so the zoneless time is taken as UTC.
-    instant = F.timestamp_micros(epoch_micros("measured_at"))
-    hours = (
-        measured_pm25(feed)
-        .withColumn("instant", instant)
-        .withWatermark("instant", f"{2 * CLOCK_TOLERANCE_HOURS} hours")
-        .dropDuplicatesWithinWatermark(["message_id"])
-        .groupBy("sensor_id", F.window("instant", "1 hour"))
-        .agg(F.count("*").alias("n"), F.avg(TARGET).alias("hourly_mean"))
-        .withColumn("hour_start", from_epoch_micros(F.unix_micros("window.start")))
-        .select("sensor_id", "hour_start", "n", "hourly_mean")
+from hazemill.streaming.runner import Handler, Run, once_per_message
+
+_SENSOR_HOUR = ["sensor_id", "hour_no"]
+_BEFORE_ALL_HOURS = -(2**40)
+
+
+def close_hours(
+    spark: SparkSession, feed_path: str, output: str, run: Run, on_close: Handler | None = None
+) -> DataFrame:
+    """Append each sensor's hourly mean PM2.5 to ``closed_hours`` once the hour has closed."""
+    hour = F.col("hour_no")
+    sums = VersionedTable(spark, f"{output}/sums", _SENSOR_HOUR, hour)
+    closed, too_late, watermark = (
+        VersionedTable(spark, f"{output}/{name}")
+        for name in ("closed_hours", "too_late", "watermark")
     )
-    run.wait_for(hours.writeStream.format("parquet").option("path", path))
-    return feed.sparkSession.read.schema(_HOURS).parquet(path)
+
+    def added_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(_SENSOR_HOUR).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+
+    def update(messages: DataFrame, load: Load) -> None:
+        stored = watermark.before(load, {0}, "first_open bigint").first()
+        was_open = stored.first_open if stored else _BEFORE_ALL_HOURS
+        messages = messages.withColumn("hour_no", hour_number("measured_at"))
+        too_late.upsert(load, messages.where(hour < was_open).drop("hour_no"))
+
+        shares = messages.where(hour >= was_open).withColumn("n", F.lit(1))
+        arrived = pin(added_up(shares.withColumnRenamed(TARGET, "total")))
+        lagging = F.max(hour) - 2 * CLOCK_TOLERANCE_HOURS
+        first_open = arrived.agg(F.greatest(lagging, F.lit(was_open)).alias("first_open"))
+        current = pin(added_up(arrived.union(sums.before(load, since(was_open), arrived.schema))))
+
+        finished = current.where(hour < first_open.first()[0])
+        means = finished.selectExpr(*_SENSOR_HOUR, "n", "total / n AS hourly_mean")
+        closed.upsert(load, with_hour_start(means))
+        if on_close:
+            on_close(means, load)
+        sums.upsert(load, current.join(arrived, _SENSOR_HOUR, "semi"))
+        watermark.overwrite(load, first_open)
+
+    feed = measured_pm25(stream_as(spark, feed_path, "sensor_feed", whole_backlog=True))
+    run.each_load(feed, once_per_message(f"{output}/ledger", update))
+    return closed.read()
 
 
 def raise_final_alerts(
-    spark: SparkSession, hours_path: str, thresholds: Thresholds, path: str, run: Run
+    spark: SparkSession, feed_path: str, thresholds: Thresholds, output: str, run: Run
 ) -> DataFrame:
-    """Follow the table of ``close_hours`` and append each alert to an outbox, exactly once."""
-    ship_functions_with_tasks()
-    mean = settled("hourly_mean")
-    alerts = (
-        spark.readStream.schema(_HOURS)
-        .options(**ANY_FILE_AGE)
-        .parquet(hours_path)
-        .select(
-            "sensor_id",
-            hour_number("hour_start").alias("hour_no"),
-            mean.alias("hourly_mean"),
-            F.coalesce(thresholds.level(F.lit(TARGET), mean), F.lit(0)).alias("level"),
-        )
-        .groupBy("sensor_id")
-        .applyInPandasWithState(_alert, _ALERTS, _STATE, "append", GroupStateTimeout.NoTimeout)
-    )
-    run.wait_for(with_hour_start(alerts).writeStream.format("parquet").option("path", path))
-    return spark.read.schema(with_hour_start(alerts).schema).parquet(path)
-
-
-def _alert(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The alerts among a sensor's newly closed hours, given its last level and last alert."""
-    level, last_alert = state.get if state.exists else (0, None)
-    hours = pd.concat(parts).sort_values("hour_no")
-    hours["previous_level"] = hours["level"].shift(fill_value=level)
-    raised = []
-    for hour in hours.loc[hours["level"] > hours["previous_level"], "hour_no"]:
-        if last_alert is None or hour - last_alert >= COOLDOWN_HOURS:
-            last_alert = hour
-            raised.append(hour)
-    state.update((int(hours["level"].iloc[-1]), last_alert))
-    yield hours[hours["hour_no"].isin(raised)]
+    """``close_hours``, and append each alert of a closed hour to ``outbox``, exactly once."""
+    outbox = VersionedTable(spark, f"{output}/outbox", period=hour_number("hour_start"))
+    levels = VersionedTable(spark, f"{output}/levels", ["sensor_id"])
+
+    def alert(means: DataFrame, load: Load) -> None:
+        level = F.coalesce(thresholds.level(F.lit(TARGET), F.col("hourly_mean")), F.lit(0))
+        rated = means.select(*_SENSOR_HOUR, settled("hourly_mean").alias("hourly_mean"))
+        rated = rated.withColumn("level", level)
+        known = levels.before(load, {0}, "sensor_id bigint, last_level int")
+        opening = F.coalesce("last_level", F.lit(0))
+        hours = with_previous_level(rated.join(known, "sensor_id", "left"), ["sensor_id"], opening)
+
+        earliest = means.agg(F.min("hour_no")).first()[0]
+        periods = () if earliest is None else since(earliest - COOLDOWN_HOURS)
+        sent = outbox.before(load, periods, "sensor_id bigint, hour_start timestamp_ntz")
+        cooling = sent.select("sensor_id", hour_number("hour_start").alias("hour_no"))
+        raised = new_alerts(hours.drop("last_level"), cooling, ["sensor_id"])
+        outbox.upsert(load, with_hour_start(raised))
+        latest = rated.groupBy("sensor_id").agg(F.max_by("level", "hour_no").alias("last_level"))
+        levels.upsert(load, latest)
+
+    close_hours(spark, feed_path, output, run, on_close=alert)
+    return outbox.read()

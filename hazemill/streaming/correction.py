@@ -17,9 +17,9 @@ def correct_live(history: DataFrame, feed: DataFrame, output: str, run: Run) ->
     The bias is estimated on the first start only, so a restart corrects by the same amounts.
     """
     spark, estimate = feed.sparkSession, Load("history")
-    table = VersionedTable(spark, f"{output}/station_bias", F.lit(0))
+    table = VersionedTable(spark, f"{output}/station_bias")
     if not table.has(estimate):
-        table.replace(estimate, station_bias(history), {0})
+        table.overwrite(estimate, station_bias(history))
     bias = table.read().select("stationid", BIAS)
 
     def append(readings: DataFrame, load: Load) -> None:

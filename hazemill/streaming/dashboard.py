@@ -4,7 +4,7 @@ Each job takes that stream, the folder for its tables and a ``Run``, and returns
 stands when the stream ends. The tables store sums beside their means, so late messages add to them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemill.functions.clock import hour_number, hour_start, hours
@@ -28,9 +28,14 @@ def is_timely() -> Column:
     return has_keys & (delay <= hours(CLOCK_TOLERANCE_HOURS))
 
 
+def by_sensor_and_hour(spark: SparkSession, path: str, time: str) -> VersionedTable:
+    """A table with one row per sensor and full hour of a time column."""
+    return VersionedTable(spark, path, ["sensor_id", time], hour_number(time))
+
+
 def keep_hourly_means(feed: DataFrame, output: str, run: Run) -> DataFrame:
     """Keep each sensor's hourly pollutant means; late and keyless messages go to ``set_aside``."""
-    table = VersionedTable(feed.sparkSession, f"{output}/hourly_means", hour_number("hour_start"))
+    table = by_sensor_and_hour(feed.sparkSession, f"{output}/hourly_means", "hour_start")
     sums = {"messages": F.lit(1).cast("bigint")}
     for name in SENSOR_POLLUTANTS:
         sums |= {f"{name}_sum": F.col(name), f"{name}_n": F.isnotnull(name).cast("bigint")}
@@ -55,7 +60,7 @@ def keep_hourly_means(feed: DataFrame, output: str, run: Run) -> DataFrame:
 
 def keep_smoothed(feed: DataFrame, output: str, run: Run) -> DataFrame:
     """Keep each sensor's mean and peak PM2.5 over three hours, for windows starting every hour."""
-    table = VersionedTable(feed.sparkSession, f"{output}/smoothed", hour_number("window_start"))
+    table = by_sensor_and_hour(feed.sparkSession, f"{output}/smoothed", "window_start")
 
     def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy("sensor_id", "window_start", "window_end").agg(
@@ -87,7 +92,7 @@ def keep_latest_state(feed: DataFrame, sensors: DataFrame, output: str, run: Run
     Taking the newest is the same however often a message arrives, so copies need no ledger.
     """
     bucket = F.pmod("sensor_id", F.lit(_STATE_BUCKETS))
-    table = VersionedTable(feed.sparkSession, f"{output}/sensor_state", bucket)
+    table = VersionedTable(feed.sparkSession, f"{output}/sensor_state", ["sensor_id"], bucket)
     message = ["message_id", "measured_at", *SENSOR_POLLUTANTS]
 
     def newest(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemill.functions.clock import hour_number, widened
-from hazemill.functions.values import one_of
 from hazemill.models.hourly import LOOKBACK_HOURS, fit_forecaster, forecast_inputs, with_forecast
 from hazemill.models.regression import Model
 from hazemill.plans.hourly import by_station_hour, station_hours, with_hour_start
@@ -34,27 +33,33 @@ def keep_forecasts(
     """Keep the table ``forecasts``, one row per station and streamed hour; return it at the end.
 
     ``recent`` holds the readings of the day before the feed begins. A late reading changes its own
-    hour and the features of the day after it, so a batch scores those hours again. If the model
-    cannot be loaded, the value of a day before the next hour is served instead.
+    hour and the features of the day after it, so a batch scores those of its station again. If the
+    model cannot be loaded, the value of a day before the next hour is served instead.
     """
     spark, opening = feed.sparkSession, Load("recent")
-    sums = VersionedTable(spark, f"{output}/hourly_sums", F.col("hour_no"))
-    forecasts = VersionedTable(spark, f"{output}/forecasts", hour_number("hour_start"))
+    key, issued = ["stationid", "hour_no"], hour_number("hour_start")
+    sums = VersionedTable(spark, f"{output}/hourly_sums", key, F.col("hour_no"))
+    forecasts = VersionedTable(spark, f"{output}/forecasts", ["stationid", "hour_start"], issued)
     if not sums.has(opening):
         sums.merge(opening, pin(_hourly_sums(recent)), _added_up)
     model = _load_if_possible(spark, model_path)
 
     def update(readings: DataFrame, load: Load) -> None:
         arrived = pin(_hourly_sums(readings))
-        touched = sums.periods_of(arrived)
-        due = touched | (widened(touched, after=LOOKBACK_HOURS) & forecasts.stored_periods())
-        stored = sums.before(load, widened(due, before=LOOKBACK_HOURS), arrived.schema)
-        current = pin(_added_up(arrived.union(stored)))
+        reached = widened(sums.periods_of(arrived), after=LOOKBACK_HOURS)
+        day_after = F.explode(F.sequence("hour_no", F.col("hour_no") + LOOKBACK_HOURS))
+        served = forecasts.before(load, reached, "stationid string, hour_start timestamp_ntz")
+        outdated = served.select("stationid", issued.alias("hour_no")).join(
+            arrived.withColumn("hour_no", day_after), key, "semi"
+        )
+        stored = sums.before(load, widened(reached, before=LOOKBACK_HOURS), arrived.schema)
+        current = pin(_added_up(arrived.union(stored.join(arrived, "stationid", "semi"))))
 
         hours = current.withColumn(TARGET, F.col("total") / F.col("n"))
-        inputs = forecast_inputs(hours, LEAD_HOURS).where(one_of("hour_no", due))
-        forecasts.replace(load, with_hour_start(_served(inputs, model)), due)
-        sums.replace(load, current.where(one_of("hour_no", touched)), touched)
+        due = arrived.select(key).union(outdated)
+        inputs = forecast_inputs(hours, LEAD_HOURS).join(due, key, "semi")
+        forecasts.upsert(load, with_hour_start(_served(inputs, model)))
+        sums.upsert(load, current.join(arrived, key, "semi"))
 
     run.each_load(feed.select("stationid", "timestamp", TARGET), update)
     return forecasts.read()

@@ -66,22 +66,15 @@ def stream_threshold_alerts(
 
 def stream_closed_hours(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each sensor's hourly mean PM2.5, appended for good once a watermark has closed the hour."""
-    output, run = _output_and_run(spark, output)
-    feed = stream_table(spark, folder, "sensor_feed")
-    return closed_hours.close_hours(feed, f"{output}/closed_hours", run)
+    feed = table_path(folder, "sensor_feed")
+    return closed_hours.close_hours(spark, feed, *_output_and_run(spark, output))
 
 
 def stream_alert_outbox(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The alerts of closed hours in an append-only outbox, so that none is ever taken back."""
-    output = output or new_folder(spark, "outbox")
-    stream_closed_hours(spark, folder, output)
-    return closed_hours.raise_final_alerts(
-        spark,
-        hours_path=f"{output}/closed_hours",
-        thresholds=Thresholds.of(read_table(spark, folder, "alert_thresholds")),
-        path=f"{output}/outbox",
-        run=Run(f"{output}/outbox_restart"),
-    )
+    feed = table_path(folder, "sensor_feed")
+    thresholds = Thresholds.of(read_table(spark, folder, "alert_thresholds"))
+    return closed_hours.raise_final_alerts(spark, feed, thresholds, *_output_and_run(spark, output))
 
 
 def stream_weather_enrichment(

@@ -1,19 +1,25 @@
 """Raw CSV files, loaded as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemill.plans.calibration.bias import keyed
-from hazemill.plans.ingest.combine import ONE_PER_SITE, combine
+from hazemill.plans.ingest import combine
 from hazemill.plans.ingest.metadata import write_metadata
 from hazemill.schema import SENSOR_POLLUTANTS
-from hazemill.sources.raw_csv import index_lines, stream_raw_lines
+from hazemill.sources import files
+from hazemill.sources.raw_csv import PLAIN_FORMAT, RawFormat, index_lines
+from hazemill.sources.raw_lines import copy_hidden, follow_lines
 from hazemill.sources.sinks import write_table
 from hazemill.sources.versioned import Load
 from hazemill.streaming.runner import Run, load_folder
 
 
-def ingest_files(spark: SparkSession, landing_folder: str, output: str, run: Run) -> DataFrame:
+def ingest_files(
+    spark: SparkSession, landing: str, output: str, run: Run, form: RawFormat = PLAIN_FORMAT
+) -> DataFrame:
     """Append each new file to ``combined`` or ``metadata``, and its days to ``daily_means``.
 
     Repeats and days never span files, so a batch needs nothing from earlier ones. A file must be
@@ -21,13 +27,37 @@ def ingest_files(spark: SparkSession, landing_folder: str, output: str, run: Run
     """
 
     def store(lines: DataFrame, load: Load) -> None:
-        raw = index_lines(lines)
-        rows = write_table(combine(raw, ONE_PER_SITE), load_folder(f"{output}/combined", load))
+        raw = index_lines(lines, form)
+        further = combine.further_columns(raw)
+        _note_numeric(spark, output, combine.are_numeric(raw, further))
+        rows = combine.combine(raw, combine.ONE_PER_SITE, further)
+        rows = write_table(rows, load_folder(f"{output}/combined", load))
         days = keyed(rows).groupBy("source", "stationid", "city", "date")
         means = (F.avg(name).alias(name) for name in SENSOR_POLLUTANTS)
         daily = days.agg(F.count("*").alias("row_count"), *means)
         write_table(daily, load_folder(f"{output}/daily_means", load))
         write_metadata(raw, load_folder(f"{output}/metadata", load))
 
-    run.each_load(stream_raw_lines(spark, landing_folder), store)
+    folders = landing, f"{run.restart_folder}/hidden-files"
+    run.each_load(follow_lines(spark, *folders), store, partial(copy_hidden, spark, *folders))
     return spark.read.parquet(f"{output}/daily_means").drop("load")
+
+
+def read_combined(spark: SparkSession, output: str) -> DataFrame:
+    """The live table as the batch job would write it for the files that have landed so far.
+
+    Further columns are stored as text, since a later file may put words into one that held numbers.
+    """
+    rows = spark.read.parquet(f"{output}/combined/load=*/*.parquet", mergeSchema=True)
+    return combine.typed(rows, files.read_json(spark, _numeric_path(output)))
+
+
+def _note_numeric(spark: SparkSession, output: str, found: dict[str, bool]) -> None:
+    path = _numeric_path(output)
+    known = files.read_json(spark, path) if files.exists(spark, path) else {}
+    still = {name: is_numeric and known.get(name, True) for name, is_numeric in found.items()}
+    files.write_json(spark, path, known | still)
+
+
+def _numeric_path(output: str) -> str:
+    return f"{output}/numeric_columns.json"

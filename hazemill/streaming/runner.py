@@ -3,17 +3,18 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
 
 from hazemill.functions.clock import hour_number
 from hazemill.sources import files
-from hazemill.sources.scratch import pin
+from hazemill.sources.scratch import job_scratch, pin
 from hazemill.sources.tables import no_rows
 from hazemill.sources.versioned import Load, VersionedTable
 
 Handler = Callable[[DataFrame, Load], None]
 
+_POLL_SECONDS = 10
+
 
 @dataclass(frozen=True)
 class Run:
@@ -25,23 +26,27 @@ class Run:
     restart_folder: str
     every: str | None = None
 
-    def wait_for(self, writer: DataStreamWriter) -> None:
-        """Start a stream and block until it ends."""
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = writer.option("checkpointLocation", self.restart_folder).trigger(**trigger).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    def each_load(
+        self, stream: DataFrame, handle: Handler, meanwhile: Callable[[], None] = lambda: None
+    ) -> None:
+        """Hand every batch to a handler, named as a load; a replayed batch has the same name.
 
-    def each_load(self, stream: DataFrame, handle: Handler) -> None:
-        """Hand every batch to a handler, named as a load; a replayed batch has the same name."""
+        This blocks until the stream ends, and calls ``meanwhile`` every few seconds until then.
+        """
 
+        @job_scratch()
         def on_batch(batch: DataFrame, number: int) -> None:
             identity = files.read_json(batch.sparkSession, f"{self.restart_folder}/metadata")
             handle(batch, Load(identity["id"], number))
 
-        self.wait_for(stream.writeStream.foreachBatch(on_batch))
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+        query = writer.option("checkpointLocation", self.restart_folder).start()
+        try:
+            while not query.awaitTermination(_POLL_SECONDS):
+                meanwhile()
+        finally:
+            query.stop()
         # If nothing has arrived yet, an empty load creates the tables for their readers.
         if not files.list_names(stream.sparkSession, f"{self.restart_folder}/commits"):
             handle(no_rows(stream.sparkSession, stream.schema), Load("start"))
@@ -53,16 +58,17 @@ def once_per_message(ledger_path: str, handle: Handler) -> Handler:
     Copies share their ``received_at``, so a batch is checked against the ledger of its own hours
     only. The ledger is written last: until then a replay finds the same messages new again.
     """
+    hour = hour_number("received_at")
+    ledger = VersionedTable(SparkSession.active(), ledger_path, period=hour, keeps_history=False)
 
     def handle_new(batch: DataFrame, load: Load) -> None:
-        ledger = VersionedTable(batch.sparkSession, ledger_path, hour_number("received_at"))
         if ledger.has(load):
             return
         hours, entry = ledger.periods_of(batch), ["message_id", "received_at"]
         seen = ledger.before(load, hours, batch.select(entry).schema)
         new = pin(batch.dropDuplicates(["message_id"]).join(seen, "message_id", "anti"))
         handle(new, load)
-        ledger.append(load, new.select(entry), hours)
+        ledger.upsert(load, new.select(entry))
 
     return handle_new
 

@@ -2,7 +2,7 @@
 
 from hazemill.plans.alerts.sql import alerts_of
 from hazemill.plans.calibration.sql import HISTORY_BIAS
-from hazemill.plans.ingest.sql import DECODED_MESSAGES, STANDARDIZE_SENSOR_UNITS
+from hazemill.plans.ingest.sql import VALIDATED_MESSAGES
 from hazemill.plans.sql import FEED, READINGS, each, keyed, with_weather
 from hazemill.schema import SENSOR_POLLUTANTS, WEATHER_COVARIATES
 
@@ -10,17 +10,8 @@ _TIMELY = f"""(
     SELECT *, date_trunc('hour', measured_at) AS hour_start FROM {FEED}
     WHERE sensor_id IS NOT NULL AND abs(epoch_us(received_at) - epoch_us(measured_at)) <= 3600e6)"""
 _POLLUTANTS = each("{0}", SENSOR_POLLUTANTS)
-_FIRST_VALUE = "first(concentration ORDER BY item_no) FILTER (pollutant = '{0}') AS {0}"
 
-STREAM_INGEST_GATEWAY = f"""
-    SELECT message_id, sensor_id,
-           CASE WHEN body IS NULL THEN 'bad_json' WHEN NOT listed THEN 'unknown_sensor'
-                WHEN measured_at IS NULL THEN 'bad_time'
-                WHEN coalesce({_POLLUTANTS}) IS NULL THEN 'no_values' ELSE 'ok' END AS status,
-           {each("if(status = 'ok', {0}, NULL) AS {0}", ("measured_at", *SENSOR_POLLUTANTS))}
-    FROM {DECODED_MESSAGES} LEFT JOIN (
-        SELECT message_id, {each(_FIRST_VALUE, SENSOR_POLLUTANTS)}
-        FROM ({STANDARDIZE_SENSOR_UNITS}) GROUP BY message_id) USING (message_id)"""
+STREAM_INGEST_GATEWAY = VALIDATED_MESSAGES
 
 STREAM_HOURLY_MEANS = f"""
     SELECT sensor_id, hour_start, count(*) AS messages, {each("avg({0}) AS {0}", SENSOR_POLLUTANTS)}

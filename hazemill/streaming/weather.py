@@ -1,8 +1,8 @@
 """Live sensor messages with their city's latest weather, while both feeds arrive.
 
 A stream-stream join pairs a message with every report in range and cannot take a pairing back when
-a better report comes late. Here both feeds run as one stream, and a batch matches again the hours
-that its messages fall in and those that its reports can reach.
+a better report comes late. Here both feeds run as one stream, and a batch matches its own messages
+and, once more, the stored ones in the cities and hours that its reports can reach.
 """
 
 from pyspark.sql import DataFrame
@@ -26,24 +26,27 @@ def keep_enriched(
 ) -> DataFrame:
     """Keep the table ``enriched``, one row per timely message, and return it at the end."""
     spark = feed.sparkSession
-    enriched = VersionedTable(spark, f"{output}/enriched", hour_number("measured_at"))
-    weather = VersionedTable(spark, f"{output}/weather", hour_number("observed_at"))
+    measured, observed = hour_number("measured_at"), hour_number("observed_at")
+    enriched = VersionedTable(spark, f"{output}/enriched", ["message_id"], measured)
+    weather = VersionedTable(spark, f"{output}/weather", period=observed)
 
     def update(batch: DataFrame, load: Load) -> None:
         messages = batch.where(F.isnotnull("message_id")).select(*_MESSAGE)
         reports = batch.where(F.isnotnull("obs_id")).select(*_REPORT)
-        reported = weather.periods_of(reports)
-        outdated = widened(reported, after=MAX_AGE_HOURS) & enriched.stored_periods()
+        outdated = widened(weather.periods_of(reports), after=MAX_AGE_HOURS)
         hours = enriched.periods_of(messages) | outdated
 
-        due = messages.union(enriched.before(load, hours, messages.schema)).distinct()
-        located = pin(attach(due, sensors.select("sensor_id", "city"), ["sensor_id"]))
+        new = attach(messages, sensors.select("sensor_id", "city"), ["sensor_id"])
+        reach = F.explode(F.sequence(observed, observed + MAX_AGE_HOURS)).alias("hour_no")
+        stored = enriched.before(load, outdated, new.schema).withColumn("hour_no", measured)
+        reached = stored.join(reports.select("city", reach).distinct(), ["city", "hour_no"], "semi")
+        located = pin(new.union(reached.select(new.columns)).dropDuplicates(["message_id"]))
         known = weather.before(load, widened(hours, before=MAX_AGE_HOURS), reports.schema)
         matched = with_latest_weather(
             located, reports.union(known), ("measured_at", "message_id"), WEATHER_COVARIATES
         )
-        enriched.replace(load, matched.drop("observed_at"), hours)
-        weather.append(load, reports, reported)
+        enriched.upsert(load, matched.drop("observed_at"))
+        weather.upsert(load, reports)
 
     usable_reports = weather_feed.dropna(subset=["city", "observed_at"]).select(*_REPORT)
     timely = feed.where(is_timely()).select(*_MESSAGE)

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from hazemill.plans.sql import STATION_HOURS
 from hazemill.schema import TABLES
 from hazemill.sources.tables import read_table, stream_table
+from hazemill.sources.versioned import read_version
 from hazemill.streaming import forecasts, queries, sql
 from hazemill.streaming.runner import Run
 from tests.comparing import assert_same, run_sql
@@ -34,9 +35,10 @@ def thirds(table):
     return [table.take(rows) for rows in np.array_split(np.arange(len(table)), 3)]
 
 
-def messages(levels: dict[int, float], first_id: int) -> list[dict]:
+def messages(levels: dict[int, float], first_id: int, sensor: int = 1) -> list[dict]:
+    common = {"sensor_id": sensor}
     return [
-        {"message_id": n, "sensor_id": 1, "measured_at": at(h), "received_at": at(h), "pm2_5": x}
+        common | {"message_id": n, "measured_at": at(h), "received_at": at(h), "pm2_5": x}
         for n, (h, x) in enumerate(levels.items(), start=first_id)
     ]
 
@@ -110,6 +112,31 @@ def test_the_outbox_follows_a_feed_in_arrival_order(spark, small_tables, tmp_pat
     assert_same(outbox, run_sql(sql.STREAM_ALERT_OUTBOX, small_tables))
 
 
+def test_closed_hours_ignore_the_batch_limit_and_keep_what_comes_too_late(
+    spark, small_tables, tmp_path, settings, stop_after_writing
+):
+    settings({"spark.hazemill.maxFilesPerBatch": "1"})
+    for delivery in thirds(stored(small_tables, "sensor_feed").sort_by("received_at"))[::-1]:
+        folder = deliver(tmp_path, "sensor_feed", delivery)
+    queries.stream_closed_hours(spark, folder, f"{tmp_path}/out")
+    deliver(tmp_path, "sensor_feed", messages({-5000: 80}, first_id=-1))
+    closed = queries.stream_closed_hours(spark, folder, f"{tmp_path}/out")
+    assert_same(closed, run_sql(sql.STREAM_CLOSED_HOURS, small_tables))
+    assert values(read_version(spark, f"{tmp_path}/out/too_late"), "message_id") == [-1]
+
+
+@pytest.mark.parametrize("name", list(FEEDS)[1:])
+def test_a_late_message_writes_only_its_own_sensors_rows(spark, small_tables, tmp_path, name):
+    folder = copy_tables(small_tables, tmp_path, without=["sensor_feed"])
+    busy = [row for n in range(5) for row in messages({0: 80, 1: 10, 9: 200}, 10 * n, sensor=n)]
+    for delivery in (busy, messages({0: 0}, first_id=99, sensor=3)):
+        deliver(tmp_path, "sensor_feed", delivery)
+        getattr(queries, name)(spark, folder, f"{tmp_path}/out")
+    second_load = (spark.read.parquet(str(own)) for own in tmp_path.glob("out/*/data/*02-*"))
+    written = [values(rows, "sensor_id") for rows in second_load if "sensor_id" in rows.columns]
+    assert {sensor for own in written for sensor in own} == {3}
+
+
 def test_live_correction_takes_a_backlog_file_by_file(
     spark, rough_tables, tmp_path, settings, stop_after_writing
 ):
