@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemill.functions.clock import epoch_micros, from_epoch_micros, hour_start
-from hazemill.functions.stats import share
+from hazemill.functions.values import quoted
 from hazemill.operators.grids import with_every_label
 from hazemill.operators.quantiles import describe
 from hazemill.operators.series import with_row_number
-from hazemill.plans.features.tabular import NETWORK_FEATURES, network_features
+from hazemill.plans.exploration import totals
+from hazemill.plans.features.tabular import NETWORK_FEATURES, feature_columns, network_features
 from hazemill.plans.hourly import by_station_hour, station_timeline
-from hazemill.schema import MAIN_POLLUTANTS, MEASURES, TARGET, TEXT_COLUMNS
+from hazemill.schema import MAIN_POLLUTANTS, MEASURES, TARGET
+from hazemill.sources.raw_csv import TIME_PARTS
 from hazemill.sources.scratch import pin
 
-_DESCRIBED = (*MEASURES, "timestamp")
+# Text columns that name a row or repeat its time.
+_NOT_PROFILED = {"reading_id", "raw_timestamp", "hour", *TIME_PARTS}
 
 # The lines of the summary sheet in order, with the column of the summary that each one shows.
 _SHEET_LINES = {
@@ -29,15 +32,19 @@ _SHEET_LINES = {
 
 
 def summarize(readings: DataFrame) -> DataFrame:
-    """Count, moments and exact quartiles of each measure, and of time as seconds since 1970."""
+    """Count, moments and exact quartiles of each numeric column, and of time in seconds."""
     numbers = readings.withColumn("timestamp", epoch_micros("timestamp") / 1e6)
     spread = F.when(F.col("column_name") != "timestamp", F.col("std"))
-    return describe(numbers, _DESCRIBED, "column_name").withColumn("std", spread)
+    described = list(dict.fromkeys([*MEASURES, *feature_columns(readings), "timestamp"]))
+    return describe(numbers, described, "column_name").withColumn("std", spread)
 
 
 def summary_sheet(summary: DataFrame) -> DataFrame:
     """The summary for people to read: a line per statistic, a column per measure, times as text."""
-    figure = F.col("figure")
+    summary = pin(summary)
+    names = {name for (name,) in summary.select("column_name").collect()}
+    further = names - {*MEASURES, "timestamp"}
+    described, figure = [*MEASURES, *sorted(further), "timestamp"], F.col("figure")
     as_time = from_epoch_micros(F.round(figure * 1e6).cast("bigint"))
     text = (
         F.when(F.col("line") == 0, figure.cast("bigint").cast("string"))
@@ -48,10 +55,11 @@ def summary_sheet(summary: DataFrame) -> DataFrame:
     return (
         summary.select("column_name", figures)
         .groupBy("line")
-        .pivot("column_name", list(_DESCRIBED))
+        .pivot("column_name", described)
         .agg(F.max(text))
         .orderBy("line")
-        .select(F.get(F.lit(list(_SHEET_LINES)), "line").alias("statistic"), *_DESCRIBED)
+        .withColumn("line", F.get(F.lit(list(_SHEET_LINES)), "line"))
+        .withColumnRenamed("line", "statistic")
     )
 
 
@@ -63,13 +71,19 @@ def summarize_features(readings: DataFrame) -> DataFrame:
     )
 
 
-def profile_text(readings: DataFrame) -> DataFrame:
+def text_columns(rows: DataFrame) -> list[str]:
+    """The text columns that are worth a profile."""
+    return [name for name, kind in rows.dtypes if kind == "string" and name not in _NOT_PROFILED]
+
+
+def profile_text(subtotals: DataFrame) -> DataFrame:
     """Per text column, the count of values and of distinct ones, and the most frequent one."""
+    names = text_columns(subtotals)
     frequencies = (
-        readings.unpivot([], list(TEXT_COLUMNS), "column_name", "value")
+        subtotals.unpivot("_rows", list(map(quoted, names)), "column_name", "value")
         .where(F.isnotnull("value"))
         .groupBy("column_name", "value")
-        .count()
+        .agg(totals.row_count().alias("count"))
     )
     profile = frequencies.groupBy("column_name").agg(
         F.sum("count").alias("n"),
@@ -77,29 +91,30 @@ def profile_text(readings: DataFrame) -> DataFrame:
         F.min_by("value", F.struct(-F.col("count"), "value")).alias("top_value"),
         F.max("count").alias("top_count"),
     )
-    complete = with_every_label(profile, "column_name", TEXT_COLUMNS)
+    complete = with_every_label(profile, "column_name", names)
     return complete.fillna(0, ["n", "distinct_values"])
 
 
-def missing_ratios(readings: DataFrame) -> DataFrame:
+def missing_ratios(subtotals: DataFrame) -> DataFrame:
     """How many readings, and what share of them, lack each main pollutant."""
+    missing = {name: totals.row_count() - totals.value_count(name) for name in MAIN_POLLUTANTS}
     lines = [
         F.struct(
             F.lit(name).alias("pollutant"),
-            F.count_if(F.isnull(name)).alias("missing_rows"),
-            share(F.isnull(name)).alias("missing_ratio"),
+            count.alias("missing_rows"),
+            F.try_divide(count, totals.row_count()).alias("missing_ratio"),
         )
-        for name in MAIN_POLLUTANTS
+        for name, count in missing.items()
     ]
-    return readings.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return subtotals.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
-def source_spans(readings: DataFrame) -> DataFrame:
+def source_spans(subtotals: DataFrame) -> DataFrame:
     """Each source's time span and row count, ranked from the largest."""
-    spans = readings.groupBy("source").agg(
-        F.min("timestamp").alias("first_time"),
-        F.max("timestamp").alias("last_time"),
-        F.count("*").alias("row_count"),
+    spans = subtotals.groupBy("source").agg(
+        F.min("_first").alias("first_time"),
+        F.max("_last").alias("last_time"),
+        totals.row_count().alias("row_count"),
     )
     ordered = pin(spans.withColumn("_fewer", -F.col("row_count")))
     ranked = with_row_number(ordered, ["_fewer", "source"], "size_rank")

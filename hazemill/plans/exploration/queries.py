@@ -1,8 +1,11 @@
 """Exploration queries over a folder of tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hazemill.plans.exploration import profile, report, sketches, trends
+from hazemill.plans.exploration import profile, report, sketches, totals, trends
+from hazemill.schema import TEXT_COLUMNS
 from hazemill.sources import files
 from hazemill.sources.scratch import new_folder, pin
 from hazemill.sources.sinks import write_report, write_table
@@ -36,17 +39,17 @@ def lag_rolling_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Filled count, distinct values and most frequent value of each text column."""
-    return profile.profile_text(read_table(spark, folder, "readings"))
+    return profile.profile_text(_subtotals(spark, folder, TEXT_COLUMNS))
 
 
 def pollutant_missing_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """The share of readings that lack each main pollutant."""
-    return profile.missing_ratios(read_table(spark, folder, "readings"))
+    return profile.missing_ratios(_subtotals(spark, folder, []))
 
 
 def source_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Each source's time span and row count, ranked from the largest."""
-    return profile.source_spans(read_table(spark, folder, "readings"))
+    return profile.source_spans(_subtotals(spark, folder, ["source"]))
 
 
 def station_hour_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,17 +59,17 @@ def station_hour_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_source_daily_means(spark: SparkSession, folder: str) -> DataFrame:
     """The daily pollutant trend of the largest source, on a calendar without holes."""
-    return trends.top_source_trend(read_table(spark, folder, "readings"))
+    return trends.top_source_trend(pin(_subtotals(spark, folder, ["source", "date"])))
 
 
 def seasonal_pm25_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean PM2.5 by month of the year and by hour of the day."""
-    return trends.seasonal_profile(read_table(spark, folder, "readings"))
+    return trends.seasonal_profile(_subtotals(spark, folder, ["date", "hour"]))
 
 
 def daily_pollutant_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation matrix of nine pollutants over their network-wide daily means."""
-    return trends.pollutant_correlations(read_table(spark, folder, "readings"))
+    return trends.pollutant_correlations(_subtotals(spark, folder, ["date"]))
 
 
 def pm25_autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,3 +103,7 @@ def approx_active_stations(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """The sensor feed's daily delivery delay against the 50 ms target."""
     return sketches.delivery_delays(read_table(spark, folder, "sensor_feed"))
+
+
+def _subtotals(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
+    return totals.subtotals(read_table(spark, folder, "readings"), keys)

@@ -1,31 +1,22 @@
-"""The exploration job: every chart's table in one run."""
+"""The exploration job: every chart's table in one run, most of them from two shared subtotals."""
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemill.plans.calibration import diagnostics
-from hazemill.plans.exploration import profile, trends
+from hazemill.plans.exploration import profile, totals, trends
 from hazemill.plans.ingest.registry import match_counts
+from hazemill.schema import TARGET
 from hazemill.session import concurrently
+from hazemill.sources.scratch import job_scratch, spool
 from hazemill.sources.sinks import write_table
 from hazemill.sources.tables import read_readings, read_registry
 
-_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "lag_rolling_summary": profile.summarize_features,
-    "summary_statistics": profile.summarize,
-    "text_column_profile": profile.profile_text,
-    "source_coverage": profile.source_spans,
-    "pollutant_missing_ratios": profile.missing_ratios,
-    "top_source_daily_means": trends.top_source_trend,
-    "seasonal_pm25_profile": trends.seasonal_profile,
-    "daily_pollutant_correlation": trends.pollutant_correlations,
-    "weekly_station_vs_network": trends.top_station_vs_network,
-}
-
 
+@job_scratch()
 def publish_reports(
     spark: SparkSession, data_path: str, report_folder: str, registry_path: str | None = None
 ) -> DataFrame:
@@ -34,18 +25,34 @@ def publish_reports(
     The registry may be Parquet or CSV; without one, the report on it is left out.
     """
     readings = read_readings(spark, data_path)
-    errors = diagnostics.calibration_errors(readings)
-    ranking = diagnostics.error_ranking(errors)
-    reports = _REPORTS | {
-        "calibration_error_boxes": lambda _: diagnostics.error_boxes(errors, ranking),
-        "calibration_error_stats": lambda _: ranking,
+    hours, days = concurrently(
+        spark,
+        spool,
+        [
+            totals.subtotals(readings, ["source", "date", "hour"]),
+            totals.subtotals(readings, [*profile.text_columns(readings), "date"], [TARGET]),
+        ],
+    )
+    errors, ranking = diagnostics.errors_and_ranking(readings, days)
+    reports: dict[str, Callable[[], DataFrame]] = {
+        "lag_rolling_summary": partial(profile.summarize_features, readings),
+        "summary_statistics": partial(profile.summarize, readings),
+        "weekly_station_vs_network": partial(trends.top_station_vs_network, readings, days),
+        "calibration_error_boxes": partial(diagnostics.error_boxes, errors, ranking),
+        "calibration_error_stats": lambda: ranking,
+        "text_column_profile": partial(profile.profile_text, days),
+        "source_coverage": partial(profile.source_spans, hours),
+        "pollutant_missing_ratios": partial(profile.missing_ratios, hours),
+        "top_source_daily_means": partial(trends.top_source_trend, hours),
+        "seasonal_pm25_profile": partial(trends.seasonal_profile, hours),
+        "daily_pollutant_correlation": partial(trends.pollutant_correlations, hours),
     }
     if registry_path is not None:
         registry = read_registry(spark, registry_path)
-        reports["registry_match_counts"] = lambda rows: match_counts(rows, registry)
+        reports["registry_match_counts"] = partial(match_counts, days, registry)
 
     def publish(name: str) -> DataFrame:
-        written = write_table(reports[name](readings), f"{report_folder}/{name}")
+        written = write_table(reports[name](), f"{report_folder}/{name}")
         return written.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
 
     return reduce(DataFrame.union, concurrently(spark, publish, reports))

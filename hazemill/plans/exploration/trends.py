@@ -8,50 +8,51 @@ from pyspark.sql import functions as F
 from hazemill.functions.clock import day_of, hour_start, month_of, week_of
 from hazemill.functions.stats import pearson
 from hazemill.operators.grids import with_every_date, with_every_label
+from hazemill.operators.groups import find_oversized
 from hazemill.operators.quantiles import exact_quantiles
+from hazemill.plans.exploration import totals
 from hazemill.plans.hourly import station_hours, value_at
 from hazemill.schema import MAIN_POLLUTANTS, POLLUTANTS, TARGET
+from hazemill.sources.scratch import pin
 
 CANDIDATE_LAG_HOURS = (1, 3, 6, 12, 24, 48, 168)
 
 
-def most_frequent(readings: DataFrame, key: str) -> Column:
+def most_frequent(subtotals: DataFrame, key: str) -> Column:
     """The value of a text column that most rows have, as a literal; ties go to the smallest."""
-    counts = readings.where(F.isnotnull(key)).groupBy(key).count()
+    counts = subtotals.where(F.isnotnull(key)).groupBy(key).agg(totals.row_count().alias("count"))
     top = counts.orderBy(F.desc("count"), key).first()
     return F.lit(top[key] if top else None).cast("string")
 
 
-def daily_means(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
+def daily_means(subtotals: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The mean of each column per calendar date."""
-    days = readings.groupBy(day_of("timestamp").alias("date"))
-    return days.agg(*(F.avg(name).alias(name) for name in columns))
+    return subtotals.groupBy("date").agg(*(totals.mean(name).alias(name) for name in columns))
 
 
-def top_source_trend(readings: DataFrame) -> DataFrame:
+def top_source_trend(subtotals: DataFrame) -> DataFrame:
     """The daily means of the source with the most rows, with a row for its empty days too."""
-    source = most_frequent(readings, "source")
-    means = daily_means(readings.where(F.col("source") == source), MAIN_POLLUTANTS)
+    source = most_frequent(subtotals, "source")
+    means = daily_means(subtotals.where(F.col("source") == source), MAIN_POLLUTANTS)
     return with_every_date(means, "date").select("date", source.alias("source"), *MAIN_POLLUTANTS)
 
 
-def seasonal_profile(readings: DataFrame) -> DataFrame:
-    """Mean PM2.5 by month of the year and by hour of the day, from one scan."""
-    cells = readings.groupBy(
-        F.month("timestamp").alias("month"), F.hour("timestamp").alias("hour")
-    ).agg(F.count(TARGET).alias("n"), F.sum(TARGET).alias("total"))
+def seasonal_profile(subtotals: DataFrame) -> DataFrame:
+    """Mean PM2.5 by month of the year and by hour of the day."""
+    cells = subtotals.withColumn("month", F.month("date"))
+    sums = [f"_n_{TARGET}", f"_sum_{TARGET}"]
     return (
-        cells.unpivot(["n", "total"], ["month", "hour"], "grain", "slot")
+        cells.unpivot(sums, ["month", "hour"], "grain", "slot")
         .groupBy("grain", "slot")
-        .agg(F.sum("n").alias("n"), F.try_divide(F.sum("total"), F.sum("n")).alias("mean_pm25"))
+        .agg(totals.value_count(TARGET).alias("n"), totals.mean(TARGET).alias("mean_pm25"))
     )
 
 
-def pollutant_correlations(readings: DataFrame) -> DataFrame:
+def pollutant_correlations(subtotals: DataFrame) -> DataFrame:
     """The correlation matrix of the pollutants' daily means, one row per ordered pair."""
     means = F.map_from_arrays(F.lit(list(POLLUTANTS)), F.array(*POLLUTANTS))
     cells = (
-        daily_means(readings, POLLUTANTS)
+        daily_means(subtotals, POLLUTANTS)
         .select(*POLLUTANTS, F.explode(means).alias("pollutant_a", "a"))
         .select("pollutant_a", "a", F.explode(means).alias("pollutant_b", "b"))
         .groupBy(F.concat_ws(" ", "pollutant_a", "pollutant_b").alias("pair"))
@@ -79,13 +80,19 @@ def autocorrelations(readings: DataFrame, lags: Sequence[int] = CANDIDATE_LAG_HO
     )
 
 
-def top_station_vs_network(readings: DataFrame) -> DataFrame:
+def top_station_vs_network(readings: DataFrame, subtotals: DataFrame | None = None) -> DataFrame:
     """Per week up to a Sunday, the busiest station's mean PM2.5 and the whole network's median."""
-    station = most_frequent(readings, "stationid")
-    rows = readings.withColumn("week_ending", F.date_add(week_of("timestamp"), 6))
-    own = rows.where(F.col("stationid") == station).groupBy("week_ending")
-    means = own.agg(F.avg(TARGET).alias("station_mean"))
-    medians = exact_quantiles(rows, ["week_ending"], TARGET, {"network_median": 0.5})
+    if subtotals is None:
+        subtotals = pin(totals.subtotals(readings, ["stationid", "date"], [TARGET]))
+    station = most_frequent(subtotals, "stationid")
+    rows, days = (
+        table.withColumn("week_ending", F.date_add(week_of(time), 6))
+        for table, time in ((readings, "timestamp"), (subtotals, "date"))
+    )
+    own = days.where(F.col("stationid") == station).groupBy("week_ending")
+    means = own.agg(totals.mean(TARGET).alias("station_mean"))
+    large = find_oversized(days, ["week_ending"], counted="_rows")
+    medians = exact_quantiles(rows, ["week_ending"], TARGET, {"network_median": 0.5}, large)
     weeks = with_every_date(medians.join(means, "week_ending", "left"), "week_ending", step_days=7)
     return weeks.select("week_ending", station.alias("stationid"), "station_mean", "network_median")
 

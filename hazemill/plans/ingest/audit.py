@@ -7,7 +7,7 @@ from hazemill.operators.joins import attach
 from hazemill.plans.ingest.combine import SITE
 from hazemill.schema import TARGET
 from hazemill.sources.raw_csv import RawFiles
-from hazemill.sources.scratch import pin, spool
+from hazemill.sources.scratch import job_scratch, pin, spool
 from hazemill.sources.sinks import write_table
 
 
@@ -26,7 +26,8 @@ def write_catalog(raw: RawFiles, path: str) -> DataFrame:
         )
     )
     catalog = (
-        raw.headers.join(filled, "file_name")
+        raw.headers.drop("width")
+        .join(filled, "file_name")
         .join(timed, "file_name", "left")
         .fillna(0, ["timed_lines"])
         .withColumn("has_pm25", F.array_contains("column_names", TARGET))
@@ -34,6 +35,7 @@ def write_catalog(raw: RawFiles, path: str) -> DataFrame:
     return write_table(catalog, path)
 
 
+@job_scratch()
 def quarantine_dropped_lines(raw: RawFiles, path: str) -> DataFrame:
     """Write every line that one row per file and timestamp leaves out, with the reason.
 

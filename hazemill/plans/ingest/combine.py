@@ -8,10 +8,20 @@ from pyspark.sql import functions as F
 
 from hazemill.functions.values import evaluated_once, parse_number, quoted
 from hazemill.plans.exploration.profile import summarize, summary_sheet
+from hazemill.plans.features.tabular import feature_columns
 from hazemill.plans.ingest.metadata import write_metadata
 from hazemill.schema import MEASURES
 from hazemill.session import concurrently
-from hazemill.sources.raw_csv import RawFiles, read_raw_files, stem
+from hazemill.sources import files
+from hazemill.sources.raw_csv import (
+    PLAIN_FORMAT,
+    TIME_PARTS,
+    RawFiles,
+    RawFormat,
+    read_raw_files,
+    stem,
+)
+from hazemill.sources.scratch import job_scratch
 from hazemill.sources.sinks import write_csv, write_report, write_table
 
 SITE = ("stationid", "city")
@@ -23,6 +33,9 @@ ONE_PER_SITE = (*ONE_PER_TIME, *SITE)
 
 _OWN_COLUMNS = {*ONE_PER_TIME, "reading_id", "file_name", "line", "line_no", "copies", "_numbers"}
 
+# More distinct header names than this mean that some files have data where their header should be.
+_MAX_COLUMNS = 10_000
+
 
 @dataclass(frozen=True)
 class IngestOptions:
@@ -30,11 +43,10 @@ class IngestOptions:
 
     By default a file gives one row per timestamp. With ``keep_sites`` it gives one for every
     station and city that reports at that time, which is right for files that hold several.
-    ``time_pattern`` is a Spark datetime pattern for times that are not ISO text.
     """
 
     keep_sites: bool = False
-    time_pattern: str | None = None
+    form: RawFormat = PLAIN_FORMAT
 
 
 DEFAULT_OPTIONS = IngestOptions()
@@ -68,7 +80,10 @@ def further_columns(raw: RawFiles) -> dict[str, str]:
     A name that is blank, or that the table uses for something else, gets the prefix ``raw_``.
     """
     names = raw.timed_headers().select(F.explode("column_names")).distinct()
-    found = {name for (name,) in names.collect()} - set(FIELDS)
+    listed = names.take(_MAX_COLUMNS + 1)
+    if len(listed) > _MAX_COLUMNS:
+        raise ValueError(f"The files' headers name over {_MAX_COLUMNS} different columns")
+    found = {name for (name,) in listed} - set(FIELDS)
     columns = {}
     for header_name in sorted(found):
         name = header_name
@@ -78,6 +93,23 @@ def further_columns(raw: RawFiles) -> dict[str, str]:
     return columns
 
 
+def are_numeric(raw: RawFiles, further: Mapping[str, str]) -> dict[str, bool]:
+    """For each further column, whether all its non-empty fields are numbers; times never are."""
+    open_columns = {name: header for name, header in further.items() if header not in TIME_PARTS}
+    found = dict.fromkeys(further, False)
+    if open_columns:
+        fields = (F.col(quoted(name)) for name in open_columns)
+        verdicts = (F.count(field) == F.count(parse_number(field)) for field in fields)
+        found |= zip(open_columns, raw.records(open_columns).agg(*verdicts).first())
+    return found
+
+
+def typed(rows: DataFrame, numeric: Mapping[str, bool]) -> DataFrame:
+    """Turn the further columns that ``are_numeric`` into doubles."""
+    names = [name for name in rows.columns if numeric.get(name)]
+    return rows.withColumns({name: parse_number(F.col(quoted(name))) for name in names})
+
+
 def write_timeline(readings: DataFrame, identity: Sequence[str], path: str) -> None:
     """Write all timestamps as CSV parts that, read in name order, are sorted.
 
@@ -87,8 +119,9 @@ def write_timeline(readings: DataFrame, identity: Sequence[str], path: str) -> N
 
 
 def write_combined(raw: RawFiles, path: str, key: Sequence[str]) -> DataFrame:
-    """Write the combined table, with every file's further columns as text."""
-    return write_table(combine(raw, key, further_columns(raw)), path)
+    """Write the combined table, with every file's further columns as numbers or as text."""
+    further = further_columns(raw)
+    return write_table(typed(combine(raw, key, further), are_numeric(raw, further)), path)
 
 
 def combined_path(processed_folder: str) -> str:
@@ -96,6 +129,7 @@ def combined_path(processed_folder: str) -> str:
     return f"{processed_folder}/combined.parquet"
 
 
+@job_scratch()
 def prepare(
     spark: SparkSession,
     raw_folder: str,
@@ -103,8 +137,8 @@ def prepare(
     interim_folder: str,
     options: IngestOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Write the combined table, and its summary, its timeline and the metadata files as CSV."""
-    raw = read_raw_files(spark, raw_folder, options.time_pattern)
+    """Write the combined table, and its summary, timeline, feature list and metadata files."""
+    raw = read_raw_files(spark, raw_folder, options.form)
     if raw.timed_headers().isEmpty():
         raise ValueError("No CSV file in the raw folder has a date, datetime or timestamp column")
     key = ONE_PER_SITE if options.keep_sites else ONE_PER_TIME
@@ -112,6 +146,7 @@ def prepare(
     by_products = {
         "summary_stats.csv": lambda path: write_report(summary_sheet(summarize(combined)), path),
         "timeline.csv": lambda path: write_timeline(combined, ["line_no", "source"], path),
+        "features.json": lambda path: files.write_json(spark, path, feature_columns(combined)),
         "metadata": lambda path: write_metadata(raw, path),
     }
     concurrently(spark, lambda name: by_products[name](f"{interim_folder}/{name}"), by_products)

@@ -54,6 +54,6 @@ def _csv_line(fields: str) -> Column:
     def protected(field: Column) -> Column:
         quote = F.lit('"')
         wrapped = F.concat(quote, F.replace(field, quote, F.lit('""')), quote)
-        return F.when(field.rlike('[",]'), wrapped).otherwise(field)
+        return F.when(field.rlike('[",\n]'), wrapped).otherwise(field)
 
     return F.array_join(F.transform(fields, protected), ",", null_replacement="")

@@ -11,7 +11,7 @@ from hazemill.functions.clock import parse_time
 from hazemill.functions.values import evaluated_once, finite
 from hazemill.operators.joins import attach, collect_settings
 from hazemill.schema import SENSOR_POLLUTANTS
-from hazemill.session import time_zone_ids
+from hazemill.session import accept_repeated_json_keys, time_zone_ids
 
 ACCEPTED = "ok"
 
@@ -73,6 +73,7 @@ def validated(messages: DataFrame, sensors: DataFrame, factors: Column) -> DataF
 
 def _decoded(messages: DataFrame, sensors: DataFrame) -> DataFrame:
     """Add the payload as ``body``, its ``items`` and ``measured_at``, and ``listed``."""
+    accept_repeated_json_keys(messages.sparkSession)
     zone = F.col("time_zone")
     known_zones = F.split(F.lit(" ".join(time_zone_ids(messages.sparkSession))), " ")
     clocks = sensors.select(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazemill.operators.series import with_row_number
+from hazemill.plans.exploration.totals import subtotals
 from hazemill.plans.ingest import combine, loads, payloads, registry
 from hazemill.schema import READING_ORDER, TARGET
 from hazemill.sources.scratch import new_folder
@@ -49,4 +50,5 @@ def enrich_with_stations(
 
 def registry_match_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How well the station registry covers the readings."""
-    return registry.match_counts(*read_tables(spark, folder, "readings", "stations"))
+    readings, stations = read_tables(spark, folder, "readings", "stations")
+    return registry.match_counts(subtotals(readings, ["stationid"]), stations)

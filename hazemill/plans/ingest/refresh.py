@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hazemill.plans.calibration.bias import correct_table
 from hazemill.plans.ingest.combine import DEFAULT_OPTIONS, IngestOptions, combined_path, prepare
 from hazemill.sources import files
+from hazemill.sources.raw_lines import HIDDEN_FILES
 
 
 def refresh_corrected(
@@ -29,7 +30,7 @@ def refresh_corrected(
     ingest = partial(prepare, spark, raw_folder, processed_folder, interim_folder, options)
     correct = partial(correct_table, spark, combined, corrected, f"{interim_folder}/bias.csv")
 
-    def receipt(*fingerprints: int | None) -> str:
+    def receipt(*fingerprints: list | None) -> str:
         name = hashlib.sha256(json.dumps([repr(options), *fingerprints]).encode()).hexdigest()
         return f"{interim_folder}/finished/{name}.json"
 
@@ -42,9 +43,10 @@ def refresh_corrected(
     return spark.read.parquet(corrected)
 
 
-def _fingerprint(spark: SparkSession, folder: str) -> int | None:
+def _fingerprint(spark: SparkSession, folder: str) -> list | None:
     """A digest of the names, sizes and times of the files under a folder; no content is read."""
     if not files.exists(spark, folder):
         return None
     listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    visible = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return [visible, sorted(files.list_matching(spark, folder, HIDDEN_FILES).items())]

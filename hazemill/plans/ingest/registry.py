@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.operators.joins import attach
+from hazemill.plans.exploration.totals import row_count
 
 
 def with_registry(readings: DataFrame, stations: DataFrame) -> DataFrame:
@@ -24,9 +25,9 @@ def with_registry(readings: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def match_counts(readings: DataFrame, stations: DataFrame) -> DataFrame:
+def match_counts(subtotals: DataFrame, stations: DataFrame) -> DataFrame:
     """One row of counts: the readings and ids that the registry covers, and its silent stations."""
-    reporting = readings.groupBy("stationid").agg(F.count("*").alias("rows"))
+    reporting = subtotals.groupBy("stationid").agg(row_count().alias("rows"))
     listed = stations.select("stationid", "stationname", F.lit(True).alias("listed"))
     reports, is_listed, has_id = (F.isnotnull(name) for name in ("rows", "listed", "stationid"))
 

@@ -1,27 +1,22 @@
 """A folder of CSV files, each read under its own header, in one scan whatever their layouts.
 
 Spark's CSV reader takes one schema for all files and reports no line numbers. So the files are
-scanned as text, in splits, and their lines are parsed with ``from_csv``. A record is one line. A
-very large file may be stored as a folder of its name holding consecutive parts, of which only the
-first has the header. Like every Spark source, this skips names that start with ``_`` or ``.``.
+scanned as text, in splits, and their lines are parsed with ``from_csv``.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemill.functions.clock import parse_time, parse_time_as
 from hazemill.functions.values import canonical_header, evaluated_once, first_that_holds
-from hazemill.operators.groups import spread_over_cores
 from hazemill.operators.joins import attach
-from hazemill.session import max_group_rows
-from hazemill.sources import files
-from hazemill.sources.scratch import pin, spool
+from hazemill.sources.raw_lines import join_quoted_lines, number_lines, scan_lines
+from hazemill.sources.scratch import pin
 from hazemill.sources.sinks import CSV_DIALECT
-from hazemill.sources.tables import ANY_FILE_AGE
 
 # The ways in which a file can give the time, in order of preference, and the columns each needs.
 TIME_LAYOUTS = {
@@ -31,24 +26,35 @@ TIME_LAYOUTS = {
     "timestamp": ("timestamp",),
 }
 NO_TIME = "none"
+TIME_PARTS = tuple(dict.fromkeys(part for parts in TIME_LAYOUTS.values() for part in parts))
 
-_SPLIT = ["file_name", "part", "offset"]
 
-# About as many lines as a full split of 128 MB holds.
-_LINES_PER_SPLIT = 1_000_000
+@dataclass(frozen=True)
+class RawFormat:
+    """How files depart from ISO times and one record per line.
+
+    ``time_patterns`` are Spark datetime patterns, tried in order on times that are not ISO text.
+    With ``quoted_line_breaks`` a quoted field may span lines; its breaks become line feeds.
+    """
+
+    time_patterns: Sequence[str] = ()
+    quoted_line_breaks: bool = False
+
+
+PLAIN_FORMAT = RawFormat()
 
 
 @dataclass(frozen=True)
 class RawFiles:
     """The numbered ``lines`` of some CSV files, and the ``headers`` that describe each file.
 
-    Times are ISO text; ``time_pattern`` is a Spark datetime pattern to try on those that are not.
+    A line is parsed at the least of the ``widths`` that holds all of its file's columns.
     """
 
     lines: DataFrame
     headers: DataFrame
-    width: int
-    time_pattern: str | None = None
+    widths: Sequence[int]
+    time_patterns: Sequence[str] = ()
 
     def timed_headers(self) -> DataFrame:
         """The headers of the files that have a time column; the other files are metadata."""
@@ -60,12 +66,11 @@ class RawFiles:
         ``columns`` maps result names to canonical header names. An invalid time, an empty field
         and a field that the file or the line lacks are all null.
         """
-        time_parts = [part for parts in TIME_LAYOUTS.values() for part in parts]
-        wanted = list(dict.fromkeys([*time_parts, *columns.values()]))
+        wanted = list(dict.fromkeys([*TIME_PARTS, *columns.values()]))
         places = F.transform(
             F.lit(wanted), lambda name: (F.array_position("column_names", name) - 1).cast("int")
         )
-        layouts = self.timed_headers().select("file_name", "time_layout", places.alias("places"))
+        layouts = self.timed_headers().withColumn("places", places).drop("column_names")
 
         def field(name: str) -> Column:
             return F.get("fields", F.col("places")[wanted.index(name)])
@@ -76,9 +81,7 @@ class RawFiles:
         text = first_that_holds(
             (F.col("time_layout") == name, joined(parts)) for name, parts in TIME_LAYOUTS.items()
         )
-        time = parse_time(text)
-        if self.time_pattern:
-            time = F.coalesce(time, parse_time_as(text, self.time_pattern))
+        time = F.coalesce(parse_time(text), *(parse_time_as(text, p) for p in self.time_patterns))
         return self._parsed(self.lines.where("line_no > 1"), layouts).select(
             *self.lines.columns,
             evaluated_once(time).alias("timestamp"),
@@ -92,44 +95,29 @@ class RawFiles:
         return parsed.withColumn("fields", F.slice("fields", 1, F.size("column_names")))
 
     def _parsed(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
-        return _with_fields(attach(lines, headers, ["file_name"], "inner"), self.width)
+        return _with_fields(attach(lines, headers, ["file_name"], "inner"), self.widths)
 
 
-def read_raw_files(spark: SparkSession, folder: str, time_pattern: str | None = None) -> RawFiles:
+def read_raw_files(spark: SparkSession, folder: str, form: RawFormat = PLAIN_FORMAT) -> RawFiles:
     """Read the files named ``*.csv`` in a folder."""
-    files.require(spark, folder, "raw folder")
-    text = spark.read.text(folder, recursiveFileLookup=True)
-    return replace(index_lines(_located(text, folder)), time_pattern=time_pattern)
+    return index_lines(scan_lines(spark, folder), form)
 
 
-def stream_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow the ``*.csv`` files that land in a folder; pass each batch to ``index_lines``."""
-    files.require(spark, folder, "raw folder")
-    text = spark.readStream.options(**ANY_FILE_AGE).text(folder, recursiveFileLookup=True)
-    return _located(text, folder)
-
-
-def index_lines(scanned: DataFrame) -> RawFiles:
-    """Number freshly scanned lines within their files, and read the headers.
-
-    A line's number is its place in its split plus the lines of the file's earlier splits, which
-    takes no sort. The lines are stored first, as a second scan might split the files elsewhere.
-    """
-    stored = spool(scanned.withColumn("place", F.monotonically_increasing_id()))
-    splits = stored.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.max("place").alias("last"))
-    lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("part", "offset"))
-    shifts = pin(splits.select(*_SPLIT, (lines_so_far - F.col("last")).alias("shift")))
-    lines = attach(stored, shifts, _SPLIT, "inner").select(
-        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line"
-    )
+def index_lines(scanned: DataFrame, form: RawFormat = PLAIN_FORMAT) -> RawFiles:
+    """Number freshly scanned lines within their files, and read the headers."""
+    lines, first = number_lines(scanned)
+    if form.quoted_line_breaks:
+        lines = join_quoted_lines(lines)
+        first = pin(lines.where("line_no = 1"))
 
     unquoted = F.regexp_replace("line", '"[^"]*"', "")
-    first = pin(lines.where("line_no = 1").withColumn("width", F.size(F.split(unquoted, ","))))
-    width = first.agg(F.max("width")).first()[0] or 1
+    first = first.withColumn("width", F.size(F.split(unquoted, ",")))
+    octaves = first.groupBy(F.ceil(F.log2("width"))).agg(F.max("width")).collect()
+    widths = sorted(width for _, width in octaves) or [1]
     names = F.transform(F.slice("fields", 1, F.col("width")), canonical_header)
-    named = _with_fields(first, width).select("file_name", names.alias("column_names"))
-    headers = named.withColumn("time_layout", _time_layout())
-    return RawFiles(_balanced(lines, stored.count()), headers, width)
+    named = _with_fields(first, widths).select("file_name", "width", names.alias("column_names"))
+    headers = pin(named.withColumn("time_layout", _time_layout()))
+    return RawFiles(lines, headers, widths, form.time_patterns)
 
 
 def stem() -> Column:
@@ -137,33 +125,17 @@ def stem() -> Column:
     return F.left("file_name", F.length("file_name") - len(".csv"))
 
 
-def _located(text: DataFrame, folder: str) -> DataFrame:
-    """Label each line with the entry of the folder that it came from and with its split."""
-    path = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
-    entry = F.split_part(path, F.lit("/"), F.lit(files.depth(text.sparkSession, folder) + 2))
-    # Paths are percent-encoded, but a plus sign in them is not a blank.
-    name = F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
-    return text.where(entry.endswith(".csv")).select(
-        name.alias("file_name"),
-        F.col("_metadata.file_path").alias("part"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.col("value").alias("line"),
-    )
-
-
-def _balanced(lines: DataFrame, count: int) -> DataFrame:
-    """Spread lines before the costly parsing if their splits are too few to keep all cores busy."""
-    spark = lines.sparkSession
-    if max_group_rows(spark) < count < spark.sparkContext.defaultParallelism * _LINES_PER_SPLIT:
-        return spread_over_cores(lines, "file_name", "line_no")
-    return lines
-
-
-def _with_fields(lines: DataFrame, width: int) -> DataFrame:
-    """Add ``fields``, the first so many CSV fields of ``line``."""
-    layout = ", ".join(f"field_{at} string" for at in range(width))
-    parsed = lines.withColumn("fields", evaluated_once(F.from_csv("line", layout, CSV_DIALECT)))
-    return parsed.withColumn("fields", F.array("fields.*"))
+def _with_fields(lines: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Add ``fields``, at least the first ``width`` CSV fields of ``line``."""
+
+    def parsed(width: int) -> Column:
+        names = [f"field_{at}" for at in range(width)]
+        record = F.from_csv("line", ", ".join(f"{name} string" for name in names), CSV_DIALECT)
+        # Bound to a lambda's argument, the line is parsed once and not once per field.
+        return F.transform(F.array(record), lambda own: F.array(*(own[name] for name in names)))[0]
+
+    fields = first_that_holds((F.col("width") <= width, parsed(width)) for width in widths)
+    return lines.withColumn("fields", evaluated_once(fields))
 
 
 def _time_layout() -> Column:

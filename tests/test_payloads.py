@@ -74,6 +74,7 @@ def test_a_message_gets_the_first_status_that_applies(decode):
         (BERLIN, payload(items=None), "no_values"),
         (BERLIN, payload(items=[NO2 | {"value": "high"}, NO2]), "no_values"),
         (NO_ZONE, f" {payload()}\n", "ok"),
+        (BERLIN, '{"firmware": "1", "firmware": "2", ' + payload()[1:], "ok"),
     ]
     rows = decode(payloads.validated, [case[:2] for case in cases])
     assert values(rows, "message_id", "status", "no2") == [

@@ -1,15 +1,19 @@
 """The jobs on a folder of raw CSV files."""
 
 import csv
+import io
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
+from hazemill.plans.features.tabular import baseline_matrix, feature_columns
 from hazemill.plans.ingest import audit, combine, metadata, refresh
-from hazemill.sources.raw_csv import read_raw_files
-from hazemill.streaming.raw_files import ingest_files
+from hazemill.sources.raw_csv import RawFormat, read_raw_files
+from hazemill.sources.tables import read_readings
+from hazemill.streaming.raw_files import ingest_files, read_combined
 from hazemill.streaming.runner import Run
+from tests.comparing import assert_same
 from tests.tables import csv_rows, values
 
 # These files, with their broken lines, are made up for the tests.
@@ -124,9 +128,42 @@ def test_awkward_fields_read_as_pythons_csv_module_reads_them(spark, tmp_path):
 
 def test_a_pattern_reads_times_that_are_not_iso(spark, tmp_path):
     lines = ["Date,Time", "10/03/2024,02.30.00", "2024-03-11,04:00", "31/02/2024,01.00.00", "x,y"]
-    raw = read_raw_files(spark, write_files(tmp_path, {"a.csv": lines}), "dd/MM/yyyy HH.mm.ss")
-    times = values(raw.records({}), "timestamp")
-    assert times == [None, None, datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 11, 4)]
+    folder = write_files(tmp_path, {"a.csv": lines, "b.csv": ["Date", "12.03.2024"]})
+    raw = read_raw_files(spark, folder, RawFormat(["dd/MM/yyyy HH.mm.ss", "dd.MM.yyyy"]))
+    times = [datetime(2024, 3, *time) for time in ((10, 2, 30), (11, 4), (12,))]
+    assert values(raw.records({}), "timestamp") == [None, None, *times]
+
+
+def test_quoted_line_breaks_are_read_as_pythons_csv_module_reads_them(spark, any_limits, tmp_path):
+    records = ['1,"a\nb"', '5" pipe,"\n\n""x"",\n"', '"p\nq","r\ns"', "2,plain", '"",""""']
+    text = "\n".join(['"first\nname",b', *records * 20])
+    form = RawFormat(quoted_line_breaks=True)
+    raw = read_raw_files(spark, write_files(tmp_path, {"a.csv": [text]}), form)
+    found = values(metadata.metadata_fields(raw), "line_no", "column_no", "field_value")
+    expected = [field or None for row in list(csv.reader(io.StringIO(text)))[1:] for field in row]
+    assert [value for *_, value in found] == expected
+
+
+def test_a_quote_that_never_closes_is_reported(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": ["Date,Note", '2024-01-01,"open', "2024-01-02,x"]})
+    with pytest.raises(ValueError, match="line 2 of a.csv is not closed"):
+        read_raw_files(spark, folder, RawFormat(quoted_line_breaks=True))
+
+
+def test_names_that_spark_hides_are_read_and_further_numbers_are_typed(spark, tmp_path):
+    names = ["a.csv", "_b.csv", ".c.csv", "_d=1.csv"]
+    for day, name in enumerate(names, start=1):
+        lines = ["Date,PM2.5,RH,Code", f"2024-01-0{day},5,{day}0,{'x' if day == 4 else day}"]
+        folder = write_files(tmp_path / "raw", {name: lines})
+        if day % 2 == 0:
+            ingest_files(spark, folder, f"{tmp_path}/live", Run(f"{tmp_path}/restart"))
+    combined = combine.prepare(spark, folder, str(tmp_path), f"{tmp_path}/interim")
+    expected = [(10, "a", "1"), (20, "_b", "2"), (30, ".c", "3"), (40, "_d=1", "x")]
+    assert values(combined, "rh", "source", "code") == expected
+    assert_same(read_combined(spark, f"{tmp_path}/live"), combined)
+    assert csv_rows(tmp_path / "interim" / "summary_stats.csv")[1]["rh"] == "25.0"
+    matrix = baseline_matrix(read_readings(spark, combine.combined_path(str(tmp_path))))
+    assert "rh" in feature_columns(matrix)
 
 
 def test_lines_are_numbered_across_splits_and_parts(spark, settings, tmp_path):
@@ -180,7 +217,7 @@ def test_refresh_redoes_only_what_is_unfinished_or_out_of_date(spark, tmp_path,
     assert stages_and_rows() == ([], 1)
     next((tmp_path / "corrected.parquet").glob("part-*")).write_bytes(b"half")
     assert stages_and_rows() == (["correct_table"], 1)
-    write_files(tmp_path / "raw", {"days.csv": FILES["days.csv"]})
+    write_files(tmp_path / "raw", {"_days.csv": FILES["days.csv"]})
     assert stages_and_rows() == (["prepare", "correct_table"], 2)
 
 

@@ -2,20 +2,23 @@
 
 from datetime import date
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from hazemill.plans.calibration import bias, incremental
-from hazemill.plans.ingest import loads
+from hazemill.plans.calibration.queries import refresh_bias_after_load
+from hazemill.plans.ingest import legacy, loads
 from hazemill.sources import files
+from hazemill.sources.scratch import job_scratch, spool
 from hazemill.sources.sinks import write_table
-from hazemill.sources.tables import read_readings, read_registry
+from hazemill.sources.tables import read_readings, read_registry, read_table
 from hazemill.sources.versioned import Load, VersionedTable, latest_version, read_version
 from tests.comparing import assert_same
-from tests.tables import at, frame, reading_rows, values
+from tests.tables import at, deliver, frame, reading_rows, values
 
 
-def test_foreign_reading_tables_are_made_canonical(spark, tmp_path):
+def test_foreign_reading_tables_are_made_canonical(spark, tmp_path, caplog):
     layout = "Timestamp string, `PM2.5` string, `Wind Gust` int"
     rows = [("2024-03-09 01:00:00", "12.5", 3), ("2024-03-09", "abc", 4), ("never", "1", 5)]
     frame(spark, layout, rows).write.parquet(f"{tmp_path}/table")
@@ -23,6 +26,37 @@ def test_foreign_reading_tables_are_made_canonical(spark, tmp_path):
     found = values(readings, "timestamp", "pm2_5", "stationid", "wind_gust")
     assert found == [(at(0), None, None, 4), (at(1), 12.5, None, 3)]
     assert len(set(values(readings, "reading_id"))) == 2
+    assert "Leaving out 1 rows" in caplog.text
+
+
+def test_tables_of_pandas_are_imported_and_no_row_is_lost(spark, tmp_path):
+    times = pd.to_datetime(["2024-03-10 02:30:00.000001999", "1969-12-31 23:59:59.999999001"])
+    tables = {
+        "plain": {"timestamp": times, "pm2.5": [1.0, 2.0], "seen": times, "rh": [1, 2]},
+        "zoned": {"timestamp": times[:1].tz_localize("Asia/Kolkata"), "pm2_5": [3.0]},
+        "text": {"timestamp": ["not recorded"], "pm2.5": ["4"], "rh": ["damp"]},
+    }
+    for name, columns in tables.items():
+        pd.DataFrame(columns).to_parquet(tmp_path / f"{name} table.parquet")
+    paths = [f"{tmp_path}/{name} table.parquet" for name in tables]
+    rows = legacy.import_tables(spark, paths, f"{tmp_path}/combined", f"{tmp_path}/quarantine")
+    assert values(rows.selectExpr("pm2_5", "string(timestamp)", "status")) == [
+        (1, "2024-03-10 02:30:00.000001", "ok"),
+        (2, "1969-12-31 23:59:59.999999", "ok"),
+        (3, "2024-03-09 21:00:00.000001", "ok"),
+        (4, None, "bad_time"),
+    ]
+    assert dict(rows.dtypes)["seen"] == "timestamp_ntz"
+    assert values(spark.read.parquet(f"{tmp_path}/quarantine"), "raw_time") == ["not recorded"]
+    assert bias.correct_table(spark, paths[0], f"{tmp_path}/out", f"{tmp_path}/bias").count() == 2
+
+
+def test_a_job_frees_its_own_spools_and_no_others(spark):
+    kept = spool(spark.range(3))
+    with job_scratch():
+        (path, *_) = spool(spark.range(3)).inputFiles()
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path) and kept.count() == 3
 
 
 def test_missing_inputs_are_named(spark, tmp_path):
@@ -53,7 +87,7 @@ def test_an_output_replaces_an_earlier_one_but_no_other_files(spark, tmp_path):
 class TestVersionedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
-        table = VersionedTable(spark, f"{tmp_path}/table", F.col("day"))
+        table = VersionedTable(spark, f"{tmp_path}/table", ["day"], F.col("day"))
         self.add(table, 0, [(1, 10), (2, 20)])
         return table
 
@@ -63,13 +97,25 @@ class TestVersionedTable:
         total = F.sum("total").alias("total")
         table.merge(Load("feed", number), changes, lambda both: both.groupBy("day").agg(total))
 
-    def test_a_load_rewrites_only_its_periods_and_applies_once(self, spark, table):
+    def test_a_load_writes_only_its_keys_and_applies_once(self, spark, table):
         self.add(table, 1, [(2, 1), (3, 30)])
         self.add(table, 1, [(2, 1), (3, 30)])
         assert values(table.read()) == [(1, 10), (2, 21), (3, 30)]
         assert values(read_version(spark, table.path, 1)) == [(1, 10), (2, 20)]
         assert latest_version(spark, table.path) == 2
-        assert values(spark.read.parquet(f"{table.path}/data/_folder=v2-*"), "day") == [2, 3]
+        assert values(spark.read.parquet(f"{table.path}/data/_folder=v*02-*"), "day") == [2, 3]
+
+    def test_notes_and_folders_stay_few_over_many_loads(self, spark, table, tmp_path):
+        ledger = VersionedTable(spark, f"{tmp_path}/ledger", keeps_history=False)
+        gone = frame(spark, "day int", [(1,)])
+        table.upsert(Load("fix"), table.read().limit(0), removed=gone)
+        for number in range(1, 18):
+            table.upsert(Load("feed", number), frame(spark, "day int, total bigint", [(2, number)]))
+            ledger.upsert(Load("feed", number), spark.range(number, number + 1))
+        assert values(table.read()) == [(2, 17)] and values(ledger.read()) == list(range(1, 18))
+        assert values(read_version(spark, table.path, 5)) == [(2, 3)]
+        assert len(files.read_json(spark, f"{table.path}/versions/00000019.json")["folders"]) == 5
+        assert len(files.list_names(spark, f"{ledger.path}/data")) == 3
 
     def test_a_replay_sees_the_table_as_its_first_attempt_did(self, table):
         self.add(table, 1, [(2, 1)])
@@ -111,3 +157,26 @@ def test_a_late_reading_also_moves_the_bias_of_its_neighbors(spark, tmp_path):
     assert values(before, "stationid", bias.BIAS) == [("A", -5), ("B", 5), ("D", 0)]
     assert_same(after, bias.station_bias(readings))
     assert latest_version(spark, f"{tmp_path}/station_bias") == 2
+
+
+def test_a_day_that_is_delivered_in_two_runs_equals_one_run(spark, tmp_path):
+    rows = reading_rows(("A", "X", at(0), 10), ("B", "X", at(1), 12), ("C", "Y", at(2), 5))
+    rows[2]["loaded_on"] = date(2023, 1, 1)
+    for delivery in (rows[:1], rows[1:2], rows[2:]):
+        folder = deliver(tmp_path, "readings", delivery)
+        moved = refresh_bias_after_load(spark, folder, f"{tmp_path}/bias")
+        current = loads.backfill(read_table(spark, folder, "readings"), f"{tmp_path}/table")
+    assert values(current, "stationid", "deliveries") == [("A", 1), ("B", 1), ("C", 1)]
+    assert values(moved) == [("A", None, -1, 1), ("B", None, 1, 1), ("C", 0, 0, 0)]
+
+
+def test_a_backfill_finishes_an_interrupted_load_before_newer_rows(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    rows = reading_rows(("A", "X", at(0), 10), ("A", "X", at(0), 12))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(loads, "apply_load", stop)
+        loads.backfill(frame(spark, "readings", rows[:1]), str(tmp_path))
+    current = loads.backfill(frame(spark, "readings", rows), str(tmp_path))
+    assert values(current, "pm2_5", "deliveries") == [(12, 2)]
