@@ -7,17 +7,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazemill.models import baseline, sequence, sweep
+from hazemill.models import baseline, sequence, sequence_search, sweep
+from hazemill.models.sequence_search import Space
+from hazemill.models.window_regression import Settings
 from hazemill.plans.calibration.bias import correct_table
 from hazemill.plans.exploration.report import publish_reports
-from hazemill.plans.features.sequences import WEEK_TO_DAY, WindowShape
-from hazemill.plans.ingest import audit, combine
+from hazemill.plans.ingest import audit, combine, legacy
 from hazemill.plans.ingest.combine import IngestOptions
 from hazemill.plans.ingest.refresh import refresh_corrected
+from hazemill.schema import CORRECTED
 from hazemill.session import build_session
-from hazemill.sources.raw_csv import read_raw_files
+from hazemill.sources.raw_csv import RawFormat, read_raw_files
 from hazemill.sources.sinks import write_table
-from hazemill.sources.tables import read_as
+from hazemill.sources.tables import read_as, read_readings
 from hazemill.streaming import gateway, raw_files
 from hazemill.streaming.runner import Run
 
@@ -40,15 +42,30 @@ def prepare(
     processed: str,
     interim: str,
     keep_sites: bool = False,
-    time_pattern: str | None = None,
+    time_pattern: Sequence[str] = (),
+    quoted_line_breaks: bool = False,
 ) -> None:
     """Combine a folder of raw CSV files into one reading table."""
-    combine.prepare(spark, raw, processed, interim, IngestOptions(keep_sites, time_pattern))
+    options = IngestOptions(keep_sites, RawFormat(tuple(time_pattern), quoted_line_breaks))
+    combine.prepare(spark, raw, processed, interim, options)
 
 
-def audit_raw(spark: SparkSession, raw: str, reports: str, time_pattern: str | None = None) -> None:
+def import_tables(
+    spark: SparkSession, table: str, combined: str, quarantine: str, also: Sequence[str] = ()
+) -> None:
+    """Combine Parquet reading tables of other tools, and quarantine rows without a valid time."""
+    legacy.import_tables(spark, [table, *also], combined, quarantine)
+
+
+def audit_raw(
+    spark: SparkSession,
+    raw: str,
+    reports: str,
+    time_pattern: Sequence[str] = (),
+    quoted_line_breaks: bool = False,
+) -> None:
     """Catalog the raw CSV files and list the lines that prepare drops."""
-    found = read_raw_files(spark, raw, time_pattern)
+    found = read_raw_files(spark, raw, RawFormat(time_pattern, quoted_line_breaks))
     audit.write_catalog(found, f"{reports}/catalog")
     audit.quarantine_dropped_lines(found, f"{reports}/dropped_lines")
 
@@ -64,10 +81,12 @@ def refresh(
     processed: str,
     interim: str,
     keep_sites: bool = False,
-    time_pattern: str | None = None,
+    time_pattern: Sequence[str] = (),
+    quoted_line_breaks: bool = False,
 ) -> None:
     """Run prepare and correct, skipping a stage that is up to date."""
-    refresh_corrected(spark, raw, processed, interim, IngestOptions(keep_sites, time_pattern))
+    options = IngestOptions(keep_sites, RawFormat(tuple(time_pattern), quoted_line_breaks))
+    refresh_corrected(spark, raw, processed, interim, options)
 
 
 def explore(spark: SparkSession, data: str, reports: str, registry: str | None = None) -> None:
@@ -110,24 +129,50 @@ def train_sequence(
     corrected: str,
     model: str,
     reports: str,
-    history_hours: int = WEEK_TO_DAY.history,
-    forecast_hours: int = WEEK_TO_DAY.forecast,
+    history_hours: int = Settings.history,
+    forecast_hours: int = Settings.forecast,
+    penalty: float = Settings.penalty,
+    max_departure: float = Settings.max_departure,
 ) -> None:
     """Fit, save and score the quantile model on bias-corrected readings."""
-    shape = WindowShape(history_hours, forecast_hours)
-    sequence.train_sequence(spark, corrected, model, reports, shape)
+    settings = Settings(history_hours, forecast_hours, penalty, max_departure)
+    sequence.train_sequence(spark, corrected, model, reports, settings)
+
+
+def tune_sequence(
+    spark: SparkSession,
+    corrected: str,
+    model: str,
+    reports: str,
+    trials: int = sweep.TRIALS,
+    seconds: int = sweep.TIME_LIMIT_SECONDS,
+    history_hours: tuple[int, int] = Space.history,
+    penalty: tuple[float, float] = Space.penalty,
+    max_departure: tuple[float, float] = Space.max_departure,
+) -> None:
+    """Search the quantile model's settings between the given ends, refit the best and score it."""
+    space = Space(history_hours, penalty, max_departure)
+    sequence_search.tune_sequence(spark, corrected, model, reports, space, trials, seconds)
 
 
 def forecast(spark: SparkSession, corrected: str, model: str, forecasts: str) -> None:
     """Forecast the hours after each station's latest reading with a saved quantile model."""
-    write_table(sequence.forecast_ahead(spark, corrected, model), forecasts)
+    readings = read_readings(spark, corrected, CORRECTED)
+    write_table(sequence.forecast_ahead(readings, model), forecasts)
 
 
 def follow_files(
-    spark: SparkSession, landing: str, output: str, restart: str, every: str | None = None
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    restart: str,
+    every: str | None = None,
+    time_pattern: Sequence[str] = (),
+    quoted_line_breaks: bool = False,
 ) -> None:
     """Load raw CSV files as they land in a folder."""
-    raw_files.ingest_files(spark, landing, output, Run(restart, every))
+    form = RawFormat(time_pattern, quoted_line_breaks)
+    raw_files.ingest_files(spark, landing, output, Run(restart, every), form)
 
 
 def follow_messages(
@@ -151,7 +196,7 @@ def query(
     result: str | None = None,
     output: str | None = None,
 ) -> None:
-    """Run a named query; show its rows or save them at --result. Jobs write under --output."""
+    """Run a named query; show its rows or save them at --result. Only --output keeps its files."""
     known = named_queries()
     if name not in known:
         raise ValueError(f"There is no query named {name}; 'hazemill list' shows them all")
@@ -166,6 +211,7 @@ def query(
 
 _COMMANDS = (
     prepare,
+    import_tables,
     audit_raw,
     correct,
     refresh,
@@ -174,6 +220,7 @@ _COMMANDS = (
     score_baseline,
     tune,
     train_sequence,
+    tune_sequence,
     forecast,
     follow_files,
     follow_messages,
@@ -223,6 +270,11 @@ def _parser() -> argparse.ArgumentParser:
                 options.add_argument(flag)
             elif default is False:
                 options.add_argument(flag, action="store_true")
+            elif default == ():
+                options.add_argument(flag, action="append", default=[], help="(may be repeated)")
+            elif isinstance(default, tuple):
+                kind = type(default[0])
+                options.add_argument(flag, type=kind, nargs=2, default=default, help=str(default))
             else:
                 options.add_argument(flag, type=type(default), default=default, help=f"({default})")
     return parser

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazemill.models import baseline, diffusion, hourly, sensors, sequence, sweep
-from hazemill.plans.calibration.bias import correct_table
+from hazemill.models import baseline, diffusion, hourly, sensors, sequence, sequence_search, sweep
+from hazemill.plans.calibration import bias
+from hazemill.sources import files
 from hazemill.sources.scratch import new_folder
 from hazemill.sources.sinks import write_table
-from hazemill.sources.tables import read_tables, table_path
+from hazemill.sources.tables import read_table, read_tables, table_path
 
 
 def train_baseline_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -24,17 +25,26 @@ def sweep_surrogate_model(spark: SparkSession, folder: str, output: str | None =
 def train_sequence_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Correct the bias, fit the quantile model and forecast each station's last 24 hours."""
     output = output or new_folder(spark, "sequence")
-    corrected = f"{output}/corrected"
-    correct_table(spark, table_path(folder, "readings"), corrected, f"{output}/station_bias")
+    corrected = _corrected_table(spark, folder, output)
     return sequence.train_sequence(spark, corrected, *_model_and_reports(output))
 
 
+def tune_sequence_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Search the quantile model's settings and forecast every test hour from the day before."""
+    output = output or new_folder(spark, "sequence-search")
+    corrected = _corrected_table(spark, folder, output)
+    return sequence_search.tune_sequence(spark, corrected, *_model_and_reports(output))
+
+
 def forecast_next_day(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Train the quantile model, load it and forecast the day after each station's last reading."""
+    """Forecast each station's next day with the output's quantile model, trained if absent."""
     output = output or new_folder(spark, "next-day")
-    train_sequence_model(spark, folder, output)
-    forecasts = sequence.forecast_ahead(spark, f"{output}/corrected", f"{output}/model")
-    return write_table(forecasts, f"{output}/forecasts")
+    if not files.exists(spark, f"{output}/model/model.json"):
+        train_sequence_model(spark, folder, output)
+    # The model has learned from values less this bias, so new readings take the same.
+    known = bias.read_bias(spark, f"{output}/station_bias")
+    corrected = bias.corrected(read_table(spark, folder, "readings"), known)
+    return write_table(sequence.forecast_ahead(corrected, f"{output}/model"), f"{output}/forecasts")
 
 
 def train_weather_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -69,5 +79,11 @@ def sample_diffusion_forecasts(
     return diffusion.train_and_sample(*tables, *paths)
 
 
+def _corrected_table(spark: SparkSession, folder: str, output: str) -> str:
+    corrected = f"{output}/corrected"
+    bias.correct_table(spark, table_path(folder, "readings"), corrected, f"{output}/station_bias")
+    return corrected
+
+
 def _model_and_reports(output: str) -> tuple[str, str]:
     return f"{output}/model", f"{output}/reports"

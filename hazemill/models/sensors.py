@@ -18,7 +18,7 @@ from hazemill.operators.quantiles import exact_quantiles
 from hazemill.operators.series import whole
 from hazemill.plans.calibration.colocation import reference_hours, sensor_hours
 from hazemill.plans.hourly import with_hour_start
-from hazemill.sources.scratch import pin, spool
+from hazemill.sources.scratch import job_scratch, pin, spool
 from hazemill.sources.sinks import write_report, write_table
 
 FEATURES = ("size", "damp", "damp_squared", "damp_cubed", "no_humidity")
@@ -26,8 +26,9 @@ FEATURES = ("size", "damp", "damp_squared", "damp_cubed", "no_humidity")
 # Whose offsets are fitted, from the general to the particular.
 OFFSET_KEYS = ("device_type", "sensor_id")
 
-# Differences beyond this size on the compressed scale are spikes rather than miscalibration.
-_MAX_CORRECTION = 1.0
+# In training, differences beyond this size on the compressed scale are by default taken for spikes
+# rather than miscalibration. The corrections themselves are not limited.
+MAX_DIFFERENCE = 1.0
 
 # An offset is shrunk as if this many further hours had shown none.
 _PRIOR_HOURS = 6
@@ -41,10 +42,11 @@ class SensorCalibration:
     offsets: dict[str, DataFrame]
 
     @classmethod
-    def fit(cls, paired: DataFrame) -> "SensorCalibration":
+    def fit(cls, paired: DataFrame, max_difference: float) -> "SensorCalibration":
         """Learn from rows of ``sensor_inputs`` that have a ``reference_pm25``."""
-        needed = clipped(compressed("reference_pm25") - F.col("size"), _MAX_CORRECTION)
-        calibration = cls(fit_correction(paired, FEATURES, needed), {})
+        needed = clipped(compressed("reference_pm25") - F.col("size"), max_difference)
+        common = fit_correction(paired, FEATURES, needed).noting(max_difference=max_difference)
+        calibration = cls(common, {})
         for key in OFFSET_KEYS:
             offset = F.sum(needed - F.col("correction")) / (F.count("*") + _PRIOR_HOURS)
             found = calibration._corrections(paired).groupBy(key).agg(offset.alias("offset"))
@@ -53,7 +55,7 @@ class SensorCalibration:
 
     def apply(self, inputs: DataFrame) -> DataFrame:
         """Add ``calibrated_pm25`` to rows of ``sensor_inputs``."""
-        value = expanded(F.col("size") + clipped(F.col("correction"), _MAX_CORRECTION))
+        value = expanded(F.col("size") + F.col("correction"))
         return self._corrections(inputs).withColumn("calibrated_pm25", value).drop("correction")
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -94,8 +96,14 @@ def sensor_inputs(feed: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
+@job_scratch()
 def train_calibration(
-    feed: DataFrame, sensors: DataFrame, readings: DataFrame, model_path: str, report_folder: str
+    feed: DataFrame,
+    sensors: DataFrame,
+    readings: DataFrame,
+    model_path: str,
+    report_folder: str,
+    max_difference: float = MAX_DIFFERENCE,
 ) -> DataFrame:
     """Fit and save the calibration, apply it to every sensor-hour and report held-out errors.
 
@@ -107,7 +115,7 @@ def train_calibration(
     rows = spool(_with_holdout(inputs.join(reference, station_hour, "left")))
     paired = rows.where(F.isnotnull("reference_pm25"))
     training = paired.join(paired.where("is_holdout").select(station_hour), station_hour, "anti")
-    calibration = SensorCalibration.fit(pin(training))
+    calibration = SensorCalibration.fit(pin(training), max_difference)
     calibration.save(feed.sparkSession, model_path)
 
     calibrated = calibration.apply(rows).select(

@@ -1,11 +1,13 @@
 """The sequence job: seven PM2.5 quantiles for every hour of the next day, from the past week.
 
-Values are standardized per station. One linear map takes a whole history, the hour of day and the
-weekday to the middle of every forecast hour. Around it, each quantile lies at the offset that
-minimizes its pinball loss on the training windows, which is that quantile of their errors.
+Values are standardized per station and forecast by ``window_regression``. For a forecast hour that
+training has too few examples of, the quantiles are those of the forecast's own history.
 """
 
+import logging
 from dataclasses import asdict, dataclass
+from functools import partial
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -13,103 +15,158 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemill.functions.clock import hour_number, hour_start
-from hazemill.functions.stats import error_metrics
-from hazemill.functions.values import clipped, constant, or_unknown
+from hazemill.functions.stats import error_metrics, sorted_values
+from hazemill.functions.values import or_unknown
 from hazemill.models import least_squares as lsq
+from hazemill.models.window_regression import Settings, error_quantiles
 from hazemill.operators.joins import attach
 from hazemill.plans.features import sequences
-from hazemill.plans.features.sequences import WEEK_TO_DAY, WindowShape
 from hazemill.schema import CORRECTED, QUANTILES
 from hazemill.sources import files
-from hazemill.sources.scratch import pin, spool
+from hazemill.sources.scratch import job_scratch, pin, spool
 from hazemill.sources.sinks import write_records, write_report, write_table
 from hazemill.sources.tables import read_readings
 
-PENALTY = 50.0
-
-# Departures from a history's mean count up to this size, so that spikes cannot steer the fit.
-_MAX_DEPARTURE = 1.5
+DEFAULT_SETTINGS = Settings()
 
 # A station that was stuck in training is scaled by at least this share of the network's spread.
 _MIN_SCALE_SHARE = 0.05
 
-# Errors are tallied in bins of this width up to this size, which bounds the tally per horizon.
-_ERROR_BIN, _MAX_ERROR = 0.002, 20.0
+_log = logging.getLogger(__name__)
+
 
-# The history's mean, 24 hours of the day and 7 weekdays.
-_FURTHER_INPUTS = 1 + 24 + 7
+@dataclass(frozen=True)
+class Scales:
+    """The center and scale of all training steps, and of each station that has at least two."""
+
+    network: dict[str, float]
+    stations: DataFrame
+
+    @classmethod
+    def of(cls, steps: DataFrame) -> "Scales":
+        """Measure some steps."""
+        spread = F.greatest(F.stddev_samp("corrected"), F.lit(sequences.MIN_SCALE))
+        moments = [F.avg("corrected").alias("center"), spread.alias("scale")]
+        network = steps.agg(*moments).first().asDict()
+        if network["center"] is None:
+            network = {"center": 0.0, "scale": 1.0}
+        stations = steps.groupBy("station_id").agg(*moments, F.count("*").alias("size"))
+        scale = F.greatest("scale", F.lit(_MIN_SCALE_SHARE * network["scale"])).alias("scale")
+        return cls(network, pin(stations.where("size > 1").select("station_id", "center", scale)))
+
+    def standardize(self, steps: DataFrame) -> DataFrame:
+        """The steps on the model's scale, with their ``center`` and ``scale``."""
+        score = (F.col("corrected") - F.col("center")) / F.col("scale")
+        scaled = attach(steps, self.stations, ["station_id"]).fillna(self.network)
+        return scaled.withColumn("corrected", F.asinh(score))
 
 
 @dataclass(frozen=True)
 class SequenceModel:
     """A fitted model. It works on steps whose ``time_idx`` counts clock hours from 1970."""
 
-    shape: WindowShape
+    settings: Settings
+    scales: Scales
     weights: list[list[float]]
-    offsets: list[list[float]]
-    network_scale: dict[str, float]
-    station_scales: DataFrame
+    offsets: list[list[float] | None]
+    windows: int
+
+    @classmethod
+    def fit(cls, steps: DataFrame, settings: Settings) -> "SequenceModel":
+        """Learn from all windows of some steps."""
+        scales = Scales.of(steps)
+        stretches = pin(sequences.stretches(scales.standardize(steps), settings.shape))
+        return cls.fit_stretches(stretches, scales, settings)
 
     @classmethod
-    def fit(cls, steps: DataFrame, shape: WindowShape) -> "SequenceModel":
-        """Learn from all windows of some steps, in one pass for the map and one for the offsets."""
-        network_scale, station_scales = _scales(steps)
-        scaled = _standardized(_with_scales(steps, station_scales, network_scale))
-        windows = sequences.windows_of(pin(sequences.stretches(scaled, shape)), shape)
-        weights = _fit_weights(windows, shape)
-        offsets = _error_quantiles(windows.withColumn("middles", _middles(weights, shape)), shape)
-        return cls(shape, weights.tolist(), offsets, network_scale, station_scales)
+    def fit_stretches(
+        cls, stretches: DataFrame, scales: Scales, settings: Settings
+    ) -> "SequenceModel":
+        """One pass for the map and one for the offsets; windows exist only inside the tasks."""
+        products = lsq.sum_over_batches(stretches, settings.products, settings.products_shape())
+        weights = settings.solve(products)
+        errors = partial(settings.tallies, weights=weights)
+        tallies = lsq.sum_over_batches(stretches, errors, settings.tallies_shape())
+        offsets, windows = error_quantiles(tallies), int(tallies[0].sum())
+        if None in offsets:
+            _log.warning("%d training windows are too few; histories give the quantiles", windows)
+        return cls(settings, scales, weights.tolist(), offsets, windows)
 
     def forecast(self, steps: DataFrame, held_back: int = 0) -> DataFrame:
         """Each station's quantiles for the hours after its last step, less ``held_back`` hours."""
-        now, origin = F.col("time_idx"), F.col("last_idx") - held_back
-        scaled = _standardized(_with_scales(steps, self.station_scales, self.network_scale))
-        seen = F.when(now.between(origin - self.shape.history + 1, origin), sequences.step())
+        origin = (F.max("time_idx") - held_back).alias("origin")
+        origins = pin(steps.groupBy("station_id").agg(origin))
+        return self.forecast_from(attach(steps, origins, ["station_id"]))
+
+    def forecast_from(self, steps: DataFrame) -> DataFrame:
+        """The quantiles after each ``origin`` hour, from the steps that are labelled with it."""
+        now, origin = F.col("time_idx"), F.col("origin")
         histories = (
-            sequences.with_last_step(scaled)
-            .groupBy("station_id", "center", "scale", origin.alias("origin"))
-            .agg(F.sort_array(F.collect_list(seen)).alias("steps"))
-            .withColumnRenamed("origin", "time_idx")
-            .withColumn("encoder_values", sequences.hour_by_hour("corrected", through=now))
+            self.scales.standardize(steps.where(now > origin - self.settings.history))
+            .groupBy("station_id", "center", "scale", "origin")
+            .agg(sorted_values(F.when(now <= origin, sequences.step())).alias("steps"))
+            .withColumn("history", sequences.hour_by_hour("corrected", through=origin))
         )
-        middles = _middles(np.array(self.weights), self.shape)
-        offsets = F.get(constant(self.offsets, "array<array<double>>"), "place")
-        quantiles = (
-            (F.col("center") + F.col("scale") * F.sinh(F.col("middle") + offsets[at])).alias(name)
+        horizon = F.col("horizon")
+        first = (horizon - 1) * len(QUANTILES)
+        quantiles = {
+            name: F.col("center") + F.col("scale") * F.sinh(F.get("scores", first + at))
             for at, name in enumerate(QUANTILES)
-        )
-        horizon = F.col("place") + 1
+        }
         return (
-            histories.withColumn("middles", middles)
-            .select("*", F.posexplode("middles").alias("place", "middle"))
-            .withColumns({"time_idx": now + horizon, "horizon": horizon})
-            .select("station_id", "time_idx", "horizon", *quantiles)
+            histories.withColumn("scores", self._scores())
+            .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(self.settings.forecast))))
+            .withColumns(quantiles)
+            .select("station_id", (origin + horizon).alias("time_idx"), "horizon", *QUANTILES)
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in place of an earlier one."""
-        write_table(self.station_scales, f"{path}/station_scales")
-        numbers = {name: getattr(self, name) for name in ("weights", "offsets", "network_scale")}
-        files.write_json(spark, f"{path}/model.json", {"shape": asdict(self.shape), **numbers})
+        write_table(self.scales.stations, f"{path}/station_scales")
+        numbers = {name: getattr(self, name) for name in ("weights", "offsets", "windows")}
+        described = {"settings": asdict(self.settings), "network_scale": self.scales.network}
+        files.write_json(spark, f"{path}/model.json", described | numbers)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SequenceModel":
         """Load a saved model."""
         files.require(spark, f"{path}/model.json", "saved model")
         stored = files.read_json(spark, f"{path}/model.json")
-        scales = spark.read.parquet(f"{path}/station_scales")
-        return cls(WindowShape(**stored.pop("shape")), **stored, station_scales=scales)
+        scales = Scales(stored.pop("network_scale"), spark.read.parquet(f"{path}/station_scales"))
+        return cls(Settings(**stored.pop("settings")), scales, **stored)
+
+    def _scores(self) -> Column:
+        """All quantiles of all forecast hours in a row, on the standardized scale."""
+        settings, weights, levels = self.settings, np.array(self.weights), list(QUANTILES.values())
+        offsets = np.array([own or [np.nan] * len(levels) for own in self.offsets])
+        normal = np.array([NormalDist().inv_cdf(level) for level in levels])
+
+        def own_quantiles(history: np.ndarray) -> np.ndarray:
+            known = history[np.isfinite(history)]
+            return np.quantile(known, levels) if len(known) else normal
+
+        def scores(listed: pa.Array, origins: pa.Array) -> np.ndarray:
+            histories = lsq.as_matrix(listed, settings.history)
+            inputs, mean = settings.inputs(histories, origins.to_numpy())
+            found = (mean + inputs @ weights)[:, :, None] + offsets
+            if np.isnan(offsets).any():
+                fallback = np.array([own_quantiles(history) for history in histories])
+                found = np.where(np.isnan(offsets), fallback[:, None], found)
+            return found.reshape(len(found), offsets.size)
 
+        return lsq.vector_column(scores, "history", "origin")
 
+
+@job_scratch()
 def train_sequence(
     spark: SparkSession,
     corrected_path: str,
     model_path: str,
     report_folder: str,
-    shape: WindowShape = WEEK_TO_DAY,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Fit on the training steps, save the model and score it on each station's last window."""
-    indexed = sequences.index_rows(read_readings(spark, corrected_path, CORRECTED), shape)
+    indexed = sequences.index_rows(read_readings(spark, corrected_path, CORRECTED), settings.shape)
     # The model counts hours from 1970, which tell it the hour of day and the weekday.
     clock_shift = F.min(hour_number("timestamp") - F.col("time_idx")).alias("clock_shift")
     is_training = F.max("is_training").alias("is_training")
@@ -117,10 +174,10 @@ def train_sequence(
     shift = steps.agg(F.min("clock_shift")).first()[0] or 0
     steps = steps.withColumn("time_idx", F.col("time_idx") + shift)
 
-    model = SequenceModel.fit(steps.where("is_training"), shape)
+    model = SequenceModel.fit(steps.where("is_training"), settings)
     model.save(spark, model_path)
     scored = (
-        model.forecast(steps, held_back=shape.forecast)
+        model.forecast(steps, held_back=settings.forecast)
         .join(steps.withColumnRenamed("corrected", "actual"), ["station_id", "time_idx"])
         .withColumn("time_idx", F.col("time_idx") - shift)
         .select("station_id", "time_idx", "horizon", "actual", *QUANTILES)
@@ -128,15 +185,15 @@ def train_sequence(
     predictions = write_table(scored, f"{report_folder}/predictions")
     metrics = predictions.agg(*error_metrics("actual", "q50", prefix="val_"))
     write_report(metrics, f"{report_folder}/metrics.csv")
-    write_records(spark, [asdict(shape) | {"penalty": PENALTY}], f"{report_folder}/parameters.csv")
+    parameters = asdict(settings) | {"training_windows": model.windows}
+    write_records(spark, [parameters], f"{report_folder}/parameters.csv")
     return predictions
 
 
-def forecast_ahead(spark: SparkSession, corrected_path: str, model_path: str) -> DataFrame:
+def forecast_ahead(corrected: DataFrame, model_path: str) -> DataFrame:
     """With a saved model, each station's quantiles for the hours after its latest reading."""
-    model = SequenceModel.load(spark, model_path)
-    readings = read_readings(spark, corrected_path, CORRECTED).where(F.isnotnull(CORRECTED))
-    indexed = readings.select(
+    model = SequenceModel.load(corrected.sparkSession, model_path)
+    indexed = corrected.where(F.isnotnull(CORRECTED)).select(
         or_unknown("stationid").alias("station_id"),
         hour_number("timestamp").alias("time_idx"),
         F.col(CORRECTED).alias("corrected"),
@@ -144,72 +201,3 @@ def forecast_ahead(spark: SparkSession, corrected_path: str, model_path: str) ->
     return model.forecast(sequences.observed_steps(indexed)).select(
         "station_id", hour_start("time_idx").alias("target_hour"), "horizon", *QUANTILES
     )
-
-
-def _scales(steps: DataFrame) -> tuple[dict[str, float], DataFrame]:
-    """The center and scale of all steps, and of each station that has at least two."""
-    spread = F.greatest(F.stddev_samp("corrected"), F.lit(sequences.MIN_SCALE))
-    moments = [F.avg("corrected").alias("center"), spread.alias("scale")]
-    network = steps.agg(*moments).first().asDict()
-    if network["center"] is None:
-        network = {"center": 0.0, "scale": 1.0}
-    stations = steps.groupBy("station_id").agg(*moments, F.count("*").alias("size"))
-    scale = F.greatest("scale", F.lit(_MIN_SCALE_SHARE * network["scale"])).alias("scale")
-    return network, pin(stations.where("size > 1").select("station_id", "center", scale))
-
-
-def _with_scales(steps: DataFrame, stations: DataFrame, network: dict[str, float]) -> DataFrame:
-    return attach(steps, stations, ["station_id"]).fillna(network)
-
-
-def _standardized(steps: DataFrame) -> DataFrame:
-    score = (F.col("corrected") - F.col("center")) / F.col("scale")
-    return steps.withColumn("corrected", F.asinh(score))
-
-
-def _inputs(histories: pa.Array, origins: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The model inputs for a batch of windows, and each history's mean, which they depart from."""
-    values, hours = lsq.as_matrix(histories, length), origins.to_numpy()
-    known = np.isfinite(values).sum(axis=1, keepdims=True)
-    mean = np.nansum(values, axis=1, keepdims=True) / np.maximum(known, 1)
-    departures = np.nan_to_num(values - mean).clip(-_MAX_DEPARTURE, _MAX_DEPARTURE)
-    return np.hstack([departures, mean, np.eye(24)[hours % 24], np.eye(7)[hours // 24 % 7]]), mean
-
-
-def _fit_weights(windows: DataFrame, shape: WindowShape) -> np.ndarray:
-    """Fit the map on the windows that have a target for every forecast hour."""
-    history, forecast = shape.history, shape.forecast
-
-    def products(batch: pa.RecordBatch) -> np.ndarray:
-        inputs, mean = _inputs(batch["encoder_values"], batch["time_idx"], history)
-        departures = lsq.as_matrix(batch["decoder_values"], forecast) - mean
-        return lsq.cross_products(inputs, departures.clip(-_MAX_DEPARTURE, _MAX_DEPARTURE))
-
-    complete = windows.where(F.col("decoder_length") == forecast)
-    examples = complete.select("time_idx", "encoder_values", "decoder_values")
-    size = shape.length + _FURTHER_INPUTS
-    sums = lsq.sum_over_batches(examples, products, (size, size))
-    return lsq.solve_ridge(sums, forecast, PENALTY)
-
-
-def _middles(weights: np.ndarray, shape: WindowShape) -> Column:
-    """The middle of each forecast hour of a window, on the standardized scale."""
-
-    def middles(histories: pa.Array, origins: pa.Array) -> np.ndarray:
-        inputs, mean = _inputs(histories, origins, shape.history)
-        return mean + inputs @ weights
-
-    return lsq.vector_column(middles, "encoder_values", "time_idx")
-
-
-def _error_quantiles(windows: DataFrame, shape: WindowShape) -> list[list[float]]:
-    """Per forecast hour, the quantiles of the windows' errors."""
-    error = clipped(F.col("value") - F.get("middles", "place"), _MAX_ERROR)
-    tallies = (
-        windows.select("middles", F.posexplode("decoder_values").alias("place", "value"))
-        .groupBy("place", (F.rint(error / _ERROR_BIN) * _ERROR_BIN).alias("error"))
-        .count()
-    )
-    quantiles = F.percentile("error", list(QUANTILES.values()), F.col("count"))
-    found = dict(tallies.groupBy("place").agg(quantiles).collect())
-    return [sorted(found.get(place, [0.0] * len(QUANTILES))) for place in range(shape.forecast)]

@@ -45,7 +45,7 @@ POSITIONAL_SPLIT_BY_TIME = f"""
     SELECT reading_id, {_BY_POSITION.format(1)} AS split, seq, timestamp FROM numbered
     UNION ALL SELECT reading_id, 'test', seq, timestamp FROM numbered WHERE n = 3 AND seq = 3"""
 
-BASELINE_FEATURE_TABLE = f"""
+_FILLED_MATRIX = f"""
     WITH lagged AS (
         SELECT *, {_NETWORK_LAGS}, row_number() OVER ({_IN_ORDER}) AS seq, count(*) OVER () AS n,
                {calendar_split("timestamp")} AS period
@@ -56,6 +56,12 @@ BASELINE_FEATURE_TABLE = f"""
           FROM lagged)
     WINDOW series AS (PARTITION BY split {_IN_ORDER})"""
 
+BASELINE_FEATURE_TABLE = f"""
+    WITH matrix AS ({_FILLED_MATRIX})
+    FROM matrix UNION ALL SELECT * REPLACE ('test' AS split) FROM matrix
+    WHERE split = 'valid' AND (
+        SELECT count(*) = 3 AND NOT bool_or({calendar_split("timestamp")} = 'valid') FROM matrix)"""
+
 STATION_FEATURE_TABLE = f"""
     SELECT reading_id, station_id, timestamp, pm2_5, {_CALENDAR},
            {each("lag(pm2_5, {0}) OVER series AS lag_{0}", (1, 3, 6, 12))},

@@ -8,14 +8,15 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from hazemill.models import baseline, queries, sensors, sequence, sweep
-from hazemill.models.denoising import Denoiser
+from hazemill.models import baseline, hourly, queries, sensors, sequence, sweep
+from hazemill.models.denoising import Denoiser, noises
 from hazemill.models.regression import Model, fit_correction
-from hazemill.plans.features.sequences import WindowShape
+from hazemill.models.window_regression import Settings, slide
+from hazemill.plans.features import sequences
 from hazemill.plans.features.sql import STEPS
 from hazemill.plans.sql import FEED, STATION_HOURS
-from hazemill.schema import QUANTILES, WEATHER_COVARIATES
-from hazemill.sources.tables import read_tables
+from hazemill.schema import CORRECTED, QUANTILES, WEATHER_COVARIATES
+from hazemill.sources.tables import read_readings, read_tables
 from tests.comparing import assert_same, run_sql
 from tests.tables import at, csv_rows, deliver, frame, reading_rows, stored, values
 
@@ -35,15 +36,31 @@ def doubled_after(folder: str, name: str, time: str, column: str, moment: dateti
     return table.set_column(table.column_names.index(column), column, changed)
 
 
-def test_a_correction_without_examples_is_zero(spark):
+def test_a_forecast_may_rise_further_than_any_label(spark):
+    labelled = frame(spark, "level double", [(-1.0,), (1.0,)] * 5)
+    model = fit_correction(labelled, ["level"], F.col("level"))
+    forecast = hourly.with_forecast(model, frame(spark, "level double", [(3.0,)]))
+    assert values(forecast, "predicted") == [pytest.approx(10 * np.sinh(6), rel=0.01)]
+    assert model.settings["examples"] == 10
+
+
+def test_a_correction_without_examples_is_zero(spark, caplog):
     model = fit_correction(frame(spark, "x double", []), ["x"], F.col("x"))
     assert values(model.predict(frame(spark, "x double", [(3.0,)])), "predicted") == [0]
+    assert model.settings["examples"] == 0 and "no example" in caplog.text
 
 
 class TestBaseline:
     def test_the_default_ensemble(self):
         assert baseline.FULL_SIZE == baseline.Boosting(trees=500, depth=5, rate=0.05)
 
+    def test_three_rows_give_a_test_row(self, spark, tmp_path):
+        rows = reading_rows(*[("A", "X", at(hour), hour) for hour in range(3)])
+        data = f"{deliver(tmp_path, 'readings', rows)}/readings.parquet"
+        paths = f"{tmp_path}/model", f"{tmp_path}/reports"
+        found = baseline.train_baseline(spark, data, *paths, baseline.Boosting(1))
+        assert values(found, "reading_id", "split")[2:] == [(2, "test"), (2, "valid")]
+
     def test_even_a_few_trees_beat_the_mean_and_load_again(self, spark, medium_tables, tmp_path):
         data, model = f"{medium_tables}/readings.parquet", f"{tmp_path}/model"
         rows = baseline.train_baseline(spark, data, model, str(tmp_path), baseline.Boosting(12))
@@ -108,13 +125,64 @@ class TestSequence:
         rows = [("A", at(hour), cycle(hour)) for hour in range(1500)]
         frame(spark, layout, rows).write.parquet(f"{tmp_path}/corrected")
         paths = f"{tmp_path}/corrected", f"{tmp_path}/model"
-        sequence.train_sequence(spark, *paths, str(tmp_path), WindowShape(history=48, forecast=6))
-        assert values(sequence.forecast_ahead(spark, *paths), "target_hour", "q50") == [
+        sequence.train_sequence(spark, *paths, str(tmp_path), Settings(history=48, forecast=6))
+        ahead = sequence.forecast_ahead(read_readings(spark, paths[0], CORRECTED), paths[1])
+        assert values(ahead, "target_hour", "q50") == [
             (at(hour), pytest.approx(cycle(hour), abs=1)) for hour in range(1500, 1506)
         ]
 
-    def test_every_station_gets_a_day_ahead(self, spark, rough_tables):
-        found = local(queries.forecast_next_day(spark, rough_tables))
+    def test_sliding_in_a_task_gives_the_published_windows(self, spark):
+        hours = np.sort(np.random.default_rng(0).choice(np.arange(700, 760), 30, replace=False))
+        shape = sequences.WindowShape(history=5, forecast=3, min_history=2)
+        layout = "station_id string, time_idx bigint, corrected double, is_training boolean"
+        steps = frame(spark, layout, [("A", hour, hour, True) for hour in hours.tolist()])
+        found = [
+            (origin, *(part[np.isfinite(part)].tolist() for part in parts))
+            for stretch in (0, 1, 2)
+            for origin, *parts in zip(*slide(hours, hours.astype(float), stretch, shape))
+        ]
+        published = sequences.training_windows(steps, shape)
+        assert found == values(published, "time_idx", "encoder_values", "decoder_values")
+
+    def test_windows_with_few_targets_teach_their_horizons(self, spark):
+        steps = spark.range(100 * 27).selectExpr(
+            "string(id DIV 27) AS station_id", "id % 27 AS time_idx", "double(id % 27) AS corrected"
+        )
+        model = sequence.SequenceModel.fit(steps, Settings())
+        assert model.windows == 300
+        assert np.any(model.weights, axis=0).tolist() == [True] * 3 + [False] * 21
+
+    def test_without_training_steps_each_history_gives_its_own_band(self, spark, tmp_path):
+        noise = np.random.default_rng(0).normal(50, 10, (17, 400))
+        rows = [(str(s), "X", at(hour), x) for (s, hour), x in np.ndenumerate(noise)]
+        folder = deliver(tmp_path, "readings", reading_rows(*rows))
+        found = local(queries.train_sequence_model(spark, folder, f"{tmp_path}/out"))
+        assert len(found) == 408
+        assert found["actual"].between(found["q02"], found["q98"]).mean() > 0.9
+        assert csv_rows(tmp_path / "out/reports/parameters.csv")[0]["training_windows"] == "0"
+
+    def test_the_tuned_model_beats_yesterday(self, spark, medium_tables, tmp_path):
+        found = local(queries.tune_sequence_model(spark, medium_tables, str(tmp_path)))
+        assert not found.duplicated(["station_id", "hour_start"]).any()
+        assert (np.diff(found[list(QUANTILES)], axis=1) >= 0).all()
+        shared = found.dropna()
+        assert 0.65 < shared["actual"].between(shared["q10"], shared["q90"]).mean() < 0.92
+        scores = {row["forecaster"]: row for row in csv_rows(tmp_path / "reports" / "metrics.csv")}
+        naive_error = mae(shared["actual"], shared["naive"])
+        assert float(scores["naive"]["crps"]) == pytest.approx(naive_error)
+        assert float(scores["model"]["crps"]) < 0.55 * naive_error
+        trials = csv_rows(tmp_path / "reports" / "trials.csv")
+        best = min(trials, key=lambda trial: float(trial["val_crps"]))
+        saved = sequence.SequenceModel.load(spark, f"{tmp_path}/model")
+        assert len(trials) == 10 and saved.settings.penalty == float(best["penalty"])
+
+    def test_every_station_gets_a_day_ahead_from_the_saved_model(
+        self, spark, rough_tables, tmp_path, monkeypatch
+    ):
+        first = queries.forecast_next_day(spark, rough_tables, str(tmp_path)).toArrow()
+        monkeypatch.delattr(sequence.SequenceModel, "fit")
+        assert_same(queries.forecast_next_day(spark, rough_tables, str(tmp_path)), first)
+        found = first.to_pandas()
         assert set(found.groupby("station_id").size()) == {24}
         assert np.isfinite(found[list(QUANTILES)]).all(axis=None)
 
@@ -196,15 +264,26 @@ class TestDiffusion:
             F.xxhash64("id").alias("seed"), F.randn(1).alias("given"), F.randn(2).alias("shared")
         )
         pair = (F.col("given") + 0.6 * F.col("shared") + 0.3 * F.randn(seed) for seed in (3, 4))
-        examples = rows.withColumns({"context": F.array("given"), "target": F.array(*pair)})
+        partly = (F.when(F.rand(seed) > 0.2, part) for seed, part in zip((50, 60), pair))
+        examples = rows.withColumns({"context": F.array("given"), "target": F.array(*partly)})
         model = Denoiser.fit(examples, context_size=1, target_size=2)
-        drawn = rows.withColumn("context", F.lit([1.0])).select(model.sample())
+        asked = rows.withColumns({"context": F.lit([1.0]), "target": F.lit([0.0, 0.0])})
+        drawn = asked.select(model.sample())
         draws = np.array([row[0] for row in drawn.collect()])
         np.testing.assert_allclose(draws.mean(axis=0), [1, 1], atol=0.08)
         np.testing.assert_allclose(np.cov(draws.T), [[0.45, 0.36], [0.36, 0.45]], atol=0.06)
 
+    def test_noise_is_normal_repeatable_and_never_reused(self):
+        stream = noises(np.arange(20_000), 25)
+        noise = np.stack([next(stream), next(stream)])
+        assert len(np.unique(noise)) == noise.size == 1_000_000
+        assert (noise.mean(), noise.std()) == pytest.approx((0, 1), abs=0.005)
+        assert np.array_equal(next(noises(np.array([77]), 25))[0], noise[0, 77])
+
     def test_bands_cover_the_held_out_hours(self, spark, medium_tables, tmp_path):
         paths = queries.sample_diffusion_forecasts(spark, medium_tables, str(tmp_path))
-        assert max(values(paths.groupBy("center", "issued_at", "path_no").count(), "count")) == 3
+        members = paths.where("path_no = 1").groupBy("center", "issued_at").count()
+        assert max(values(members, "count")) == 6
+        assert paths.select(F.hour("issued_at")).distinct().count() == 24
         bands = local(spark.read.parquet(f"{tmp_path}/reports/bands").dropna())
         assert 0.7 < bands["y"].between(bands["q10"], bands["q90"]).mean() < 0.9
