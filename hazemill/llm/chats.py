@@ -15,6 +15,7 @@ from hazemill.functions.values import first_that_holds
 from hazemill.llm.json_schema import conforms
 from hazemill.operators.joins import attach
 from hazemill.operators.series import with_row_number
+from hazemill.session import accept_repeated_json_keys
 from hazemill.sources.scratch import spool
 
 OK = "ok"
@@ -36,8 +37,10 @@ def link_calls(
     that applies of: bad_id (null, or used by different calls), unknown_tool, bad_json,
     bad_arguments, missing_dependency (unknown, or of a later turn), cycle (on or behind one),
     no_result, conflicting_results (the smallest is given) and ok. A result that answers no call
-    gets a row of status no_call. Repeated rows count once, and other columns are ignored.
+    gets a row of status no_call. Repeated rows count once, of a repeated JSON key the last value
+    counts, and other columns are ignored.
     """
+    accept_repeated_json_keys(calls.sparkSession)
     fields = ("conv_id", "turn", "call_id", "name", "arguments", "after")
     calls = spool(calls.select(*fields).distinct().withColumn("key", _key("call_id")))
     ids = calls.groupBy("key").agg(F.count("*").alias("uses"), F.min("turn").alias("issued"))

@@ -18,7 +18,7 @@ LINK_SUMMARY = "node long, links long, root long"
 
 
 def distinct_items(rows: DataFrame, *payload: str) -> DataFrame:
-    """One stored row per non-null ``digest``: ``node``, ``first_id``, ``copies`` and the payload."""
+    """One stored row per non-null ``digest``: ``node``, ``first_id``, ``copies``, payload."""
     items = (
         rows.where("digest IS NOT NULL")
         .groupBy("digest")
@@ -50,7 +50,7 @@ def summarize_links(
 
 
 def classify(rows: DataFrame, items: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Add ``n_links`` and ``class_id``, the smallest id reachable, to rows of ``id`` and ``digest``.
+    """Add ``n_links`` and ``class_id``, the least id reachable, to rows of ``id`` and ``digest``.
 
     ``summaries`` must cover each link between items once. Copies are linked to each other, and a
     row without a digest to nothing. Linked rows also get ``group``, a number for their class that

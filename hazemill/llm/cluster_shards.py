@@ -1,8 +1,8 @@
 """Cutting groups of vectors into overlapping shards of bounded size, by recursive k-means.
 
-A vector is at ``HOME`` in the shard of its nearest centers. It is a ``GUEST`` at the second nearest,
-where it is part of the graph too, and a ``VISITOR``, which only searches, wherever else it lies so
-close to the border that a near copy could be on the other side.
+A vector is at ``HOME`` in the shard of its nearest centers. It is a ``GUEST`` at the second
+nearest, where it is part of the graph too, and a ``VISITOR``, which only searches, wherever else it
+lies so close to the border that a near copy could be on the other side.
 """
 
 import math
@@ -60,7 +60,8 @@ def shard_vectors(rows: DataFrame, shard_rows: int, radius: float, spread: float
 def shard_sizes(rows: DataFrame) -> DataFrame:
     """Each shard's number of ``members``, and the number of ``tasks`` that all its rows need."""
     members = F.count_if(F.col("role") != VISITOR).alias("members")
-    return spool(rows.groupBy("shard").agg(members, F.ceil(F.count("*") / _TASK_ROWS).alias("tasks")))
+    tasks = F.ceil(F.count("*") / _TASK_ROWS).alias("tasks")
+    return spool(rows.groupBy("shard").agg(members, tasks))
 
 
 def in_tasks(rows: DataFrame, shared: DataFrame, sizes: DataFrame) -> PandasCogroupedOps:

@@ -120,7 +120,7 @@ def _adjacency(members: pa.Table, search: GraphSearch) -> pa.Table:
 
 
 def _search_shard(queries: pa.Table, members: pa.Table, threshold: float, beam: int) -> pa.Table:
-    """Link summaries for one shard. A pair counts at the home of the vector with the higher mark."""
+    """Link summaries for one shard. A pair counts at the home of its higher-marked vector."""
     nodes, copies, marks = (
         np.concatenate((members[name].to_numpy(), queries[name].to_numpy()))
         for name in ("node", "copies", "mark")

@@ -67,8 +67,9 @@ class Search:
 
     def _disagreement_odds(self) -> np.ndarray:
         size, agree = SIGNATURE_SIZE, self.threshold
-        odds = (math.comb(size, k) * (1 - agree) ** k * agree ** (size - k) for k in range(size + 1))
-        return np.fromiter(odds, float)
+        return np.array(
+            [math.comb(size, k) * (1 - agree) ** k * agree ** (size - k) for k in range(size + 1)]
+        )
 
 
 def similarity_classes(docs: DataFrame, search: Search = Search()) -> DataFrame:
@@ -135,7 +136,7 @@ def _signed(texts: DataFrame, search: Search) -> DataFrame:
 
 
 def _leaves(items: DataFrame, search: Search) -> DataFrame:
-    """``node`` and ``bucket`` for all leaves of several sets, with their ``sets`` and ``weight``."""
+    """``node`` and ``bucket`` for all leaves of several sets, with ``sets`` and ``weight``."""
     roots = F.explode(F.sequence(F.lit(1), F.lit(search.runs())))
     crowd = items.select("node", "shingles", "signature", roots.alias("bucket"))
     leaves = []
@@ -213,7 +214,7 @@ class _Tiles:
         self._earlier, self._bounds = batches.unpack_lists(batch["earlier"])
 
     def own_pairs(self, start: int, end: int, among: np.ndarray) -> np.ndarray:
-        """Narrow a matrix of the tile's pairs to those across its blocks that met in no leaf yet."""
+        """Narrow a matrix of pairs to those across the tile's blocks that met in no leaf yet."""
         pairs = np.triu(among & self._is_low[start:end, None] & self._is_high[None, start:end], 1)
         bounds = self._bounds[start : end + 1]
         if bounds[0] < bounds[-1] and pairs.any():

@@ -36,7 +36,7 @@ class Vocabulary:
 
     @classmethod
     def of(cls, weights: dict[bytes, float]) -> "Vocabulary":
-        """Pieces with positive weights. Missing single bytes are added, so any text has a spelling."""
+        """Weighted pieces. Missing single bytes are added, so any text has a spelling."""
         rarest = min(weights.values())
         weights = {bytes([byte]): rarest for byte in range(_STOP)} | weights
         root: dict = {}

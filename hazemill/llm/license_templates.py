@@ -79,7 +79,9 @@ _PARAGRAPHS = [
         )
         for n in (2, 3)
     ),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
+    Template(
+        "Unlicense", "This is free and unencumbered software released into the public domain."
+    ),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 ]
 

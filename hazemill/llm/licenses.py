@@ -74,7 +74,7 @@ def winnow(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def align(template: Sequence, words: Sequence, diagonal: int, band: int) -> list[tuple[int, int]]:
     """The matching positions in the best local alignment that keeps within a band.
 
-    Template position ``i`` may meet the words from ``i + diagonal - band`` to ``i + diagonal + band``.
+    Template position ``i`` may meet the words within ``band`` places of ``i + diagonal``.
     """
     # A cell holds its score and its matches so far, as a linked list.
     nothing = best = (0, None)

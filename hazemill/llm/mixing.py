@@ -61,7 +61,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def cyclic_weights(sizes: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
-    """A ``weight`` per ``source``: the cycle, repeated over the sources by code point, null last."""
+    """A ``weight`` per ``source``: the cycle repeats over sources by code point, null last."""
     sources = spool(sizes.select(F.isnull("source").alias("unnamed"), "source").distinct())
     numbered = with_row_number(sources, ["unnamed", "source"], "number")
     place = ((F.col("number") - 1) % len(cycle)).cast("int")
@@ -138,8 +138,9 @@ def _line_up(rows: DataFrame, seed: int) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(*order)
         return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - value
 
-    lanes = rows.groupBy("stream", "lane").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
-    lanes = lanes.select(
+    sums = F.count("*").alias("n"), F.sum("size").alias("words")
+    totals = rows.groupBy("stream", "lane").agg(*sums)
+    lanes = totals.select(
         "stream",
         "lane",
         before(F.col("n"), ["stream"], "lane").alias("lane_rank"),
@@ -154,7 +155,7 @@ def _line_up(rows: DataFrame, seed: int) -> DataFrame:
 
 
 def _uses(documents: DataFrame) -> DataFrame:
-    """Every use of a document with its ``start`` in the stream: whole passes, then a part of one."""
+    """Every use of a document with its ``start`` in the stream: whole passes, then a part."""
     goal = F.round("target").cast("long")
     rows = documents.where("size > 0").withColumns(
         {"passes": F.floor(goal / F.col("source_size")), "goal": goal}

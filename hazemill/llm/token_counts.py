@@ -103,7 +103,7 @@ def apply_edit_log(counted: DataFrame, log: DataFrame, tokenizer: BytePairs) ->
 
 
 class SegmentTree:
-    """Sums of characters (row 0) and tokens (row 1); node ``i`` sums nodes ``2i`` and ``2i + 1``."""
+    """Sums of characters (row 0) and tokens (row 1); node i sums nodes 2i and 2i + 1."""
 
     def __init__(self, sums: np.ndarray):
         self.sums = sums

@@ -16,10 +16,8 @@ from hazemill.session import ship_functions_with_tasks
 _PRIOR_PIECES = 100.0
 
 
-def partial_word_counts(
-    texts: DataFrame, split: Callable[[pa.Array], batches.Words]
-) -> DataFrame:
-    """``group``, ``word`` and ``count`` per slice of rows of ``group`` and ``text``, to be summed."""
+def partial_word_counts(texts: DataFrame, split: Callable[[pa.Array], batches.Words]) -> DataFrame:
+    """Partial sums of ``count`` by ``group`` and ``word``, from rows of ``group`` and ``text``."""
     ship_functions_with_tasks()
 
     def count(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,9 +31,7 @@ def partial_word_counts(
     return texts.select("group", "text").mapInArrow(count, "group int, word string, count long")
 
 
-def piece_counts(
-    words: DataFrame, vocabulary: Vocabulary, groups: int, passes: int
-) -> np.ndarray:
+def piece_counts(words: DataFrame, vocabulary: Vocabulary, groups: int, passes: int) -> np.ndarray:
     """Expected uses of each piece (rows) in each group (columns), by expectation maximization.
 
     ``words`` holds ``group``, ``word`` and ``count``, and is read once per pass. The first pass

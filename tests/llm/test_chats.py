@@ -10,7 +10,7 @@ from hazemill.llm.json_schema import conforms
 from tests.llm.corpora import in_order, with_clashes
 
 TURNS = "conv_id long, turn long, role string, text string"
-CALLS = "conv_id long, turn long, call_id string, name string, arguments string, after array<string>"
+CALLS = "conv_id long, turn int, call_id string, name string, arguments string, after array<string>"
 RESULTS = "conv_id long, call_id string, content string"
 
 SCHEMA = {
@@ -81,10 +81,11 @@ def test_a_transcript_is_canonical_and_in_dependency_order(spark):
     (row,) = chats.transcripts(table(spark, turns, TURNS), linked(spark, calls, results)).collect()
     parsed = json.loads(row.json)
     assert row.json == json.dumps(parsed, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-    said = [m["tool_calls"][0]["id"] if "tool_calls" in m else m["content"] for m in parsed["messages"]]
+    messages = parsed["messages"]
+    said = [m["tool_calls"][0]["id"] if "tool_calls" in m else m["content"] for m in messages]
     steps = [text for key in "dcba" for text in (key, f"result {key}")]
     assert said == [None, "early", "result early", 'say "hi"\n', *steps, "thanks"]
-    arguments = parsed["messages"][4]["tool_calls"][0]["function"]["arguments"]
+    arguments = messages[4]["tool_calls"][0]["function"]["arguments"]
     assert arguments == '{"a":{"b":"é","y":[2]},"z":1}'
     assert (row.n_messages, row.n_calls, row.problems) == (13, 5, [])
 

@@ -18,7 +18,7 @@ def table(spark, rows):
 
 
 def cloud():
-    """Scattered vectors, partners near the threshold, a dense clump, and scaled and exact copies."""
+    """Scattered vectors, partners near the threshold, a dense clump, scaled and exact copies."""
     random = np.random.default_rng(0)
     scattered = random.normal(size=(900, 24))
     partners = scattered[:300] + 0.19 * random.normal(size=(300, 24))
@@ -36,7 +36,8 @@ def cloud():
 def test_recall_is_high_and_no_link_is_false(spark, shard_rows):
     rows, expected = cloud()
     found = near_copies(table(spark, rows), GraphSearch(shard_rows=shard_rows))
-    ours, truth = (np.array(sorted(r)) for r in (found.vectors.select(*COLUMNS).collect(), expected))
+    ours = np.array(sorted(found.vectors.select(*COLUMNS).collect()))
+    truth = np.array(sorted(expected))
     assert np.all(ours[:, 1] <= truth[:, 1])
     assert ours[:, 1].sum() >= 0.98 * truth[:, 1].sum()
     assert np.mean((ours[:, 2] == truth[:, 2])[truth[:, 1] == 1]) >= 0.97

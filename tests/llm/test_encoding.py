@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hazemill.llm import encoding, token_counts
 from hazemill.llm.byte_pairs import BytePairs
 from hazemill.llm.tables import tokenizer_file
-from tests.llm.corpora import documents, in_order, odd_rows, prose
+from tests.llm.corpora import documents, in_order, odd_rows
 
 # Fragments at which the pre-tokenizer's rules and the merges change.
 TRICKY = [

@@ -48,7 +48,7 @@ def test_the_prior_recovers_the_distribution_that_rates_were_drawn_from(spark):
     random = np.random.default_rng(0)
     sizes = random.integers(5, 60, 5000)
     failures = random.binomial(sizes, random.beta(2, 8, len(sizes)))
-    tallies = spark.createDataFrame(zip(sizes.tolist(), failures.tolist()), ["documents", "failures"])
+    tallies = spark.createDataFrame(np.column_stack((sizes, failures)), ["documents", "failures"])
     assert quality.fit_beta_prior(tallies) == pytest.approx((2, 8), rel=0.1)
 
 
