@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from hazemill.functions.clock import hour_start
 from hazemill.functions.stats import settled
 from hazemill.plans.alerts.rules import Thresholds, after_cooldown, with_previous_level
-from hazemill.plans.forecasts.served import latest_runs
+from hazemill.plans.forecasts.served import latest_runs, with_outcomes
 from hazemill.plans.hourly import by_station_hour, station_hours, station_timeline, with_hour_start
 from hazemill.schema import SENSOR_POLLUTANTS, TARGET
 
+_LEVELS = "array<struct<level: int, min_value: double>>"
+
 
 def replay_alerts(readings: DataFrame, thresholds: Thresholds) -> DataFrame:
     """An alert for each rise of a station's hourly pollutant level, outside the cooldown."""
@@ -65,3 +67,32 @@ def forecast_warnings(forecasts: DataFrame, thresholds: Thresholds) -> DataFrame
         )
         .withColumn("peak_level", thresholds.level(F.lit(TARGET), F.col("peak_q50")))
     )
+
+
+def warning_scores(forecasts: DataFrame, readings: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Per model and PM2.5 level, how the issues that warned met those in which it was reached."""
+    issues = (
+        with_outcomes(latest_runs(forecasts), readings)
+        .dropna(subset=["q50", "y"])
+        .groupBy("model", "stationid", "issued_at")
+        .agg(F.max("q50").alias("forecast"), F.max("y").alias("measured"))
+    )
+    levels = [
+        F.struct(F.lit(rule.level), F.lit(rule.min_value))
+        for rule in thresholds.rules
+        if rule.pollutant == TARGET
+    ]
+    warns, exceeds = (F.col(name) >= F.col("min_value") for name in ("forecast", "measured"))
+    hits, false_alarms = F.count_if(warns & exceeds), F.count_if(warns & ~exceeds)
+    return (
+        issues.select("*", F.inline(F.array(*levels).cast(_LEVELS)))
+        .groupBy("model", "level")
+        .agg(
+            hits.alias("hits"),
+            F.count_if(~warns & exceeds).alias("misses"),
+            false_alarms.alias("false_alarms"),
+            F.count_if(~warns & ~exceeds).alias("quiet"),
+            F.try_divide(hits, F.count_if(exceeds)).alias("detection_rate"),
+            F.try_divide(false_alarms, F.count_if(warns)).alias("false_alarm_ratio"),
+        )
+    )

@@ -28,3 +28,9 @@ def forecast_threshold_warnings(spark: SparkSession, folder: str) -> DataFrame:
     """A warning for each issued forecast that reaches a PM2.5 alert level."""
     forecasts, rules = read_tables(spark, folder, "served_forecasts", "alert_thresholds")
     return history.forecast_warnings(forecasts, Thresholds.of(rules))
+
+
+def verify_threshold_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """The hits, misses and false alarms of each deployed model's warnings, per alert level."""
+    *tables, rules = read_tables(spark, folder, "served_forecasts", "readings", "alert_thresholds")
+    return history.warning_scores(*tables, Thresholds.of(rules))

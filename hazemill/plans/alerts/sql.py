@@ -58,3 +58,19 @@ FORECAST_THRESHOLD_WARNINGS = f"""
            first(horizon ORDER BY q50 DESC, horizon) AS peak_horizon, max(level) AS peak_level
     FROM (SELECT *, {_level("'pm2_5'", "q50")} AS level FROM {LATEST_RUNS})
     WHERE level IS NOT NULL GROUP BY ALL"""
+
+VERIFY_THRESHOLD_WARNINGS = f"""
+    WITH issues AS (
+        SELECT model, level, bool_or(q50 >= min_value) AS warns,
+               bool_or(round(h.pm2_5, 6) >= min_value) AS exceeds
+        FROM {LATEST_RUNS} f JOIN {STATION_HOURS} h ON h.stationid = f.stationid
+            AND h.hour_start = date_trunc('hour', issued_at + to_hours(horizon))
+        JOIN alert_thresholds ON pollutant = 'pm2_5'
+        WHERE q50 IS NOT NULL GROUP BY model, level, f.stationid, issued_at)
+    SELECT model, level, count(*) FILTER (warns AND exceeds) AS hits,
+           count(*) FILTER (exceeds AND NOT warns) AS misses,
+           count(*) FILTER (warns AND NOT exceeds) AS false_alarms,
+           count(*) FILTER (NOT warns AND NOT exceeds) AS quiet,
+           hits / nullif(hits + misses, 0) AS detection_rate,
+           false_alarms / nullif(hits + false_alarms, 0) AS false_alarm_ratio
+    FROM issues GROUP BY model, level"""

@@ -9,8 +9,9 @@ from hazemill.operators.groups import Oversized, find_oversized
 from hazemill.operators.joins import attach
 from hazemill.operators.quantiles import exact_quantiles
 from hazemill.schema import CORRECTED, TARGET
-from hazemill.sources.scratch import pin, spool
-from hazemill.sources.sinks import write_csv, write_table
+from hazemill.sources import files
+from hazemill.sources.scratch import job_scratch, pin, spool
+from hazemill.sources.sinks import CSV_DIALECT, write_csv, write_table
 from hazemill.sources.tables import read_readings
 
 STATION = ["stationid"]
@@ -38,11 +39,11 @@ def daily_errors(rows: DataFrame, medians: DataFrame | None = None) -> DataFrame
     totals = rows.groupBy("stationid", *CITY_DAY).agg(
         F.count(TARGET).alias("n"), F.sum(TARGET).alias("total")
     )
+    totals = pin(totals)
     if medians is None:
-        totals = pin(totals)
         medians = city_medians(rows, find_oversized(totals, CITY_DAY, counted="n"))
     error_sum = F.col("total") - F.col("n") * F.col(MEDIAN)
-    joined = totals.join(medians.select(*CITY_DAY, MEDIAN), CITY_DAY, "left")
+    joined = attach(totals, pin(medians.select(*CITY_DAY, MEDIAN)), CITY_DAY)
     return joined.select("stationid", *CITY_DAY, "n", MEDIAN, error_sum.alias("error_sum"))
 
 
@@ -116,6 +117,7 @@ def corrected(readings: DataFrame, bias: DataFrame | None = None) -> DataFrame:
     return subtract_bias(joined)
 
 
+@job_scratch()
 def correct_table(
     spark: SparkSession, combined_path: str, corrected_path: str, bias_path: str
 ) -> DataFrame:
@@ -126,3 +128,11 @@ def correct_table(
     bias = pin(station_bias(readings))
     write_csv(bias, bias_path)
     return write_table(corrected(readings, bias), corrected_path)
+
+
+def read_bias(spark: SparkSession, bias_path: str) -> DataFrame:
+    """The bias table that the calibration job has published."""
+    files.require(spark, bias_path, "bias table")
+    layout = f"stationid string, n bigint, {BIAS} double"
+    stored = spark.read.options(**CSV_DIALECT).csv(bias_path, layout, header=True, multiLine=True)
+    return stored.fillna("", STATION)

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from hazemill.functions.clock import day_of, month_of
 from hazemill.functions.stats import settled
 from hazemill.functions.values import or_unknown
+from hazemill.operators.groups import find_oversized
 from hazemill.operators.joins import attach
 from hazemill.operators.series import whole, with_row_number
 from hazemill.plans.calibration.bias import CITY_DAY, MEDIAN, city_medians, daily_errors, keyed
 from hazemill.plans.calibration.outliers import BOX, with_fences
+from hazemill.plans.exploration import totals
 from hazemill.schema import TARGET
 from hazemill.sources.scratch import pin
 
@@ -17,25 +19,37 @@ from hazemill.sources.scratch import pin
 UNKNOWN_CITY = "Unknown"
 
 
-def calibration_errors(readings: DataFrame) -> DataFrame:
-    """The ``error`` of each reading that has a station; the other readings feed the medians."""
-    rows = readings.select(
-        "stationid",
-        or_unknown("city", UNKNOWN_CITY).alias("city"),
-        day_of("timestamp").alias("date"),
-        TARGET,
+def errors_and_ranking(
+    readings: DataFrame, subtotals: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The ``error`` of each reading that has a station, and the stations ranked by their mean one.
+
+    The readings without a station only feed the medians. ``subtotals`` must be by station, city and
+    date at least.
+    """
+    if subtotals is None:
+        subtotals = pin(totals.subtotals(readings, ["stationid", *CITY_DAY], [TARGET]))
+    city, has_station = or_unknown("city", UNKNOWN_CITY).alias("city"), F.isnotnull("stationid")
+    rows = readings.select("stationid", city, day_of("timestamp").alias("date"), TARGET)
+    days = subtotals.withColumn("city", city)
+    medians = pin(city_medians(rows, find_oversized(days, CITY_DAY, counted="_rows")).drop("n"))
+    errors = attach(rows.where(has_station), medians, CITY_DAY).select(
+        "stationid", (F.col(TARGET) - F.col(MEDIAN)).alias("error")
     )
-    medians = pin(city_medians(rows).drop("n"))
-    joined = attach(rows.where(F.isnotnull("stationid")), medians, CITY_DAY)
-    return joined.select("stationid", (F.col(TARGET) - F.col(MEDIAN)).alias("error"))
+    return errors, _ranking(attach(days.where(has_station), medians, CITY_DAY))
 
 
-def error_ranking(errors: DataFrame) -> DataFrame:
+def _ranking(days: DataFrame) -> DataFrame:
     """Each station's error count, mean and spread, ranked from the one that reads lowest."""
-    stats = errors.groupBy("stationid").agg(
-        F.count("error").alias("n"),
-        F.avg("error").alias("mean_error"),
-        F.stddev_samp("error").alias("std_error"),
+    n, error = F.col(f"_n_{TARGET}"), F.col("error")
+    days = days.withColumn("error", F.try_divide(f"_sum_{TARGET}", n) - F.col(MEDIAN))
+    means = days.groupBy("stationid").agg(F.try_divide(F.sum(n * error), F.sum(n)).alias("mean"))
+    squares = F.sum(n * (F.col("_variance") + (error - F.col("mean")) ** 2))
+    centered = days.select("stationid", n, error, "_variance").join(means, "stationid")
+    stats = centered.groupBy("stationid").agg(
+        F.sum(n).alias("n"),
+        F.max("mean").alias("mean_error"),
+        F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("std_error"),
     )
     order = {"_unmeasured": F.isnull("mean_error"), "_settled": settled("mean_error")}
     ranked = with_row_number(pin(stats.withColumns(order)), [*order, "stationid"], "error_rank")

@@ -11,6 +11,7 @@ from hazemill.plans.calibration import (
     diagnostics,
     incremental,
     outliers,
+    sensor_dataset,
     strategies,
 )
 from hazemill.plans.hourly import with_hour_start
@@ -18,7 +19,6 @@ from hazemill.schema import CORRECTED, LIVE_FROM, TARGET
 from hazemill.sources.scratch import new_folder, pin
 from hazemill.sources.sinks import write_csv, write_table
 from hazemill.sources.tables import read_table, read_tables, table_path
-from hazemill.sources.versioned import Load
 
 
 def apply_bias_corrections(
@@ -67,23 +67,24 @@ def refresh_bias_after_load(
     """Publish the bias as of a date, apply all later arrivals, and show how each station moved."""
     output = output or new_folder(spark, "bias-refresh")
     readings = read_table(spark, folder, "readings")
-    arrived = readings.where(F.col("loaded_on") >= since)
-    newest = arrived.agg(F.max(F.unix_date("loaded_on"))).first()[0] or 0
-    before = incremental.publish_bias(readings.where(F.col("loaded_on") < since), output)
-    after = incremental.refresh_bias(readings, arrived, output, Load("arrivals", newest))
+    is_new = F.col("loaded_on") >= since
+    history, arrived = readings.where(~is_new), readings.where(is_new)
+    before = incremental.publish_bias(history, output)
+    load = incremental.load_of(history, arrived)
+    after = incremental.refresh_bias(readings, arrived, output, load)
     return incremental.bias_movement(before, after, arrived)
 
 
 def calibration_error_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Stations ranked by their mean error against the city median, with count and spread."""
-    errors = diagnostics.calibration_errors(read_table(spark, folder, "readings"))
-    return diagnostics.error_ranking(errors)
+    _, ranking = diagnostics.errors_and_ranking(read_table(spark, folder, "readings"))
+    return ranking
 
 
 def calibration_error_boxes(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot figures of the errors of the five stations that read lowest."""
-    errors = diagnostics.calibration_errors(read_table(spark, folder, "readings"))
-    return diagnostics.error_boxes(errors, diagnostics.error_ranking(errors))
+    errors, ranking = diagnostics.errors_and_ranking(read_table(spark, folder, "readings"))
+    return diagnostics.error_boxes(errors, ranking)
 
 
 def monthly_bias_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,6 +120,16 @@ def colocation_linear_calibration(
     return write_table(lines, output or new_folder(spark, "sensor-lines"))
 
 
+def prepare_sensor_dataset(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Publish both device feeds as one calibrated hourly PM2.5 table with the city's weather."""
+    feeds = read_tables(spark, folder, "sensor_feed", "mqtt_messages", "sensors", "unit_factors")
+    lookups = read_tables(spark, folder, "sensors", "readings", "weather_obs")
+    hours, output = sensor_dataset.merged_hours(*feeds), output or new_folder(spark, "sensor-hours")
+    return sensor_dataset.publish_dataset(hours, *lookups, output)
+
+
 def _paired_hours(spark: SparkSession, folder: str) -> DataFrame:
     tables = read_tables(spark, folder, "sensor_feed", "sensors", "readings")
     return colocation.paired_hours(*tables)

@@ -1,5 +1,6 @@
 """The results of the calibration queries, stated in DuckDB SQL."""
 
+from hazemill.plans.ingest.sql import VALIDATED_MESSAGES
 from hazemill.plans.sql import (
     ERROR_METRICS,
     FEED,
@@ -8,9 +9,12 @@ from hazemill.plans.sql import (
     STATION_HOURS,
     bias_of,
     corrected,
+    each,
     keyed,
     with_error,
+    with_weather,
 )
+from hazemill.schema import WEATHER_COVARIATES
 
 APPLY_BIAS_CORRECTIONS = f"""
     SELECT reading_id, timestamp, date, stationid, city, pm2_5, mean_bias_pm25, pm2_5_corrected
@@ -136,3 +140,31 @@ COLOCATION_LINEAR_CALIBRATION = f"""
            sqrt(avg(difference ** 2)) AS raw_rmse, slope, intercept,
            sqrt(avg((reference_pm25 - intercept - slope * sensor_pm25) ** 2)) AS fitted_rmse
     FROM pairs LEFT JOIN lines USING (sensor_id) GROUP BY ALL HAVING count(*) >= 24"""
+
+_LINE = """if({0} IS NOT NULL AND count(x) OVER {0}_rows >= 24
+              AND max(x) OVER {0}_rows - min(x) OVER {0}_rows > 1e-6,
+              regr_intercept(reference_pm25, x) OVER {0}_rows
+                  + regr_slope(reference_pm25, x) OVER {0}_rows * raw_pm25, NULL) AS by_{0}"""
+
+_CALIBRATED_HOURS = f"""(
+    WITH merged AS (
+        SELECT sensor_id, date_trunc('hour', measured_at) AS hour_start, count(*) AS n,
+               avg(pm2_5) AS raw_pm25
+        FROM (SELECT sensor_id, measured_at, pm2_5 FROM {FEED} UNION ALL
+              SELECT sensor_id, measured_at, pm2_5 FROM ({VALIDATED_MESSAGES}))
+        WHERE sensor_id IS NOT NULL AND measured_at IS NOT NULL AND pm2_5 IS NOT NULL GROUP BY ALL),
+    paired AS (
+        SELECT m.*, city, model, h.pm2_5 AS reference_pm25,
+               if(h.pm2_5 IS NULL, NULL, raw_pm25) AS x
+        FROM merged m LEFT JOIN sensors USING (sensor_id)
+        LEFT JOIN {STATION_HOURS} h USING (stationid, hour_start))
+    SELECT sensor_id, hour_start, city, n, raw_pm25, reference_pm25,
+           CASE WHEN by_sensor_id IS NOT NULL THEN 'sensor'
+                WHEN by_model IS NOT NULL THEN 'model' ELSE 'none' END AS basis,
+           coalesce(by_sensor_id, by_model, raw_pm25) AS calibrated_pm25
+    FROM (SELECT *, {each(_LINE, ("sensor_id", "model"))} FROM paired
+          WINDOW sensor_id_rows AS (PARTITION BY sensor_id), model_rows AS (PARTITION BY model)))"""
+
+PREPARE_SENSOR_DATASET = with_weather(
+    _CALIBRATED_HOURS, "hour_start", "sensor_id, hour_start", WEATHER_COVARIATES
+)

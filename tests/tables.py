@@ -81,6 +81,10 @@ def roughen(folder: str, target: Path) -> str:
     random = np.random.default_rng(7)
     for name in TABLES:
         table = stored(folder, name)
+        if name == "readings":
+            stuck = reading_rows(*(("stuck", "Still", at(hour), 33.3) for hour in range(20)))
+            added = [row | {"reading_id": -1 - row["reading_id"]} for row in stuck]
+            table = pa.concat_tables([table, arrow(name, added).cast(table.schema)])
         if name in _ROUGHENED:
             columns = [_damaged(name, field, table[field.name], random) for field in table.schema]
             table = pa.table(columns, table.column_names)

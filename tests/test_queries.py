@@ -30,11 +30,29 @@ SPLIT_WHEN_LARGE = (
 )
 
 
+@pytest.fixture
+def explain_stored_plans(spark, monkeypatch):
+    """Print the plan of everything that a query writes or pins on the way to its result."""
+    frames = type(spark.range(0))
+
+    def explained(action):
+        def run(rows, *arguments):
+            rows.explain()
+            return action(rows, *arguments)
+
+        return run
+
+    monkeypatch.setattr(frames, "checkpoint", explained(frames.checkpoint))
+    monkeypatch.setattr(frames, "write", property(explained(frames.write.fget)))
+
+
+@pytest.mark.usefixtures("explain_stored_plans")
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql_without_pairing_whole_tables(spark, rough_tables, capsys, name):
     query, sql = STATED[name]
-    result = query(spark, rough_tables)
-    assert_same(result, run_sql(sql, rough_tables))
+    result, expected = query(spark, rough_tables), run_sql(sql, rough_tables)
+    assert expected.num_rows > 0
+    assert_same(result, expected)
     result.explain()
     plan = capsys.readouterr().out
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
