@@ -5,6 +5,7 @@ its spellings. The forward recursion computes that sum position by position, in
 words at once. No piece crosses a blank, so a text's probability is the product over its words.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from hazemill.llm import batches
 # This byte never occurs in UTF-8, so it ends every word and is part of no piece.
 _STOP = 0xFF
 _LATTICE_BYTES = 2**17
+# With fewer sums per step than this, as in one very long word, a plain loop beats array calls.
+_MIN_STEP_SUMS = 16
 
 
 @dataclass(frozen=True)
@@ -155,9 +158,24 @@ class _Lattice:
     ) -> np.ndarray:
         sums = np.full((len(self.word_at), *log_weights.shape[1:]), -np.inf)
         sums[origins] = 0.0
+        if len(sources) * log_weights[0].size < _MIN_STEP_SUMS * len(steps):
+            order = batches.ranges(steps[:, 0], steps[:, 1] - steps[:, 0])
+            for own, weights in zip(np.atleast_2d(sums.T), np.atleast_2d(log_weights.T)):
+                _add_one_by_one(own, sources[order], targets[order], weights[self.pieces[order]])
+            return sums
         for start, end in steps:
             reached = targets[start:end]
             arriving = sums.take(sources[start:end], 0)
             arriving += log_weights.take(self.pieces[start:end], 0)
             sums[reached] = np.logaddexp(sums.take(reached, 0), arriving, out=arriving)
         return sums
+
+
+def _add_one_by_one(
+    sums: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray
+) -> None:
+    cells = memoryview(sums)
+    for source, target, weight in zip(*map(memoryview, (sources, targets, weights))):
+        arriving, present = cells[source] + weight, cells[target]
+        high, low = (arriving, present) if arriving > present else (present, arriving)
+        cells[target] = high + math.log1p(math.exp(low - high))

@@ -34,10 +34,11 @@ def marginal(word, weights):
     return sum(weights[own].prod() for own in spellings(b" " + word.encode()))
 
 
-def test_forward_and_backward_equal_listing_all_spellings():
-    words, counts = ["a", "abab", "bababab", "éa"], np.array([3, 1, 2, 5])
+@pytest.mark.parametrize("repeats", [1, 40], ids=["one by one", "vectorized"])
+def test_forward_and_backward_equal_listing_all_spellings(repeats):
+    words, counts = ["a", "abab", "bababab", "éa"] * repeats, np.array([3, 1, 2, 5] * repeats)
     given, weights = pa.array(words), np.log(TOY.prior)
-    found = lattice.log_marginals(TOY, weights[:, None], given)[:, 0]
+    found = lattice.log_marginals(TOY, np.column_stack((2 * weights, weights)), given)[:, 1]
     assert found == pytest.approx([math.log(marginal(word, TOY.prior)) for word in words])
     expected = np.zeros(len(weights))
     for word, count in zip(words, counts):
