@@ -103,7 +103,10 @@ def _centers(sample: pa.Table, shard_rows: int) -> pa.Table:
     for _ in range(_LLOYD_PASSES):
         nearest = _squared_distances(points, centers).argmin(axis=1)
         for center in np.unique(nearest):
-            centers[center] = points[nearest == center].mean(axis=0)
+            # Centers stay on the sphere; one near the origin would attract nearly all vectors.
+            total = points[nearest == center].sum(axis=0)
+            if length := np.linalg.norm(total):
+                centers[center] = total / length
     children = np.arange(len(centers), dtype=np.int32)
     return pa.table(
         {"shard": sample["shard"][: len(centers)], "child": children, "vector": list(centers)}
