@@ -18,7 +18,8 @@ from hazemill.llm.tables import (
     read_corpus_table,
     tokenizer_file,
 )
-from hazemill.sources.scratch import spool
+from hazemill.sources.scratch import job_scratch, new_folder
+from hazemill.sources.sinks import write_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,6 +71,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = spool(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with job_scratch():
+            docs = write_table(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs

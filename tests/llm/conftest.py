@@ -1,5 +1,7 @@
 """The tokenizers that the corpus tests share."""
 
+import os
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -8,6 +10,12 @@ from hazemill.llm.lattice import Vocabulary
 from hazemill.llm.tables import BYTE_PAIR_FILE, PIECE_FILE, tokenizer_file
 
 
+@pytest.fixture(scope="session", autouse=True)
+def tokenizer_folder() -> None:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("Set TOKENIZER_DIR to the folder of the tokenizer files")
+
+
 @pytest.fixture(scope="session")
 def byte_pairs() -> BytePairs:
     return BytePairs(tokenizer_file(BYTE_PAIR_FILE))
