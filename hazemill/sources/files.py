@@ -79,21 +79,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed when the process ends."""
-    system, location = _locate(spark, folder)
-    if system.exists(location):
-        raise FileExistsError(f"{folder} is in use")
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-
-
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the caller itself has named and made in this run."""
     system, location = _locate(spark, folder)
     system.delete(location, True)
 
 
+def remove_own_at_exit(spark: SparkSession, folder: str) -> None:
+    """``remove_own``, put off until the process ends."""
+    system, location = _locate(spark, folder)
+    system.deleteOnExit(location)
+
+
 def publish_copy(spark: SparkSession, path: str, folder: str, name: str) -> None:
     """Copy a file or folder into a folder so that Spark's readers see all of it or nothing."""
     draft = f"{folder}/_{uuid.uuid4().hex}"

@@ -1,6 +1,7 @@
 """Intermediate results, kept in the shared folder so that they outlive any executor.
 
-Nothing here lasts. What a job spools is removed when the job ends, and the rest with the process.
+Nothing here is meant to last. What a job spools is removed when the job ends, other folders with
+the process, and pinned rows by Spark's cleaner.
 """
 
 import tempfile
@@ -28,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get(_SHARED_FOLDER, None)
         if folder is None and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {_SHARED_FOLDER} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="hazemill-"))
+        context.setCheckpointDir(folder or _temporary_folder(spark))
     return context.getCheckpointDir()
 
 
@@ -71,10 +72,17 @@ def spool(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _temporary_folder(spark: SparkSession) -> str:
+    folder = tempfile.mkdtemp(prefix="hazemill-")
+    files.remove_own_at_exit(spark, folder)
+    return folder
+
+
 @cache
 def _process_folder(spark: SparkSession, shared: str) -> str:
     folder = _unused(shared, "scratch")
-    files.make_temporary_folder(spark, folder)
+    files.make_folder(spark, folder)
+    files.remove_own_at_exit(spark, folder)
     return folder
 
 
