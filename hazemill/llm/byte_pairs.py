@@ -16,17 +16,24 @@ from hazemill.llm import batches
 _BLANK_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _STARTS_WORD = np.array([byte > 0x20 and byte not in _BLANK_LEADS for byte in range(256)])
 
+# Cutting these off a word leaves far fewer distinct chunks to encode.
+_STOPS = ".,;:!?\n"
+_IS_STOP = np.array([chr(byte) in _STOPS for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
 _CHUNKS_PER_CALL = 10_000
 
 
 def chunk_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Cut concatenated texts at their ``bounds`` and before each blank that starts a word.
+    """Cut concatenated texts at their ``bounds``, before a word's blank and after its last letter.
 
-    A pre-token starts at such a blank whatever surrounds it, so chunks encode independently.
+    A pre-token starts at these places whatever surrounds them, so chunks encode independently.
     """
     blanks = np.flatnonzero(data[:-1] == 0x20)
+    ends = np.flatnonzero(_IS_STOP.take(data[1:]))
     cuts = np.zeros(len(data) + 1, bool)
     cuts[blanks[_STARTS_WORD[data[blanks + 1]]]] = True
+    cuts[ends[_IS_LETTER[data[ends]]] + 1] = True
     cuts[bounds] = True
     return np.flatnonzero(cuts)
 
@@ -48,7 +55,7 @@ class BytePairs:
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
             and not any(
-                " " in token["content"] or token["lstrip"] or token["rstrip"]
+                set(token["content"]) & {" ", *_STOPS} or token["lstrip"] or token["rstrip"]
                 for token in parts["added_tokens"]
             )
         )

@@ -22,7 +22,7 @@ from hazemill.session import ship_functions_with_tasks
 from hazemill.sources.scratch import spool
 
 _LEAF_WORDS = 16
-# A leaf boundary depends on the blank after it and on the character after that.
+# A leaf boundary depends on the character before it and on the two after it.
 _CONTEXT_CHARS = 2
 
 _TREE_COLUMNS = {"char_sums": "array<int>", "token_sums": "array<int>", "n_tokens": "long"}

@@ -16,7 +16,7 @@ from tests.llm.corpora import documents, in_order, odd_rows
 
 # Fragments at which the pre-tokenizer's rules and the merges change.
 TRICKY = [
-    *("a", "the", "ing", "0", "'", "'ll", "s", "!", "-", "=", "<|endoftext|>", "<|"),
+    *("a", "the", "ing", "0", "'", "'ll", "s", "!", ".", ",", "-", "=", "<|endoftext|>", "<|"),
     *(" ", " ", "  ", "\n", "\t", " ", " ", "é", "日", "\U0001f600"),
 ]
 RUNS = st.tuples(st.sampled_from(TRICKY), st.sampled_from([1, 1, 1, 2, 7, 301]))
