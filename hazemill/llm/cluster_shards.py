@@ -78,8 +78,9 @@ def in_tasks(rows: DataFrame, shared: DataFrame, sizes: DataFrame) -> PandasCogr
 
 
 def matrix_of(table: pa.Table) -> np.ndarray:
-    """The equally long ``vector`` of each row."""
-    return table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+    """The equally long ``vector`` of each row, which travels in its own type, in doubles."""
+    values = table["vector"].combine_chunks().flatten().to_numpy()
+    return values.astype(np.float64).reshape(len(table), -1)
 
 
 def units_of(table: pa.Table) -> np.ndarray:

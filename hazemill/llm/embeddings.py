@@ -62,7 +62,7 @@ def near_copies(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> N
     give no rows.
     """
     ship_functions_with_tasks()
-    vector = F.col("embedding").cast("array<double>")
+    vector = F.col("embedding")
     usable = (
         F.col("label").isNotNull()
         & F.forall(vector, lambda value: finite(value).isNotNull())
