@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 4 * 2**20
+
 _MEMO_BYTES = 32 * 2**20
 
 
@@ -70,18 +71,20 @@ def pack_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-def slices(bounds: np.ndarray, limit: int = _SLICE_BYTES) -> list[slice]:
+def slices(bounds: np.ndarray, limit: int = SLICE_BYTES) -> list[slice]:
     """Group consecutive runs so that a group exceeds ``limit`` elements by one run at most."""
     return [slice(*pair) for pair in pairwise(run_bounds(bounds[:-1] // limit).tolist())]
 
 
 def text_slices(
-    batches: Iterable[pa.RecordBatch], limit: int = _SLICE_BYTES
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The batches cut between rows into slices of about ``limit`` bytes of ``text``."""
     for batch in batches:
         for part in slices(unpack_bytes(batch["text"])[1], limit):
             yield batch[part]
+    # The worker lives on after its task, and would otherwise keep all that it ever used.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(

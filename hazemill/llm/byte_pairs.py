@@ -21,7 +21,7 @@ _STOPS = ".,;:!?\n"
 _IS_STOP = np.array([chr(byte) in _STOPS for byte in range(256)])
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
-_CHUNKS_PER_CALL = 10_000
+_CHUNKS_PER_CALL = 2000
 
 
 def chunk_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ from hazemill.llm import batches, classes, cluster_shards
 from hazemill.llm.cluster_shards import HOME, VISITOR, units_of
 from hazemill.llm.columns import content_digest
 from hazemill.llm.flat_graph import FlatGraph, paired_dots, robust_neighbors
-from hazemill.session import ship_functions_with_tasks
+from hazemill.llm.tasks import prepare_python_tasks
 from hazemill.sources.scratch import spool
 
 _QUERIES_PER_STEP = 256
@@ -61,7 +61,7 @@ def near_copies(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> N
     like all copies, link to each other and keep their rows. Other columns are ignored, and no rows
     give no rows.
     """
-    ship_functions_with_tasks()
+    prepare_python_tasks(embeddings.sparkSession)
     vector = F.col("embedding")
     usable = (
         F.col("label").isNotNull()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hazemill.llm import batches
 from hazemill.llm.byte_pairs import BytePairs
 from hazemill.llm.columns import content_digest, layout_after, or_empty
-from hazemill.session import ship_functions_with_tasks
+from hazemill.llm.tasks import prepare_python_tasks
 
 # So many tokens must agree at each end of a window: more than any rule of the pre-tokenizer or any
 # special token spans. Within a pre-token, one agreeing token already proves the merges right.
@@ -30,7 +30,7 @@ def encode(docs: DataFrame, tokenizer: BytePairs, part_chars: int = 2**16) -> Da
     Other columns are ignored, and no rows give no rows. Only texts of over ``part_chars``
     characters are shuffled, and the ids do not depend on that number.
     """
-    ship_functions_with_tasks()
+    prepare_python_tasks(docs.sparkSession)
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     is_long = F.length("text") > part_chars
 
@@ -61,7 +61,7 @@ def decode(rows: DataFrame, tokenizer: BytePairs) -> DataFrame:
     A null list gives the empty text, null and unknown ids are skipped, and broken UTF-8 becomes
     U+FFFD. An earlier column ``text`` is replaced; all others are kept.
     """
-    ship_functions_with_tasks()
+    prepare_python_tasks(rows.sparkSession)
     rows = rows.drop("text")
 
     def decode_batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

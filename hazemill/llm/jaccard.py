@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from hazemill.llm import batches, classes, shingles
 from hazemill.llm.columns import WORD, content_digest, layout_after
 from hazemill.llm.shingles import SIGNATURE_SIZE
+from hazemill.llm.tasks import prepare_python_tasks
 from hazemill.operators.groups import first_per_key
 from hazemill.operators.joins import attach
-from hazemill.session import ship_functions_with_tasks
 from hazemill.sources.scratch import spool
 
 _BRANCHES = 2
@@ -82,7 +82,7 @@ def similarity_classes(docs: DataFrame, search: Search = Search()) -> DataFrame:
     keep their rows. Null ids never name a class that has another id. Other columns are ignored,
     and no rows give no rows.
     """
-    ship_functions_with_tasks()
+    prepare_python_tasks(docs.sparkSession)
     texts = docs.select(F.col("doc_id").alias("id"), _digest().alias("digest"), "text")
     signed = spool(_signed(texts, search))
     items = classes.distinct_items(signed, "shingles", "signature", "sketch")

@@ -10,13 +10,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemill.functions.values import as_column
 from hazemill.llm import batches, unigrams
 from hazemill.llm.lattice import Vocabulary, log_marginals
-from hazemill.session import ship_functions_with_tasks
+from hazemill.llm.tasks import prepare_python_tasks
 from hazemill.sources.scratch import spool
 
 UNDETERMINED = "und"
@@ -38,7 +38,7 @@ class LanguageModel:
         Languages are equally likely beforehand, and a tie goes to the first by name. A text that is
         null or has no letter is ``und`` with score 0, as is every text if nothing was learned.
         """
-        ship_functions_with_tasks()
+        prepare_python_tasks(SparkSession.active())
 
         @F.arrow_udf("lang string, score double")
         def guess(found: Iterator[pa.Array]) -> Iterator[pa.Array]:

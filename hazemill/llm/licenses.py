@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from hazemill.llm import batches
 from hazemill.llm.columns import layout_after
 from hazemill.llm.license_templates import TEMPLATES, Template
-from hazemill.session import ship_functions_with_tasks
+from hazemill.llm.tasks import prepare_python_tasks
 
 # A k-gram fills one machine word; the window is a power of two.
 _GRAM, _WINDOW = 8, 8
@@ -46,7 +46,7 @@ def scan_licenses(
     the earlier template. Null and empty texts have no matches. Repeated rows and null ids each keep
     their row, other columns are ignored, and no rows give no rows.
     """
-    ship_functions_with_tasks()
+    prepare_python_tasks(docs.sparkSession)
     index, texts = _Index(templates, min_coverage), docs.select("doc_id", "text")
     layout = layout_after(texts, "text", {"matches": _MATCHES})
     kind = to_arrow_type(layout["matches"].dataType)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from hazemill.llm import batches
 from hazemill.llm.byte_pairs import BytePairs, chunk_bounds
 from hazemill.llm.columns import or_empty
+from hazemill.llm.tasks import prepare_python_tasks
 from hazemill.operators.joins import attach
-from hazemill.session import ship_functions_with_tasks
 from hazemill.sources.scratch import spool
 
 _LEAF_WORDS = 16
@@ -35,7 +35,7 @@ def count_tokens(docs: DataFrame, tokenizer: BytePairs) -> DataFrame:
     A null text is the empty text and has no tokens. Texts of any length are counted whole. Repeated
     rows and null ids each keep their row, other columns are ignored, and no rows give no rows.
     """
-    ship_functions_with_tasks()
+    prepare_python_tasks(docs.sparkSession)
 
     def build(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.text_slices(found):
@@ -62,7 +62,7 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer: BytePairs) -> Data
     order, each to the text that the previous one left. A range is cut to the text's ends. A null
     length or replacement is empty, and a null array, edit or start changes nothing.
     """
-    ship_functions_with_tasks()
+    prepare_python_tasks(counted.sparkSession)
 
     def edit(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.text_slices(found):

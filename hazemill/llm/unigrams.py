@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hazemill.llm import batches
 from hazemill.llm.lattice import Vocabulary, expected_counts
-from hazemill.session import ship_functions_with_tasks
+from hazemill.llm.tasks import prepare_python_tasks
 
 # The vocabulary's own probabilities count for so many pieces, which keeps unseen ones possible.
 _PRIOR_PIECES = 100.0
@@ -18,7 +18,7 @@ _PRIOR_PIECES = 100.0
 
 def partial_word_counts(texts: DataFrame, split: Callable[[pa.Array], batches.Words]) -> DataFrame:
     """Partial sums of ``count`` by ``group`` and ``word``, from rows of ``group`` and ``text``."""
-    ship_functions_with_tasks()
+    prepare_python_tasks(texts.sparkSession)
 
     def count(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
@@ -37,7 +37,7 @@ def piece_counts(words: DataFrame, vocabulary: Vocabulary, groups: int, passes:
     ``words`` holds ``group``, ``word`` and ``count``, and is read once per pass. The first pass
     weighs spellings by the vocabulary's own scores. The vocabulary itself never changes.
     """
-    ship_functions_with_tasks()
+    prepare_python_tasks(words.sparkSession)
     counts = np.zeros((len(vocabulary.pieces), groups))
     for _ in range(passes):
         counts = _expectation(words, vocabulary, log_probabilities(vocabulary, counts))
