@@ -8,13 +8,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazemill.sources import files
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_PROCESS_FOLDER = f"scratch-{uuid.uuid4().hex}"
 # A property of the running thread, which the threads that it starts inherit.
 _JOB_FOLDER = "hazemill.jobFolder"
 
@@ -35,7 +35,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for files that are needed until the process ends."""
-    return _unused(_process_folder(spark, shared_folder(spark)), purpose)
+    parent = f"{shared_folder(spark)}/{_PROCESS_FOLDER}"
+    if not files.exists(spark, parent):
+        files.make_folder(spark, parent)
+        files.remove_own_at_exit(spark, parent)
+    return _unused(parent, purpose)
 
 
 @contextmanager
@@ -78,13 +82,5 @@ def _temporary_folder(spark: SparkSession) -> str:
     return folder
 
 
-@cache
-def _process_folder(spark: SparkSession, shared: str) -> str:
-    folder = _unused(shared, "scratch")
-    files.make_folder(spark, folder)
-    files.remove_own_at_exit(spark, folder)
-    return folder
-
-
 def _unused(parent: str, purpose: str) -> str:
     return f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -1,13 +1,20 @@
-"""Column expressions, on the values at their edges."""
+"""Column expressions, on the values at their edges, and code that travels with tasks."""
 
 import math
+import subprocess
+import sys
 from datetime import datetime
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from hazemill.functions import clock, geo, stats
 from hazemill.functions.values import clipped, compressed, expanded, parse_number
+from hazemill.models import denoising, window_regression
+from hazemill.operators import graphs
+from hazemill.session import ship_functions_with_tasks
+from hazemill.sources import scratch
 from tests.tables import at, frame
 
 
@@ -84,3 +91,10 @@ def test_distance_crosses_the_date_line(spark):
     degree = math.pi * geo.EARTH_RADIUS_KM / 180
     found = evaluate(spark, "double", [-179.5, -0.5], from_the_east)
     assert found == pytest.approx([degree, 180 * degree])
+
+
+def test_shipped_code_loads_where_the_package_is_not_installed(tmp_path):
+    ship_functions_with_tasks()
+    load = "import pickle, sys; sys.modules['hazemill'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps([denoising, window_regression, graphs, scratch])
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
