@@ -202,7 +202,8 @@ def _tile_members(leaves: DataFrame, items: DataFrame, search: Search) -> DataFr
 
 
 def _by_tile(members: DataFrame) -> DataFrame:
-    return members.repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
+    """Deal out whole tiles by ranges, which weigh their rows; a hash lets large ones collide."""
+    return members.repartitionByRange(*_TILE).sortWithinPartitions(*_TILE, "block")
 
 
 class _Tiles:
