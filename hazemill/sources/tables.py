@@ -90,9 +90,14 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_readings(spark: SparkSession, path: str, target: str = TARGET) -> DataFrame:
-    """The rows of ``read_foreign`` that have a time; a warning counts those that have none."""
-    rows = read_foreign(spark, path, target).drop(RAW_TIME)
-    if untimed := rows.where(F.isnull("timestamp")).count():
+    """The rows of ``read_foreign`` that have a time.
+
+    If times are stored as text, a warning counts the rows in which that is not a time.
+    """
+    stored = _stored_readings(spark, path, target)
+    rows = _coerced(stored, _READING_TYPES)
+    is_converted = dict(stored.dtypes)["timestamp"] != _READING_TYPES["timestamp"]
+    if is_converted and (untimed := rows.where(F.isnull("timestamp")).count()):
         _log.warning("Leaving out %d rows of %s whose time cannot be read", untimed, path)
     return rows.where(F.isnotnull("timestamp"))
 
@@ -104,14 +109,7 @@ def read_foreign(spark: SparkSession, path: str, target: str = TARGET) -> DataFr
     their types and added as null if absent; further columns are kept. Times with a zone are turned
     to UTC, and nanoseconds are rounded down.
     """
-    files.require(spark, path, "reading table")
-    accept_nanosecond_times(spark)
-    stored = _with_canonical_names(_with_zoneless_times(spark.read.parquet(path)))
-    for name in ("timestamp", target):
-        if name not in stored.columns:
-            raise ValueError(f"The table at {path} has no {name} column")
-    if "reading_id" not in stored.columns:
-        stored = stored.withColumn("reading_id", _origin(stored))
+    stored = _stored_readings(spark, path, target)
     return _coerced(stored.withColumn(RAW_TIME, F.col("timestamp").cast("string")), _READING_TYPES)
 
 
@@ -131,6 +129,18 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
     return _coerced(stored, types).select(*types)
 
 
+def _stored_readings(spark: SparkSession, path: str, target: str) -> DataFrame:
+    files.require(spark, path, "reading table")
+    accept_nanosecond_times(spark)
+    stored = _with_canonical_names(_with_zoneless_times(spark.read.parquet(path)))
+    for name in ("timestamp", target):
+        if name not in stored.columns:
+            raise ValueError(f"The table at {path} has no {name} column")
+    if "reading_id" not in stored.columns:
+        stored = stored.withColumn("reading_id", _origin(stored))
+    return stored
+
+
 def _with_zoneless_times(rows: DataFrame) -> DataFrame:
     micros = {n: F.unix_micros(quoted(n)) for n, kind in rows.dtypes if kind == "timestamp"}
     for uri in rows.inputFiles()[:1]:
