@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.operators.graphs import connected_components
+from hazemill.operators.groups import first_per_key
 from hazemill.operators.joins import attach
 from hazemill.sources.scratch import spool
 
@@ -31,6 +32,16 @@ def distinct_items(rows: DataFrame, *payload: str) -> DataFrame:
     return spool(items.withColumn("node", F.monotonically_increasing_id()))
 
 
+def with_content(chosen: DataFrame, items: DataFrame, contents: DataFrame) -> DataFrame:
+    """Add to rows with a ``node`` its ``copies``, ``digest`` and that digest's row of ``contents``.
+
+    Items hold only sketches, so just the few that need an exact comparison are shuffled whole.
+    """
+    chosen = spool(chosen.join(items.select("node", "digest", "copies"), "node"))
+    needed = attach(contents, chosen.select("digest").distinct(), ["digest"], "semi")
+    return first_per_key(needed, ["digest"], ["digest"]).join(chosen, "digest")
+
+
 def summarize_links(
     nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> pa.RecordBatch:

@@ -91,9 +91,7 @@ def similarity_classes(docs: DataFrame, search: Search = Search()) -> DataFrame:
     suspects = _by_tile(members).mapInArrow(
         lambda found: _suspects(found, search), members.drop("sketch").schema
     )
-    suspects = spool(suspects.join(items.select("node", "digest", "copies"), "node"))
-    needed = attach(texts.drop("id"), suspects.select("digest").distinct(), ["digest"], "semi")
-    tiles = _by_tile(first_per_key(needed, ["digest"], ["digest"]).join(suspects, "digest"))
+    tiles = _by_tile(classes.with_content(suspects, items, texts.drop("id")))
     summaries = spool(tiles.mapInArrow(lambda found: _links(found, search), classes.LINK_SUMMARY))
 
     classified = classes.classify(signed.select("id", "digest"), items, summaries)
