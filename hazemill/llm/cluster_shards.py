@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
+from hazemill.llm.vectors import coded_units, matrix_of
 from hazemill.operators.groups import first_per_key
 from hazemill.operators.joins import attach
 from hazemill.sources.scratch import spool
@@ -28,14 +29,14 @@ _TIE = 1e-12
 
 
 def shard_vectors(rows: DataFrame, shard_rows: int, radius: float, spread: float) -> DataFrame:
-    """Split each ``shard`` of rows with a ``vector`` until it has at most ``shard_rows`` members.
+    """Split each ``shard`` of rows with a ``code`` until it has at most ``shard_rows`` members.
 
     ``mark`` is a hash that identifies a vector. Centers are fitted on a sample of 1,000 vectors per
     split. A near copy lies within ``radius``, in no particular direction, so along one direction it
     is displaced by about radius / sqrt(dimension). Vectors visit across ``spread`` such deviations,
     summed in squares over all splits; with an infinite spread no pair within the radius is parted.
     """
-    slack = F.lit(spread**2 * radius**2) / F.size("vector")
+    slack = F.lit(spread**2 * radius**2) / F.length("code")
     rows = rows.withColumns({"role": F.lit(HOME), "slack": slack})
     finished = []
     while True:
@@ -77,19 +78,6 @@ def in_tasks(rows: DataFrame, shared: DataFrame, sizes: DataFrame) -> PandasCogr
     return grouped(rows, F.pmod("mark", "tasks")).cogroup(grouped(shared, every_task))
 
 
-def matrix_of(table: pa.Table) -> np.ndarray:
-    """The equally long ``vector`` of each row, which travels in its own type, in doubles."""
-    values = table["vector"].combine_chunks().flatten().to_numpy()
-    return values.astype(np.float64).reshape(len(table), -1)
-
-
-def units_of(table: pa.Table) -> np.ndarray:
-    """The ``vector`` of each row, scaled to length one."""
-    vectors = matrix_of(table)
-    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
 def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     squares = (points**2).sum(axis=1)[:, None] + (centers**2).sum(axis=1)
     return np.maximum(squares - 2 * points @ centers.T, 0)
@@ -97,7 +85,7 @@ def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
 def _centers(sample: pa.Table, shard_rows: int) -> pa.Table:
     """Enough centers that the children, with their guests, are about two thirds full."""
-    points, (fewest, most) = units_of(sample.sort_by("mark")), _CENTERS
+    points, (fewest, most) = coded_units(sample.sort_by("mark")), _CENTERS
     wanted = math.ceil(3 * sample["members"][0].as_py() / shard_rows)
     random = np.random.default_rng(sample["shard"][0].as_py() % 2**64)
     centers = random.permutation(points)[: min(max(wanted, fewest), most)]
@@ -119,7 +107,7 @@ def _route(rows: pa.Table, centers: pa.Table, radius: float) -> pa.Table:
     if not len(rows):
         return rows.append_column("child", pa.array([], pa.int32()))
     middles = matrix_of(centers.sort_by("child"))
-    distance = _squared_distances(units_of(rows), middles)
+    distance = _squared_distances(coded_units(rows), middles)
     # Vectors that differ in length only are equally far from all centers; noise deals them out.
     random = np.random.default_rng(rows["shard"][0].as_py() % 2**64)
     factors = random.integers(2**64, size=len(middles), dtype=np.uint64) | np.uint64(1)

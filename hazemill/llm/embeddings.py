@@ -4,6 +4,9 @@ Graphs are built on overlapping cluster shards, and a vector's adjacency lists f
 are united. Every vector then searches, from the medoid, each shard that could be the home of a near
 copy, and what it finds is verified in double precision. An audit compares a sample of vectors with
 brute force over all rows; while recall falls short, the search is repeated more widely.
+
+A vector goes to several shards, so the index holds codes of one byte per component. The search
+radius is widened by their measured error, and only vectors with a candidate are fetched whole.
 """
 
 import math
@@ -14,15 +17,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions.values import finite
 from hazemill.llm import batches, classes, cluster_shards
-from hazemill.llm.cluster_shards import HOME, VISITOR, units_of
-from hazemill.llm.columns import content_digest
-from hazemill.llm.flat_graph import FlatGraph, paired_dots, robust_neighbors
+from hazemill.llm.cluster_shards import HOME, VISITOR
+from hazemill.llm.columns import layout_after
+from hazemill.llm.flat_graph import FlatGraph, robust_neighbors
 from hazemill.llm.tasks import prepare_python_tasks
+from hazemill.llm.vectors import coded_units, exact_units, quantize
 from hazemill.sources.scratch import spool
 
 _QUERIES_PER_STEP = 256
@@ -30,6 +34,9 @@ _QUERIES_PER_STEP = 256
 _DETOUR = 1.5
 _SINGLE_PRECISION = 1e-5
 
+# ``partners`` has a bit for each ``slot`` of the same task, set if that vector may be a near copy.
+_CANDIDATES = "shard long, task long, node long, slot long, partners binary"
+
 
 @dataclass(frozen=True)
 class GraphSearch:
@@ -62,26 +69,32 @@ def near_copies(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> N
     give no rows.
     """
     prepare_python_tasks(embeddings.sparkSession)
-    vector = F.col("embedding")
-    usable = (
-        F.col("label").isNotNull()
-        & F.forall(vector, lambda value: finite(value).isNotNull())
-        & F.exists(vector, lambda value: value != 0)
-    )
     rows = embeddings.select(
         F.col("vec_id").alias("id"),
-        F.when(usable, content_digest(F.to_json(F.struct("label", "embedding")))).alias("digest"),
+        _digest().alias("digest"),
         F.xxhash64("label", F.size("embedding")).alias("shard"),
-        vector.alias("vector"),
+        F.col("embedding").alias("vector"),
     )
-    items = classes.distinct_items(rows, "shard", "vector")
-    points = items.select("shard", "node", "copies", F.xxhash64("digest").alias("mark"), "vector")
+    exact = rows.where("digest IS NOT NULL")
+    items = classes.distinct_items(_coded(exact), "shard", "code", "error")
+    points = items.select("shard", "node", F.xxhash64("digest").alias("mark"), "code")
+    error = items.agg(F.max("error")).first()[0] or 0.0
+    radius = math.sqrt(2 - 2 * search.threshold + _SINGLE_PRECISION) + 2 * error
+
+    contents = exact.select("digest", "vector")
+    sample = points.drop("code").orderBy(F.xxhash64("mark")).limit(search.audit_rows)
+    truth = _true_links(classes.with_content(sample, items, contents), exact, search.threshold)
+    expected = truth.agg(F.sum("links")).first()[0]
 
-    truth = _true_links(points, search)
     attempts = [(search.beam, search.spread), (4 * search.beam, 2 * search.spread)]
     for beam, spread in [*attempts, (search.shard_rows, math.inf)]:
-        summaries = spool(_found_links(points, search, beam, spread))
-        expected = truth.agg(F.sum("links")).first()[0]
+        sharded = cluster_shards.shard_vectors(points, search.shard_rows, radius, spread)
+        suspects = classes.with_content(_candidates(sharded, search, radius, beam), items, contents)
+        summaries = spool(
+            suspects.groupBy("shard", "task").applyInArrow(
+                lambda own: _verify(own, search.threshold), classes.LINK_SUMMARY
+            )
+        )
         found = summaries.join(truth, "node", "semi").agg(F.sum("links")).first()[0]
         recall = (found or 0) / expected if expected else 1.0
         if recall >= search.recall:
@@ -96,70 +109,130 @@ def near_copies(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> N
     return NearCopies(vectors, recall)
 
 
-def _found_links(points: DataFrame, search: GraphSearch, beam: int, spread: float) -> DataFrame:
-    radius = math.sqrt(2 - 2 * search.threshold) + _SINGLE_PRECISION
-    rows = cluster_shards.shard_vectors(points, search.shard_rows, radius, spread)
-    members = rows.where(F.col("role") != VISITOR)
+def _digest() -> Column:
+    """Two independent hashes of label and vector; null for a vector that links to nothing."""
+    usable = (
+        F.col("label").isNotNull()
+        & F.forall("embedding", lambda value: finite(value).isNotNull())
+        & F.exists("embedding", lambda value: value != 0)
+    )
+    halves = (F.hex(F.xxhash64(F.lit(seed), "label", "embedding")) for seed in range(2))
+    return F.when(usable, F.unhex(F.concat(*(F.lpad(half, 16, "0") for half in halves))))
+
+
+def _coded(exact: DataFrame) -> DataFrame:
+    """Replace ``vector`` by its ``code`` and that code's ``error``."""
+
+    def encode(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in found:
+            codes, errors = quantize(batch["vector"])
+            coded = batch.drop_columns("vector").append_column("code", codes)
+            yield coded.append_column("error", errors)
+
+    layout = layout_after(exact, "vector", {"code": "binary", "error": "double"})
+    return exact.mapInArrow(encode, layout)
+
+
+def _candidates(sharded: DataFrame, search: GraphSearch, radius: float, beam: int) -> DataFrame:
+    """Build and search the graph; list the vectors whose code has another within the radius."""
+    rows, is_visitor = sharded.drop("slack"), F.col("role") == VISITOR
+    members = rows.where(~is_visitor)
     lists = members.groupBy("shard").applyInArrow(
-        lambda own: _adjacency(own, search), "node long, neighbors array<long>"
+        lambda own: _adjacency(own, search), "shard long, node long, neighbors array<long>"
+    )
+    united = lists.groupBy("node").agg(
+        F.collect_list("shard").alias("shards"),
+        F.array_distinct(F.flatten(F.collect_list("neighbors"))).alias("neighbors"),
     )
-    united = F.array_distinct(F.flatten(F.collect_list("neighbors"))).alias("neighbors")
-    graph = members.join(lists.groupBy("node").agg(united), "node")
-    return cluster_shards.in_tasks(rows, graph, cluster_shards.shard_sizes(rows)).applyInArrow(
-        lambda queries, own: _search_shard(queries, own, search.threshold, beam),
-        classes.LINK_SUMMARY,
+    # Lists travel as rows of their own; a join would shuffle the codes once more.
+    edges = united.select(F.explode("shards").alias("shard"), "node", "neighbors")
+    graph = members.unionByName(edges, allowMissingColumns=True)
+    tasks = cluster_shards.in_tasks(rows.where(is_visitor), graph, cluster_shards.shard_sizes(rows))
+    return tasks.applyInArrow(
+        lambda key, visitors, own: _search_shard(*key, visitors, own, radius, beam), _CANDIDATES
     )
 
 
 def _adjacency(members: pa.Table, search: GraphSearch) -> pa.Table:
     members = members.sort_by("mark")
     nodes = members["node"].to_numpy()
-    tails, heads = robust_neighbors(units_of(members), search.degree, search.alpha)
+    tails, heads = robust_neighbors(coded_units(members), search.degree, search.alpha)
     bounds = batches.bounds_of(np.bincount(tails, minlength=len(nodes)))
-    return pa.table({"node": nodes, "neighbors": batches.pack_lists(nodes[heads], bounds)})
+    neighbors = batches.pack_lists(nodes[heads], bounds)
+    return members.select(["shard", "node"]).append_column("neighbors", neighbors)
 
 
-def _search_shard(queries: pa.Table, members: pa.Table, threshold: float, beam: int) -> pa.Table:
-    """Link summaries for one shard. A pair counts at the home of its higher-marked vector."""
-    nodes, copies, marks = (
-        np.concatenate((members[name].to_numpy(), queries[name].to_numpy()))
-        for name in ("node", "copies", "mark")
+def _search_shard(
+    shard: pa.Scalar, task: pa.Scalar, visitors: pa.Table, graph: pa.Table, radius: float, beam: int
+) -> pa.Table:
+    """The candidates of some visitors, and in a shard's first task those of its members too.
+
+    A pair counts at the home of its higher-marked vector.
+    """
+    members = graph.filter(pc.is_valid(graph["code"]))
+    fields = ["node", "mark", "code"]
+    rows = pa.concat_tables(
+        [members.select(fields), visitors.select(fields)], promote_options="default"
+    )
+    size, marks = len(members), rows["mark"].to_numpy()
+    close = np.zeros((len(rows), size), bool)
+    if size:
+        units, at_home = coded_units(rows), members["role"].to_numpy() == HOME
+        index = FlatGraph(units[:size], *_edges_among(members, graph))
+        for first in range(size if task.as_py() else 0, len(rows), _QUERIES_PER_STEP):
+            step = slice(first, first + _QUERIES_PER_STEP)
+            distance = index.search(units[step], _DETOUR * radius**2, beam)
+            close[step] = (distance <= radius**2) & at_home & (marks[step, None] < marks[:size])
+
+    involved = close.any(axis=1)
+    involved[:size] |= close.any(axis=0)
+    bits = np.packbits(close[np.ix_(involved, involved[:size])], axis=1)
+    return pa.table(
+        {
+            "shard": pa.repeat(shard, len(bits)),
+            "task": pa.repeat(task, len(bits)),
+            "node": rows["node"].filter(involved),
+            "slot": np.arange(len(bits)),
+            "partners": pa.array(map(np.ndarray.tobytes, bits), pa.binary()),
+        }
     )
-    pairs = [np.empty((2, 0), np.int64)]
-    if len(members) and len(queries):
-        units, asking = units_of(members), units_of(queries)
-        neighbors, bounds = batches.unpack_lists(members["neighbors"].combine_chunks())
-        heads = pc.index_in(neighbors, members["node"]).fill_null(-1).to_numpy()
-        graph = FlatGraph(units, batches.owners(bounds)[heads >= 0], heads[heads >= 0])
-        at_home = members["role"].to_numpy() == HOME
-        reach = _DETOUR * (2 - 2 * threshold) + _SINGLE_PRECISION
-        for first in range(0, len(asking), _QUERIES_PER_STEP):
-            near = graph.within(asking[first : first + _QUERIES_PER_STEP], reach, beam)
-            query, member = np.nonzero(near & at_home)
-            query += first
-            verified = paired_dots(asking, query, units, member) >= threshold
-            query += len(members)
-            pairs.append(np.stack((member, query))[:, verified & (marks[query] < marks[member])])
-    return pa.table(classes.summarize_links(nodes, copies, *np.hstack(pairs)))
-
-
-def _true_links(points: DataFrame, search: GraphSearch) -> DataFrame:
+
+
+def _edges_among(members: pa.Table, graph: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The united edges that stay within a shard, as positions of its members."""
+    neighbors, bounds = batches.unpack_lists(graph["neighbors"].combine_chunks())
+    tails = pc.index_in(graph["node"], members["node"]).to_numpy()[batches.owners(bounds)]
+    heads = pc.index_in(neighbors, members["node"]).fill_null(-1).to_numpy()
+    return tails[heads >= 0], heads[heads >= 0]
+
+
+def _verify(suspects: pa.Table, threshold: float) -> pa.Table:
+    """Link summaries for those candidates of one task whose exact cosine reaches the threshold."""
+    suspects = suspects.sort_by("slot")
+    bits = batches.unpack_bytes(suspects["partners"].combine_chunks())[0]
+    close = np.unpackbits(bits.reshape(len(suspects), -1), axis=1).view(bool)[:, : len(suspects)]
+    units = exact_units(suspects)
+    linked = close & (units @ units[: close.shape[1]].T >= threshold)
+    nodes, copies = suspects["node"].to_numpy(), suspects["copies"].to_numpy()
+    return pa.table(classes.summarize_links(nodes, copies, *np.nonzero(linked)))
+
+
+def _true_links(sample: DataFrame, exact: DataFrame, threshold: float) -> DataFrame:
     """The exact number of ``links`` of a bounded sample of nodes, against all rows in blocks."""
-    sample = points.orderBy(F.xxhash64("mark")).limit(search.audit_rows).toArrow()
-    audited = points.sparkSession.sparkContext.broadcast(sample)
+    audited = exact.sparkSession.sparkContext.broadcast(sample.toArrow())
 
     def compare(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asking = audited.value
-        shards, nodes = asking["shard"].to_numpy(), asking["node"].to_numpy()
+        shards, nodes, marks = (asking[name].to_numpy() for name in ("shard", "node", "mark"))
         links = np.zeros(len(asking), np.int64)
         for batch in found:
             for shard in np.intersect1d(shards, batch["shard"].to_numpy()):
                 own = np.flatnonzero(shards == shard)
                 others = pa.table(batch.filter(pc.equal(batch["shard"], shard)))
-                linked = units_of(asking.take(own)) @ units_of(others).T >= search.threshold
-                linked &= nodes[own, None] != others["node"].to_numpy()
-                links[own] += linked @ others["copies"].to_numpy()
+                linked = exact_units(asking.take(own)) @ exact_units(others).T >= threshold
+                links[own] += (linked & (marks[own, None] != others["mark"].to_numpy())).sum(axis=1)
         yield pa.record_batch({"node": nodes[links > 0], "links": links[links > 0]})
 
-    partial = points.mapInArrow(compare, "node long, links long")
+    marked = exact.select("shard", F.xxhash64("digest").alias("mark"), "vector")
+    partial = marked.mapInArrow(compare, "node long, links long")
     return spool(partial.groupBy("node").agg(F.sum("links").alias("links")))

@@ -51,11 +51,11 @@ class FlatGraph:
         self._units = units.astype(np.float32)
         self._medoid = int(np.argmax(units @ units.mean(axis=0)))
 
-    def within(self, queries: np.ndarray, reach: float, beam: int) -> np.ndarray:
-        """Which vectors (columns) a greedy search finds within ``reach`` of each query (rows).
+    def search(self, queries: np.ndarray, reach: float, beam: int) -> np.ndarray:
+        """The distance of each query (rows) to the vectors that a greedy search meets, else inf.
 
         From the medoid, it expands the ``beam`` best vectors seen so far and also every vector
-        within reach, so the beam widens to whatever the range holds. A search that runs out of
+        within ``reach``, so the beam widens to whatever the range holds. A search that runs out of
         edges before its beam is full goes on with all vectors that it has not seen.
         """
         size, queries = len(self._units), queries.astype(np.float32)
@@ -64,7 +64,7 @@ class FlatGraph:
         rows = np.arange(len(queries))
         columns, last = np.full(len(queries), self._medoid), min(beam, size) - 1
         while len(rows):
-            distance[rows, columns] = 2 - 2 * paired_dots(queries, rows, self._units, columns)
+            distance[rows, columns] = 2 - 2 * _paired_dots(queries, rows, self._units, columns)
             active = rows[batches.run_bounds(rows)[:-1]]
             known = distance[active]
             unseen = np.isinf(known)
@@ -81,10 +81,10 @@ class FlatGraph:
             fresh[stranded] = unseen[stranded]
             owner, columns = np.nonzero(fresh)
             rows = active[owner]
-        return distance <= reach
+        return distance
 
 
-def paired_dots(
+def _paired_dots(
     left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
 ) -> np.ndarray:
     """The dot product of each listed pair of rows, computed in steps of bounded memory."""

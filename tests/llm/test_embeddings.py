@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hazemill.llm.embeddings import GraphSearch, near_copies
+from hazemill.llm.vectors import coded_units, exact_units, quantize
 from tests.llm.brute_force import links_and_classes
 from tests.llm.corpora import in_order, with_clashes
 
@@ -51,6 +53,27 @@ def test_the_audit_widens_a_search_that_misses_links(spark):
     assert in_order(found.vectors.select(*COLUMNS).collect()) == in_order(expected)
 
 
+def test_codes_report_their_own_error():
+    vectors = pa.array([[3.0, -4.0], [1e300, 1e299, -7e298], [1e-300], [1.0] + [0.003] * 500])
+    codes, errors = quantize(vectors)
+    for at, error in enumerate(errors):
+        row = pa.table({"vector": vectors, "code": codes}).slice(at, 1)
+        assert np.linalg.norm(exact_units(row) - coded_units(row)) == pytest.approx(error)
+
+
+def test_pairs_closer_to_the_threshold_than_codes_can_tell_are_decided_exactly(spark):
+    random, rows, expected = np.random.default_rng(1), [], []
+    for pair in range(60):
+        axes = np.linalg.qr(random.normal(size=(32, 2)))[0]
+        linked, first = pair % 2, 2 * pair
+        angle = math.acos(0.98 + (1e-9 if linked else -1e-9))
+        turned = axes @ [math.cos(angle), math.sin(angle)]
+        rows += [(first, axes[:, 0].tolist(), 0), (first + 1, turned.tolist(), 0)]
+        expected += [(first, linked, first), (first + 1, linked, first + 1 - linked)]
+    found = near_copies(table(spark, rows))
+    assert in_order(found.vectors.select(*COLUMNS).collect()) == in_order(expected)
+
+
 def test_odd_vectors_link_to_nothing_and_repeats_to_each_other(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(at, vector, 1) for at, vector in enumerate(unusable)]
