@@ -5,6 +5,7 @@ joined to its result, placed after the calls that it depends on, and checked aga
 schema. Canonical means sorted keys and no blanks, so that equal conversations give equal text.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from typing import Any
 
@@ -12,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions.values import first_that_holds
+from hazemill.llm.columns import let
 from hazemill.llm.json_schema import conforms
 from hazemill.operators.joins import attach
 from hazemill.operators.series import with_row_number
-from hazemill.session import accept_repeated_json_keys
+from hazemill.session import accept_repeated_json_keys, max_group_rows
 from hazemill.sources.scratch import spool
 
 OK = "ok"
@@ -24,6 +26,8 @@ _ORDER = ("no_turn", "turn", "step", "tie")
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 # Calls that cannot be ordered come last in their turn.
 _LAST_DEPTH = 2**29
+# A turn of up to so many dependencies is ordered within one row, at a cost of their square.
+_ROW_DEPENDENCIES = 1024
 
 
 def link_calls(
@@ -124,26 +128,74 @@ def _parsed(text: str) -> Column:
 def _dependencies(calls: DataFrame, ids: DataFrame) -> DataFrame:
     """For each call that depends on others, its ``depth`` and whether a dependency is ``unmet``.
 
-    Kahn's algorithm for all conversations at once: each pass drops the dependencies on calls that
-    wait for nothing. It takes as many passes as the longest chain; what never drops is cyclic.
+    Calls are ordered within their turn. That takes one shuffle however long the chains are, except
+    for turns with too many dependencies to gather in a row.
     """
     wanted = calls.select("key", "conv_id", "turn", F.explode(F.array_compact("after")).alias("id"))
     issued = ids.select(F.col("key").alias("needs"), "issued", F.lit(True).alias("exists"))
     edges = spool(wanted.withColumn("needs", _key("id")).join(issued, "needs", "left"))
     unmet = F.isnull("exists") | (F.col("issued") > F.col("turn"))
-    found = [edges.select("key", F.lit(0).alias("depth"), unmet.alias("unmet"))]
 
-    waiting = edges.where("exists AND issued <=> turn").select("key", "needs")
-    before = None
+    scope = F.struct("conv_id", "turn").alias("scope")
+    waiting = edges.where("exists AND issued <=> turn").select(scope, "key", "needs")
+    limit = min(_ROW_DEPENDENCIES, max_group_rows(calls.sparkSession))
+    crowded = spool(waiting.groupBy("scope").count().where(F.col("count") > limit).select("scope"))
+    depths = reduce(
+        DataFrame.union,
+        _depths_by_passes(attach(waiting, crowded, ["scope"], "semi").drop("scope")),
+        _depths_in_rows(attach(waiting, crowded, ["scope"], "anti")),
+    )
+    lacking = edges.where(unmet).select("key", F.lit(True).alias("unmet"))
+    findings = depths.unionByName(lacking, allowMissingColumns=True).groupBy("key")
+    return findings.agg(F.max("depth").alias("depth"), F.max("unmet").alias("unmet"))
+
+
+def _depths_in_rows(waiting: DataFrame) -> DataFrame:
+    """Kahn's algorithm on each turn's array of dependencies.
+
+    All calls start at the last depth, and one moves up when all that it needs have. What never
+    moves is on or behind a cycle. Position 0 stands for the calls that wait for nothing.
+    """
+    # As a struct, a null identifier equals itself.
+    ends = (F.struct(f"{end}.call_id").alias(end) for end in ("key", "needs"))
+    turns = waiting.groupBy("scope").agg(F.collect_list(F.struct(*ends)).alias("edges"))
+    callers, zero = F.col("callers"), F.array(F.lit(0))
+
+    def needed_positions(caller: Column) -> Column:
+        own = F.filter("edges", lambda edge: edge["key"] == caller)
+        return F.transform(own, lambda edge: F.array_position(callers, edge["needs"]).cast("int"))
+
+    def settled(needs: Column) -> Column:
+        def move_up(depths: Column, _pass: Column) -> Column:
+            def depth(positions: Column) -> Column:
+                deepest = F.array_max(F.transform(positions, lambda at: F.get(depths, at)))
+                return F.least(deepest + 1, F.lit(_LAST_DEPTH))
+
+            return F.concat(zero, F.transform(needs, depth))
+
+        start = F.concat(zero, F.array_repeat(F.lit(_LAST_DEPTH), F.size(needs)))
+        return F.slice(F.aggregate(needs, start, move_up), 2, F.size(needs))
+
+    depths = let(F.transform(callers, needed_positions), settled).alias("depth")
+    found = turns.withColumn("callers", F.array_distinct("edges.key")).select(
+        "scope.conv_id", F.inline(F.arrays_zip(callers, depths))
+    )
+    return found.select(_key("callers.call_id").alias("key"), "depth")
+
+
+def _depths_by_passes(waiting: DataFrame) -> Iterator[DataFrame]:
+    """Kahn's algorithm by joins, for turns of any size; a call's depth is the greatest it is given.
+
+    Each pass drops the dependencies on calls that wait for nothing; what never drops is cyclic.
+    """
+    depth, before = 0, None
     while count := waiting.count():
-        depth = _LAST_DEPTH if count == before else len(found)
-        found.append(waiting.select("key", F.lit(depth), F.lit(False)))
+        depth = _LAST_DEPTH if count == before else depth + 1
+        yield waiting.select("key", F.lit(depth).alias("depth"))
         if count == before:
-            break
+            return
         blocked = waiting.select(F.col("key").alias("needs")).distinct()
         waiting, before = spool(waiting.join(blocked, "needs", "semi")), count
-    levels = reduce(DataFrame.union, found).groupBy("key")
-    return levels.agg(F.max("depth").alias("depth"), F.max("unmet").alias("unmet"))
 
 
 def _messages(turns: DataFrame, linked: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Tool-call linking on conversations that are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +91,31 @@ def test_a_transcript_is_canonical_and_in_dependency_order(spark):
     assert (row.n_messages, row.n_calls, row.problems) == (13, 5, [])
 
 
+def test_depths_are_the_longest_chains_in_small_and_crowded_turns(spark, any_limits):
+    draw, calls, expected = random.Random(0), [], {}
+    for conv_id, size in ((1, 8), (None, 60)):
+        depths = []
+        for at in range(size):
+            needs = draw.sample(range(at // 3), min(at // 3, 2))
+            depths.append(max((depths[need] + 1 for need in needs), default=0))
+            calls.append((conv_id, None, str(at), "any", "{}", list(map(str, needs))))
+            expected[conv_id, str(at)] = depths[at]
+        for call_id in ("loop", "behind"):
+            calls.append((conv_id, None, call_id, "any", "{}", ["loop", "7"]))
+            expected[conv_id, call_id] = None
+    found = {
+        (row.conv_id, row.call_id): None if row.status == "cycle" else row.depth
+        for row in linked(spark, calls, []).collect()
+    }
+    assert found == expected
+
+
+def test_a_chain_of_a_thousand_calls_is_ordered(spark):
+    calls = [(1, 1, str(at), "any", "{}", [str(at - 1)] if at else []) for at in range(1000)]
+    found = linked(spark, calls[::-1], []).select("call_id", "depth")
+    assert dict(found.collect()) == {str(at): at for at in range(1000)}
+
+
 def test_long_conversations_continue_in_parts_and_odd_turns_stay(spark, tight_limits):
     turns = [(1, at // 2, "user", str(at // 2)) for at in range(250)]
     turns += [(None, None, None, "last"), (None, 5, "user", "x" * 200_000), (None, 5, "user", "")]
