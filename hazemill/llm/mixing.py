@@ -95,9 +95,13 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
 
 def mixed_rows(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mix itself: a ``shard`` and the whole input ``row`` per use, shuffled within shards."""
+    """The mix itself: a ``shard`` and the whole input ``row`` per use, shuffled within shards.
+
+    Rows equal in id, text and source are repeats of one document. If their other columns differ,
+    all uses show the row that comes first as JSON, whatever the input's order.
+    """
     keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
-    distinct = first_per_key(keyed, ["row_key"], ["row_key"])
+    distinct = first_per_key(keyed, ["row_key"], [F.to_json(F.col("row").dropFields("text"))])
     placed = distinct.join(mix.placements.select("row_key", "shard", "lot"), "row_key")
     return placed.repartition("shard").sortWithinPartitions("shard", "lot").select("shard", "row")
 

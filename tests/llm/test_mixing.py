@@ -57,6 +57,15 @@ def test_without_words_nothing_is_taken(spark, rows):
     assert [(row.target, row.taken) for row in usage.collect()] == [(0.0, 0)] * len(rows)
 
 
+def test_repeats_that_differ_in_other_columns_mix_alike_in_any_order(spark):
+    rows = [(1, "one two", lang, "web") for lang in ("de", "en")]
+    layout = "doc_id long, text string, lang string, source string"
+    tables = [spark.createDataFrame(own, layout).coalesce(1) for own in (rows, rows[::-1])]
+    mix = planned(tables[0])
+    for docs in tables:
+        assert [use.row.lang for use in mixing.mixed_rows(docs, mix).collect()] == ["de", "de"]
+
+
 def test_every_block_is_dealt_once_and_counts_are_hypergeometric(spark):
     quotas, shards = {"a": 10_000, "b": 19_990, "c": 10}, 300
     table = spark.createDataFrame(quotas.items(), "stream string, quota long")
