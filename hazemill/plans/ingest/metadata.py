@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.session import max_group_rows
+from hazemill.session import concurrently, max_group_rows
 from hazemill.sources import files
 from hazemill.sources.raw_csv import RawFiles, stem
 
@@ -46,8 +46,12 @@ def write_metadata(raw: RawFiles, folder: str) -> None:
         .partitionBy("stem")
         .text(folder)
     )
-    for name, path in files.partition_folders(spark, folder, "stem").items():
-        files.rename(spark, path, f"{folder}/{name}_metadata.csv")
+    written = files.partition_folders(spark, folder, "stem")
+
+    def give_name(name: str) -> None:
+        files.rename(spark, written[name], f"{folder}/{name}_metadata.csv")
+
+    concurrently(spark, give_name, written, files.PARALLEL_CALLS)
 
 
 def _csv_line(fields: str) -> Column:

@@ -8,6 +8,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# A call to a remote store mostly waits, so work on many files is done so many at a time.
+PARALLEL_CALLS = 32
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hazemill.operators.groups import spread_over_cores
 from hazemill.operators.joins import attach
 from hazemill.operators.series import group_series, running_max, running_sum
-from hazemill.session import max_group_rows
+from hazemill.session import concurrently, max_group_rows
 from hazemill.sources import files
 from hazemill.sources.scratch import new_folder, pin, spool
 from hazemill.sources.tables import ANY_FILE_AGE
@@ -53,9 +53,12 @@ def copy_hidden(spark: SparkSession, folder: str, copies: str) -> bool:
     """Copy, once, each file that Spark would skip for its name; tell whether there is any."""
     files.require(spark, folder, "raw folder")
     hidden = files.list_matching(spark, folder, HIDDEN_FILES)
-    for name in hidden:
+
+    def copy(name: str) -> None:
         if not files.exists(spark, f"{copies}/{_PREFIX}{name}"):
             files.publish_copy(spark, f"{folder}/{name}", copies, _PREFIX + name)
+
+    concurrently(spark, copy, hidden, files.PARALLEL_CALLS)
     return bool(hidden)
 
 
