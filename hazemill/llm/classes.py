@@ -60,19 +60,23 @@ def summarize_links(
     return pa.record_batch(columns, ["node", "links", "root"])
 
 
-def classify(rows: DataFrame, items: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Add ``n_links`` and ``class_id``, the least id reachable, to rows of ``id`` and ``digest``.
+def components(summaries: DataFrame) -> DataFrame:
+    """The smallest node reachable, as ``component``, for each ``node`` that is not that itself."""
+    edges = summaries.select(F.col("node").alias("src"), F.col("root").alias("dst"))
+    return connected_components(edges)
 
-    ``summaries`` must cover each link between items once. Copies are linked to each other, and a
-    row without a digest to nothing. Linked rows also get ``group``, a number for their class that
-    holds within one run only but does not rely on ids being filled and unique.
+
+def linked_items(items: DataFrame, summaries: DataFrame) -> DataFrame:
+    """``digest``, ``first_id``, ``group`` and ``n_links`` of the items with copies or links.
+
+    ``group`` numbers a class within one run only, but does not rely on ids being filled and unique.
+    Any links that connect the classes will do for it; ``n_links`` needs each link exactly once.
     """
-    edges = summaries.select(F.col("node").alias("src"), F.col("root").alias("dst"))
     degrees = summaries.groupBy("node").agg(F.sum("links").alias("links"))
-    placed = spool(
+    return (
         items.join(degrees, "node", "left")
         .where("copies > 1 OR links > 0")
-        .join(connected_components(edges), "node", "left")
+        .join(components(summaries), "node", "left")
         .select(
             "digest",
             "first_id",
@@ -80,8 +84,17 @@ def classify(rows: DataFrame, items: DataFrame, summaries: DataFrame) -> DataFra
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         )
     )
+
+
+def classify(rows: DataFrame, items: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Add ``n_links`` and ``class_id``, the least id reachable, to rows of ``id`` and ``digest``.
+
+    ``summaries`` must cover each link between items once. Copies are linked to each other, and a
+    row without a digest to nothing.
+    """
+    placed = spool(linked_items(items, summaries))
     names = placed.groupBy("group").agg(F.min("first_id").alias("class_id"))
-    named = attach(placed, names, ["group"]).drop("first_id")
+    named = attach(placed, names, ["group"]).drop("first_id", "group")
     return attach(rows, named, ["digest"]).withColumns(
         {"n_links": F.coalesce("n_links", F.lit(0)), "class_id": F.coalesce("class_id", "id")}
     )

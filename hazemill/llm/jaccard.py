@@ -6,6 +6,10 @@ bucket is small, or so uniform that splitting would add more pairs than it remov
 compared by brute force, in tiles of bounded size: first by sketches, then exactly. Enough runs are
 made, side by side, to reach the target recall. A pair that meets in several leaves belongs to the
 first of them, so links are counted once without ever being listed.
+
+Deduplication needs the classes but not the counts. It first compares within each block of a leaf,
+which already connects a group of near copies, and then only the pairs that reach outside the leaf's
+largest class. Its work therefore grows with the size of such a group rather than with its square.
 """
 
 import math
@@ -13,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +78,7 @@ class Search:
 
 
 def similarity_classes(docs: DataFrame, search: Search = Search()) -> DataFrame:
-    """Per row of ``doc_id`` and ``text``: ``class_id``, ``n_links``, ``digest`` and ``group``.
+    """Per row of ``doc_id`` and ``text``: its ``doc_id``, ``class_id`` and ``n_links``.
 
     Two rows are linked if the Jaccard similarity of their shingle sets is at least the threshold;
     no link is false. ``class_id`` is the smallest id reachable by links. Words are compared exactly
@@ -82,26 +87,24 @@ def similarity_classes(docs: DataFrame, search: Search = Search()) -> DataFrame:
     keep their rows. Null ids never name a class that has another id. Other columns are ignored,
     and no rows give no rows.
     """
-    prepare_python_tasks(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").alias("id"), _digest().alias("digest"), "text")
-    signed = spool(_signed(texts, search))
-    items = classes.distinct_items(signed, "shingles", "signature", "sketch")
-
-    members = _tile_members(_leaves(items, search), items, search)
-    suspects = _by_tile(members).mapInArrow(
-        lambda found: _suspects(found, search), members.drop("sketch").schema
-    )
-    tiles = _by_tile(classes.with_content(suspects, items, texts.drop("id")))
-    summaries = spool(tiles.mapInArrow(lambda found: _links(found, search), classes.LINK_SUMMARY))
-
-    classified = classes.classify(signed.select("id", "digest"), items, summaries)
-    return classified.select(F.col("id").alias("doc_id"), "class_id", "n_links", "digest", "group")
+    sets = _Sets.of(docs, search)
+    summaries = sets.compare(_all_tiles(_leaves(sets.items, search)))
+    classified = classes.classify(sets.rows, sets.items, summaries)
+    return classified.select(F.col("id").alias("doc_id"), "class_id", "n_links")
 
 
 def keep_one_per_class(docs: DataFrame, search: Search = Search()) -> DataFrame:
-    """The unlinked rows, and of each class the one row with the smallest id, with all columns."""
-    linked = similarity_classes(docs, search).where("n_links > 0")
-    groups = spool(linked.select("digest", "group").distinct())
+    """The unlinked rows, and of each class the one row with the smallest id, with all columns.
+
+    The classes are those of ``similarity_classes``, so null and wordless texts all stay.
+    """
+    sets = _Sets.of(docs, search)
+    leaves = _leaves(sets.items, search)
+    summaries = sets.compare(_tiles_within_blocks(leaves))
+    if not leaves.cut.isEmpty():
+        summaries = summaries.union(sets.compare(_open_tiles(leaves.cut, summaries, search)))
+
+    groups = spool(classes.linked_items(sets.items, summaries).select("digest", "group"))
     rows = docs.select(_digest().alias("digest"), F.struct("*").alias("row"))
     firsts = first_per_key(
         attach(rows, groups, ["digest"], "inner"),
@@ -111,6 +114,39 @@ def keep_one_per_class(docs: DataFrame, search: Search = Search()) -> DataFrame:
     return attach(rows, groups, ["digest"], "anti").select("row.*").union(firsts.select("row.*"))
 
 
+class _Sets(NamedTuple):
+    """The shingle sets of a corpus."""
+
+    rows: DataFrame  # id and digest of each input row
+    items: DataFrame  # each distinct text once, with its signature and sketch
+    texts: DataFrame  # digest and text of each input row
+    search: Search
+
+    @classmethod
+    def of(cls, docs: DataFrame, search: Search) -> "_Sets":
+        prepare_python_tasks(docs.sparkSession)
+        texts = docs.select(F.col("doc_id").alias("id"), _digest().alias("digest"), "text")
+        signed = spool(_signed(texts, search))
+        items = classes.distinct_items(signed, "shingles", "signature", "sketch")
+        return cls(signed.select("id", "digest"), items, texts.drop("id"), search)
+
+    def compare(self, placed: DataFrame) -> DataFrame:
+        """Link summaries for the tiles of placed sets; only close sketches fetch their texts."""
+        members, search = _tile_members(placed, self.items), self.search
+        suspects = _by_tile(members).mapInArrow(
+            lambda found: _suspects(found, search), members.drop("sketch").schema
+        )
+        tiles = _by_tile(classes.with_content(suspects, self.items, self.texts))
+        return spool(tiles.mapInArrow(lambda found: _links(found, search), classes.LINK_SUMMARY))
+
+
+class _Leaves(NamedTuple):
+    """``node``, ``shingles`` and ``bucket`` per set and leaf, with its ``sets`` and ``blocks``."""
+
+    whole: DataFrame  # leaves of one block
+    cut: DataFrame  # leaves of several
+
+
 def _digest() -> Column:
     return F.when(F.col("text").rlike(WORD), content_digest("text"))
 
@@ -133,8 +169,8 @@ def _signed(texts: DataFrame, search: Search) -> DataFrame:
     return texts.mapInArrow(sign, layout_after(texts, "text", kinds))
 
 
-def _leaves(items: DataFrame, search: Search) -> DataFrame:
-    """``node`` and ``bucket`` for all leaves of several sets, with ``sets`` and ``weight``."""
+def _leaves(items: DataFrame, search: Search) -> _Leaves:
+    """The leaves of all runs that hold several sets."""
     roots = F.explode(F.sequence(F.lit(1), F.lit(search.runs())))
     crowd = items.select("node", "shingles", "signature", roots.alias("bucket"))
     leaves = []
@@ -155,7 +191,17 @@ def _leaves(items: DataFrame, search: Search) -> DataFrame:
         crowd = attach(rows, diverse, ["bucket"], "semi")
         crowd = crowd.join(items.select("node", "signature"), "node")
     rows, sizes = (reduce(DataFrame.union, parts) for parts in zip(*leaves))
-    return rows.select("node", "bucket").join(sizes, "bucket")
+    blocks = _block_count(F.col("sets"), F.col("weight"), search)
+    sizes = sizes.select("bucket", "sets", blocks.alias("blocks"))
+    # Only a leaf of several blocks can be a hot key.
+    cut = sizes.where("blocks > 1")
+    whole = attach(rows, cut, ["bucket"], "anti").join(sizes, "bucket")
+    return _Leaves(whole, attach(rows, cut, ["bucket"], "inner"))
+
+
+def _block_count(sets: Column, shingle_count: Column, search: Search) -> Column:
+    load = F.greatest(sets / search.leaf_sets, shingle_count / _BLOCK_SHINGLES)
+    return F.least(F.ceil(load), sets).cast("int")
 
 
 def _split(crowd: DataFrame, seed: int) -> DataFrame:
@@ -175,19 +221,64 @@ def _mean_similarity(sketched: DataFrame) -> DataFrame:
     return rows.groupBy("bucket").agg(F.expr(f"({squares}) / 64").alias("similarity"))
 
 
-def _tile_members(leaves: DataFrame, items: DataFrame, search: Search) -> DataFrame:
+def _own_block(blocks: str) -> Column:
+    """A set's block among so many; each leaf deals its sets out anew."""
+    return F.pmod(F.hash("node", "bucket"), blocks)
+
+
+def _all_tiles(leaves: _Leaves) -> DataFrame:
+    """Let every block of a leaf meet every other, and itself."""
+    rows = leaves.whole.unionByName(leaves.cut)
+    return rows.withColumns({"block": _own_block("blocks"), "partners": F.col("blocks")})
+
+
+def _tiles_within_blocks(leaves: _Leaves) -> DataFrame:
+    """Make each block a leaf of its own."""
+    alone = {"bucket": F.xxhash64("bucket", "block"), "block": F.lit(0), "partners": F.lit(1)}
+    return _all_tiles(leaves).withColumns(alone)
+
+
+def _open_tiles(cut: DataFrame, summaries: DataFrame, search: Search) -> DataFrame:
+    """Let all sets of a leaf meet, except those that are both in its largest class so far.
+
+    That class, the core, fills the last blocks. The others, the strays, fill the first.
+    """
+    known = cut.join(classes.components(summaries), "node", "left")
+    rows = spool(known.withColumn("component", F.coalesce("component", "node")))
+    sizes = rows.groupBy("bucket", "component").agg(
+        F.count("*").alias("sets"), F.sum("shingles").alias("weight")
+    )
+    core = F.max(F.struct("sets", "weight", "component"))
+    strays = F.sum("sets") - core["sets"], F.sum("weight") - core["weight"]
+    layouts = sizes.groupBy("bucket").agg(
+        core["component"].alias("core"),
+        _block_count(core["sets"], core["weight"], search).alias("core_blocks"),
+        _block_count(*strays, search).alias("stray_blocks"),
+    )
+    mixed = attach(rows, spool(layouts.where("stray_blocks > 0")), ["bucket"], "inner")
+
+    in_core, first_core = F.col("component") == F.col("core"), F.col("stray_blocks")
+    core_block = F.when(in_core, first_core + _own_block("core_blocks"))
+    return mixed.withColumns(
+        {
+            "block": core_block.otherwise(_own_block("stray_blocks")),
+            "partners": first_core + F.when(in_core, 0).otherwise(F.col("core_blocks")),
+        }
+    )
+
+
+def _tile_members(leaves: DataFrame, items: DataFrame) -> DataFrame:
     """Each set in each tile of each of its leaves, with the leaves that come ``earlier`` for it.
 
-    A leaf is cut into blocks, and a tile compares two of them. Larger leaves come first.
+    A tile compares two blocks of a leaf, and a set's ``block`` meets those numbered below its
+    ``partners``. Larger leaves come first.
     """
-    load = F.greatest(F.col("sets") / search.leaf_sets, F.col("weight") / _BLOCK_SHINGLES)
-    leaf = F.struct("sets", "bucket", F.least(F.ceil(load), "sets").cast("int").alias("blocks"))
+    leaf = F.struct("sets", "bucket", "block", "partners")
     listed = leaves.groupBy("node").agg(F.sort_array(F.collect_list(leaf), False).alias("leaves"))
     placed = listed.join(items.select("node", "sketch"), "node").select(
         "node", "sketch", "leaves", F.posexplode("leaves").alias("place", "leaf")
     )
-    block = F.pmod(F.hash("node", "leaf.bucket"), F.col("leaf.blocks"))
-    others = F.sequence(F.lit(0), F.col("leaf.blocks") - 1)
+    block, others = F.col("leaf.block"), F.sequence(F.lit(0), F.col("leaf.partners") - 1)
     return placed.withColumn("other", F.explode(others)).select(
         "leaf.bucket",
         F.least(block, "other").alias("low_block"),

@@ -61,5 +61,31 @@ def test_one_row_of_each_class_stays(spark):
     assert in_order(kept.select("doc_id", "text").collect()) == in_order([rows[0], *rows[4:]])
 
 
+@pytest.mark.parametrize("leaf_sets", [2, 16])
+def test_the_rows_that_stay_equal_brute_force(spark, leaf_sets):
+    rows = list(enumerate(text for _, text in corpus()))
+    search = jaccard.Search(leaf_sets=leaf_sets, recall=0.99999)
+    kept = jaccard.keep_one_per_class(documents(spark, rows), search).select("doc_id").collect()
+    assert sorted(key for key, in kept) == sorted({first for _, _, first in compared(rows)})
+
+
+def test_deduplicating_a_group_of_near_copies_takes_linear_work(spark, monkeypatch):
+    tile_members, dealt = jaccard._tile_members, []
+
+    def counted(*tables):
+        members = tile_members(*tables)
+        dealt.append(members.count())
+        return members
+
+    monkeypatch.setattr(jaccard, "_tile_members", counted)
+    rows = [(at, f"{prose(1, 200)} copy{at}") for at in range(4000)]
+    search = jaccard.Search(leaf_sets=16)
+    kept = jaccard.keep_one_per_class(documents(spark, rows), search)
+    assert [row.doc_id for row in kept.collect()] == [0]
+    # Two leaves a run. Comparing all pairs would put each text in 250 tiles of each leaf.
+    assert sum(dealt) <= 2 * search.runs() * len(rows)
+
+
 def test_no_rows_give_no_rows(spark):
     assert jaccard.similarity_classes(documents(spark, [])).collect() == []
+    assert jaccard.keep_one_per_class(documents(spark, [])).collect() == []
