@@ -1,22 +1,13 @@
-"""A Jaccard self-join on word shingles by chosen paths (Christiani, Pagh and Sivertsen, 2018).
+"""A Jaccard self-join on word shingles: ``chosen_paths`` splits the sets, ``tiles`` compares them.
 
-Each run starts with all sets in one bucket. A bucket samples two MinHash columns and splits on the
-token that each set has there, so similar sets tend to stay together. Splitting goes on until a
-bucket is small, or so uniform that splitting would add more pairs than it removes. Such a leaf is
-compared by brute force, in tiles of bounded size: first by sketches, then exactly. Enough runs are
-made, side by side, to reach the target recall. A pair that meets in several leaves belongs to the
-first of them, so links are counted once without ever being listed.
-
-Deduplication needs the classes but not the counts. It first compares within each block of a leaf,
-which already connects a group of near copies, and then only the pairs that reach outside the leaf's
-largest class. Its work therefore grows with the size of such a group rather than with its square.
+A large group of near copies ends up in leaves that cannot be split, and comparing all its pairs
+would not scale. The join therefore finds the texts that lie within half the allowed distance of one
+pivot. The Jaccard distance is a metric, so all of those are linked without a comparison.
+Deduplication needs no link counts, and skips a pair as soon as anything connects it.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -24,58 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.llm import batches, classes, shingles
+from hazemill.llm import batches, classes, shingles, tiles
+from hazemill.llm.chosen_paths import Search, find_leaves
 from hazemill.llm.columns import WORD, content_digest, layout_after
-from hazemill.llm.shingles import SIGNATURE_SIZE
 from hazemill.llm.tasks import prepare_python_tasks
 from hazemill.operators.groups import first_per_key
 from hazemill.operators.joins import attach
 from hazemill.sources.scratch import spool
 
-_BRANCHES = 2
-_BLOCK_SHINGLES = 2**20
-_TILE = ("bucket", "low_block", "high_block")
-
-
-@dataclass(frozen=True)
-class Search:
-    """What counts as similar, and the least chance of finding a pair that is only just so."""
-
-    width: int = 5
-    threshold: float = 0.8
-    recall: float = 0.999
-    leaf_sets: int = 1024
-    seed: int = 0
-
-    def __post_init__(self):
-        if not (0.6 <= self.threshold <= 1 and 0 < self.recall < 1):
-            raise ValueError("The threshold must lie from 0.6 to 1, and the recall below 1")
-
-    def max_disagreements(self) -> int:
-        """The most columns in which sketches may differ; this costs a fiftieth of the misses."""
-        beyond = 1 - np.cumsum(self._disagreement_odds())
-        return int(np.argmax(beyond <= (1 - self.recall) / 50))
-
-    def runs(self) -> int:
-        """The fewest runs after which a pair at the threshold is found as often as asked.
-
-        A pair that agrees in a share p of the columns follows each branch with probability p. Its
-        paths all die out, however deep the tree, with probability ((1 - p) / p)² at most.
-        """
-        odds = self._disagreement_odds()[: self.max_disagreements() + 1]
-        differing = np.arange(len(odds))
-        lost = np.minimum(differing / (SIGNATURE_SIZE - differing), 1) ** _BRANCHES
-        for runs in range(1, SIGNATURE_SIZE):
-            if odds @ (1 - lost**runs) >= self.recall:
-                return runs
-        raise ValueError(f"A recall of {self.recall} is out of reach at {self.threshold}")
-
-    def _disagreement_odds(self) -> np.ndarray:
-        size, agree = SIGNATURE_SIZE, self.threshold
-        return np.array(
-            [math.comb(size, k) * (1 - agree) ** k * agree ** (size - k) for k in range(size + 1)]
-        )
-
 
 def similarity_classes(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """Per row of ``doc_id`` and ``text``: its ``doc_id``, ``class_id`` and ``n_links``.
@@ -88,7 +35,14 @@ def similarity_classes(docs: DataFrame, search: Search = Search()) -> DataFrame:
     and no rows give no rows.
     """
     sets = _Sets.of(docs, search)
-    summaries = sets.compare(_all_tiles(_leaves(sets.items, search)))
+    leaves = find_leaves(sets.items, search)
+    placements = tiles.within_blocks(leaves.whole)
+    if leaves.cut.isEmpty():
+        summaries = sets.compare(placements, search)
+    else:
+        cliques = _cliques(sets, leaves.cut, search)
+        rest = tiles.beyond_cores(leaves.cut, cliques, search).union(tiles.already_met(cliques))
+        summaries = sets.compare(placements.union(rest), search).union(_links_within(cliques))
     classified = classes.classify(sets.rows, sets.items, summaries)
     return classified.select(F.col("id").alias("doc_id"), "class_id", "n_links")
 
@@ -96,13 +50,14 @@ def similarity_classes(docs: DataFrame, search: Search = Search()) -> DataFrame:
 def keep_one_per_class(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """The unlinked rows, and of each class the one row with the smallest id, with all columns.
 
-    The classes are those of ``similarity_classes``, so null and wordless texts all stay.
+    Links are defined as in ``similarity_classes``, so null and wordless texts all stay.
     """
     sets = _Sets.of(docs, search)
-    leaves = _leaves(sets.items, search)
-    summaries = sets.compare(_tiles_within_blocks(leaves))
+    leaves = find_leaves(sets.items, search)
+    summaries = sets.compare(tiles.within_blocks(leaves.whole.unionByName(leaves.cut)), search)
     if not leaves.cut.isEmpty():
-        summaries = summaries.union(sets.compare(_open_tiles(leaves.cut, summaries, search)))
+        rest = tiles.beyond_cores(leaves.cut, classes.components(summaries), search)
+        summaries = summaries.union(sets.compare(rest, search))
 
     groups = spool(classes.linked_items(sets.items, summaries).select("digest", "group"))
     rows = docs.select(_digest().alias("digest"), F.struct("*").alias("row"))
@@ -120,7 +75,6 @@ class _Sets(NamedTuple):
     rows: DataFrame  # id and digest of each input row
     items: DataFrame  # each distinct text once, with its signature and sketch
     texts: DataFrame  # digest and text of each input row
-    search: Search
 
     @classmethod
     def of(cls, docs: DataFrame, search: Search) -> "_Sets":
@@ -128,23 +82,10 @@ class _Sets(NamedTuple):
         texts = docs.select(F.col("doc_id").alias("id"), _digest().alias("digest"), "text")
         signed = spool(_signed(texts, search))
         items = classes.distinct_items(signed, "shingles", "signature", "sketch")
-        return cls(signed.select("id", "digest"), items, texts.drop("id"), search)
-
-    def compare(self, placed: DataFrame) -> DataFrame:
-        """Link summaries for the tiles of placed sets; only close sketches fetch their texts."""
-        members, search = _tile_members(placed, self.items), self.search
-        suspects = _by_tile(members).mapInArrow(
-            lambda found: _suspects(found, search), members.drop("sketch").schema
-        )
-        tiles = _by_tile(classes.with_content(suspects, self.items, self.texts))
-        return spool(tiles.mapInArrow(lambda found: _links(found, search), classes.LINK_SUMMARY))
-
+        return cls(signed.select("id", "digest"), items, texts.drop("id"))
 
-class _Leaves(NamedTuple):
-    """``node``, ``shingles`` and ``bucket`` per set and leaf, with its ``sets`` and ``blocks``."""
-
-    whole: DataFrame  # leaves of one block
-    cut: DataFrame  # leaves of several
+    def compare(self, placements: DataFrame, search: Search) -> DataFrame:
+        return tiles.compare(placements, self.items, self.texts, search)
 
 
 def _digest() -> Column:
@@ -169,174 +110,31 @@ def _signed(texts: DataFrame, search: Search) -> DataFrame:
     return texts.mapInArrow(sign, layout_after(texts, "text", kinds))
 
 
-def _leaves(items: DataFrame, search: Search) -> _Leaves:
-    """The leaves of all runs that hold several sets."""
-    roots = F.explode(F.sequence(F.lit(1), F.lit(search.runs())))
-    crowd = items.select("node", "shingles", "signature", roots.alias("bucket"))
-    leaves = []
-    while True:
-        rows = spool(_split(crowd, search.seed))
-        sizes = rows.groupBy("bucket").agg(
-            F.count("*").alias("sets"), F.sum("shingles").alias("weight")
-        )
-        sizes = spool(sizes.where("sets > 1"))
-        large = sizes.where(F.col("sets") > search.leaf_sets).select("bucket")
-        if large.isEmpty():
-            leaves.append((rows, sizes))
-            break
-        crowd = attach(rows, large, ["bucket"], "semi")
-        sketched = crowd.join(items.select("node", "sketch"), "node")
-        diverse = spool(_mean_similarity(sketched).where(F.col("similarity") < 1 / _BRANCHES))
-        leaves.append((rows, attach(sizes, diverse, ["bucket"], "anti")))
-        crowd = attach(rows, diverse, ["bucket"], "semi")
-        crowd = crowd.join(items.select("node", "signature"), "node")
-    rows, sizes = (reduce(DataFrame.union, parts) for parts in zip(*leaves))
-    blocks = _block_count(F.col("sets"), F.col("weight"), search)
-    sizes = sizes.select("bucket", "sets", blocks.alias("blocks"))
-    # Only a leaf of several blocks can be a hot key.
-    cut = sizes.where("blocks > 1")
-    whole = attach(rows, cut, ["bucket"], "anti").join(sizes, "bucket")
-    return _Leaves(whole, attach(rows, cut, ["bucket"], "inner"))
-
-
-def _block_count(sets: Column, shingle_count: Column, search: Search) -> Column:
-    load = F.greatest(sets / search.leaf_sets, shingle_count / _BLOCK_SHINGLES)
-    return F.least(F.ceil(load), sets).cast("int")
-
-
-def _split(crowd: DataFrame, seed: int) -> DataFrame:
-    """Send each set to the child of its token in each column that its bucket samples."""
-    children = []
-    for branch in range(_BRANCHES):
-        path = F.xxhash64(F.lit(seed), "bucket", F.lit(branch))
-        column = F.pmod(path, F.lit(SIGNATURE_SIZE)).cast("int")
-        children.append(F.xxhash64(path, F.get("signature", column)))
-    return crowd.select("node", "shingles", F.explode(F.array(*children)).alias("bucket"))
-
-
-def _mean_similarity(sketched: DataFrame) -> DataFrame:
-    """Each bucket's mean pairwise similarity: the mean square of its sketch bits' means, as ±1."""
-    squares = " + ".join(f"pow(2 * avg(getbit(bits, {bit})) - 1, 2)" for bit in range(64))
-    rows = sketched.select("bucket", F.col("sketch")[0].alias("bits"))
-    return rows.groupBy("bucket").agg(F.expr(f"({squares}) / 64").alias("similarity"))
-
-
-def _own_block(blocks: str) -> Column:
-    """A set's block among so many; each leaf deals its sets out anew."""
-    return F.pmod(F.hash("node", "bucket"), blocks)
-
-
-def _all_tiles(leaves: _Leaves) -> DataFrame:
-    """Let every block of a leaf meet every other, and itself."""
-    rows = leaves.whole.unionByName(leaves.cut)
-    return rows.withColumns({"block": _own_block("blocks"), "partners": F.col("blocks")})
+def _cliques(sets: _Sets, leaves: DataFrame, search: Search) -> DataFrame:
+    """``node``, ``copies`` and their pivot, as ``component``, of the sets that lie close to it.
 
-
-def _tiles_within_blocks(leaves: _Leaves) -> DataFrame:
-    """Make each block a leaf of its own."""
-    alone = {"bucket": F.xxhash64("bucket", "block"), "block": F.lit(0), "partners": F.lit(1)}
-    return _all_tiles(leaves).withColumns(alone)
-
-
-def _open_tiles(cut: DataFrame, summaries: DataFrame, search: Search) -> DataFrame:
-    """Let all sets of a leaf meet, except those that are both in its largest class so far.
-
-    That class, the core, fills the last blocks. The others, the strays, fill the first.
-    """
-    known = cut.join(classes.components(summaries), "node", "left")
-    rows = spool(known.withColumn("component", F.coalesce("component", "node")))
-    sizes = rows.groupBy("bucket", "component").agg(
-        F.count("*").alias("sets"), F.sum("shingles").alias("weight")
-    )
-    core = F.max(F.struct("sets", "weight", "component"))
-    strays = F.sum("sets") - core["sets"], F.sum("weight") - core["weight"]
-    layouts = sizes.groupBy("bucket").agg(
-        core["component"].alias("core"),
-        _block_count(core["sets"], core["weight"], search).alias("core_blocks"),
-        _block_count(*strays, search).alias("stray_blocks"),
-    )
-    mixed = attach(rows, spool(layouts.where("stray_blocks > 0")), ["bucket"], "inner")
-
-    in_core, first_core = F.col("component") == F.col("core"), F.col("stray_blocks")
-    core_block = F.when(in_core, first_core + _own_block("core_blocks"))
-    return mixed.withColumns(
-        {
-            "block": core_block.otherwise(_own_block("stray_blocks")),
-            "partners": first_core + F.when(in_core, 0).otherwise(F.col("core_blocks")),
-        }
-    )
-
-
-def _tile_members(leaves: DataFrame, items: DataFrame) -> DataFrame:
-    """Each set in each tile of each of its leaves, with the leaves that come ``earlier`` for it.
-
-    A tile compares two blocks of a leaf, and a set's ``block`` meets those numbered below its
-    ``partners``. Larger leaves come first.
+    Each leaf offers its most copied text as a pivot. A set takes the best offer of all its leaves,
+    so a group agrees on one. A pivot stays with itself, which keeps the cliques apart.
     """
-    leaf = F.struct("sets", "bucket", "block", "partners")
-    listed = leaves.groupBy("node").agg(F.sort_array(F.collect_list(leaf), False).alias("leaves"))
-    placed = listed.join(items.select("node", "sketch"), "node").select(
-        "node", "sketch", "leaves", F.posexplode("leaves").alias("place", "leaf")
+    copies = sets.items.select("node", "copies")
+    offer = F.max(F.struct("copies", "node")).alias("offer")
+    offers = spool(leaves.join(copies, "node").groupBy("bucket").agg(offer))
+    best = F.max_by("offer.node", F.struct(F.col("offer.node") == F.col("node"), "offer"))
+    stars = spool(
+        attach(leaves, offers, ["bucket"], "inner")
+        .groupBy("node", "shingles")
+        .agg(best.alias("bucket"), F.max("sets").alias("sets"))
     )
-    block, others = F.col("leaf.block"), F.sequence(F.lit(0), F.col("leaf.partners") - 1)
-    return placed.withColumn("other", F.explode(others)).select(
-        "leaf.bucket",
-        F.least(block, "other").alias("low_block"),
-        F.greatest(block, "other").alias("high_block"),
-        block.alias("block"),
-        "node",
-        F.slice("leaves.bucket", 1, F.col("place")).alias("earlier"),
-        "sketch",
-    )
-
-
-def _by_tile(members: DataFrame) -> DataFrame:
-    """Deal out whole tiles by ranges, which weigh their rows; a hash lets large ones collide."""
-    return members.repartitionByRange(*_TILE).sortWithinPartitions(*_TILE, "block")
-
-
-class _Tiles:
-    """Whole tiles of one batch, and the pairs that each of them is to compare."""
-
-    def __init__(self, batch: pa.RecordBatch):
-        self._is_low = batch["block"].to_numpy() == batch["low_block"].to_numpy()
-        self._is_high = batch["block"].to_numpy() == batch["high_block"].to_numpy()
-        self._earlier, self._bounds = batches.unpack_lists(batch["earlier"])
-
-    def own_pairs(self, start: int, end: int, among: np.ndarray) -> np.ndarray:
-        """Narrow a matrix of pairs to those across the tile's blocks that met in no leaf yet."""
-        pairs = np.triu(among & self._is_low[start:end, None] & self._is_high[None, start:end], 1)
-        bounds = self._bounds[start : end + 1]
-        if bounds[0] < bounds[-1] and pairs.any():
-            earlier = self._earlier[bounds[0] : bounds[-1]]
-            pairs &= shingles.overlaps(earlier, bounds - bounds[0]) == 0
-        return pairs
-
-
-def _suspects(found: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
-    """The members of tiles whose sketch is close to that of a partner."""
-    limit = search.max_disagreements()
-    for batch, bounds in batches.whole_groups(found, _TILE):
-        sketch = batches.unpack_lists(batch["sketch"])[0].reshape(len(batch), -1)
-        tiles, suspected = _Tiles(batch), np.zeros(len(batch), bool)
-        for start, end in pairwise(bounds.tolist()):
-            close = shingles.disagreements(sketch[start:end]) <= limit
-            if np.count_nonzero(close) > end - start:
-                pairs = tiles.own_pairs(start, end, close)
-                suspected[start:end] = pairs.any(axis=0) | pairs.any(axis=1)
-        yield batch.drop_columns("sketch").filter(suspected)
-
-
-def _links(found: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
-    """Summaries of the exact links within tiles."""
-    for batch, bounds in batches.whole_groups(found, _TILE):
-        tiles, summaries = _Tiles(batch), []
-        nodes, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
-        for start, end in pairwise(bounds.tolist()):
-            own = slice(start, end)
-            shared = shingles.overlaps(*shingles.shingle_hashes(batch["text"][own], search.width))
-            sizes = shared.diagonal()
-            similar = shared / (sizes[:, None] + sizes - shared) >= search.threshold
-            left, right = np.nonzero(tiles.own_pairs(start, end, similar))
-            summaries.append(classes.summarize_links(nodes[own], copies[own], left, right))
-        yield pa.concat_batches(summaries)
+    # With all others in its core, a star compares nothing but its pivot with each of them.
+    others = stars.where("node != bucket").withColumn("component", F.lit(-1))
+    halfway = replace(search, threshold=(1 + search.threshold) / 2)
+    close = sets.compare(tiles.beyond_cores(stars, others, search), halfway)
+    members = stars.join(close, "node", "semi").join(copies, "node")
+    return spool(members.select("node", "copies", F.col("bucket").alias("component")))
+
+
+def _links_within(cliques: DataFrame) -> DataFrame:
+    """Link summaries in which each member of a clique is linked to all others."""
+    totals = cliques.groupBy("component").agg(F.sum("copies").alias("total"))
+    members = attach(cliques, totals, ["component"], "inner")
+    return members.selectExpr("node", "total - copies AS links", "component AS root")

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from hazemill.llm import jaccard
+from hazemill.llm import jaccard, tiles
 from tests.llm.brute_force import links_and_classes
 from tests.llm.corpora import documents, in_order, odd_rows, prose, words_of
 
@@ -69,21 +69,37 @@ def test_the_rows_that_stay_equal_brute_force(spark, leaf_sets):
     assert sorted(key for key, in kept) == sorted({first for _, _, first in compared(rows)})
 
 
-def test_deduplicating_a_group_of_near_copies_takes_linear_work(spark, monkeypatch):
-    tile_members, dealt = jaccard._tile_members, []
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """For each comparison step, the number of sets in all its tiles together."""
+    tile_members, sizes = tiles._tile_members, []
 
     def counted(*tables):
         members = tile_members(*tables)
-        dealt.append(members.count())
+        sizes.append(members.count())
         return members
 
-    monkeypatch.setattr(jaccard, "_tile_members", counted)
-    rows = [(at, f"{prose(1, 200)} copy{at}") for at in range(4000)]
+    monkeypatch.setattr(tiles, "_tile_members", counted)
+    return sizes
+
+
+def near_copies(spark):
+    """So many that comparing all pairs would put each in 250 tiles of every leaf."""
+    return documents(spark, [(at, f"{prose(1, 200)} copy{at}") for at in range(4000)])
+
+
+def test_deduplicating_a_group_of_near_copies_takes_linear_work(spark, tile_sizes):
     search = jaccard.Search(leaf_sets=16)
-    kept = jaccard.keep_one_per_class(documents(spark, rows), search)
+    kept = jaccard.keep_one_per_class(near_copies(spark), search)
     assert [row.doc_id for row in kept.collect()] == [0]
-    # Two leaves a run. Comparing all pairs would put each text in 250 tiles of each leaf.
-    assert sum(dealt) <= 2 * search.runs() * len(rows)
+    assert sum(tile_sizes) <= 2 * search.runs() * 4000
+
+
+def test_counting_the_links_of_close_copies_takes_linear_work(spark, tile_sizes):
+    search = jaccard.Search(leaf_sets=16)
+    found = jaccard.similarity_classes(near_copies(spark), search)
+    assert in_order(found.collect()) == in_order((at, 0, 3999) for at in range(4000))
+    assert sum(tile_sizes) <= 2 * search.runs() * 4000
 
 
 def test_no_rows_give_no_rows(spark):
