@@ -10,17 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from hazemill.schema import TABLES
-
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over a folder of tables."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
+        for path in Path(folder).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
         return pa.table(database.sql(sql))
 
 
