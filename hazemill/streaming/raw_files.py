@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +10,6 @@ from hazemill.plans.calibration.bias import keyed
 from hazemill.plans.ingest import combine
 from hazemill.plans.ingest.metadata import write_metadata
 from hazemill.schema import SENSOR_POLLUTANTS
-from hazemill.sources import files
 from hazemill.sources.raw_csv import PLAIN_FORMAT, RawFormat, index_lines
 from hazemill.sources.raw_lines import copy_hidden, follow_lines
 from hazemill.sources.sinks import write_table
@@ -29,7 +29,8 @@ def ingest_files(
     def store(lines: DataFrame, load: Load) -> None:
         raw = index_lines(lines, form)
         further = combine.further_columns(raw)
-        _note_numeric(spark, output, combine.are_numeric(raw, further))
+        types = _column_types(spark, combine.are_numeric(raw, further))
+        write_table(types, load_folder(f"{output}/column_types", load))
         rows = combine.combine(raw, combine.ONE_PER_SITE, further)
         rows = write_table(rows, load_folder(f"{output}/combined", load))
         days = keyed(rows).groupBy("source", "stationid", "city", "date")
@@ -47,17 +48,14 @@ def read_combined(spark: SparkSession, output: str) -> DataFrame:
     """The live table as the batch job would write it for the files that have landed so far.
 
     Further columns are stored as text, since a later file may put words into one that held numbers.
+    Each batch notes in ``column_types`` which of them it found numeric.
     """
     rows = spark.read.parquet(f"{output}/combined/load=*/*.parquet", mergeSchema=True)
-    return combine.typed(rows, files.read_json(spark, _numeric_path(output)))
+    types = spark.read.parquet(f"{output}/column_types")
+    numeric = types.groupBy("name").agg(F.bool_and("is_numeric"))
+    return combine.typed(rows, dict(numeric.collect()))
 
 
-def _note_numeric(spark: SparkSession, output: str, found: dict[str, bool]) -> None:
-    path = _numeric_path(output)
-    known = files.read_json(spark, path) if files.exists(spark, path) else {}
-    still = {name: is_numeric and known.get(name, True) for name, is_numeric in found.items()}
-    files.write_json(spark, path, known | still)
-
-
-def _numeric_path(output: str) -> str:
-    return f"{output}/numeric_columns.json"
+def _column_types(spark: SparkSession, numeric: dict[str, bool]) -> DataFrame:
+    names, verdicts = pa.array(list(numeric), pa.string()), pa.array(numeric.values(), pa.bool_())
+    return spark.createDataFrame(pa.table({"name": names, "is_numeric": verdicts})).coalesce(1)

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from hazemill.plans.features.tabular import baseline_matrix, feature_columns
 from hazemill.plans.ingest import audit, combine, metadata, refresh
@@ -166,6 +167,22 @@ def test_names_that_spark_hides_are_read_and_further_numbers_are_typed(spark, tm
     assert "rh" in feature_columns(matrix)
 
 
+def test_a_crash_that_leaves_empty_files_is_mended_by_the_replay(spark, tmp_path, monkeypatch):
+    folder = write_files(tmp_path / "raw", {"a.csv": ["Date,RH", "2024-01-01,10"]})
+    live, run = tmp_path / "live", Run(f"{tmp_path}/restart")
+
+    def crash(*_):
+        for path in filter(Path.is_file, live.rglob("*")):
+            path.write_bytes(b"")
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr("hazemill.streaming.raw_files.write_metadata", crash)
+        ingest_files(spark, folder, str(live), run)
+    ingest_files(spark, folder, str(live), run)
+    assert values(read_combined(spark, str(live)), "source", "rh") == [("a", 10.0)]
+
+
 def test_lines_are_numbered_across_splits_and_parts(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "200"})
     lines = ["Number", *map(str, range(2, 301))]
