@@ -7,7 +7,9 @@ in which it starts. The plan is made from word counts alone, and texts move only
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +22,7 @@ from hazemill.operators.joins import attach
 from hazemill.operators.series import with_row_number
 from hazemill.sources.scratch import spool
 
-# The last pass over a source is fitted to its target within a stretch of so many documents.
+# The last pass over a source is fitted to its target in stretches of so many documents.
 _STRETCH = 128
 # Documents above this share of the target go first in a stretch, so that small ones fill the gap.
 _BULKY_SHARE = 0.02
@@ -73,9 +75,9 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
     Null is a source like any other. A source without a positive weight, and a document without
     words, is not used. Repeated rows and rows with null ids are documents in their own right. A
-    source falls short of its target by less than one unused document, so one very long text may be
-    left out. The plan depends on the seed and the rows, not on their order or partitioning. No rows
-    give an empty plan.
+    source never exceeds its rounded target, and falls short of it by less than the shortest
+    document that its last pass leaves out. The plan depends on the seed and the rows, not on their
+    order or partitioning. No rows give an empty plan.
     """
     # As a struct, a null source equals itself in joins.
     stream = F.struct("source").alias("stream")
@@ -91,7 +93,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
     placed = uses.join(deal_blocks(quotas, shards, recipe.seed), ["stream", "block"])
     lot = F.xxhash64(F.lit(recipe.seed), "stream", "start").alias("lot")
-    return Mix(documents, placed.select("stream", "rank", "row_key", "shard", lot))
+    return Mix(documents.drop("lane"), placed.select("stream", "rank", "row_key", "shard", lot))
 
 
 def mixed_rows(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -137,6 +139,15 @@ def _line_up(rows: DataFrame, seed: int) -> DataFrame:
     """
     lot = F.xxhash64(F.lit(seed), "row_key")
     rows = rows.withColumn("lane", F.pmod(lot, F.ceil(F.sqrt("source_rows"))))
+    return _summed_in_lanes(rows, lot, "row_key").select(
+        *("stream", "doc_id", "row_key", "size", "source_size", "target", "lane"),
+        F.col("place").alias("rank"),
+        "start",
+    )
+
+
+def _summed_in_lanes(rows: DataFrame, *lane_order: Column | str) -> DataFrame:
+    """Add the number of rows, ``place``, and of words, ``start``, before each row of a stream."""
 
     def before(value: Column, keys: list[str], *order: Column | str) -> Column:
         window = Window.partitionBy(*keys).orderBy(*order)
@@ -150,10 +161,10 @@ def _line_up(rows: DataFrame, seed: int) -> DataFrame:
         before(F.col("n"), ["stream"], "lane").alias("lane_rank"),
         before(F.col("words"), ["stream"], "lane").alias("lane_start"),
     )
-    in_lane = (["stream", "lane"], lot, "row_key")
+    in_lane = (["stream", "lane"], *lane_order)
     return rows.join(lanes, ["stream", "lane"]).select(
-        *("stream", "doc_id", "row_key", "size", "source_size", "target"),
-        (F.col("lane_rank") + before(F.lit(1), *in_lane)).alias("rank"),
+        *rows.columns,
+        (F.col("lane_rank") + before(F.lit(1), *in_lane)).alias("place"),
         (F.col("lane_start") + before(F.col("size"), *in_lane)).alias("start"),
     )
 
@@ -169,11 +180,42 @@ def _uses(documents: DataFrame) -> DataFrame:
     whole = rows.select(
         "stream", "rank", "row_key", F.explode(F.when(passed > 0, starts)).alias("start")
     )
+    waiting = rows.select(
+        *("stream", "rank", "row_key", "size", "lane", "goal", "start"),
+        F.col("rank").alias("place"),
+        passed.alias("spent"),
+    )
+    return reduce(DataFrame.unionByName, _last_pass(waiting), whole)
+
+
+def _last_pass(waiting: DataFrame) -> Iterator[DataFrame]:
+    """The uses that take each stream from its ``spent`` words to its ``goal``, sweep by sweep.
+
+    A document that does not fit leaves a gap. The unused ones that are no longer than the gap close
+    ranks and are swept again, until there are none. A sweep takes at least the first of them.
+    """
+    while True:
+        taken = spool(_sweep(waiting))
+        yield taken.drop("size")
+        ends = taken.groupBy("stream").agg(F.max(F.col("start") + F.col("size")).alias("end"))
+        fitting = spool(
+            attach(waiting, ends, ["stream"])
+            .withColumn("spent", F.coalesce("end", "spent"))
+            .where("spent + size <= goal")
+            .drop("end", "place", "start")
+            .join(taken.select("stream", "rank"), ["stream", "rank"], "anti")
+        )
+        if fitting.isEmpty():
+            return
+        waiting = _summed_in_lanes(fitting, "rank")
+
 
+def _sweep(waiting: DataFrame) -> DataFrame:
+    """The stretches that end before the goal, and what fits of the one that holds it."""
     small = F.col("size") <= _BULKY_SHARE * F.col("goal")
     entry = F.struct(small.alias("small"), "rank", "row_key", "size")
-    stretches = rows.groupBy("stream", "goal", F.floor(F.col("rank") / _STRETCH)).agg(
-        F.min(passed + F.col("start")).alias("start"),
+    stretches = waiting.groupBy("stream", "goal", F.floor(F.col("place") / _STRETCH)).agg(
+        F.min(F.col("spent") + F.col("start")).alias("start"),
         F.sort_array(F.collect_list(entry)).alias("entries"),
     )
 
@@ -186,10 +228,9 @@ def _uses(documents: DataFrame) -> DataFrame:
 
     empty = F.struct(F.col("start").alias("end"), F.array().cast("array<bigint>").alias("starts"))
     fitted = F.aggregate("entries.size", empty, take_if_it_fits)["starts"].alias("fitted")
-    partial = (
+    return (
         stretches.where("start < goal")
         .select("stream", F.inline(F.arrays_zip("entries", fitted)))
         .where("fitted IS NOT NULL")
-        .select("stream", "entries.rank", "entries.row_key", "fitted")
+        .selectExpr("stream", "entries.rank", "entries.row_key", "entries.size", "fitted AS start")
     )
-    return whole.union(partial)

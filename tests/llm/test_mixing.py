@@ -41,6 +41,28 @@ def test_capped_targets_are_reshared_and_met_with_whole_documents(spark):
     assert in_order(again.collect()) == in_order(usage)
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_short_documents_fill_the_gap_that_a_very_long_one_leaves(spark, seed):
+    sizes = {
+        "one long": [170_000] + [5 + at % 11 for at in range(1000)],
+        "mostly long": [20_000] * 1500 + [900] * 12,
+        "mostly wordless": [170_000] + [0] * 1500 + [900] * 12,
+    }
+    rows = [(name, size) for name, own in sizes.items() for size in own]
+    table = spark.createDataFrame(
+        [(at, str(at), *row) for at, row in enumerate(rows)],
+        "doc_id long, row_key string, source string, size long",
+    )
+    weights = table.select("source", F.lit(1.0).alias("weight")).distinct()
+    recipe = mixing.Recipe(share=3 * 9000 / sum(size for _, size in rows), seed=seed)
+    usage = mixing.plan_mix(table, weights, recipe).usage().collect()
+    for name in sizes:
+        own = [row for row in usage if row.stream.source == name]
+        assert all(row.taken in (0, row.size) for row in own)
+        gap = 9000 - sum(row.taken for row in own)
+        assert 0 <= gap < min(row.size for row in own if row.taken < row.size)
+
+
 def test_odd_rows_each_keep_their_place(spark):
     docs = documents(spark, odd_rows())
     mix = planned(docs)
