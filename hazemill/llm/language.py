@@ -97,8 +97,14 @@ def fit_languages(
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.65, wanted: list[str] | None = None
 ) -> DataFrame:
-    """The rows whose text is confidently in a wanted language; by default, in any learned one."""
-    guess = model.predict("text")
+    """The rows whose text is confidently in a wanted language; by default, in any learned one.
+
+    Among the learned languages alone, one wins clearly on almost any text. So the vocabulary's own
+    probabilities compete with them, as ``und``, and take gibberish and unlearned languages.
+    """
+    log_weights = np.column_stack((np.log(model.vocabulary.prior), model.log_weights))
+    rivals = LanguageModel(model.vocabulary, [UNDETERMINED, *model.languages], log_weights)
+    guess = rivals.predict("text")
     allowed = model.languages if wanted is None else wanted
     return docs.where(guess["lang"].isin(allowed) & (guess["score"] >= min_score))
 

@@ -28,6 +28,18 @@ def test_each_stage_takes_effect(spark, library):
     assert all(library.decode(row.ids) == rows[row.doc_id][1] for row in docs.collect())
 
 
+def test_unlearned_languages_and_gibberish_are_dropped(spark):
+    # The languages and the gibberish are made up for the test.
+    learned = {"de": "sch ein ung keit ver ch ü", "en": "th ing er ou wh ly ea"}
+    unlearned = ["да не ов ст ки", "ba de ki lo mu na pe ri so tu", "q x z j k w v f g h"]
+    rows = [(0, prose(at, 60, own), name) for name, own in learned.items() for at in range(20)]
+    rows += [(0, prose(at, 60, learned["en"]), "en") for at in range(20, 30)]
+    rows += [(1, prose(99, 60, own), None) for own in learned.values()]
+    rows += [(2, prose(99, 60, own), None) for own in unlearned]
+    kept = corpus_pipeline.drop_unidentified(spark, documents(spark, rows), "unused")
+    assert Counter(row.doc_id for row in kept.collect()) == {0: 50, 1: 2}
+
+
 @pytest.mark.parametrize(
     "rows, kept", [([], 0), ([(*row, None, None) for row in odd_rows()], 4)], ids=["none", "odd"]
 )
