@@ -1,5 +1,6 @@
 """The standard wording of common public licenses and of the notices that refer to them."""
 
+from itertools import product
 from typing import NamedTuple
 
 
@@ -39,6 +40,43 @@ _NAMES = [
     Template("CC0-1.0", "CC0 1.0", "CC0"),
 ]
 
+# The optional terms of Creative Commons licenses, in the spellings of their different versions.
+_CC_USE = {"": "", "-NonCommercial": "-NC", "-Non-Commercial": "-NC"}
+_CC_CHANGES = {
+    "": "",
+    **dict.fromkeys(("-ShareAlike", "-Share Alike"), "-SA"),
+    **dict.fromkeys(("-NoDerivs", "-No Derivs", "-No Derivative Works"), "-ND"),
+    **dict.fromkeys(("-NoDerivatives", "-No Derivatives"), "-ND"),
+}
+
+# Spelled out, these names need no opening, and every word of them is required.
+_CC_NAMES = {
+    f"Creative Commons Attribution{use}{changes} {n}": (
+        f"CC-BY{_CC_USE[use]}{_CC_CHANGES[changes]}-{n}"
+    )
+    for use, changes, n in product(_CC_USE, _CC_CHANGES, ("1.0", "2.0", "2.5", "3.0", "4.0"))
+} | {"Creative Commons Zero": "CC0-1.0", "Creative Commons CC0": "CC0-1.0"}
+
+_BSD_GRANT = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met"
+)
+_BSD_TWO_CLAUSES = (
+    f"{_BSD_GRANT}: 1. Redistributions of source code must retain the above copyright notice, this "
+    "list of conditions and the following disclaimer. 2. Redistributions in binary form must "
+    "reproduce the above copyright notice, this list of conditions and the following disclaimer in "
+    "the documentation and/or other materials provided with the distribution."
+)
+_BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the "
+    "following acknowledgement: This product includes software developed by the organization."
+)
+_BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written "
+    "permission."
+)
+
 # The granting paragraphs and file headers, as their publishers word them.
 _PARAGRAPHS = [
     Template(
@@ -71,14 +109,33 @@ _PARAGRAPHS = [
     ),
     *(
         Template(
-            f"GPL-{n}.0",
-            "This program is free software: you can redistribute it and/or modify it under the "
-            "terms of the GNU General Public License as published by the Free Software Foundation, "
-            f"either version {n} of the License, or (at your option) any later version.",
-            f"GNU {n}",
+            spdx,
+            f"This {work} is free software: you can redistribute it and/or modify it under the "
+            f"terms of the GNU {kind}General Public License as published by the Free Software "
+            f"Foundation, either version {n} of the License, or (at your option) any later "
+            "version.",
+            f"GNU {kind}{n}",
+        )
+        for spdx, kind, n in (
+            ("GPL-2.0", "", "2"),
+            ("GPL-3.0", "", "3"),
+            ("LGPL-2.0", "Library ", "2"),
+            ("LGPL-2.0", "Lesser ", "2"),
+            ("LGPL-2.1", "Lesser ", "2.1"),
+            ("LGPL-3.0", "Lesser ", "3"),
+            ("AGPL-3.0", "Affero ", "3"),
         )
-        for n in (2, 3)
+        for work in ("program", "library")
+    ),
+    Template("BSD-2-Clause", _BSD_TWO_CLAUSES),
+    Template("BSD-3-Clause", f"{_BSD_TWO_CLAUSES} 3. {_BSD_ENDORSEMENT}", "endorse"),
+    Template(
+        "BSD-4-Clause",
+        f"{_BSD_TWO_CLAUSES} 3. {_BSD_ADVERTISING} 4. {_BSD_ENDORSEMENT}",
+        "advertising endorse",
     ),
+    Template("LicenseRef-BSD", _BSD_GRANT),
+    Template("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication", "CC0"),
     Template(
         "Unlicense", "This is free and unencumbered software released into the public domain."
     ),
@@ -87,5 +144,6 @@ _PARAGRAPHS = [
 
 TEMPLATES = (
     *(name._replace(text=f"{opening} {name.text}") for name in _NAMES for opening in _OPENINGS),
+    *(Template(spdx, name, name) for name, spdx in _CC_NAMES.items()),
     *_PARAGRAPHS,
 )

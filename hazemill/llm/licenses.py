@@ -7,6 +7,7 @@ to every task. Where enough of one template's fingerprints line up, its words ar
 document's in a band around that diagonal. Nothing is shuffled.
 """
 
+import re
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -32,6 +33,12 @@ _FILTER_SIZE = 2**20
 _MIN_SUPPORT = 0.25
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 
+# An SPDX tag names its licenses itself, so it is read and needs no template.
+_TAG = "SPDX-License-Identifier:"
+_ID = r"[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?"
+_FIRST_ID = re.compile(rf"(?i:{_TAG})[ \t(]*({_ID})")
+_NEXT_ID = re.compile(rf"(?:[ \t]+WITH[ \t]+{_ID})?[ \t)]+(?:AND|OR)[ \t(]+({_ID})")
+
 _MATCHES = "array<struct<license: string, coverage: double, start: long, end: long>>"
 
 
@@ -43,8 +50,9 @@ def scan_licenses(
     A match has its ``license``, the ``coverage`` of the template's words, and its span from
     ``start`` up to ``end``, in characters from 0. Case, punctuation and line breaks do not matter.
     Of overlapping matches the one with the most matched words stands, then the better covered, then
-    the earlier template. Null and empty texts have no matches. Repeated rows and null ids each keep
-    their row, other columns are ignored, and no rows give no rows.
+    the earlier template. Each license in an ``SPDX-License-Identifier`` tag is a further match,
+    named as it is written there. Null and empty texts have no matches. Repeated rows and null ids
+    each keep their row, other columns are ignored, and no rows give no rows.
     """
     prepare_python_tasks(docs.sparkSession)
     index, texts = _Index(templates, min_coverage), docs.select("doc_id", "text")
@@ -154,6 +162,10 @@ class _Index:
                 name = self._licenses[match.template]
                 report = {"license": name, "coverage": match.coverage, "start": start, "end": end}
                 reports[text].append(report)
+        is_tagged = pc.match_substring(texts, _TAG, ignore_case=True)
+        for text in pc.indices_nonzero(is_tagged).to_pylist():
+            reports[text] += _tagged_licenses(texts[text].as_py())
+            reports[text].sort(key=lambda report: report["start"])
         return reports
 
     def _band(self, template: int) -> int:
@@ -198,6 +210,15 @@ class _Index:
         return _Match(len(pairs), coverage, template, first + pairs[0][1], first + pairs[-1][1])
 
 
+def _tagged_licenses(text: str) -> Iterator[dict]:
+    """A report per license in a text's SPDX tags; the first of a tag spans the tag's name too."""
+    for tag in _FIRST_ID.finditer(text):
+        yield {"license": tag[1], "coverage": 1.0, "start": tag.start(), "end": tag.end()}
+        name = tag
+        while name := _NEXT_ID.match(text, name.end()):
+            yield {"license": name[1], "coverage": 1.0, "start": name.start(1), "end": name.end()}
+
+
 def _plain_words(texts: pa.Array) -> batches.Words:
     return batches.split_words(pc.ascii_lower(texts), batches.letters_and_digits)
 

@@ -21,7 +21,7 @@ def test_every_template_is_told_from_its_relatives_with_its_exact_span(spark):
 
 
 def test_edited_and_reformatted_text_is_aligned(spark):
-    words = max(TEMPLATES, key=lambda own: len(own.text)).text.upper().split()
+    words = max((own.text for own in TEMPLATES if own.license == "MIT"), key=len).upper().split()
     edited = [*words[:20], "and", "anyone", "else", *words[20:40], "changed", *words[43:]]
     (match,) = scanned(spark, [prose(3, 50_000) + "\n// " + "\n// ".join(edited)])[0]
     assert match.license == "MIT"
@@ -39,6 +39,50 @@ def test_repeats_are_all_found_and_lookalikes_are_not(spark):
     assert [len(matches) for matches in scanned(spark, texts)] == [4, 0, 0, 0]
 
 
+def test_standard_headers_and_tags_are_named(spark):
+    # The notices follow the public wordings; their holder is made up for the test.
+    gnu = (
+        "This {} is free software; you can redistribute it and/or modify it\n# under the terms of "
+        "the GNU {} Public License as published by\n# the Free Software Foundation; either version "
+        "{} of the License, or (at your option) any later version."
+    ).format
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met:\n * Redistributions of source "
+        "code must retain the above copyright notice, this list of conditions and the following "
+        "disclaimer.\n * Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution."
+    )
+    third = (
+        "\n * Neither the name of Example Ltd. nor the names of its contributors may be used to "
+        "endorse or promote products derived from this software without specific prior written "
+        "permission."
+    )
+    commons = "This work is licensed under a Creative Commons Attribution{} License.".format
+    notices = {
+        gnu("program", "Affero General", 3): ["AGPL-3.0"],
+        gnu("program", "Lesser General", 3): ["LGPL-3.0"],
+        gnu("library", "Lesser General", 2.1): ["LGPL-2.1"],
+        gnu("library", "General", 2): ["GPL-2.0"],
+        bsd: ["BSD-2-Clause"],
+        bsd + third: ["BSD-3-Clause"],
+        commons(" 4.0 International"): ["CC-BY-4.0"],
+        commons("-Share Alike 3.0 Unported"): ["CC-BY-SA-3.0"],
+        commons("-NonCommercial-NoDerivatives 4.0 International"): ["CC-BY-NC-ND-4.0"],
+        "<!-- SPDX-License-Identifier: MIT-0-->": ["MIT-0"],
+        "// SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR Zlib": [
+            "GPL-2.0+",
+            "Zlib",
+        ],
+    }
+    texts = [f"é {prose(1, 30)}\n{notice}\n{prose(2, 30)}" for notice in notices]
+    found = scanned(spark, texts)
+    assert [[match.license for match in own] for own in found] == list(notices.values())
+    spans = [texts[-1][match.start : match.end] for match in found[-1]]
+    assert spans == ["SPDX-License-Identifier: (GPL-2.0+", "Zlib"]
+
+
 def test_winnowing_keeps_the_smallest_hash_of_every_window():
     data = np.random.default_rng(0).integers(97, 123, 300, dtype=np.uint8)
     windows = {licenses.winnow(data[at : at + 15].copy())[0].item() for at in range(286)}
