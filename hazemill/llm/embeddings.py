@@ -34,6 +34,10 @@ _QUERIES_PER_STEP = 256
 _DETOUR = 1.5
 _SINGLE_PRECISION = 1e-5
 
+# Fewer linked vectors than this cannot show a loss of 2%, so the audit's sample grows by steps.
+_MIN_LINKED = 50
+_AUDIT_GROWTH = (1, 4, 16)
+
 # ``partners`` has a bit for each ``slot`` of the same task, set if that vector may be a near copy.
 _CANDIDATES = "shard long, task long, node long, slot long, partners binary"
 
@@ -53,10 +57,13 @@ class GraphSearch:
 
 
 class NearCopies(NamedTuple):
-    """A row per vector, and the share of the audited vectors' true links that was found."""
+    """A row per vector, and the audited recall: the lower of that per vector and that per link.
+
+    It is None if the audit met too few linked vectors to tell, without having covered all vectors.
+    """
 
     vectors: DataFrame
-    recall: float
+    recall: float | None
 
 
 def near_copies(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> NearCopies:
@@ -78,13 +85,15 @@ def near_copies(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> N
     exact = rows.where("digest IS NOT NULL")
     items = classes.distinct_items(_coded(exact), "shard", "code", "error")
     points = items.select("shard", "node", F.xxhash64("digest").alias("mark"), "code")
-    error = items.agg(F.max("error")).first()[0] or 0.0
+    distinct, error = items.agg(F.count("*"), F.coalesce(F.max("error"), F.lit(0.0))).first()
     radius = math.sqrt(2 - 2 * search.threshold + _SINGLE_PRECISION) + 2 * error
 
     contents = exact.select("digest", "vector")
-    sample = points.drop("code").orderBy(F.xxhash64("mark")).limit(search.audit_rows)
-    truth = _true_links(classes.with_content(sample, items, contents), exact, search.threshold)
-    expected = truth.agg(F.sum("links")).first()[0]
+    for size in (search.audit_rows * factor for factor in _AUDIT_GROWTH):
+        sample = points.drop("code").orderBy(F.xxhash64("mark")).limit(size)
+        truth = _true_links(classes.with_content(sample, items, contents), exact, search.threshold)
+        if conclusive := size >= distinct or truth.count() >= _MIN_LINKED:
+            break
 
     attempts = [(search.beam, search.spread), (4 * search.beam, 2 * search.spread)]
     for beam, spread in [*attempts, (search.shard_rows, math.inf)]:
@@ -95,8 +104,7 @@ def near_copies(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> N
                 lambda own: _verify(own, search.threshold), classes.LINK_SUMMARY
             )
         )
-        found = summaries.join(truth, "node", "semi").agg(F.sum("links")).first()[0]
-        recall = (found or 0) / expected if expected else 1.0
+        recall = _recall(truth, summaries)
         if recall >= search.recall:
             break
 
@@ -106,7 +114,19 @@ def near_copies(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> N
         F.col("class_id").alias("component_id"),
         F.col("id").eqNullSafe(F.col("class_id")).alias("kept"),
     )
-    return NearCopies(vectors, recall)
+    return NearCopies(vectors, recall if conclusive else None)
+
+
+def _recall(truth: DataFrame, summaries: DataFrame) -> float:
+    """The share found of the audited links, or its mean per vector if lower; 1 if none is missed.
+
+    The links of a group grow with the square of its size, so their sum alone hides lost pairs.
+    """
+    audited = summaries.join(truth, "node", "semi")
+    totals = audited.groupBy("node").agg(F.sum("links").alias("found"))
+    found = F.coalesce("found", F.lit(0))
+    lower = F.least(F.sum(found) / F.sum("links"), F.avg(found / F.col("links")), F.lit(1.0))
+    return truth.join(totals, "node", "left").agg(lower).first()[0]
 
 
 def _digest() -> Column:
@@ -227,10 +247,12 @@ def _true_links(sample: DataFrame, exact: DataFrame, threshold: float) -> DataFr
         links = np.zeros(len(asking), np.int64)
         for batch in found:
             for shard in np.intersect1d(shards, batch["shard"].to_numpy()):
-                own = np.flatnonzero(shards == shard)
+                chosen = np.flatnonzero(shards == shard)
                 others = pa.table(batch.filter(pc.equal(batch["shard"], shard)))
-                linked = exact_units(asking.take(own)) @ exact_units(others).T >= threshold
-                links[own] += (linked & (marks[own, None] != others["mark"].to_numpy())).sum(axis=1)
+                units, other_marks = exact_units(others), others["mark"].to_numpy()
+                for own in np.array_split(chosen, math.ceil(len(chosen) / _QUERIES_PER_STEP)):
+                    linked = exact_units(asking.take(own)) @ units.T >= threshold
+                    links[own] += (linked & (marks[own, None] != other_marks)).sum(axis=1)
         yield pa.record_batch({"node": nodes[links > 0], "links": links[links > 0]})
 
     marked = exact.select("shard", F.xxhash64("digest").alias("mark"), "vector")

@@ -87,7 +87,7 @@ def shingle_classes(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Link embeddings of one label whose cosine is 0.98 or more, and keep one per component."""
     found = embeddings.near_copies(read_corpus_table(spark, folder, "embeddings"))
-    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
+    return found.vectors.withColumn("audited_recall", F.lit(found.recall).cast("double"))
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:

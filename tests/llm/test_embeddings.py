@@ -5,7 +5,9 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from hazemill.llm import embeddings
 from hazemill.llm.embeddings import GraphSearch, near_copies
 from hazemill.llm.vectors import coded_units, exact_units, quantize
 from tests.llm.brute_force import links_and_classes
@@ -53,6 +55,34 @@ def test_the_audit_widens_a_search_that_misses_links(spark):
     assert in_order(found.vectors.select(*COLUMNS).collect()) == in_order(expected)
 
 
+@pytest.mark.parametrize(
+    "scatter, pairs, audit_rows", [(0.01, 20, 1000), (100, 1, 20)], ids=["group", "rare"]
+)
+def test_the_audit_notices_lost_pairs(spark, monkeypatch, scatter, pairs, audit_rows):
+    random, search = np.random.default_rng(2), GraphSearch(audit_rows=audit_rows)
+    others = 1 + scatter * random.normal(size=(300, 24))
+    paired = random.normal(size=(pairs, 24)).repeat(2, axis=0)
+    vectors = np.vstack((others, paired + 0.01 * random.normal(size=paired.shape)))
+    rows = [(at, vector, int(at >= 300)) for at, vector in enumerate(vectors.tolist())]
+    candidates = embeddings._candidates
+
+    def lose_the_pairs_at_first(sharded, search, radius, beam):
+        found = candidates(sharded, search, radius, beam)
+        is_paired = F.col("shard") == F.xxhash64(F.lit(1), F.lit(24))
+        return found.where(~is_paired) if beam == search.beam else found
+
+    monkeypatch.setattr(embeddings, "_candidates", lose_the_pairs_at_first)
+    found = near_copies(table(spark, rows), search)
+    assert found.vectors.where("vec_id >= 300 AND n_links = 1").count() == 2 * pairs
+    assert found.recall == 1
+
+
+def test_a_sample_without_links_claims_no_recall(spark):
+    vectors = np.random.default_rng(3).normal(size=(100, 24)).tolist()
+    rows = [(at, vector, 0) for at, vector in enumerate(vectors)]
+    assert near_copies(table(spark, rows), GraphSearch(audit_rows=2)).recall is None
+
+
 def test_codes_report_their_own_error():
     vectors = pa.array([[3.0, -4.0], [1e300, 1e299, -7e298], [1e-300], [1.0] + [0.003] * 500])
     codes, errors = quantize(vectors)
