@@ -71,12 +71,19 @@ class Leaves(NamedTuple):
 
 
 def find_leaves(items: DataFrame, search: Search) -> Leaves:
-    """The leaves that hold several items of ``shingles``, ``signature`` and ``sketch``."""
+    """The leaves that hold several items of ``shingles``, ``signature`` and ``sketch``.
+
+    Signatures are never shuffled or stored again. Each level scans the items and lets every set
+    retrace its paths, which takes only the short lists of the buckets that were split.
+    """
     roots = F.explode(F.sequence(F.lit(1), F.lit(search.runs())))
-    crowd = items.select("node", "shingles", "signature", roots.alias("bucket"))
+    bits = F.col("sketch")[0].alias("bits")
+    crowd = items.select("node", "shingles", bits, "signature", roots.alias("bucket"))
     leaves = []
     while True:
-        rows = spool(_split(crowd, search.seed))
+        crowd = _split(crowd, search.seed)
+        sketched = spool(crowd.drop("signature"))
+        rows = sketched.drop("bits")
         sizes = rows.groupBy("bucket").agg(
             F.count("*").alias("sets"), F.sum("shingles").alias("weight")
         )
@@ -85,12 +92,10 @@ def find_leaves(items: DataFrame, search: Search) -> Leaves:
         if large.isEmpty():
             leaves.append((rows, sizes))
             break
-        crowd = attach(rows, large, ["bucket"], "semi")
-        sketched = crowd.join(items.select("node", "sketch"), "node")
+        sketched = attach(sketched, large, ["bucket"], "semi")
         diverse = spool(_mean_similarity(sketched).where(F.col("similarity") < 1 / _BRANCHES))
         leaves.append((rows, attach(sizes, diverse, ["bucket"], "anti")))
-        crowd = attach(rows, diverse, ["bucket"], "semi")
-        crowd = crowd.join(items.select("node", "signature"), "node")
+        crowd = attach(crowd, diverse, ["bucket"], "semi")
     rows, sizes = (reduce(DataFrame.union, parts) for parts in zip(*leaves))
     blocks = block_count(F.col("sets"), F.col("weight"), search)
     sizes = sizes.select("bucket", "sets", blocks.alias("blocks"))
@@ -113,11 +118,10 @@ def _split(crowd: DataFrame, seed: int) -> DataFrame:
         path = F.xxhash64(F.lit(seed), "bucket", F.lit(branch))
         column = F.pmod(path, F.lit(SIGNATURE_SIZE)).cast("int")
         children.append(F.xxhash64(path, F.get("signature", column)))
-    return crowd.select("node", "shingles", F.explode(F.array(*children)).alias("bucket"))
+    return crowd.withColumn("bucket", F.explode(F.array(*children)))
 
 
 def _mean_similarity(sketched: DataFrame) -> DataFrame:
     """Each bucket's mean pairwise similarity: the mean square of its sketch bits' means, as ±1."""
     squares = " + ".join(f"pow(2 * avg(getbit(bits, {bit})) - 1, 2)" for bit in range(64))
-    rows = sketched.select("bucket", F.col("sketch")[0].alias("bits"))
-    return rows.groupBy("bucket").agg(F.expr(f"({squares}) / 64").alias("similarity"))
+    return sketched.groupBy("bucket").agg(F.expr(f"({squares}) / 64").alias("similarity"))

@@ -13,7 +13,7 @@ from hazemill.plans.features.tabular import NETWORK_FEATURES, feature_columns, n
 from hazemill.plans.hourly import by_station_hour, station_timeline
 from hazemill.schema import MAIN_POLLUTANTS, MEASURES, TARGET
 from hazemill.sources.raw_csv import TIME_PARTS
-from hazemill.sources.scratch import pin
+from hazemill.sources.scratch import pin, spool
 
 # Text columns that name a row or repeat its time.
 _NOT_PROFILED = {"reading_id", "raw_timestamp", "hour", *TIME_PARTS}
@@ -65,7 +65,8 @@ def summary_sheet(summary: DataFrame) -> DataFrame:
 
 def summarize_features(readings: DataFrame) -> DataFrame:
     """Count, moments and exact quartiles of each network lag and rolling feature."""
-    summary = describe(network_features(readings), NETWORK_FEATURES, "feature")
+    features = spool(network_features(readings).select(*NETWORK_FEATURES))
+    summary = describe(features, NETWORK_FEATURES, "feature")
     return summary.select(
         "feature", "n", "mean", "std", "min_value", "p25", "p50", "p75", "max_value"
     )

@@ -1,7 +1,7 @@
 """The ingest job: a folder of differently shaped CSV files becomes one reading table."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,7 +100,9 @@ def are_numeric(raw: RawFiles, further: Mapping[str, str]) -> dict[str, bool]:
     if open_columns:
         fields = (F.col(quoted(name)) for name in open_columns)
         verdicts = (F.count(field) == F.count(parse_number(field)) for field in fields)
-        found |= zip(open_columns, raw.records(open_columns).agg(*verdicts).first())
+        # Records count here with or without a time, so no pattern needs to be tried.
+        records = replace(raw, time_patterns=()).records(open_columns)
+        found |= zip(open_columns, records.agg(*verdicts).first())
     return found
 
 

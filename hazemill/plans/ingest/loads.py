@@ -1,10 +1,13 @@
 """A versioned reading table in which late and revised rows replace what they correct."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemill.functions.clock import day_of
 from hazemill.functions.values import quoted
+from hazemill.operators.groups import resolve_repeats
 from hazemill.sources.scratch import job_scratch, spool
 from hazemill.sources.versioned import Load, VersionedTable
 
@@ -25,7 +28,8 @@ def apply_load(
     counted = readings.withColumns(
         {"first_loaded_on": F.col("loaded_on"), "deliveries": F.lit(1).cast("bigint")}
     )
-    table.merge(load, counted, _latest_delivery, days)
+    latest = partial(resolve_repeats, keys=READING_KEY, resolve=_latest_delivery)
+    table.merge(load, counted, latest, days)
 
 
 @job_scratch()

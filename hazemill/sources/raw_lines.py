@@ -93,7 +93,8 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
     line, number = F.col("line"), F.col("line_no")
     opens, stays_open = (text.rlike(_ENDS_QUOTED) for text in (line, F.concat(F.lit('"'), line)))
     marked = lines.withColumns({"opens": opens.cast("int"), "stays": stays_open.cast("int")})
-    series = group_series(marked, ["line_no"], ["file_name"])
+    # Cutting long files takes several passes, which would each open and number every file again.
+    series = group_series(spool(marked), ["line_no"], ["file_name"])
     series = running_sum(series, "flips", F.expr("int(opens > stays)"))
     settled = F.struct(number, F.expr("flips + opens").alias("phase"))
     series = running_max(series, "settled", F.when(F.expr("opens = stays"), settled))
@@ -114,10 +115,15 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
 
 def _located(text: DataFrame, folder: str, prefix: str) -> DataFrame:
     """Label each line with the entry of the folder that it came from and with its split."""
-    path = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
-    entry = F.split_part(path, F.lit("/"), F.lit(files.depth(text.sparkSession, folder) + 2))
+    # This runs for every line, where patterns would cost several times as much as reading it.
+    path = F.concat("_metadata.file_path", F.lit("/"))
+    parts = files.depth(text.sparkSession, folder) + 2
+    has_host = F.substring_index(path, "/", 2).endswith("/")
+    with_host, without = (F.substring_index(path, "/", count) for count in (parts + 2, parts))
+    entry = F.substring_index(F.when(has_host, with_host).otherwise(without), "/", -1)
     # Paths are percent-encoded, but a plus sign in them is not a blank.
-    name = F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
+    name = F.when(entry.contains("%"), decoded).otherwise(entry)
     return text.where(entry.rlike(r"^[^_.].*\.csv\z")).select(
         F.substr(name, F.lit(len(prefix) + 1)).alias("file_name"),
         F.col("_metadata.file_path").alias("part"),

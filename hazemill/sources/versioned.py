@@ -10,6 +10,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazemill.functions.values import one_of
-from hazemill.operators.groups import first_per_key
+from hazemill.operators.groups import first_per_key, resolve_repeats, with_keys_of
 from hazemill.sources import files
 from hazemill.sources.tables import no_rows
 
@@ -141,9 +142,7 @@ class VersionedTable:
         if self.has(load):
             return
         periods = self.periods_of(rows) if periods is None else periods
-        touched = rows.select(F.struct(*self.key).alias("_touched")).distinct()
-        stored = self.before(load, periods, rows.schema)
-        stored = stored.join(touched, F.struct(*self.key) == F.col("_touched"), "semi")
+        stored = with_keys_of(self.before(load, periods, rows.schema), rows, self.key)
         self.upsert(load, combine(rows.unionByName(stored)))
 
     def _newest(self) -> _Note:
@@ -212,7 +211,8 @@ def _scan(
     elif periods is not None:
         rows = rows.where(one_of("_period", periods))
     if note.key and len(note.folders) > 1:
-        rows = first_per_key(rows, note.key, [F.desc("_folder")])
+        newest = partial(first_per_key, keys=note.key, order=[F.desc("_folder")])
+        rows = resolve_repeats(rows, note.key, newest)
     return rows.drop("_folder")
 
 

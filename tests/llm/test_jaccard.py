@@ -5,9 +5,10 @@ import random
 import numpy as np
 import pytest
 
-from hazemill.llm import jaccard, tiles
+from hazemill.llm import chosen_paths, jaccard, tiles
 from tests.llm.brute_force import links_and_classes
 from tests.llm.corpora import documents, in_order, odd_rows, prose, words_of
+from tests.plans import shuffles
 
 
 def compared(rows):
@@ -102,6 +103,21 @@ def test_counting_the_links_of_close_copies_takes_linear_work(spark, tile_sizes)
     assert sum(tile_sizes) <= 2 * search.runs() * 4000
 
 
+def test_splitting_crowded_buckets_shuffles_no_signature(spark, settings, monkeypatch):
+    spool, shuffled = chosen_paths.spool, set()
+
+    def watched(rows):
+        shuffled.update(*shuffles(rows))
+        return spool(rows)
+
+    monkeypatch.setattr(chosen_paths, "spool", watched)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(at, f"{prose(1, 40)} {prose(at, 50)}") for at in range(100, 200)]
+    search = jaccard.Search(leaf_sets=16)
+    chosen_paths.find_leaves(jaccard._Sets.of(documents(spark, rows), search).items, search)
+    assert "bucket" in shuffled and not shuffled & {"signature", "sketch"}
+
+
 def test_no_rows_give_no_rows(spark):
     assert jaccard.similarity_classes(documents(spark, [])).collect() == []
     assert jaccard.keep_one_per_class(documents(spark, [])).collect() == []

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from hazemill.models import baseline, hourly, queries, sensors, sequence, sweep
+from hazemill.models import baseline, hourly, queries, sensors, sequence, sequence_search, sweep
 from hazemill.models.denoising import Denoiser, noises
 from hazemill.models.regression import Model, fit_correction
 from hazemill.models.window_regression import Settings, slide
@@ -16,8 +16,10 @@ from hazemill.plans.features import sequences
 from hazemill.plans.features.sql import STEPS
 from hazemill.plans.sql import FEED, STATION_HOURS
 from hazemill.schema import CORRECTED, QUANTILES, WEATHER_COVARIATES
+from hazemill.sources.scratch import spool
 from hazemill.sources.tables import read_readings, read_tables
 from tests.comparing import assert_same, run_sql
+from tests.plans import shuffles
 from tests.tables import at, csv_rows, deliver, frame, reading_rows, stored, values
 
 
@@ -176,6 +178,28 @@ class TestSequence:
         saved = sequence.SequenceModel.load(spark, f"{tmp_path}/model")
         assert len(trials) == 10 and saved.settings.penalty == float(best["penalty"])
 
+    def test_a_trial_scores_stored_days_without_a_shuffle(self, spark):
+        hours = spark.range(240).where("id % 11 != 1 AND id NOT BETWEEN 150 AND 200")
+        steps = hours.selectExpr(
+            "'A' AS station_id",
+            "id AS time_idx",
+            "50 + 9 * sin(id) AS corrected",
+            "IF(id < 130, 'train', 'valid') AS split",
+        )
+        model = sequence.SequenceModel.fit(steps.where("split = 'train'"), Settings(history=30))
+        days = spool(sequence_search._days(steps, "valid", model.scales, history=168))
+        scored = sequence_search._day_ahead(model, days)
+        assert shuffles(scored) == []
+
+        known = dict(values(steps, "time_idx", "corrected"))
+        outcomes = [(hour, known[hour], known.get(hour - 24)) for hour in known if hour >= 130]
+        assert values(scored, "time_idx", "actual", "naive") == outcomes
+        for start in (120, 192, 216):
+            alone = model.forecast(steps.where(F.col("time_idx") < start + 24), held_back=24)
+            alone = alone.join(steps.where("split = 'valid'"), "time_idx", "semi").drop("horizon")
+            day = scored.where(F.col("time_idx").between(start, start + 23))
+            assert_same(day.select(alone.columns), alone)
+
     def test_every_station_gets_a_day_ahead_from_the_saved_model(
         self, spark, rough_tables, tmp_path, monkeypatch
     ):

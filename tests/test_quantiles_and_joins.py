@@ -81,3 +81,22 @@ def test_broadcasts_are_decided_by_bytes_and_not_by_rows(spark, settings):
 def test_a_settings_table_must_be_small(spark):
     with pytest.raises(ValueError, match="at most 1000 rules"):
         joins.collect_settings(spark.range(1001), "rules")
+
+
+def test_describing_ranks_only_the_values_near_a_quartile(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    columns = np.array([random.normal(0, 50, 3000), random.lognormal(3, 1, 3000)])
+    rank_tallies, ranked = quantiles.rank_tallies, []
+
+    def counted(tallies, keys):
+        ranked.append(tallies.count())
+        return rank_tallies(tallies, keys)
+
+    monkeypatch.setattr(quantiles, "rank_tallies", counted)
+    columns = np.hstack([columns * (1 + step * 1e-7) for step in range(4)])[:, :-2]
+    table = spark.createDataFrame(columns.T, ["signed", "skewed"])
+    found = values(quantiles.describe(table, table.columns, "name"))
+    for (_, *figures), own in zip(found, columns, strict=True):
+        spread = np.quantile(own, [0, 0.25, 0.5, 0.75, 1])
+        assert figures == pytest.approx([len(own), own.mean(), *spread, own.std(ddof=1)], rel=1e-11)
+    assert sum(ranked) < columns.size / 5

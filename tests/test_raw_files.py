@@ -10,7 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from hazemill.plans.features.tabular import baseline_matrix, feature_columns
 from hazemill.plans.ingest import audit, combine, metadata, refresh
+from hazemill.sources import files
 from hazemill.sources.raw_csv import RawFormat, read_raw_files
+from hazemill.sources.raw_lines import join_quoted_lines
 from hazemill.sources.tables import read_readings
 from hazemill.streaming.raw_files import ingest_files, read_combined
 from hazemill.streaming.runner import Run
@@ -145,6 +147,32 @@ def test_quoted_line_breaks_are_read_as_pythons_csv_module_reads_them(spark, any
     assert [value for *_, value in found] == expected
 
 
+def test_joining_quoted_lines_reads_each_line_once(spark, any_limits):
+    reads = spark.sparkContext.accumulator(0)
+
+    def line(number):
+        reads.add(1)
+        return "a.csv", number, '1,"open' if number % 2 else 'closed"'
+
+    numbered = spark.sparkContext.parallelize(range(1, 101), 2).map(line)
+    records = join_quoted_lines(numbered.toDF("file_name string, line_no bigint, line string"))
+    expected = [(number, '1,"open\nclosed"') for number in range(1, 101, 2)]
+    assert values(records, "line_no", "line") == expected
+    assert reads.value == 100
+
+
+def test_the_files_of_all_partitions_are_listed_and_renamed(spark, tmp_path):
+    names, folder = ["a b+c.csv", "d=1%.csv", "line\nbreak.csv"], f"{tmp_path}/parts"
+    assert files.partition_files(spark, folder, "name") == {}
+    rows = spark.createDataFrame([(name, name) for name in names], "name string, line string")
+    rows.write.partitionBy("name").text(folder)
+    paths = {name: path for name, (path,) in files.partition_files(spark, folder, "name").items()}
+    files.rename_into(spark, paths, str(tmp_path))
+    assert [(tmp_path / name).read_text() for name in names] == [f"{name}\n" for name in names]
+    with pytest.raises(FileExistsError):
+        files.rename_into(spark, {names[0]: f"{tmp_path}/{names[1]}"}, str(tmp_path))
+
+
 def test_a_quote_that_never_closes_is_reported(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": ["Date,Note", '2024-01-01,"open', "2024-01-02,x"]})
     with pytest.raises(ValueError, match="line 2 of a.csv is not closed"):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from hazemill.plans.calibration import bias, incremental
 from hazemill.plans.calibration.queries import refresh_bias_after_load
 from hazemill.plans.ingest import legacy, loads
-from hazemill.sources import files
+from hazemill.session import MAX_GROUP_ROWS
+from hazemill.sources import files, versioned
 from hazemill.sources.scratch import job_scratch, spool
 from hazemill.sources.sinks import write_table
 from hazemill.sources.tables import read_readings, read_registry, read_table
@@ -180,3 +181,31 @@ def test_a_backfill_finishes_an_interrupted_load_before_newer_rows(spark, tmp_pa
         loads.backfill(frame(spark, "readings", rows[:1]), str(tmp_path))
     current = loads.backfill(frame(spark, "readings", rows), str(tmp_path))
     assert values(current, "pm2_5", "deliveries") == [(12, 2)]
+
+
+def test_loads_shuffle_only_the_rows_whose_keys_repeat(spark, settings, tmp_path, monkeypatch):
+    readings = spark.range(900).selectExpr(
+        "id AS reading_id",
+        "'feed' AS source",
+        "IF(id % 2 = 0, 'A', NULL) AS stationid",
+        "IF(id % 2 = 0, NULL, 'A') AS city",
+        "timestamp_ntz'2024-01-01' + INTERVAL 1 MINUTE * IF(id % 100 < 2, 0, id) AS timestamp",
+        "double(id) AS pm2_5",
+        "add_months(date'2024-01-01', int(id DIV 300) * 3) AS loaded_on",
+    )
+    expected, sizes = loads.backfill(readings, f"{tmp_path}/plain").toArrow(), []
+
+    def counted(step):
+        def run(rows, *more, **named):
+            sizes.append(rows.count())
+            return step(rows, *more, **named)
+
+        return run
+
+    settings({MAX_GROUP_ROWS: "40"})
+    monkeypatch.setattr(versioned, "first_per_key", counted(versioned.first_per_key))
+    monkeypatch.setattr(loads, "_latest_delivery", counted(loads._latest_delivery))
+    found = loads.backfill(readings, f"{tmp_path}/long")
+    assert_same(found, expected)
+    assert values(found.where("deliveries > 1"), "reading_id", "deliveries") == [(800, 9), (801, 9)]
+    assert max(sizes) <= 8
