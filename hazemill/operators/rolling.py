@@ -26,9 +26,10 @@ def trailing_day_stats(
     """
     own = F.col("_own")
     doubled = (
-        rows.withColumn("_own", F.explode(F.lit([False, True])))
+        rows.withColumn("_day", F.unix_date(day_of(time)))
+        .withColumn("_own", F.explode(F.lit([False, True])))
         .withColumn(time, F.when(own, F.col(time)).otherwise(F.col(time) + hours(24)))
-        .withColumn("_day", day_of(time))
+        .withColumn("_day", F.col("_day") + (~own).cast("int"))
     )
     # A copy sorts before the rows at its new time, so a value exactly 24 hours old is out.
     series = group_series(doubled, [time, "_own", tiebreak], [*groups, "_day"])

@@ -9,7 +9,13 @@ from hazemill.operators.grids import with_every_label
 from hazemill.operators.quantiles import describe
 from hazemill.operators.series import with_row_number
 from hazemill.plans.exploration import totals
-from hazemill.plans.features.tabular import NETWORK_FEATURES, feature_columns, network_features
+from hazemill.plans.features.tabular import (
+    NETWORK_DAY,
+    NETWORK_FEATURES,
+    feature_columns,
+    network_lags,
+    with_network_day,
+)
 from hazemill.plans.hourly import by_station_hour, station_timeline
 from hazemill.schema import MAIN_POLLUTANTS, MEASURES, TARGET
 from hazemill.sources.raw_csv import TIME_PARTS
@@ -65,7 +71,10 @@ def summary_sheet(summary: DataFrame) -> DataFrame:
 
 def summarize_features(readings: DataFrame) -> DataFrame:
     """Count, moments and exact quartiles of each network lag and rolling feature."""
-    features = spool(network_features(readings).select(*NETWORK_FEATURES))
+    # Features are described one by one, so the lags need not pass through the rolling sorts.
+    lags = network_lags(readings)
+    rolling = spool(with_network_day(lags).select(*NETWORK_DAY))
+    features = lags.unionByName(rolling, allowMissingColumns=True)
     summary = describe(features, NETWORK_FEATURES, "feature")
     return summary.select(
         "feature", "n", "mean", "std", "min_value", "p25", "p50", "p75", "max_value"
