@@ -73,16 +73,15 @@ class Leaves(NamedTuple):
 def find_leaves(items: DataFrame, search: Search) -> Leaves:
     """The leaves that hold several items of ``shingles``, ``signature`` and ``sketch``.
 
-    Signatures are never shuffled or stored again. Each level scans the items and lets every set
-    retrace its paths, which takes only the short lists of the buckets that were split.
+    A level hands on just the sets that are split again, each with one copy of its signature.
+    Signatures are shuffled only if those sets are too many to list in a broadcast.
     """
-    roots = F.explode(F.sequence(F.lit(1), F.lit(search.runs())))
+    roots = F.sequence(F.lit(1), F.lit(search.runs()))
     bits = F.col("sketch")[0].alias("bits")
-    crowd = items.select("node", "shingles", bits, "signature", roots.alias("bucket"))
+    crowd = items.select("node", "shingles", bits, "signature", roots.alias("buckets"))
     leaves = []
     while True:
-        crowd = _split(crowd, search.seed)
-        sketched = spool(crowd.drop("signature"))
+        sketched = spool(_split(crowd, search.seed))
         rows = sketched.drop("bits")
         sizes = rows.groupBy("bucket").agg(
             F.count("*").alias("sets"), F.sum("shingles").alias("weight")
@@ -95,7 +94,9 @@ def find_leaves(items: DataFrame, search: Search) -> Leaves:
         sketched = attach(sketched, large, ["bucket"], "semi")
         diverse = spool(_mean_similarity(sketched).where(F.col("similarity") < 1 / _BRANCHES))
         leaves.append((rows, attach(sizes, diverse, ["bucket"], "anti")))
-        crowd = attach(crowd, diverse, ["bucket"], "semi")
+        unsettled = attach(rows, diverse, ["bucket"], "semi").groupBy("node")
+        paths = spool(unsettled.agg(F.collect_list("bucket").alias("buckets")))
+        crowd = spool(attach(crowd.drop("buckets"), paths, ["node"], "inner"))
     rows, sizes = (reduce(DataFrame.union, parts) for parts in zip(*leaves))
     blocks = block_count(F.col("sets"), F.col("weight"), search)
     sizes = sizes.select("bucket", "sets", blocks.alias("blocks"))
@@ -112,13 +113,14 @@ def block_count(sets: Column, shingle_count: Column, search: Search) -> Column:
 
 
 def _split(crowd: DataFrame, seed: int) -> DataFrame:
-    """Send each set to the child of its token in each column that its bucket samples."""
+    """Send each set to the child of its token in each column that its ``buckets`` sample."""
     children = []
     for branch in range(_BRANCHES):
         path = F.xxhash64(F.lit(seed), "bucket", F.lit(branch))
         column = F.pmod(path, F.lit(SIGNATURE_SIZE)).cast("int")
         children.append(F.xxhash64(path, F.get("signature", column)))
-    return crowd.withColumn("bucket", F.explode(F.array(*children)))
+    parents = crowd.withColumn("bucket", F.explode("buckets"))
+    return parents.select("node", "shingles", "bits", F.explode(F.array(*children)).alias("bucket"))
 
 
 def _mean_similarity(sketched: DataFrame) -> DataFrame:

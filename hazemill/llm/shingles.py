@@ -11,6 +11,8 @@ SKETCH_BITS = 4
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MATRIX_CELLS = 2**23
+# Tables of all pairs are filled so many lines at a time, which keeps their temporaries small.
+_STRIP = 128
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,11 +61,24 @@ def sketches(signed: np.ndarray) -> np.ndarray:
 def disagreements(sketch: np.ndarray) -> np.ndarray:
     """For each pair of sketches, the number of signature columns in which they differ."""
     words = SIGNATURE_SIZE // 64
-    differing = np.zeros((words, len(sketch), len(sketch)), np.int64)
-    for plane in range(0, SKETCH_BITS * words, words):
-        bits = np.ascontiguousarray(sketch.T[plane : plane + words])
-        differing |= bits[:, :, None] ^ bits[:, None, :]
-    return np.bitwise_count(differing.view(np.uint64)).sum(axis=0, dtype=np.uint8)
+    planes = np.ascontiguousarray(sketch.T).view(np.uint64).reshape(SKETCH_BITS, words, len(sketch))
+    counts = np.empty((len(sketch), len(sketch)), np.uint8)
+    for first in range(0, len(sketch), _STRIP):
+        strip, differing = slice(first, first + _STRIP), np.uint64(0)
+        for bits in planes:
+            differing |= bits[:, strip, None] ^ bits[:, None, :]
+        counts[strip] = np.bitwise_count(differing).sum(axis=0, dtype=np.uint8)
+    return counts
+
+
+def similar_pairs(tokens: np.ndarray, bounds: np.ndarray, threshold: float) -> np.ndarray:
+    """For each two sets, whether their exact Jaccard similarity reaches the threshold."""
+    shared = overlaps(tokens, bounds)
+    sizes, similar = shared.diagonal().astype(np.int64), np.empty(shared.shape, bool)
+    for first in range(0, len(sizes), _STRIP):
+        strip = slice(first, first + _STRIP)
+        similar[strip] = shared[strip] / (sizes[strip, None] + sizes - shared[strip]) >= threshold
+    return similar
 
 
 def overlaps(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -77,12 +92,12 @@ def overlaps(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     holders = np.diff(batches.run_bounds(tokens))
     shared_bounds = batches.bounds_of(holders[holders > 1])
     sharer, column = owner[np.repeat(holders > 1, holders)], batches.owners(shared_bounds)
-    shared, step = np.zeros((count, count)), max(1, _MATRIX_CELLS // count)
+    shared, step = np.zeros((count, count), np.int32), max(1, _MATRIX_CELLS // count)
     for first in range(0, len(shared_bounds) - 1, step):
         edges = shared_bounds[first : first + step + 1]
         part = slice(edges[0], edges[-1])
         holds = np.zeros((count, len(edges) - 1), np.float32)
         holds[sharer[part], column[part] - first] = 1
-        shared += holds @ holds.T
+        np.add(shared, holds @ holds.T, out=shared, casting="unsafe")
     np.fill_diagonal(shared, np.bincount(owner, minlength=count))
     return shared

@@ -144,9 +144,8 @@ def _links(found: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.Recor
         nodes, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
         for start, end in pairwise(bounds.tolist()):
             own = slice(start, end)
-            shared = shingles.overlaps(*shingles.shingle_hashes(batch["text"][own], search.width))
-            sizes = shared.diagonal()
-            similar = shared / (sizes[:, None] + sizes - shared) >= search.threshold
+            sets = shingles.shingle_hashes(batch["text"][own], search.width)
+            similar = shingles.similar_pairs(*sets, search.threshold)
             left, right = np.nonzero(tiles.own_pairs(start, end, similar))
             summaries.append(classes.summarize_links(nodes[own], copies[own], left, right))
         yield pa.concat_batches(summaries)

@@ -103,6 +103,22 @@ def test_counting_the_links_of_close_copies_takes_linear_work(spark, tile_sizes)
     assert sum(tile_sizes) <= 2 * search.runs() * 4000
 
 
+def test_later_levels_read_only_the_sets_that_are_split_again(spark, monkeypatch):
+    rows = [(at, f"{prose(1, 40)} {prose(at, 50)}") for at in range(100, 200)]
+    rows += [(at, prose(at, 50)) for at in range(200, 500)]
+    search = jaccard.Search(leaf_sets=8)
+    items = jaccard._Sets.of(documents(spark, rows), search).items
+    split, scanned = chosen_paths._split, []
+
+    def watched(crowd, seed):
+        scanned.append(spark.read.parquet(*crowd.inputFiles()).count())
+        return split(crowd, seed)
+
+    monkeypatch.setattr(chosen_paths, "_split", watched)
+    chosen_paths.find_leaves(items, search)
+    assert scanned[0] == 400 and 0 < max(scanned[1:]) <= 100
+
+
 def test_splitting_crowded_buckets_shuffles_no_signature(spark, settings, monkeypatch):
     spool, shuffled = chosen_paths.spool, set()
 
