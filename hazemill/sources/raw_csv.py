@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hazemill.functions.clock import parse_time, parse_time_as
 from hazemill.functions.values import canonical_header, evaluated_once, first_that_holds
 from hazemill.operators.joins import attach
-from hazemill.sources.raw_lines import join_quoted_lines, number_lines, scan_lines
+from hazemill.sources.raw_lines import number_lines, scan_lines
 from hazemill.sources.scratch import pin
 from hazemill.sources.sinks import CSV_DIALECT
 
@@ -105,11 +105,7 @@ def read_raw_files(spark: SparkSession, folder: str, form: RawFormat = PLAIN_FOR
 
 def index_lines(scanned: DataFrame, form: RawFormat = PLAIN_FORMAT) -> RawFiles:
     """Number freshly scanned lines within their files, and read the headers."""
-    lines, first = number_lines(scanned)
-    if form.quoted_line_breaks:
-        lines = join_quoted_lines(lines)
-        first = pin(lines.where("line_no = 1"))
-
+    lines, first = number_lines(scanned, form.quoted_line_breaks)
     unquoted = F.regexp_replace("line", '"[^"]*"', "")
     first = first.withColumn("width", F.size(F.split(unquoted, ",")))
     octaves = first.groupBy(F.ceil(F.log2("width"))).agg(F.max("width")).collect()

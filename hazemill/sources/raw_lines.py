@@ -3,15 +3,19 @@
 A very large file may be stored as a folder of its name that holds consecutive parts.
 """
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazemill.operators.groups import spread_over_cores
 from hazemill.operators.joins import attach
 from hazemill.operators.series import group_series, running_max, running_sum
-from hazemill.session import concurrently, max_group_rows
+from hazemill.session import concurrently, max_group_rows, ship_functions_with_tasks
 from hazemill.sources import files
 from hazemill.sources.scratch import new_folder, pin, spool
 from hazemill.sources.tables import ANY_FILE_AGE
@@ -62,11 +66,14 @@ def copy_hidden(spark: SparkSession, folder: str, copies: str) -> bool:
     return bool(hidden)
 
 
-def number_lines(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
+def number_lines(
+    scanned: DataFrame, quoted_line_breaks: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """All lines as ``file_name``, ``line_no`` and ``line``, and each file's first line.
 
     A line's number is its place in its split plus the lines of the file's earlier splits, which
-    takes neither a sort nor a copy of the text.
+    takes neither a sort nor a copy of the text. With ``quoted_line_breaks``, the lines of a record
+    are joined while they are still in their file's order.
     """
     placed = _with_fixed_splits(scanned).withColumn("place", F.monotonically_increasing_id())
     splits = placed.groupBy(_SPLIT).agg(
@@ -81,6 +88,9 @@ def number_lines(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
         "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line"
     )
     first = splits.where("end = size").select("file_name", "line")
+    if quoted_line_breaks:
+        lines = join_quoted_lines(lines)
+        first = pin(lines.where("line_no = 1"))
     return _balanced(lines, splits.agg(F.sum("size")).first()[0] or 0), first
 
 
@@ -89,20 +99,61 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
 
     A line keeps, flips or settles whether a quote is open. So the state after any line is that of
     the last settling line, flipped by the lines since, and no file has to be read in sequence.
+    Tasks join the records that they can tell from their own lines; only the rest is shuffled.
     """
-    line, number = F.col("line"), F.col("line_no")
+    line = F.col("line")
     opens, stays_open = (text.rlike(_ENDS_QUOTED) for text in (line, F.concat(F.lit('"'), line)))
     marked = lines.withColumns({"opens": opens.cast("int"), "stays": stays_open.cast("int")})
-    # Cutting long files takes several passes, which would each open and number every file again.
-    series = group_series(spool(marked), ["line_no"], ["file_name"])
+    marked = marked.withColumn("whole", F.lit(False))
+    ship_functions_with_tasks()
+    join = partial(_join_in_task, max_lines=max_group_rows(lines.sparkSession))
+    rows = spool(marked.mapInArrow(join, marked.schema))
+    whole, rest = rows.where("whole").select(lines.columns), rows.where("NOT whole")
+    return whole if rest.isEmpty() else whole.unionByName(_join_across_tasks(spool(rest)))
+
+
+def _join_in_task(batches: Iterator[pa.RecordBatch], max_lines: int) -> Iterator[pa.RecordBatch]:
+    """Join, and mark as ``whole``, the records whose start and end follow from adjacent lines."""
+    # Whether a quote is open before the line after the last batch, if that is known.
+    carried = {}
+    for batch in filter(len, batches):
+        names, places = batch["file_name"], np.arange(len(batch))
+        numbers, opens, stays = (batch[name].to_numpy() for name in ("line_no", "opens", "stays"))
+        same_file = pc.equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False)
+        follows = np.append(False, same_file & (np.diff(numbers) == 1))
+        before = np.where(numbers == 1, 0, -1)
+        before[0] = carried.get((names[0].as_py(), numbers[0]), before[0])
+
+        settles, flips = (before >= 0) | (opens == stays), np.cumsum(opens > stays)
+        phases = np.where(before == 1, stays, opens) + flips
+        anchors = np.maximum.accumulate(np.where(settles | ~follows, places, 0))
+        after = np.where(settles[anchors], (phases[anchors] + flips) % 2, -1)
+        before = np.where(follows, np.roll(after, 1), before)
+        carried = {(names[-1].as_py(), numbers[-1] + 1): after[-1]}
+
+        starts = np.flatnonzero((before == 0) | ~follows)
+        sizes = np.diff(starts, append=len(batch))
+        is_whole = (before[starts] == 0) & (after[starts + sizes - 1] == 0) & (sizes <= max_lines)
+        whole = np.repeat(is_whole, sizes)
+        kept = np.flatnonzero((before == 0) | ~whole)
+        parts = pa.ListArray.from_arrays(np.append(kept, len(batch)), batch["line"])
+        text = pc.binary_join(parts, pa.scalar("\n", batch["line"].type))
+        columns = dict(zip(batch.column_names, batch.take(kept).columns))
+        yield pa.record_batch(columns | {"line": text, "whole": whole[kept]})
+
+
+def _join_across_tasks(marked: DataFrame) -> DataFrame:
+    """Join lines wherever they lie. Whole records may be missing, as they change no state."""
+    line, number, columns = F.col("line"), F.col("line_no"), ["file_name", "line_no", "line"]
+    series = group_series(marked, ["line_no"], ["file_name"])
     series = running_sum(series, "flips", F.expr("int(opens > stays)"))
     settled = F.struct(number, F.expr("flips + opens").alias("phase"))
     series = running_max(series, "settled", F.when(F.expr("opens = stays"), settled))
     is_open = (F.col("flips") + F.nvl("settled.phase", F.lit(0))) % 2
     rows = running_sum(series, "ended", 1 - is_open).rows
 
-    spark, record = lines.sparkSession, ["file_name", "record"]
-    rows = spool(rows.select(*lines.columns, is_open.alias("open"), F.col("ended")))
+    spark, record = marked.sparkSession, ["file_name", "record"]
+    rows = spool(rows.select(*columns, is_open.alias("open"), F.col("ended")))
     rows = rows.withColumn("record", F.col("ended") + F.col("open"))
     is_endless = (F.min("open") == 1) | (F.count("*") > max_group_rows(spark))
     spans = rows.groupBy(record).agg(F.min(number).alias("start"), is_endless.alias("endless"))
@@ -110,7 +161,7 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
         raise ValueError(f"A quote in line {unclosed.start} of {unclosed.file_name} is not closed")
     parts = F.sort_array(F.collect_list(F.struct(number, line)))["line"]
     joined = rows.groupBy(record).agg(F.min(number), F.array_join(parts, "\n"))
-    return spool(joined.drop("record").toDF(*lines.columns))
+    return spool(joined.drop("record").toDF(*columns))
 
 
 def _located(text: DataFrame, folder: str, prefix: str) -> DataFrame:

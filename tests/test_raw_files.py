@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from datetime import date, datetime
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from hazemill.plans.features.tabular import baseline_matrix, feature_columns
 from hazemill.plans.ingest import audit, combine, metadata, refresh
-from hazemill.sources import files
+from hazemill.sources import files, raw_lines
 from hazemill.sources.raw_csv import RawFormat, read_raw_files
 from hazemill.sources.raw_lines import join_quoted_lines
 from hazemill.sources.tables import read_readings
@@ -161,6 +162,29 @@ def test_joining_quoted_lines_reads_each_line_once(spark, any_limits):
     assert reads.value == 100
 
 
+def test_only_records_at_the_edge_of_a_batch_are_shuffled(spark, settings, monkeypatch):
+    kinds = ['1,"a\nb"', '5" pipe,"\n\n""x"",\n"', '"p\nq","r\ns"', "2,plain", '"",""""', '"\n"']
+    draw, lines, expected = random.Random(3), [], []
+    for name in ("a.csv", "b.csv"):
+        number = 1
+        for record in draw.choices(kinds, k=400):
+            expected.append((name, number, record))
+            lines += [(name, *line) for line in enumerate(record.split("\n"), number)]
+            number = lines[-1][1] + 1
+    group_series, shuffled = raw_lines.group_series, []
+
+    def counted(rows, *more):
+        shuffled.append(rows.count())
+        return group_series(rows, *more)
+
+    monkeypatch.setattr(raw_lines, "group_series", counted)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "53"})
+    numbered = spark.sparkContext.parallelize(lines, 7)
+    records = join_quoted_lines(numbered.toDF("file_name string, line_no bigint, line string"))
+    assert values(records) == expected
+    assert 0 < sum(shuffled) < len(lines) / 10
+
+
 def test_the_files_of_all_partitions_are_listed_and_renamed(spark, tmp_path):
     names, folder = ["a b+c.csv", "d=1%.csv", "line\nbreak.csv"], f"{tmp_path}/parts"
     assert files.partition_files(spark, folder, "name") == {}
