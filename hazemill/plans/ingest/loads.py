@@ -50,7 +50,7 @@ def backfill(readings: DataFrame, path: str, period: str = "quarter") -> DataFra
             apply_load(table, readings.join(last, "reading_id", "semi"), Load(_BACKFILL, done))
         readings = readings.join(listed, "reading_id", "anti")
 
-    # Sorted into loads once, so that each load reads only its own rows.
+    # Split into loads once, so that each load reads only its own rows.
     loads = spool(readings.withColumn("load", F.trunc("loaded_on", period)), partition_by="load")
     schedule = loads.groupBy("load").agg(F.collect_set(table.period)).collect()
     for number, (start, days) in enumerate(sorted(schedule), done + 1):

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from hazemill.functions.values import one_of
 from hazemill.operators.groups import first_per_key, resolve_repeats, with_keys_of
+from hazemill.session import max_group_rows
 from hazemill.sources import files
 from hazemill.sources.tables import no_rows
 
@@ -160,12 +161,13 @@ class VersionedTable:
             return
         version, schema = last.version + 1, changes.drop("_removed").schema.jsonValue()
         note = _Note(version, schema, self.key, applied=last.applied | {load.writer: load.number})
-        name = self._write(changes.withColumn("_period", self.period.cast("bigint")), version)
+        dated = changes.withColumn("_period", self.period.cast("bigint"))
+        name = self._write(_by_period(dated), version)
         folders = (last.folders if keep_stored else {}) | {name: 0}
         for generation in range(max(folders.values()) + 1):
             peers = {name: own for name, own in folders.items() if own == generation}
             if len(peers) == _FOLDERS_PER_MERGE:
-                merged = _scan(self.spark, self.path, replace(note, folders=peers))
+                merged = self._merged(replace(note, folders=peers))
                 folders = {name: own for name, own in folders.items() if name not in peers}
                 folders[self._write(merged, version)] = generation + 1
         published = asdict(replace(note, folders=folders))
@@ -176,10 +178,15 @@ class VersionedTable:
         for name in () if self.keeps_history else superseded:
             files.remove_own(self.spark, _folder_path(self.path, name))
 
+    def _merged(self, note: _Note) -> DataFrame:
+        """The rows of some folders. Long files are sorted runs already, and stay as they are."""
+        rows, stored = _scan(self.spark, self.path, note), _changes(self.spark, self.path, note)
+        are_long = stored.count() > max_group_rows(self.spark) * len(stored.inputFiles())
+        return rows if are_long else _by_period(rows)
+
     def _write(self, rows: DataFrame, version: int) -> str:
         name = f"v{version:010d}-{uuid.uuid4().hex[:8]}"
-        # Sorted, so that Parquet's page statistics let a scan skip the other periods.
-        rows.sortWithinPartitions("_period").write.parquet(_folder_path(self.path, name))
+        rows.write.parquet(_folder_path(self.path, name))
         self._written.add(name)
         return name
 
@@ -196,16 +203,25 @@ def _read_note(spark: SparkSession, path: str, version: int) -> _Note:
     return _Note(**files.read_json(spark, _note_path(path, version))) if version else _Note()
 
 
-def _scan(
-    spark: SparkSession, path: str, note: _Note, periods: Collection[int] | None = None
-) -> DataFrame:
-    """The newest change to each key in a note's folders, in some periods or in all."""
+def _by_period(rows: DataFrame) -> DataFrame:
+    """Sorted, so that Parquet's page statistics let a scan skip the other periods."""
+    return rows.sortWithinPartitions("_period")
+
+
+def _changes(spark: SparkSession, path: str, note: _Note) -> DataFrame:
     schema = StructType.fromJson(note.schema)
-    rows = (
+    return (
         spark.read.schema(schema.add("_removed", "boolean").add("_period", "long"))
         .option("basePath", f"{path}/data")
         .parquet(*(_folder_path(path, name) for name in note.folders))
     )
+
+
+def _scan(
+    spark: SparkSession, path: str, note: _Note, periods: Collection[int] | None = None
+) -> DataFrame:
+    """The newest change to each key in a note's folders, in some periods or in all."""
+    rows = _changes(spark, path, note)
     if isinstance(periods, range):
         rows = rows.where(F.col("_period").between(periods.start, periods.stop - 1))
     elif periods is not None:

@@ -1,9 +1,12 @@
 """Readers, versioned tables and the jobs that update them load by load."""
 
+import os
 from datetime import date
+from urllib.parse import urlparse
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hazemill.plans.calibration import bias, incremental
@@ -60,6 +63,36 @@ def test_a_job_frees_its_own_spools_and_no_others(spark):
     assert not files.exists(spark, path) and kept.count() == 3
 
 
+def test_a_spool_in_parts_is_compact_and_takes_no_sort(spark, tmp_path, monkeypatch):
+    def size(stored):
+        return sum(os.path.getsize(urlparse(uri).path) for uri in stored.inputFiles())
+
+    def writes_sort():
+        insert = "INSERT INTO spooled_parts SELECT id, id % 3 FROM range(9)"
+        return "Sort" in spark.sql(f"EXPLAIN {insert}").first()[0]
+
+    def watched(writer, *more, **named):
+        sorts.append(writes_sort())
+        write(writer, *more, **named)
+
+    rows = spark.range(60_000, numPartitions=1).selectExpr(
+        "pmod(hash(id), 200) / 7 AS pm2_5", "int(id % 3) AS part"
+    )
+    whole, write, sorts = write_table(rows, f"{tmp_path}/whole"), DataFrameWriter.parquet, []
+    rows.limit(3).write.parquet(f"{tmp_path}/parts", partitionBy="part")
+    spark.read.parquet(f"{tmp_path}/parts").createOrReplaceTempView("spooled_parts")
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    parts = spool(rows, partition_by="part")
+    assert sorts == [False] and writes_sort()
+    assert size(parts) < 1.2 * size(whole)
+    assert_same(parts, rows)
+
+
+def test_a_spool_keeps_all_rows_of_more_parts_than_open_files(spark):
+    rows = spark.range(200, numPartitions=1).selectExpr("id", "nullif(id % 40, 7) AS part")
+    assert_same(spool(rows, partition_by="part"), rows)
+
+
 def test_missing_inputs_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="reading table"):
         read_readings(spark, f"{tmp_path}/table")
@@ -134,6 +167,18 @@ class TestVersionedTable:
         assert values(table.read()) == [(1, 10), (2, 21)]
 
 
+@pytest.mark.parametrize(("size", "is_sorted_again"), [(10, True), (100, False)])
+def test_a_merge_sorts_only_short_files_again(spark, settings, tmp_path, size, is_sorted_again):
+    settings({MAX_GROUP_ROWS: "40", "spark.sql.files.minPartitionNum": "1"})
+    table = VersionedTable(spark, str(tmp_path), period=F.col("id"))
+    for number in range(8):
+        table.upsert(Load("feed", number), spark.range(size, 0, -1, numPartitions=1))
+    (merged,) = files.read_json(spark, f"{tmp_path}/versions/00000008.json")["folders"]
+    stored = pd.read_parquet(f"{tmp_path}/data/_folder={merged}", columns=["id"])["id"].tolist()
+    runs = [*range(1, size + 1)] * 8
+    assert stored == (sorted(runs) if is_sorted_again else runs)
+
+
 def test_a_backfill_resumes_and_a_revision_replaces_the_whole_row(spark, tmp_path):
     rows = reading_rows((None, "X", at(0), 5), ("B", "X", at(30), 7), (None, "X", at(0), None))
     for row, day in zip(rows, (date(2024, 3, 10), date(2024, 4, 2), date(2024, 4, 9)), strict=True):
